@@ -1,0 +1,89 @@
+"""Feeding a stored capture to a job piece by piece, in the order in which it arrived."""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.functions.times import time_literal
+from moodwire.limits import REPLAY_ROWS_PER_CORE
+from moodwire.sources import files
+from moodwire.sources.tables import stream_files
+from moodwire.sources.workspace import shared_root
+
+MAX_PIECES = 1200
+
+
+def split_into_loads(table: DataFrame, arrival: str, loads: int = 3) -> list[DataFrame]:
+    """Cut a table into consecutive spans of a non-null time column, of about equal size."""
+    _, marks = _measure(table, arrival)
+    cuts = [time_literal(cut) for cut in _cuts(marks, loads)]
+    moment, always = F.col(arrival), F.lit(True)
+    return [
+        table.where(always if start is None else moment > start).where(
+            always if end is None else moment <= end
+        )
+        for start, end in pairwise([None, *cuts, None])
+    ]
+
+
+class Replay:
+    """A stream that is empty at first and gains the next span of a capture on each ``deliver``."""
+
+    def __init__(self, table: DataFrame, arrival: str, folder: str, min_deliveries: int) -> None:
+        self._spark = spark = table.sparkSession
+        self._folder = folder
+        rows, marks = _measure(table, arrival)
+        most = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+        cuts = _cuts(marks, max(min_deliveries, math.ceil(rows / most)))
+        span = F.lpad(_span_number(F.col(arrival), cuts).cast("string"), 9, "0")
+        table.withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/waiting")
+        self._waiting = files.names_in(spark, f"{folder}/waiting")
+        files.make_folder(spark, f"{folder}/delivered")
+        self.stream = stream_files(spark, f"{folder}/delivered", table.schema)
+
+    @property
+    def finished(self) -> bool:
+        """Whether everything has been delivered."""
+        return not self._waiting
+
+    def deliver(self) -> None:
+        """Let the stream see the next span, if one is left."""
+        if self._waiting:
+            span = self._waiting.pop(0)
+            source, target = (f"{self._folder}/{part}/{span}" for part in ("waiting", "delivered"))
+            files.rename(self._spark, source, target)
+
+
+@contextmanager
+def replay(table: DataFrame, arrival: str, min_deliveries: int = 2) -> Iterator[Replay]:
+    """Lay a table out for replay in the shared storage, for as long as the block runs.
+
+    This takes one pass and no shuffle. Rows with the same arrival time stay in one delivery.
+    """
+    spark = table.sparkSession
+    with files.temporary_folder(spark, shared_root(spark), "replay") as folder:
+        yield Replay(table, arrival, folder, min_deliveries)
+
+
+def _measure(table: DataFrame, arrival: str) -> tuple[int, list[datetime]]:
+    fractions = F.expr(f"array({', '.join(f'{n / MAX_PIECES}D' for n in range(MAX_PIECES))})")
+    rows, marks = table.agg(F.count("*"), F.percentile_approx(arrival, fractions)).first()
+    return rows, marks or []
+
+
+def _cuts(marks: Sequence[datetime], pieces: int) -> list[datetime]:
+    return sorted({marks[len(marks) * n // pieces] for n in range(1, pieces)} if marks else ())
+
+
+def _span_number(moment: Column, cuts: Sequence[datetime], first: int = 0) -> Column:
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _span_number(moment, cuts[:middle], first)
+    later = _span_number(moment, cuts[middle + 1 :], first + middle + 1)
+    return F.when(moment <= time_literal(cuts[middle]), earlier).otherwise(later)
