@@ -1,0 +1,292 @@
+"""The command line: one subcommand per job."""
+
+import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from moodwire.catalog import named_queries
+from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
+from moodwire.functions.sentiment import CLASSES, VERY_NEGATIVE
+from moodwire.learning.sentence_model import LearnedScorer, train_sentence_model
+from moodwire.operators.classifier import PostClassifier
+from moodwire.operators.scorers import LexiconScorer, WordModelScorer
+from moodwire.plans.counts import backfill
+from moodwire.plans.export_table import load_exports
+from moodwire.plans.report import RefusedFilesError, run_report
+from moodwire.schemas import TABLES
+from moodwire.session import build_session
+from moodwire.sources.csv_files import read_numbered_lines
+from moodwire.sources.lexicons import read_lexicon
+from moodwire.sources.tables import read_table_at, stream_files
+from moodwire.sources.topics import Topic, open_topic
+from moodwire.sources.workspace import new_folder
+from moodwire.streaming.archive import ArchiveJob
+from moodwire.streaming.chains import FeedCountsChain, run_feed_report
+from moodwire.streaming.export import ExportJob
+from moodwire.streaming.ingest import IngestJob
+from moodwire.streaming.live_counts import ConsoleCountsJob, PublishedCountsJob
+from moodwire.streaming.routing import RoutingJob
+from moodwire.streaming.run import DRAIN, Trigger
+
+TOPIC_HELP = "kafka://servers/name, or a folder that stands in for a topic"
+FEED_HELP = "Parquet file or folder of feed lines"
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the exit status."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, function in named_queries().items():
+            print(f"{name}: {function.__doc__}")
+        return 0
+    try:
+        options.run(build_session(f"moodwire {options.command}", dict(options.conf)), options)
+    except RefusedFilesError as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Publish the feed messages that mention a tracked term."""
+    job = IngestJob(_topic(options, options.destination), options.checkpoint, tuple(options.terms))
+    _wait_for(job.start(_feed(spark, options), _trigger(options)))
+
+
+def _live_counts(spark: SparkSession, options: Namespace) -> None:
+    """Print the totals per keyword and class as they change."""
+    checkpoint = options.checkpoint or new_folder(spark, "console-counts")
+    job = ConsoleCountsJob(_classifier(spark, options), checkpoint)
+    _wait_for(job.start(_records(spark, options), _trigger(options)))
+
+
+def _publish_counts(spark: SparkSession, options: Namespace) -> None:
+    """Publish the totals per keyword and class as they change."""
+    results = _topic(options, options.destination)
+    job = PublishedCountsJob(_classifier(spark, options), results, options.checkpoint)
+    _wait_for(job.start(_records(spark, options), _trigger(options)))
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write each distinct post once to a folder of CSV files."""
+    job = ExportJob(spark, options.output, _classifier(spark, options))
+    _wait_for(job.start(_records(spark, options), _trigger(options)))
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Validate export files and print their totals per keyword."""
+    run_report(_export_lines(spark, options), options.keywords, options.strict)
+
+
+def _feed_to_report(spark: SparkSession, options: Namespace) -> None:
+    """Ingest and export the feed's backlog, then print the report."""
+    run_feed_report(_feed(spark, options), options.output, _classifier(spark, options))
+
+
+def _feed_to_counts(spark: SparkSession, options: Namespace) -> None:
+    """Run ingest and published counts together."""
+    topics = (address and _topic(options, address) for address in (options.topic, options.results))
+    chain = FeedCountsChain(options.output, _classifier(spark, options), *topics)
+    _wait_for(*chain.start(_feed(spark, options), _trigger(options)))
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Copy the topic's raw records to an archive split by day."""
+    _wait_for(ArchiveJob(spark, options.output).start(_records(spark, options), _trigger(options)))
+
+
+def _route(spark: SparkSession, options: Namespace) -> None:
+    """Send each feed message to an output for every label that it mentions."""
+    job = RoutingJob(spark, options.output, read_table_at(spark, options.rules, "keyword_rules"))
+    _wait_for(job.start(_feed(spark, options), _trigger(options)))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Recount the stored topic per arrival day, for all days or a range."""
+    records = _topic(options, options.source).read(spark)
+    days = (options.first_day, options.last_day)
+    backfill(records, _classifier(spark, options), options.output, *days)
+
+
+def _load_exports(spark: SparkSession, options: Namespace) -> None:
+    """Load export files into a typed table, setting bad lines aside."""
+    load_exports(_export_lines(spark, options), options.output, options.keywords)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Learn a sentence model for --learned-model from hand-rated sentences."""
+    train_sentence_model(read_table_at(spark, options.source, "labeled_sentences"), options.output)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query on a folder of tables."""
+    result = named_queries()[options.name](spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _topic(options: Namespace, address: str) -> Topic:
+    return open_topic(address, dict(options.kafka_option))
+
+
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return _topic(options, options.source).read_stream(spark, options.batch_size)
+
+
+def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_files(spark, options.source, TABLES["feed_lines"])
+
+
+def _export_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.csv:
+        return read_numbered_lines(spark, options.csv)
+    return read_table_at(spark, options.lines, "export_lines")
+
+
+def _classifier(spark: SparkSession, options: Namespace) -> PostClassifier:
+    if options.lexicon:
+        scorer = LexiconScorer(read_lexicon(spark, options.lexicon))
+    elif options.word_model:
+        scorer = WordModelScorer(read_table_at(spark, options.word_model, "model_weights"))
+    else:
+        scorer = LearnedScorer(options.learned_model)
+    return PostClassifier(scorer, options.keywords, options.empty_class)
+
+
+def _trigger(options: Namespace) -> Trigger:
+    return DRAIN if options.drain else {"processingTime": options.interval}
+
+
+def _wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended, raising the error of any that fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="moodwire", description="Keyword and sentiment jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.")
+
+    def command(name: str, run: Callable, *groups: Callable) -> ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        _add_settings(sub, "--conf", "a Spark setting")
+        for add_group in groups:
+            add_group(sub)
+        return sub
+
+    sub = command("ingest", _ingest, _from_feed, _to_topic, _kafka, _pace)
+    sub.add_argument("--terms", nargs="+", default=DEFAULT_KEYWORDS.names, help="terms to track")
+    sub = command("live-counts", _live_counts, _from_topic, _scoring)
+    sub.add_argument("--checkpoint", help="folder to resume from; by default it counts afresh")
+    command("publish-counts", _publish_counts, _from_topic, _to_topic, _scoring)
+    command("export", _export, _from_topic, _to_folder, _scoring)
+    sub = command("report", _report, _from_exports)
+    sub.add_argument("--strict", action="store_true", help="fail if any line is bad")
+    command("feed-to-report", _feed_to_report, _from_feed, _to_folder, _scoring)
+    sub = command("feed-to-counts", _feed_to_counts, _from_feed, _to_folder, _scoring, _kafka, _pace)
+    sub.add_argument("--topic", help="the topic between the jobs; by default inside the output")
+    sub.add_argument("--results", help="the result topic; by default inside the output")
+    command("archive", _archive, _from_topic, _to_folder)
+    sub = command("route", _route, _from_feed, _to_folder, _pace)
+    sub.add_argument("--rules", required=True, help="Parquet table (rule_id, term, label)")
+    sub = command("backfill", _backfill, _to_folder, _scoring, _kafka)
+    sub.add_argument("--source", required=True, help=TOPIC_HELP)
+    sub.add_argument("--first-day", type=date.fromisoformat, help="like 2024-09-02")
+    sub.add_argument("--last-day", type=date.fromisoformat, help="inclusive")
+    command("load-exports", _load_exports, _from_exports, _to_folder)
+    sub = command("train", _train, _to_folder)
+    sub.add_argument("--source", required=True, help="Parquet table (sentence_id, text, label)")
+    sub = command("query", _query)
+    sub.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
+    sub.add_argument("--tables", required=True, help="folder with a <name>.parquet per table")
+    sub.add_argument("--output", help="new folder for the result; by default it is printed")
+    sub.add_argument("--rows", type=_positive, default=20, help="rows to print")
+    return parser
+
+
+def _from_feed(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help=FEED_HELP)
+
+
+def _from_topic(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help=TOPIC_HELP)
+    parser.add_argument("--batch-size", type=_positive, help="most records in one batch")
+    _kafka(parser)
+    _pace(parser)
+
+
+def _from_exports(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", help="a CSV file, or a folder of them")
+    source.add_argument("--lines", help="Parquet table (file_id, line_no, line)")
+    _add_keywords(parser)
+
+
+def _to_topic(parser: ArgumentParser) -> None:
+    parser.add_argument("--destination", required=True, help=TOPIC_HELP)
+    parser.add_argument("--checkpoint", required=True, help="folder to save and resume progress")
+
+
+def _to_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the results and any progress")
+
+
+def _pace(parser: ArgumentParser) -> None:
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--drain", action="store_true", help="stop once the backlog is done")
+    pace.add_argument("--interval", default="0 seconds", help="least time between batches")
+
+
+def _kafka(parser: ArgumentParser) -> None:
+    _add_settings(parser, "--kafka-option", "an option of the Kafka connector")
+
+
+def _scoring(parser: ArgumentParser) -> None:
+    scorer = parser.add_mutually_exclusive_group(required=True)
+    scorer.add_argument("--lexicon", help="(word, weight) as Parquet or a tab-separated file")
+    scorer.add_argument("--word-model", help="Parquet table (token, w0, ..., w4)")
+    scorer.add_argument("--learned-model", help="folder that the train command wrote")
+    _add_keywords(parser)
+    parser.add_argument(
+        "--empty-class",
+        type=int,
+        choices=CLASSES,
+        default=VERY_NEGATIVE,
+        help="class of a text without sentences",
+    )
+
+
+def _add_keywords(parser: ArgumentParser) -> None:
+    def keywords(text: str) -> Keywords:
+        try:
+            return Keywords(tuple(text.split(",")))
+        except ValueError as problem:
+            raise ArgumentTypeError(problem) from None
+
+    explanation = "comma-separated labels in order of precedence; the last is the fallback"
+    parser.add_argument("--keywords", type=keywords, default=DEFAULT_KEYWORDS, help=explanation)
+
+
+def _add_settings(parser: ArgumentParser, flag: str, explanation: str) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        flag, type=setting, action="append", default=[], metavar="KEY=VALUE", help=explanation
+    )
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError("expected a whole number above 0")
+    return int(text)

@@ -45,8 +45,8 @@ def summed_polarity_counts() -> list[Column]:
 
 
 def net_sentiment() -> Column:
-    """Give positive minus negative posts as a fraction of all posts."""
-    return (F.col("positive") - F.col("negative")) / F.col("posts")
+    """Give positive minus negative posts as a fraction of all posts; null without posts."""
+    return F.try_divide(F.col("positive") - F.col("negative"), "posts")
 
 
 def share_within(amount: str, *groups: str) -> Column:

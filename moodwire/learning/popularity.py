@@ -47,7 +47,7 @@ def popularity_examples(posts: DataFrame, classifier: PostClassifier) -> DataFra
     return each_post_once(classifier.classify(originals).select("post_id", popular, *predictors))
 
 
-def train_popularity_model(examples: DataFrame, path: str) -> PipelineModel:
+def train_popularity_model(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression to examples with known popularity, and save it in a new folder."""
     spark = examples.sparkSession
     names = examples.drop("post_id", "popular").columns
@@ -61,13 +61,12 @@ def train_popularity_model(examples: DataFrame, path: str) -> PipelineModel:
     model = Pipeline(stages=stages).fit(labeled.union(blanks))
     with files.atomic_folder(spark, path) as staging:
         model.save(staging)
-    return model
 
 
-def popularity_chances(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Give (post_id, popular, probability); the model never sees a post's own counts."""
+def popularity_chances(examples: DataFrame, path: str) -> DataFrame:
+    """Give (post_id, popular, probability) by a saved model, which sees none of a post's counts."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(examples).select("post_id", "popular", probability)
+    return PipelineModel.load(path).transform(examples).select("post_id", "popular", probability)
 
 
 @query
@@ -76,5 +75,6 @@ def predict_popular_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_table(spark, data_dir, "posts").where(F.isnotnull("favorite_count"))
     examples = materialize(popularity_examples(posts, lexicon_classifier(spark, data_dir)))
     held_out = is_held_out("post_id")
-    model = train_popularity_model(examples.where(~held_out), new_folder(spark, "popularity"))
-    return popularity_chances(examples.where(held_out), model)
+    path = new_folder(spark, "popularity")
+    train_popularity_model(examples.where(~held_out), path)
+    return popularity_chances(examples.where(held_out), path)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
+from moodwire.functions.sentiment import net_sentiment, polarity_counts
 from moodwire.operators.classifier import PostClassifier
+from moodwire.operators.communities import find_communities
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.graphs import both_ways, page_rank, spread_values
-from moodwire.operators.tallies import CLASS_GROUP
+from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.plans.authors import preference
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.tables import read_table
@@ -85,6 +87,27 @@ def leanings(
     return settled.toDF("user_id", "anchored", "leaning")
 
 
+def community_moods(posts: DataFrame, classifier: PostClassifier, members: DataFrame) -> DataFrame:
+    """Give, per community of (node, community) rows and keyword, the mood of its members' posts."""
+    per_author = (
+        classifier.classify_posts(posts.where(F.isnotnull("user_id")))
+        .groupBy(F.col("user_id").alias("node"), "key_word")
+        .agg(*polarity_counts())
+    )
+    names = F.explode(F.lit(list(classifier.keywords.names)))
+    return (
+        members.withColumn("key_word", names)
+        .join(per_author, ["node", "key_word"], "left")
+        .groupBy(F.col("community").alias("community_id"), "key_word")
+        .agg(
+            F.count("*").alias("members"),
+            F.count("posts").alias("authors"),
+            *sums_or_zero("posts", "negative", "positive"),
+        )
+        .withColumn("net", net_sentiment())
+    )
+
+
 @query
 def repost_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely and for how long each post was reposted, beside its keyword and class."""
@@ -101,3 +124,11 @@ def repost_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def stance_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which candidate quiet accounts lean to from the company that they keep."""
     return leanings(read_table(spark, data_dir, "posts"), lexicon_classifier(spark, data_dir))
+
+
+@query
+def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the repost network into close-knit groups, and show how each sees the candidates."""
+    posts = read_table(spark, data_dir, "posts")
+    members = find_communities(repost_edges(posts))
+    return community_moods(posts, lexicon_classifier(spark, data_dir), members)

@@ -101,17 +101,21 @@ class FolderTopic:
         published exactly once. Others are numbered here and, as in Kafka, published at least once.
         """
         files.make_folder(messages.sparkSession, self.path)
-        options = {"compression": "snappy", "maxRecordsPerFile": self.file_records}
         if mode == "append" and set(DELIVERY_ORDER) <= set(messages.columns):
-            writer = _as_records(messages).writeStream
-            return writer.format("parquet").options(path=self.path, **options)
+            return _as_records(messages).writeStream.format("parquet").options(**self._options())
 
         def publish(batch: DataFrame, number: int) -> None:
-            records = _as_records(batch.withColumns(_position_in_batch(number)))
-            records.write.options(**options).parquet(self.path, mode="append")
+            self.append(batch.withColumns(_position_in_batch(number)))
 
         return messages.writeStream.outputMode(mode).foreachBatch(publish)
 
+    def append(self, messages: DataFrame) -> None:
+        """Publish a table of messages with ``DELIVERY_ORDER`` columns, unkeyed."""
+        _as_records(messages).write.save(format="parquet", mode="append", **self._options())
+
+    def _options(self) -> dict[str, str | int]:
+        return {"path": self.path, "compression": "snappy", "maxRecordsPerFile": self.file_records}
+
 
 def _position_in_batch(number: int) -> dict[str, Column]:
     row_in_task = F.monotonically_increasing_id() % OFFSETS_PER_BATCH

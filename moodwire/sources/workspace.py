@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodwire.sources import files
 
@@ -44,10 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, float]:
-    """Materialize rows and compute one aggregate of them in the same pass; null becomes 0."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, figure.alias("figure")))
-    return stored, observation.get.get("figure") or 0
+    """Materialize rows and compute one aggregate of them; null becomes 0."""
+    stored = materialize(rows)
+    return stored, stored.agg(figure).collect()[0][0] or 0
 
 
 @contextmanager

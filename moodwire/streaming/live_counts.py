@@ -83,15 +83,6 @@ class PublishedCountsJob:
         )
 
 
-def replay_published_counts(spark: SparkSession, data_dir: str) -> PublishedCountsJob:
-    """Replay the stored topic through a publishing job that is stopped and restarted on the way."""
-    folder = new_folder(spark, "published-counts")
-    classifier = lexicon_classifier(spark, data_dir)
-    job = PublishedCountsJob(classifier, FolderTopic(f"{folder}/results"), checkpoint_in(folder))
-    replay_tables(job.start, spark, data_dir, "topic_records")
-    return job
-
-
 @query
 def live_counts_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored topic through the printing live job and return its final totals."""
@@ -103,4 +94,8 @@ def live_counts_console(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def live_counts_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the publishing live job across a restart and return each group's last message."""
-    return replay_published_counts(spark, data_dir).read(spark).withColumn("value", count_message())
+    folder = new_folder(spark, "published-counts")
+    classifier = lexicon_classifier(spark, data_dir)
+    job = PublishedCountsJob(classifier, FolderTopic(f"{folder}/results"), checkpoint_in(folder))
+    replay_tables(job.start, spark, data_dir, "topic_records")
+    return job.read(spark).withColumn("value", count_message())
