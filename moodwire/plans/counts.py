@@ -98,7 +98,7 @@ class DailyCounts:
             span = posts.agg(F.min("received_on"), F.max("received_on")).first()
             counted = self.ledger.read().where(F.col("received_on").between(*span))
             fresh = fresh.join(counted, "post_id", "anti")
-        self.ledger.write(self.ledger.next_number(), fresh)
+        self.ledger.write(fresh, self.ledger.next_number())
         for number in range(self.table.next_version(), self.ledger.next_number()):
             self._count(number)
 

@@ -31,9 +31,13 @@ class BatchFolder:
         """Give the folder of one batch."""
         return f"{self.path}/{PREFIX}{number:09d}"
 
+    def has(self, number: int) -> bool:
+        """Tell whether a batch has been written."""
+        return files.exists(self.spark, self.place(number))
+
     def commit(self, number: int, write: Callable[[str], None]) -> None:
         """Make a batch of whatever ``write`` puts at the path it is given."""
-        if not files.exists(self.spark, self.place(number)):
+        if not self.has(number):
             with files.atomic_folder(self.spark, self.place(number)) as staging:
                 write(staging)
 
@@ -45,13 +49,13 @@ class BatchTable(BatchFolder):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def write(self, number: int, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, number: int) -> None:
         """Store rows as the batch with this number."""
         self.commit(number, rows.to(self.schema).write.parquet)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows whose key is in no earlier batch as the next one."""
-        self.write(self.next_number(), rows.join(self.read(), list(key), "anti"))
+        self.write(rows.join(self.read(), list(key), "anti"), self.next_number())
 
     def read(self) -> DataFrame:
         """Read all batches."""

@@ -14,7 +14,14 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, large_state, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    on_cached_batch,
+    replay_tables,
+    start_batches,
+)
 from moodwire.streaming.state import MAX_DISORDER, new_posts
 
 
@@ -91,8 +98,8 @@ class AlertsJob:
         classified = self._classifier.classify(posts.where(F.isnotnull("text")))
         columns = ("post_id", "received_at", "key_word", "sentiment")
         distinct = new_posts(classified.select(*columns), self._max_disorder)
-        settings = large_state(posts.sparkSession)
-        return start_batches(distinct, self._advance, self._folder, trigger, settings)
+        handle = on_cached_batch(self._advance)
+        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
 
     def finish(self) -> None:
         """Write the events of the last hours too. Call it when the input has ended for good."""
@@ -106,7 +113,7 @@ class AlertsJob:
         hour = hour_start(F.col("received_at")).alias("hour")
         added = posts.groupBy("key_word", hour).agg(*polarity_counts())
         merged = self._hours.read_batch(number - 1).unionByName(added).groupBy("key_word", "hour")
-        self._hours.write(number, merged.agg(*summed_polarity_counts()))
+        self._hours.write(merged.agg(*summed_polarity_counts()), number)
         hours = self._hours.read_batch(number)
         (latest,) = hours.agg(F.max("hour")).first()
         self._announce(hours, F.col("hour") + HOUR + self._max_disorder <= time_literal(latest))

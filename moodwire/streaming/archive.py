@@ -10,16 +10,19 @@ from moodwire.catalog import query
 from moodwire.functions.times import HOUR
 from moodwire.operators.messages import fits_detail_view, parse_messages
 from moodwire.schemas import TOPIC_RECORDS
+from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.run import (
     KEEP_RUNNING,
+    LARGE_STATE,
     Trigger,
     checkpoint_in,
-    large_state,
     replay_tables,
+    start_batches,
     start_writer,
+    unless_written,
 )
-from moodwire.streaming.state import with_watermark
+from moodwire.streaming.state import FirstDeliveries
 
 
 class ArchiveJob:
@@ -55,29 +58,26 @@ class ArchiveJob:
 
 
 class RecentRepeatsFilter:
-    """Passes on usable records unless their ``id_str`` came within the horizon.
+    """Writes usable records to ``passed`` unless their ``id_str`` came within the horizon.
 
     Ids are forgotten as the stream moves on, so state follows the rate of posts and not their
-    total. Records must not be further out of order than the horizon.
+    total.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = HOUR) -> None:
-        self._spark = spark
-        self._folder = folder
         self._horizon = horizon
+        self.passed = BatchTable(spark, folder, TOPIC_RECORDS)
 
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of topic records."""
-        usable = parse_messages(records, "id_str", "text").where(fits_detail_view()).drop("text")
-        timed = with_watermark(usable, "appended_at", self._horizon)
-        passed = timed.dropDuplicatesWithinWatermark(["id_str"]).select(records.columns)
-        writer = passed.writeStream.format("parquet").option("path", self._folder)
-        settings = large_state(self._spark)
-        return start_writer(self._spark, writer, checkpoint_in(self._folder), trigger, settings)
+        usable = parse_messages(records, "id_str", "text").where(fits_detail_view())
+        firsts = FirstDeliveries(usable.select(*records.columns, "id_str"), "id_str", self._horizon)
 
-    def read(self) -> DataFrame:
-        """Read the records that were passed on."""
-        return self._spark.read.schema(TOPIC_RECORDS).parquet(self._folder)
+        def pass_on(batch: DataFrame, number: int) -> None:
+            self.passed.write(firsts.pick(batch), number)
+
+        handle = unless_written(self.passed, pass_on)
+        return start_batches(firsts.stream, handle, self.passed.path, trigger, LARGE_STATE)
 
 
 @query
@@ -93,4 +93,5 @@ def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame
     """Filter the stored topic with an hour's memory, and count how often each id got through."""
     job = RecentRepeatsFilter(spark, new_folder(spark, "recent-repeats"))
     replay_tables(job.start, spark, data_dir, "topic_records")
-    return parse_messages(job.read(), "id_str").groupBy("id_str").agg(F.count("*").alias("passed"))
+    passed = parse_messages(job.passed.read(), "id_str")
+    return passed.groupBy("id_str").agg(F.count("*").alias("passed"))

@@ -9,7 +9,14 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.deletions import post_events
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, large_state, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    replay_tables,
+    start_batches,
+    unless_written,
+)
 from moodwire.streaming.state import RunningTotals, with_batch_time
 
 
@@ -65,9 +72,9 @@ class DistinctCountsJob:
         events = post_events(records, self._classifier)
         if not self._honour_deletes:
             events = events.where(~F.col("deleted"))
-        settings = large_state(records.sparkSession)
         changes = count_changes(events)
-        return start_batches(changes, self.totals.add, self._folder, trigger, settings)
+        handle = unless_written(self.totals.batches, self.totals.add)
+        return start_batches(changes, handle, self._folder, trigger, LARGE_STATE)
 
 
 def _replayed_totals(spark: SparkSession, data_dir: str, honour_deletes: bool) -> DataFrame:

@@ -12,7 +12,14 @@ from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.csv_files import read_export, write_export
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, large_state, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    replay_tables,
+    start_batches,
+    unless_written,
+)
 from moodwire.streaming.state import FirstDeliveries
 
 
@@ -37,8 +44,8 @@ class ExportJob:
             rows = export_rows(firsts.pick(batch), self._classifier)
             self._output.commit(number, lambda folder: write_export(rows, folder))
 
-        settings = large_state(self._spark)
-        return start_batches(firsts.stream, export, self._output.path, trigger, settings)
+        handle = unless_written(self._output, export)
+        return start_batches(firsts.stream, handle, self._output.path, trigger, LARGE_STATE)
 
     def read(self) -> DataFrame:
         """Read the exported rows."""

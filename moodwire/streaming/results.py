@@ -12,7 +12,13 @@ from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.tables import empty_table
 from moodwire.sources.versioned_table import VersionedTable, shard_by_id
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    Trigger,
+    on_cached_batch,
+    replay_tables,
+    start_batches,
+)
 
 SERIES = ("run_id", *CLASS_GROUP)
 RUN_BITS_PER_SHARD = 12
@@ -33,7 +39,7 @@ class LatestCountsJob:
     def start(self, messages: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of count messages."""
         parsed = messages.withColumn("parsed", parse_count_message(F.col("value")))
-        return start_batches(parsed, self._upsert, self._folder, trigger)
+        return start_batches(parsed, on_cached_batch(self._upsert), self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Read the current counts, each with the time at which it was first published."""
@@ -42,7 +48,7 @@ class LatestCountsJob:
         return self.table.read()
 
     def _upsert(self, messages: DataFrame, number: int) -> None:
-        self.quarantine.write(number, messages.where(F.isnull("parsed")))
+        self.quarantine.write(messages.where(F.isnull("parsed")), number)
         valid = messages.where(F.isnotnull("parsed")).select("run_id", "parsed.*", "appended_at")
         self.table.merge(valid.toDF(*SERIES, "count", "reached_at"), _greatest_totals, number)
 

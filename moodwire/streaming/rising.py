@@ -13,7 +13,14 @@ from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import cached, new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, large_state, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    on_cached_batch,
+    replay_tables,
+    start_batches,
+)
 
 
 class RisingPostsJob:
@@ -57,8 +64,8 @@ class RisingPostsJob:
             .agg(F.max("post").alias("post"))
         )
         stream = touched_posts.unionByName(high, allowMissingColumns=True)
-        settings = large_state(posts.sparkSession)
-        return start_batches(stream, self._match, self._folder, trigger, settings)
+        handle = on_cached_batch(self._match)
+        return start_batches(stream, handle, self._folder, trigger, LARGE_STATE)
 
     def read(self) -> DataFrame:
         """Read each flagged post with its first qualifying reading's time and its most likes."""
@@ -71,8 +78,8 @@ class RisingPostsJob:
         created = F.col("created_at")
         with cached(salted_join(readings, posts, "post_id", "left")) as joined:
             in_time = joined.where(F.col("seen_at").between(created, created + self._within))
-            self.matches.write(number, _per_post(in_time, "seen_at", "favorite_count"))
-            self.waiting.write(number, joined.where(created.isNull()))
+            self.matches.write(_per_post(in_time, "seen_at", "favorite_count"), number)
+            self.waiting.write(joined.where(created.isNull()), number)
 
 
 def _per_post(matches: DataFrame, time: str, likes: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
+from dataclasses import dataclass, field
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,47 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.schemas import ARRIVAL_TIME
 from moodwire.session import session_settings
+from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.replay import replay
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import cached
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Arguments for DataStreamWriter.trigger: keep running, or stop once the backlog is done.
 Trigger = Mapping[str, str | bool]
 KEEP_RUNNING: Trigger = MappingProxyType({"processingTime": "0 seconds"})
 DRAIN: Trigger = MappingProxyType({"availableNow": True})
 
-# State with a handful of keys: each partition costs files in every batch, so there are few.
-SMALL_STATE = MappingProxyType({"spark.sql.shuffle.partitions": "4"})
 
-# State with a key per post lives on disk, unless the session says otherwise.
-LARGE_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+@dataclass(frozen=True)
+class StateSettings:
+    """SQL settings for one query: ``fixed`` ones, and ``defaults`` that the session's own beat."""
+
+    fixed: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
+
+    def for_session(self, spark: SparkSession) -> dict[str, str]:
+        """Give the settings to apply in this session."""
+        unset = {k: v for k, v in self.defaults.items() if spark.conf.get(k, None) is None}
+        return {**unset, **self.fixed}
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Give those of the defaults for large state that the session leaves open."""
-    return {k: v for k, v in LARGE_STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+NO_STATE = StateSettings()
+
+# A handful of keys: each state partition costs files in every batch, so there are few.
+SMALL_STATE = StateSettings(fixed={"spark.sql.shuffle.partitions": "4"})
+
+# A key per post: state lives on disk, and only its changes are uploaded after each batch.
+LARGE_STATE = StateSettings(
+    defaults={
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+)
 
 
 def checkpoint_in(folder: str) -> str:
@@ -46,34 +63,51 @@ def start_writer(
     writer: DataStreamWriter,
     checkpoint: str,
     trigger: Trigger,
-    settings: Mapping[str, str] | None = None,
+    state: StateSettings = NO_STATE,
 ) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint. The settings hold for this query only."""
-    with session_settings(spark, settings or {}):
+    with session_settings(spark, state.for_session(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: BatchHandler,
     folder: str,
     trigger: Trigger,
-    settings: Mapping[str, str] | None = None,
+    state: StateSettings = NO_STATE,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch's new or changed rows and its number to a function.
 
-    The function may read the rows several times or not at all. After a failure it gets the same
-    batch again, so its writes must be safe to repeat.
+    After a failure the function gets the same batch again, so its writes must be safe to repeat.
+    Spark saves state only for the parts of a batch that are computed; ``on_cached_batch`` and
+    ``unless_written`` make sure that all are.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return start_writer(stream.sparkSession, writer, checkpoint_in(folder), trigger, state)
+
 
-    def handle_computed(batch: DataFrame, number: int) -> None:
+def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """Wrap a handler that may read its batch several times, or not at all."""
+
+    def handle_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # State is only saved for the parts of a batch that are computed.
             batch.count()
             handle(batch, number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_computed)
-    return start_writer(stream.sparkSession, writer, checkpoint_in(folder), trigger, settings)
+    return handle_cached
+
+
+def unless_written(output: BatchFolder, write: BatchHandler) -> BatchHandler:
+    """Wrap a handler that reads its batch once, to write it to the output."""
+
+    def write_once(batch: DataFrame, number: int) -> None:
+        if output.has(number):
+            batch.count()
+        else:
+            write(batch, number)
+
+    return write_once
 
 
 def replay_tables(

@@ -35,7 +35,7 @@ class ScoringJob:
         return start_batches(posts, self._score, self._folder, trigger)
 
     def _score(self, posts: DataFrame, number: int) -> None:
-        self.scored.write(number, self._classifier.classify(posts))
+        self.scored.write(self._classifier.classify(posts), number)
         self.totals.add(count_classes(self.scored.read_batch(number)), number)
 
 

@@ -13,7 +13,14 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import cached, new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, large_state, replay_tables, start_batches
+from moodwire.streaming.run import (
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    on_cached_batch,
+    replay_tables,
+    start_batches,
+)
 from moodwire.streaming.state import MAX_DISORDER, new_posts
 
 SESSION = (
@@ -76,8 +83,8 @@ class SessionsJob:
         usable = posts.where(F.isnotnull("text") & F.isnotnull("user_id"))
         columns = ("post_id", "user_id", "received_at", "sentiment")
         distinct = new_posts(self._classifier.classify(usable).select(*columns), self._max_disorder)
-        settings = large_state(posts.sparkSession)
-        return start_batches(distinct, self._advance, self._folder, trigger, settings)
+        handle = on_cached_batch(self._advance)
+        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
 
     def read(self) -> DataFrame:
         """Read all sessions, closed or open."""
@@ -88,8 +95,8 @@ class SessionsJob:
         with cached(join_pieces(pieces, self._gap)) as sessions:
             (latest,) = sessions.agg(F.max("last_at")).first()
             over = F.col("last_at") + self._gap + self._max_disorder < time_literal(latest)
-            self.closed.write(number, sessions.where(over))
-            self.open.write(number, sessions.where(~over))
+            self.closed.write(sessions.where(over), number)
+            self.open.write(sessions.where(~over), number)
 
 
 @query

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import to_instant
+from moodwire.functions.times import MICROSECOND, from_instant, to_instant, units_since_epoch
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
@@ -19,10 +19,14 @@ from moodwire.sources.batch_folder import BatchTable
 MAX_DISORDER = timedelta(hours=1)
 
 
+def _duration(span: timedelta) -> str:
+    return f"{span // MICROSECOND} microseconds"
+
+
 def with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
     """Add ``event_time``, the instant of a zoneless UTC column, and put a watermark on it."""
     timed = stream.withColumn("event_time", to_instant(F.col(column)))
-    return timed.withWatermark("event_time", f"{delay.total_seconds()} seconds")
+    return timed.withWatermark("event_time", _duration(delay))
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -46,31 +50,47 @@ def new_posts(posts: DataFrame, max_disorder: timedelta = MAX_DISORDER) -> DataF
 
 
 class FirstDeliveries:
-    """Keeps the first record of each key, however late the others come. State holds keys only.
+    """Keeps the first record of each key. State holds keys only, never records.
 
     ``stream`` carries each batch's records and, beside them, how often their keys were delivered
     so far. ``pick`` finds a key new if this batch holds all of those deliveries.
+
+    Without a ``horizon`` keys are remembered for ever. With one, time is cut into slots of that
+    length and only deliveries in a record's own slot and the one before count against it. A record
+    so late that its slot is forgotten is kept: it may be a repeat, but it is never lost.
     """
 
-    def __init__(self, records: DataFrame, key: str) -> None:
-        self._key = key
-        so_far = records.groupBy(key).agg(F.count("*").alias("deliveries"))
+    def __init__(self, records: DataFrame, key: str, horizon: timedelta | None = None) -> None:
         carried = records.select(key, F.struct(*records.columns).alias("record"))
+        if horizon is None:
+            so_far = records.groupBy(key).count()
+        else:
+            so_far = _deliveries_in_two_slots(records, key, horizon)
+            slot = units_since_epoch(F.col("record.appended_at"), horizon)
+            carried = carried.withColumn("slot", slot)
+        self._keys = so_far.drop("count").columns
         self.stream = carried.unionByName(so_far, allowMissingColumns=True)
 
     def pick(self, batch: DataFrame) -> DataFrame:
         """Reduce a micro-batch of ``stream`` to the first record of each new key."""
         order = F.struct(*(F.col("record")[name] for name in DELIVERY_ORDER))
         first = F.min_by("record", F.when(F.isnotnull("record"), order))
-        is_new = F.count("record") == F.max("deliveries")
+        is_new = F.count("record") >= F.zeroifnull(F.max("count"))
         return (
-            batch.groupBy(self._key)
+            batch.groupBy(*self._keys)
             .agg(first.alias("first"), is_new.alias("is_new"))
             .where("is_new")
             .select("first.*")
         )
 
 
+def _deliveries_in_two_slots(records: DataFrame, key: str, slot: timedelta) -> DataFrame:
+    two_slots = F.window("event_time", _duration(2 * slot), _duration(slot))
+    later_slot = units_since_epoch(from_instant(F.col("window.start")), slot) + 1
+    counts = with_watermark(records, "appended_at", slot).groupBy(key, two_slots).count()
+    return counts.select(key, later_slot.alias("slot"), "count")
+
+
 class RunningTotals:
     """Totals per keyword and class, stored after each batch with a flag on those that changed."""
 
@@ -78,23 +98,23 @@ class RunningTotals:
         self._figures = figures
         columns = ", ".join(f"{name} BIGINT" for name in figures)
         schema = f"batch BIGINT, key_word STRING, sentiment INT, {columns}, changed BOOLEAN"
-        self._batches = BatchTable(spark, folder, schema)
+        self.batches = BatchTable(spark, folder, schema)
 
     def add(self, changes: DataFrame, number: int) -> None:
         """Add a batch's rows of increments, which may be negative. Call it for every batch."""
-        before = self._batches.read_batch(number - 1).drop("batch", "changed")
+        before = self.batches.read_batch(number - 1).drop("batch", "changed")
         totals = (
             changes.withColumn("changed", F.lit(True))
             .unionByName(before, allowMissingColumns=True)
             .groupBy(*CLASS_GROUP)
             .agg(*sums_or_zero(*self._figures), (F.count("changed") > 0).alias("changed"))
         )
-        self._batches.write(number, totals.withColumn("batch", F.lit(number)).coalesce(1))
+        self.batches.write(totals.withColumn("batch", F.lit(number)).coalesce(1), number)
 
     def read(self) -> DataFrame:
         """Read the current totals."""
-        return self._batches.read_last().drop("batch", "changed")
+        return self.batches.read_last().drop("batch", "changed")
 
     def updates(self) -> DataFrame:
         """Read, for every ``batch``, the new totals of the groups that it changed."""
-        return self._batches.read().where("changed").drop("changed")
+        return self.batches.read().where("changed").drop("changed")

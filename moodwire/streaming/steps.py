@@ -21,13 +21,14 @@ from moodwire.streaming.ingest import as_messages
 from moodwire.streaming.live_counts import PublishedCountsJob, live_counts
 from moodwire.streaming.run import (
     DRAIN,
+    LARGE_STATE,
     SMALL_STATE,
     Trigger,
     checkpoint_in,
-    large_state,
     replay_tables,
     start_batches,
     start_writer,
+    unless_written,
 )
 from moodwire.streaming.state import FirstDeliveries
 
@@ -53,7 +54,7 @@ def source_bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = BatchTable(spark, f"{folder}/sizes", "batch BIGINT, records BIGINT")
 
     def measure(batch: DataFrame, number: int) -> None:
-        sizes.write(number, batch.agg(F.lit(number).alias("batch"), F.count("*").alias("records")))
+        sizes.write(batch.agg(F.lit(number).alias("batch"), F.count("*").alias("records")), number)
 
     writer = topic.read_stream(spark, batch_records).writeStream.foreachBatch(measure)
     start_writer(spark, writer, checkpoint_in(folder), DRAIN).awaitTermination()
@@ -100,10 +101,11 @@ def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = lexicon_classifier(spark, data_dir)
 
     def record(changed: DataFrame, number: int) -> None:
-        updates.write(number, changed.withColumn("batch", F.lit(number)))
+        updates.write(changed.withColumn("batch", F.lit(number)), number)
 
     def start(records: DataFrame, trigger: Trigger) -> StreamingQuery:
-        return start_batches(live_counts(records, classifier), record, folder, trigger, SMALL_STATE)
+        handle = unless_written(updates, record)
+        return start_batches(live_counts(records, classifier), handle, folder, trigger, SMALL_STATE)
 
     replay_tables(start, spark, data_dir, "topic_records")
     return updates.read()
@@ -119,9 +121,10 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         firsts = FirstDeliveries(detail_view(records).select("id_str", *DELIVERY_ORDER), "id_str")
 
         def keep(batch: DataFrame, number: int) -> None:
-            kept.write(number, firsts.pick(batch))
+            kept.write(firsts.pick(batch), number)
 
-        return start_batches(firsts.stream, keep, folder, trigger, large_state(spark))
+        handle = unless_written(kept, keep)
+        return start_batches(firsts.stream, handle, folder, trigger, LARGE_STATE)
 
     replay_tables(start, spark, data_dir, "topic_records")
     return kept.read()

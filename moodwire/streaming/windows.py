@@ -17,11 +17,13 @@ from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.run import (
     KEEP_RUNNING,
+    LARGE_STATE,
     SMALL_STATE,
     Trigger,
-    large_state,
+    on_cached_batch,
     replay_tables,
     start_batches,
+    unless_written,
 )
 from moodwire.streaming.state import MAX_DISORDER, new_posts
 
@@ -59,8 +61,8 @@ class HourlyCountsJob:
         usable = posts.where(F.isnotnull("text") & F.isnotnull("created_at"))
         classified = self._classifier.classify(usable).select(self.late_posts.schema.names)
         distinct = new_posts(classified, self._max_disorder)
-        settings = large_state(posts.sparkSession)
-        return start_batches(distinct, self._write, self._folder, trigger, settings)
+        handle = on_cached_batch(self._write)
+        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
 
     def read(self) -> DataFrame:
         """Read the on-time (``count``) and ``late`` posts of every hour so far."""
@@ -71,8 +73,8 @@ class HourlyCountsJob:
         late = F.col("received_at") > F.col("created_at") + self._grace
         hours = posts.groupBy(hour_start(F.col("created_at")).alias("hour_start"), *CLASS_GROUP)
         counts = hours.agg(F.count_if(~late).alias("count"), F.count_if(late).alias("late"))
-        self.late_posts.write(number, posts.where(late))
-        self.increments.write(number, counts.coalesce(1))
+        self.late_posts.write(posts.where(late), number)
+        self.increments.write(counts.coalesce(1), number)
 
 
 class SlidingMoodJob:
@@ -108,7 +110,8 @@ class SlidingMoodJob:
             .agg(*polarity_counts())
             .withColumns({"window_start": F.col("window.start"), "net": net_sentiment()})
         )
-        return start_batches(windows, self._write, self._folder, trigger, SMALL_STATE)
+        handle = unless_written(self.updates, self.updates.write)
+        return start_batches(windows, handle, self._folder, trigger, SMALL_STATE)
 
     def read(self) -> DataFrame:
         """Read the latest update of every window, which is the one with the most posts."""
@@ -116,9 +119,6 @@ class SlidingMoodJob:
         windows = self.updates.read().groupBy("window_start", "key_word")
         return windows.agg(latest).select("latest.*")
 
-    def _write(self, windows: DataFrame, number: int) -> None:
-        self.updates.write(number, windows)
-
 
 @query
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
