@@ -28,6 +28,20 @@ class Keywords:
         """Pick the name that a stored label equals, in any case."""
         return self._first(F.lower(stored).eqNullSafe)
 
+    def place_of(self, name: Column) -> Column:
+        """Give a name's place in the order of precedence, from 1."""
+        return F.array_position(F.lit(list(self.names)), name).cast("int")
+
+    def name_at(self, place: Column) -> Column:
+        """Turn a place from ``place_of`` back into the name."""
+        return F.element_at(F.lit(list(self.names)), place)
+
+    def pair(self) -> tuple[str, str]:
+        """Give the names for a job that sets exactly two against each other."""
+        if len(self.names) != 2:
+            raise ValueError(f"this job compares two keywords, not {len(self.names)}")
+        return self.names
+
     def _first(self, matches: Callable[[str], Column]) -> Column:
         *matched, fallback = self.names
         choices = [F.when(matches(name.lower()), name) for name in matched]

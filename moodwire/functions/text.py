@@ -9,15 +9,16 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 # What cleaning removes. A link needs no "://", and a bare "http" takes the next word on its line.
 LINK = r"http.*?\S+"
-CSV_DELIMITERS = '[,"\n]'
+CSV_DELIMITERS = ',"\n'
 
 # A sentence runs up to the first closing mark that white space follows. The possessive
-# quantifiers keep matching linear and off the stack however long the text is.
-SENTENCE = r"\S[^.!?]*+(?:[.!?](?!\s)[^.!?]*+)*+[.!?]?"
-TOKEN = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
+# quantifier keeps matching linear and off the stack however long the text is.
+SENTENCE = r"\S[^.!?]*(?:[.!?](?!\s)[^.!?]*)*+[.!?]?"
+# Naming a-z beside all letters spares most characters the lookup of their Unicode category.
+TOKEN = r"[a-z\p{L}\p{N}]+(?:'\p{L}+)?"
 HOST = r"https?://([a-z0-9-]++(?:\.[a-z0-9-]++)*+)"
 
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD_CHARACTER = r"[a-z\p{L}\p{N}_]"
 # Java looks behind by whole code points only in a pattern that holds a supplementary character,
 # so the class names one such letter.
 WORD_START = "(?<![\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}])"
@@ -47,12 +48,15 @@ def remove_hash_signs(text: Column) -> Column:
 
 def squeeze_white_space(text: Column) -> Column:
     """Turn each run of ASCII white space into one space, without trimming."""
-    return F.regexp_replace(text, r"\s+", " ")
+    # Nearly every run is a single space already, so the pattern passes over those.
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
 def blank_delimiters(text: Column) -> Column:
     """Turn each comma, double quote and line feed into a space."""
-    return F.regexp_replace(text, CSV_DELIMITERS, " ")
+    for delimiter in CSV_DELIMITERS:
+        text = F.replace(text, F.lit(delimiter), F.lit(" "))
+    return text
 
 
 def clean_for_export(text: Column) -> Column:
@@ -67,7 +71,9 @@ def sentences(text: Column) -> Column:
 
 def utf16_length(text: Column) -> Column:
     """Measure a text in UTF-16 units, in which most emoji count 2."""
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    units = F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    size = F.octet_length(text)
+    return F.when(F.length(text) == size, size).otherwise(units)
 
 
 def tokens(text: Column) -> Column:

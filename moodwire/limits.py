@@ -23,7 +23,7 @@ BROADCAST_ROWS = Limit("spark.moodwire.broadcastRows", 50_000)
 INLINE_RULES = Limit("spark.moodwire.inlineRules", 500)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.moodwire.hotKeyRows", 200_000)
-# The rows per core in one delivery of a replayed capture.
+# The most rows per core in one batch of a replayed capture.
 REPLAY_ROWS_PER_CORE = Limit("spark.moodwire.replayRowsPerCore", 1_000_000)
 # At most this many word weights are fitted together; more are fitted block by block.
 FITTED_WORDS = Limit("spark.moodwire.fittedWords", 1_000_000)

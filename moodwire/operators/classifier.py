@@ -73,6 +73,10 @@ class PostClassifier:
     def classify_posts(self, posts: DataFrame) -> DataFrame:
         """Classify each archived post that has a text, once.
 
-        Copies are removed after scoring, so that classes are shuffled rather than texts.
+        Copies are removed after scoring, so that classes are shuffled rather than texts. The
+        keyword travels as a number, because Spark would have to sort rows that carry a string.
         """
-        return each_post_once(self.classify(posts.where(F.isnotnull("text"))))
+        key_word = F.col("key_word")
+        classified = self.classify(posts.where(F.isnotnull("text")))
+        numbered = classified.withColumn("key_word", self.keywords.place_of(key_word))
+        return each_post_once(numbered).withColumn("key_word", self.keywords.name_at(key_word))

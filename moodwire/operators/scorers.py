@@ -22,8 +22,9 @@ class Scorer(Protocol):
 
 
 def _total(values: Column, amount: Callable[[Column], Column]) -> Column:
+    """Sum an amount over an array, skipping nulls."""
     zero = F.lit(0).cast("bigint")
-    return F.aggregate(values, zero, lambda total, value: total + amount(value))
+    return F.aggregate(values, zero, lambda total, value: F.coalesce(amount(value) + total, total))
 
 
 class LexiconScorer:
@@ -40,7 +41,7 @@ class LexiconScorer:
         )
         return (
             self._words.look_up(rows, "weights")
-            .withColumn("score", _total(F.array_compact(signed), lambda weight: weight))
+            .withColumn("score", _total(signed, lambda weight: weight))
             .withColumn("sentiment", class_of_score(F.col("score")))
         )
 

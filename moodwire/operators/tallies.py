@@ -59,7 +59,7 @@ def polarity_of_bins() -> dict[str, Column]:
 
 def report_lines(totals: DataFrame, keywords: Keywords) -> DataFrame:
     """Render polarity totals as (line_no, line): a banner, then a line per keyword in order."""
-    place = F.array_position(F.lit(list(keywords.names)), F.col("key_word"))
-    body = totals.select((place + 1).cast("int").alias("line_no"), report_sentence().alias("line"))
+    line_no = keywords.place_of(F.col("key_word")) + 1
+    body = totals.select(line_no.alias("line_no"), report_sentence().alias("line"))
     banner = totals.sparkSession.range(1, numPartitions=1).select(F.lit(1), F.lit(REPORT_BANNER))
     return body.union(banner).coalesce(1).sortWithinPartitions("line_no")

@@ -24,12 +24,12 @@ def _net_for(name: str) -> Column:
 
 def preference(keywords: Keywords) -> Column:
     """Aggregate posts into their net sentiment for the first of two keywords less the second's."""
-    first, second = keywords.names
+    first, second = keywords.pair()
     return _net_for(first) - _net_for(second)
 
 
 def _stance(keywords: Keywords) -> Column:
-    first, second = keywords.names
+    first, second = keywords.pair()
     lead = preference(keywords)
     return F.when(lead > 0, first).when(lead < 0, second).otherwise("Undecided").alias("stance")
 

@@ -13,8 +13,7 @@ from moodwire.operators.messages import live_view
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
-from moodwire.sources.replay import split_into_loads
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, split_into_loads
 from moodwire.sources.versioned_table import VersionedTable
 from moodwire.sources.workspace import new_folder
 

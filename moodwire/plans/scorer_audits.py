@@ -15,7 +15,7 @@ from moodwire.sources.tables import read_table
 
 def labels_against_mentions(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
     """Cross each of two keywords with the names that its posts have as whole words."""
-    first, second = (name.lower() for name in classifier.keywords.names)
+    first, second = (name.lower() for name in classifier.keywords.pair())
     has_first, has_second = (mentions(F.col("text"), name) for name in (first, second))
     mention = (
         F.when(has_first, F.when(has_second, "both").otherwise(f"{first}_only"))

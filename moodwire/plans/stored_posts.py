@@ -16,8 +16,7 @@ from moodwire.operators.messages import fits_live_view, parse_messages
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
-from moodwire.sources.replay import split_into_loads
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, split_into_loads
 from moodwire.sources.versioned_table import VersionedTable, shard_by_id
 from moodwire.sources.workspace import new_folder, staged
 

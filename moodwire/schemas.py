@@ -29,11 +29,11 @@ TABLES = {
     "model_weights": "token STRING, w0 INT, w1 INT, w2 INT, w3 INT, w4 INT",
 }
 
-# The column, never null, that tells when each row of a captured stream came in.
-ARRIVAL_TIME = {
-    "posts": "received_at",
-    "topic_records": "appended_at",
-    "feed_lines": "received_at",
-    "count_messages": "appended_at",
-    "engagement_updates": "seen_at",
+# The columns, never null, that give the order in which the rows of a captured stream came in.
+ARRIVAL_ORDER = {
+    "posts": ("received_at", "post_id"),
+    "topic_records": DELIVERY_ORDER,
+    "feed_lines": ("received_at", "line_id"),
+    "count_messages": ("appended_at",),
+    "engagement_updates": ("seen_at",),
 }

@@ -9,6 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Capturing a Python call site for every Column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every start of a stream compiles its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path is on a disk or mount of the operating system."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries in name order, less hidden ones; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -50,7 +56,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, location = _locate(spark, source)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -68,16 +75,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a folder with a new, unique name, and remove it when the block ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
+class OwnFolder:
+    """A folder made here under a new, unique name. It is the only kind that is ever removed.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        self._system.delete(self._location, True)
 
 
 @contextmanager
@@ -87,6 +104,6 @@ def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:
     Readers see the whole folder or none of it. Like Spark's streaming checkpoints, this needs a
     file system that renames atomically.
     """
-    with temporary_folder(spark, posixpath.dirname(target) or ".", "_staging") as staging:
+    with OwnFolder(spark, posixpath.dirname(target) or ".", "_staging") as staging:
         yield f"{staging}/content"
         rename(spark, f"{staging}/content", target)

@@ -1,89 +1,99 @@
-"""Feeding a stored capture to a job piece by piece, in the order in which it arrived."""
+"""A stored capture as a stream of bounded batches.
+
+Spark's file source takes whole files in the order in which they were written. A capture has files
+of any size and rows in any order, so it is first rewritten into files that suit the source.
+"""
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections import deque
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.functions.times import time_literal
 from moodwire.limits import REPLAY_ROWS_PER_CORE
+from moodwire.schemas import ARRIVAL_ORDER
 from moodwire.sources import files
-from moodwire.sources.tables import stream_files
+from moodwire.sources.tables import scan_table, stream_files
 from moodwire.sources.workspace import shared_root
 
-MAX_PIECES = 1200
+ROWS_WORTH_A_FILE = 2000
+# Spark numbers a written file by its task, and then within the task.
+FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
-def split_into_loads(table: DataFrame, arrival: str, loads: int = 3) -> list[DataFrame]:
-    """Cut a table into consecutive spans of a non-null time column, of about equal size."""
-    _, marks = _measure(table, arrival)
-    cuts = [time_literal(cut) for cut in _cuts(marks, loads)]
-    moment, always = F.col(arrival), F.lit(True)
-    return [
-        table.where(always if start is None else moment > start).where(
-            always if end is None else moment <= end
-        )
-        for start, end in pairwise([None, *cuts, None])
-    ]
+@dataclass(frozen=True)
+class Batching:
+    """How a capture is cut into batches.
 
+    No batch has more than ``max_records``, which by default follows the number of cores, and a
+    small capture is still cut into ``min_batches``. ``ordered`` costs a sort of the capture, so a
+    job whose result does not depend on the order of arrival should do without.
+    """
 
-class Replay:
-    """A stream that is empty at first and gains the next span of a capture on each ``deliver``."""
-
-    def __init__(self, table: DataFrame, arrival: str, folder: str, min_deliveries: int) -> None:
-        self._spark = spark = table.sparkSession
-        self._folder = folder
-        rows, marks = _measure(table, arrival)
-        most = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-        cuts = _cuts(marks, max(min_deliveries, math.ceil(rows / most)))
-        span = F.lpad(_span_number(F.col(arrival), cuts).cast("string"), 9, "0")
-        table.withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/waiting")
-        self._waiting = files.names_in(spark, f"{folder}/waiting")
-        files.make_folder(spark, f"{folder}/delivered")
-        self.stream = stream_files(spark, f"{folder}/delivered", table.schema)
+    max_records: int | None = None
+    min_batches: int = 2
+    ordered: bool = True
 
-    @property
-    def finished(self) -> bool:
-        """Whether everything has been delivered."""
-        return not self._waiting
-
-    def deliver(self) -> None:
-        """Let the stream see the next span, if one is left."""
-        if self._waiting:
-            span = self._waiting.pop(0)
-            source, target = (f"{self._folder}/{part}/{span}" for part in ("waiting", "delivered"))
-            files.rename(self._spark, source, target)
 
+IN_ARRIVAL_ORDER = Batching()
+AS_STORED = Batching(ordered=False)
 
-@contextmanager
-def replay(table: DataFrame, arrival: str, min_deliveries: int = 2) -> Iterator[Replay]:
-    """Lay a table out for replay in the shared storage, for as long as the block runs.
-
-    This takes one pass and no shuffle. Rows with the same arrival time stay in one delivery.
-    """
-    spark = table.sparkSession
-    with files.temporary_folder(spark, shared_root(spark), "replay") as folder:
-        yield Replay(table, arrival, folder, min_deliveries)
 
+class Replay:
+    """A ``stream`` that is empty at first and gains the next batch of rows on each ``deliver``."""
 
-def _measure(table: DataFrame, arrival: str) -> tuple[int, list[datetime]]:
-    fractions = F.expr(f"array({', '.join(f'{n / MAX_PIECES}D' for n in range(MAX_PIECES))})")
-    rows, marks = table.agg(F.count("*"), F.percentile_approx(arrival, fractions)).first()
-    return rows, marks or []
+    def __init__(self, rows: DataFrame, folder: str, batching: Batching) -> None:
+        self._spark = spark = rows.sparkSession
+        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        self._batches = deque(enumerate(self._lay_out(rows, batching)))
+        files.make_folder(spark, self._delivered)
+        self.stream = stream_files(spark, self._delivered, rows.schema)
 
+    @property
+    def remaining(self) -> int:
+        """The number of batches not yet delivered."""
+        return len(self._batches)
 
-def _cuts(marks: Sequence[datetime], pieces: int) -> list[datetime]:
-    return sorted({marks[len(marks) * n // pieces] for n in range(1, pieces)} if marks else ())
+    def deliver(self) -> None:
+        """Let the stream see all files of the next batch at once, if a batch is left."""
+        if not self._batches:
+            return
+        number, names = self._batches.popleft()
+        batch = f"{self._waiting}/{number}"
+        files.make_folder(self._spark, batch)
+        for name in names:
+            files.rename(self._spark, f"{self._waiting}/{name}", f"{batch}/{name}")
+        files.rename(self._spark, batch, f"{self._delivered}/{number}")
+
+    def _lay_out(self, rows: DataFrame, batching: Batching) -> list[list[str]]:
+        """Write the rows so that a batch has a file per core, and list each batch's files."""
+        cores = self._spark.sparkContext.defaultParallelism
+        most = batching.max_records or REPLAY_ROWS_PER_CORE.of(self._spark) * cores
+        batch_rows = min(most, max(1, rows.count() // batching.min_batches))
+        file_rows = batch_rows // min(cores, math.ceil(batch_rows / ROWS_WORTH_A_FILE))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(self._waiting)
+        names = sorted(files.names_in(self._spark, self._waiting), key=_file_numbers)
+        batches = max(batching.min_batches, math.ceil(len(names) / (most // file_rows)))
+        ends = sorted({len(names) * number // batches for number in range(batches + 1)})
+        return [names[start:end] for start, end in pairwise(ends)]
+
+
+def _file_numbers(name: str) -> tuple[int, ...]:
+    return tuple(map(int, FILE_NUMBERS.match(name).groups()))
 
 
-def _span_number(moment: Column, cuts: Sequence[datetime], first: int = 0) -> Column:
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    earlier = _span_number(moment, cuts[:middle], first)
-    later = _span_number(moment, cuts[middle + 1 :], first + middle + 1)
-    return F.when(moment <= time_literal(cuts[middle]), earlier).otherwise(later)
+@contextmanager
+def replay(
+    spark: SparkSession, path: str, name: str, batching: Batching = IN_ARRIVAL_ORDER
+) -> Iterator[Replay]:
+    """Lay out a capture of the named table in the shared storage, for as long as the block runs."""
+    rows = scan_table(spark, path, name)
+    if batching.ordered:
+        # The last key lets the sort spread a row with very many copies over several tasks.
+        rows = rows.orderBy(*ARRIVAL_ORDER[name], "_metadata.row_index")
+    with files.OwnFolder(spark, shared_root(spark), "replay") as folder:
+        yield Replay(rows, folder, batching)

@@ -1,23 +1,21 @@
 """Readers for Parquet tables, each a file or folder ``<name>.parquet``."""
 
 import posixpath
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodwire.functions.times import time_literal
 from moodwire.schemas import TABLES
 from moodwire.sources import files
 
-# Tables whose rows are costly to parse or score, with the columns that spread them evenly.
-SPREAD_BY = {
-    "posts": ("post_id",),
-    "topic_records": ("partition_no", "log_offset"),
-    "feed_lines": ("line_id",),
-    "labeled_sentences": ("sentence_id",),
-}
-BYTES_PER_SCAN_TASK = 32 << 20
+# Tables whose rows cost far more to parse or score than to read.
+TEXT_TABLES = ("posts", "topic_records", "feed_lines", "labeled_sentences")
 BYTES_WORTH_A_TASK = 128 << 10
+# Spark's default sizes of the smallest and the largest piece of a file that one task scans.
+SMALLEST_SPLIT, LARGEST_SPLIT = 4 << 20, 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,25 +23,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan the Parquet data at a path with the declared schema of the named table."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table from a folder of tables."""
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet data at a path with the declared schema of the named table.
+    """Scan a table, and spread its texts over the cores if the scan would leave most idle.
 
-    A table too small to give every core a scan task is spread over the cores. Larger ones are
-    left as they are read, so they are parsed and scored before anything is shuffled.
+    Large tables are left as they are read, so they are parsed and scored before any shuffle.
     """
-    table = spark.read.schema(TABLES[name]).parquet(path)
-    return _spread_if_small(table, path, name)
+    return _spread_if_narrow(scan_table(spark, path, name), path, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table as a stream, in no particular order."""
+    """Read a stored table as a stream whose first batch holds all of it."""
     path = table_path(data_dir, name)
-    return _spread_if_small(stream_files(spark, path, TABLES[name]), path, name)
+    return _spread_if_narrow(stream_files(spark, path, TABLES[name]), path, name)
 
 
 def stream_files(
@@ -66,13 +67,34 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
 
 
-def _spread_if_small(table: DataFrame, path: str, name: str) -> DataFrame:
-    if name not in SPREAD_BY:
-        return table
-    spark = table.sparkSession
+def split_into_loads(table: DataFrame, arrival: str, loads: int = 3) -> list[DataFrame]:
+    """Cut a table into consecutive spans of a non-null time column, of about equal size.
+
+    Each span is a filter that reaches the scan, so a load skips the files of the others.
+    """
+    fractions = [n / loads for n in range(loads)]
+    (marks,) = table.agg(F.percentile_approx(arrival, fractions)).first()
+    cuts = [time_literal(mark) for mark in sorted(set((marks or [])[1:]))]
+    moment, always = F.col(arrival), F.lit(True)
+    return [
+        table.where(always if start is None else moment > start).where(
+            always if end is None else moment <= end
+        )
+        for start, end in pairwise([None, *cuts, None])
+    ]
+
+
+def _spread_if_narrow(rows: DataFrame, path: str, name: str) -> DataFrame:
+    if name not in TEXT_TABLES:
+        return rows
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = files.size_in_bytes(spark, path)
-    tasks = min(cores, size // BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * BYTES_PER_SCAN_TASK:
-        return table
-    return table.repartition(tasks, *SPREAD_BY[name])
+    wanted = min(cores, size // BYTES_WORTH_A_TASK)
+    if wanted < 2 or size >= cores * LARGEST_SPLIT:
+        return rows
+    busy = size // SMALLEST_SPLIT + 1
+    if 2 * busy > wanted:
+        # There are enough splits, but a file written as one row group fills only one of them.
+        busy = scan_table(spark, path, name).select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy > wanted else rows.repartition(wanted)

@@ -46,14 +46,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, float]:
     """Materialize rows and compute one aggregate of them; null becomes 0."""
     stored = materialize(rows)
-    return stored, stored.agg(figure).collect()[0][0] or 0
+    return stored, figure_of(stored, figure)
+
+
+def figure_of(rows: DataFrame, figure: Column) -> float:
+    """Compute one aggregate of the rows; null becomes 0."""
+    return rows.agg(figure).collect()[0][0] or 0
+
+
+class Generations:
+    """The successive tables of an iteration. Storing one frees the one before; the last stays."""
+
+    def __init__(self) -> None:
+        self._current: files.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next table, which may be computed from the current one."""
+        spark = rows.sparkSession
+        folder = files.OwnFolder(spark, shared_root(spark), "stage")
+        stored = _write_and_scan(rows, f"{folder.path}/rows")
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return stored
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize rows for the length of a block, and free the storage afterwards."""
     spark = rows.sparkSession
-    with files.temporary_folder(spark, shared_root(spark), "stage") as folder:
+    with files.OwnFolder(spark, shared_root(spark), "stage") as folder:
         yield _write_and_scan(rows, f"{folder}/rows")
 
 

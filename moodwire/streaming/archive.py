@@ -11,6 +11,7 @@ from moodwire.functions.times import HOUR
 from moodwire.operators.messages import fits_detail_view, parse_messages
 from moodwire.schemas import TOPIC_RECORDS
 from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.replay import Batching
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.run import (
     KEEP_RUNNING,
@@ -84,7 +85,7 @@ class RecentRepeatsFilter:
 def land_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored topic batch by batch, across restarts, and give each partition's extent."""
     job = ArchiveJob(spark, new_folder(spark, "archive"))
-    replay_tables(job.start, spark, data_dir, "topic_records", min_deliveries=3)
+    replay_tables(job.start, spark, data_dir, "topic_records", batching=Batching(min_batches=3))
     return job.positions()
 
 

@@ -8,11 +8,11 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodwire.schemas import ARRIVAL_TIME
 from moodwire.session import session_settings
+from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
-from moodwire.sources.replay import replay
-from moodwire.sources.tables import read_table
+from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay, replay
+from moodwire.sources.tables import table_path
 from moodwire.sources.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -52,6 +52,17 @@ LARGE_STATE = StateSettings(
     }
 )
 
+# Without Hadoop's native library, Spark's usual way to rename a checkpoint file on a local disk
+# starts several processes.
+LOCAL_CHECKPOINT = StateSettings(
+    defaults={
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        )
+    }
+)
+
 
 def checkpoint_in(folder: str) -> str:
     """Place a job's checkpoint inside its output folder, so that the two cannot be mixed up."""
@@ -66,7 +77,10 @@ def start_writer(
     state: StateSettings = NO_STATE,
 ) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint. The settings hold for this query only."""
-    with session_settings(spark, state.for_session(spark)):
+    settings = state.for_session(spark)
+    if files.is_local(spark, checkpoint):
+        settings |= LOCAL_CHECKPOINT.for_session(spark)
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -110,24 +124,39 @@ def unless_written(output: BatchFolder, write: BatchHandler) -> BatchHandler:
     return write_once
 
 
+def run_replay(start: Callable[..., StreamingQuery], *captures: Replay) -> None:
+    """Feed captures to a job batch by batch, and return when it has handled them all.
+
+    Before the last batch the job is stopped and started again. That shows that it can resume from
+    its checkpoint, and lets Spark tell for certain when the input has ended.
+    """
+    streams = [capture.stream for capture in captures]
+
+    def deliver() -> None:
+        for capture in captures:
+            capture.deliver()
+
+    running = start(*streams, trigger=KEEP_RUNNING)
+    try:
+        while any(capture.remaining > 1 for capture in captures):
+            deliver()
+            # The first wait may be ended by a look at the source from before the delivery.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    deliver()
+    start(*streams, trigger=DRAIN).awaitTermination()
+
+
 def replay_tables(
     start: Callable[..., StreamingQuery],
     spark: SparkSession,
     data_dir: str,
     *tables: str,
-    min_deliveries: int = 2,
+    batching: Batching = IN_ARRIVAL_ORDER,
 ) -> None:
-    """Feed stored tables to a job in order of arrival, stopping it after every delivery."""
+    """Replay tables from a folder of tables through a job, which gets a stream for each."""
     with ExitStack() as stack:
-        replays = [
-            stack.enter_context(
-                replay(read_table(spark, data_dir, name), ARRIVAL_TIME[name], min_deliveries)
-            )
-            for name in tables
-        ]
-        while True:
-            for capture in replays:
-                capture.deliver()
-            start(*(capture.stream for capture in replays), trigger=DRAIN).awaitTermination()
-            if all(capture.finished for capture in replays):
-                return
+        captures = (replay(spark, table_path(data_dir, name), name, batching) for name in tables)
+        run_replay(start, *map(stack.enter_context, captures))
