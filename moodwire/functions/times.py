@@ -24,6 +24,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def duration(span: timedelta) -> str:
+    """Write a span of time in the form that windows and watermarks take."""
+    return f"{span // MICROSECOND} microseconds"
+
+
 def units_between(start: Column, end: Column, unit: timedelta) -> Column:
     """Count the whole units from start to end, toward minus infinity."""
     micros = ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")

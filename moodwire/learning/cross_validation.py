@@ -36,13 +36,12 @@ def validate_smoothings(rated: DataFrame, smoothings: Sequence[int] = (1, 3, 10)
     rows, occurrences = _training_totals(uses)
     known_words = vocabulary.agg(*(F.count(F.get("trained", f)) for f in range(FOLDS))).first()
 
-    def log_probabilities(smoothing: int) -> Column:
+    def candidate(smoothing: int) -> Column:
         sizes = occurrences + smoothing * np.array(known_words)[:, None]
-        return F.array(*(_log_probability(c, smoothing, rows[:, c], sizes[:, c]) for c in CLASSES))
+        logs = F.array(*(_log_probability(c, smoothing, rows[:, c], sizes[:, c]) for c in CLASSES))
+        return F.struct(F.lit(smoothing).alias("smoothing"), logs.alias("logs"))
 
-    candidates = F.array(
-        *(F.struct(F.lit(a).alias("smoothing"), log_probabilities(a).alias("logs")) for a in smoothings)
-    )
+    candidates = F.array(*map(candidate, smoothings))
     best = F.transform("logs", lambda value: value >= F.array_max("logs") - TIE)
     correct = F.array_position(best, True) - 1 == F.col("label")
     return (
@@ -80,7 +79,8 @@ def _training_totals(uses: DataFrame) -> np.ndarray:
 def _log_probability(sentiment: int, smoothing: int, rows: np.ndarray, sizes: np.ndarray) -> Column:
     """Aggregate a sentence's tokens into a class's log probability, up to a shared constant."""
     priors = F.lit([math.log(count) if count else -math.inf for count in rows])
-    chance = F.try_divide(F.get("trained", sentiment) + smoothing, F.get(F.lit(sizes.tolist()), "fold"))
+    size = F.get(F.lit(sizes.tolist()), "fold")
+    chance = F.try_divide(F.get("trained", sentiment) + smoothing, size)
     return F.get(priors, "fold") + F.zeroifnull(F.sum(F.col("uses") * F.log(chance)))
 
 

@@ -17,7 +17,7 @@ from moodwire.learning.rated import is_usable
 from moodwire.limits import FITTED_WORDS
 from moodwire.operators.joins import salted_join
 from moodwire.sources.tables import read_table
-from moodwire.sources.workspace import materialize, materialize_with
+from moodwire.sources.workspace import materialize, materialize_with, staged
 
 # Fitting block by block ends when a whole sweep moves no weight by more than this.
 SETTLED = 2e-4
@@ -32,8 +32,8 @@ def word_weights(rated: DataFrame, min_sentences: int = 5, penalty: float = 10.0
     """
     usable = rated.where(is_usable())
     uses = materialize(_signed_uses(usable))
-    frequent = uses.groupBy("word").agg(F.count("*").alias("sentences"))
-    words, size = materialize_with(frequent.where(F.col("sentences") >= min_sentences), F.count("*"))
+    counts = uses.groupBy("word").agg(F.count("*").alias("sentences"))
+    words, size = materialize_with(counts.where(F.col("sentences") >= min_sentences), F.count("*"))
     blocks = max(1, math.ceil(size / FITTED_WORDS.of(rated.sparkSession)))
     words = (
         words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
@@ -87,14 +87,17 @@ def _block_problem(
 def _least_squares(problem: DataFrame, size: int) -> np.ndarray:
     regression = LinearRegression(fitIntercept=False, solver="l-bfgs", maxIter=1000, tol=1e-10)
     features = _sparse_vector(size, F.col("entries.slot"), F.col("entries.x"))
-    return regression.fit(problem.withColumn("features", features)).coefficients.toArray()
+    # MLlib reads its input three times: for statistics, for the fit and for a summary.
+    with staged(problem.select("label", features.alias("features"))) as examples:
+        return regression.fit(examples).coefficients.toArray()
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     # Reading JSON is the only built-in way from columns to a sparse vector without a Python UDF.
     parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 def _with_new_weights(words: DataFrame, block: int, weights: np.ndarray) -> tuple[DataFrame, float]:

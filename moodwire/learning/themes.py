@@ -13,6 +13,7 @@ from moodwire.functions.sentiment import net_sentiment, polarity_counts
 from moodwire.functions.text import WORD_CHARACTER, tokens
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.dedup import each_post_once
+from moodwire.operators.projection import with_computed
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.operators.word_table import WordTable
 from moodwire.plans.inputs import lexicon_classifier
@@ -73,7 +74,7 @@ def _with_subject_words(classified: DataFrame, lexicon: DataFrame) -> DataFrame:
     text = F.regexp_replace("cleaned", HANDLE_OR_ENTITY, " ")
     kept = F.filter("tokens", lambda _, position: F.get("ignored", position).isNull())
     marked = ignored.look_up(classified.withColumn("tokens", tokens(text)), "ignored")
-    return marked.withColumn("words", F.array_distinct(kept))
+    return with_computed(marked, words=F.array_distinct(kept))
 
 
 def _vocabulary(originals: DataFrame, size: int, settings: ThemeSettings) -> list[str]:
@@ -87,8 +88,8 @@ def _vocabulary(originals: DataFrame, size: int, settings: ThemeSettings) -> lis
 def _with_topics(documents: DataFrame, originals: int, settings: ThemeSettings) -> DataFrame:
     vocabulary = _vocabulary(documents.where("original"), originals, settings)
     if not vocabulary:
-        nothing = F.lit(None)
-        return documents.withColumns({"topic": nothing.cast("int"), "top_words": nothing.cast("string")})
+        nothing = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
+        return documents.withColumns(nothing)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     vectors = counter.transform(documents)
     # A post is short and has about one theme, hence the small, fixed concentration.

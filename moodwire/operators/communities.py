@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.graphs import Outbox, both_ways, outbox_of
 from moodwire.operators.joins import salted_join
-from moodwire.sources.workspace import materialize, materialize_with
+from moodwire.sources.workspace import Generations, materialize, materialize_with
 
 
 def find_communities(edges: DataFrame, levels: int = 3, steps: int = 4, seed: int = 0) -> DataFrame:
@@ -38,11 +38,12 @@ def _group_nodes(graph: DataFrame, total_weight: float, steps: int, seed: int) -
     degrees = materialize(graph.groupBy("dst").agg(F.sum("weight").alias("degree")))
     members = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
     between_nodes = graph.where(F.col("src") != F.col("dst"))
+    generations = Generations()
     with outbox_of(salted_join(between_nodes, degrees, "dst")) as outbox:
         for step in range(steps):
             # Half of the nodes move at a time, or neighbours would keep swapping places.
             half = F.pmod(F.xxhash64(F.lit(seed), F.lit(step // 2), "node"), F.lit(2))
-            members = materialize(_move(outbox, members, half == step % 2, total_weight))
+            members = generations.store(_move(outbox, members, half == step % 2, total_weight))
     return members.select("node", "community")
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.joins import Salting, salted_join
-from moodwire.sources.workspace import cached, materialize, materialize_with
+from moodwire.sources.workspace import (
+    Generations,
+    cached,
+    figure_of,
+    materialize,
+    materialize_with,
+    staged,
+)
 
 STEPS_PER_TABLE = 5
 
@@ -33,11 +40,11 @@ class Outbox:
 @contextmanager
 def outbox_of(edges: DataFrame) -> Iterator[Outbox]:
     """Lay edges out for the iterations inside the block."""
-    edges = materialize(edges)
-    salting = Salting.measure(edges, "src")
-    by_source = salting.scatter(edges).repartition(*salting.columns)
-    with cached(by_source.sortWithinPartitions(*salting.columns)) as laid_out:
-        yield Outbox(laid_out, salting)
+    with staged(edges) as stored:
+        salting = Salting.measure(stored, "src")
+        by_source = salting.scatter(stored).repartition(*salting.columns)
+        with cached(by_source.sortWithinPartitions(*salting.columns)) as laid_out:
+            yield Outbox(laid_out, salting)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -70,12 +77,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     fraction = (F.col("weight") / F.col("outgoing")).alias("fraction")
     damped_inflow = damping * F.zeroifnull("inflow")
     inflows, base = nodes.select("node", F.lit(0.0).alias("inflow")), 1 / size
+    generations = Generations()
     with outbox_of(salted_join(edges, senders, "src").select("src", "dst", fraction)) as outbox:
         for _ in range(iterations):
             inflow = F.sum(F.col("fraction") * (base + damped_inflow)).alias("inflow")
             received = outbox.send(inflows, "left").groupBy(F.col("dst").alias("node")).agg(inflow)
-            inflows, passed_on = materialize_with(received, F.sum("inflow"))
-            base = (1 - damping * passed_on) / size
+            inflows = generations.store(received)
+            base = (1 - damping * figure_of(inflows, F.sum("inflow"))) / size
     ranked = nodes.join(inflows, "node", "left")
     return ranked.withColumn("rank", base + damped_inflow).drop("inflow")
 
@@ -89,7 +97,7 @@ def spread_values(edges: DataFrame, start: DataFrame, iterations: int) -> DataFr
     fixed = start.where("fixed")
     into_free = salted_join(edges, fixed.select(F.col("node").alias("dst")), "dst", "anti")
     mean = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
-    values = start
+    values, generations = start, Generations()
     with outbox_of(into_free) as outbox:
         for remaining in reversed(range(iterations)):
             values = (
@@ -99,7 +107,7 @@ def spread_values(edges: DataFrame, start: DataFrame, iterations: int) -> DataFr
                 .unionByName(fixed)
             )
             if remaining % STEPS_PER_TABLE == 0:
-                values = materialize(values)
+                values = generations.store(values)
     return values
 
 
@@ -112,8 +120,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     paths = parents.select(
         "node", F.col("parent").alias("root"), F.lit(1.0).alias("depth"), F.lit(True).alias("open")
     )
-    paths, still_open = materialize_with(paths, F.count("*"))
-    open_before = None
+    generations = Generations()
+    paths = generations.store(paths)
+    open_before, still_open = None, paths.count()
     while still_open not in (0, open_before):
         ahead = paths.select(F.col("node").alias("root"), F.struct("*").alias("ahead"))
         extended = salted_join(paths.where("open"), ahead, "root", "left").select(
@@ -122,10 +131,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
             F.coalesce("ahead.open", F.lit(False)).alias("open"),
         )
-        open_before = still_open
-        paths, still_open = materialize_with(
-            extended.unionByName(paths.where(~F.col("open"))), F.count_if("open")
-        )
+        paths = generations.store(extended.unionByName(paths.where(~F.col("open"))))
+        open_before, still_open = still_open, paths.where("open").count()
     return paths.where(~F.col("open")).select("node", "root", F.col("depth").cast("bigint"))
 
 
@@ -139,9 +146,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     down = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    down = materialize(down.distinct())
+    generations = Generations()
+    down = generations.store(down.distinct())
     while not _forms_stars(down):
-        down = materialize(_small_star(materialize(_large_star(down))))
+        down = generations.store(_large_star(down))
+        down = generations.store(_small_star(down))
     return down.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

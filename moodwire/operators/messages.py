@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from moodwire.functions.json_values import (
     as_count,
@@ -66,7 +66,7 @@ def parse_messages(records: DataFrame, *fields: str, column: str = "value") -> D
     keys = dict.fromkeys(MESSAGE_SCHEMA[name].key for name in fields)
     parsed = with_computed(records, _envelope=_parse_in_envelope(text, keys))
     message, seal = (F.get("_envelope.parts", position) for position in (0, 1))
-    complete = F.isnull("_envelope.unreadable") & (seal["_seal"] == F.xxhash64(text))
+    complete = F.isnull("_envelope.unreadable") & (as_long(seal["_seal"]) == F.xxhash64(text))
     parsed = parsed.withColumn("_message", F.when(complete, message))
     values = {name: _read_field(F.col("_message"), text, name) for name in fields}
     parsed = with_computed(parsed, well_formed=F.isnotnull("_message"), **values)
@@ -76,9 +76,7 @@ def parse_messages(records: DataFrame, *fields: str, column: str = "value") -> D
 def _parse_in_envelope(text: Column, keys: Iterable[str]) -> Column:
     # Spark stops reading after the first JSON value and would accept anything behind it. The
     # message therefore goes first in an array whose second part, its hash, must also be reached.
-    part = StructType().add("_seal", LongType())
-    for key in keys:
-        part.add(key, VariantType())
+    part = StructType([StructField(key, VariantType()) for key in ("_seal", *keys)])
     schema = StructType().add("parts", ArrayType(part)).add("unreadable", StringType())
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))

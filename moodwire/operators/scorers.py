@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import CLASSES, NEUTRAL, class_of_score, negation_sign
 from moodwire.functions.text import tokens
+from moodwire.operators.projection import with_computed
 from moodwire.operators.word_table import WordTable
 
 SentenceModel = Callable[[list[str]], Sequence[int]]
@@ -39,11 +40,9 @@ class LexiconScorer:
         signed = F.transform(
             "weights", lambda weight, position: weight * negation_sign(F.col("tokens"), position)
         )
-        return (
-            self._words.look_up(rows, "weights")
-            .withColumn("score", _total(signed, lambda weight: weight))
-            .withColumn("sentiment", class_of_score(F.col("score")))
-        )
+        weighted = self._words.look_up(rows, "weights")
+        scored = with_computed(weighted, score=_total(signed, lambda weight: weight))
+        return scored.withColumn("sentiment", class_of_score(F.col("score")))
 
 
 class WordModelScorer:
@@ -64,10 +63,9 @@ class WordModelScorer:
         )
         best = F.array_max("_sums")
         winner = (F.array_position("_sums", best) - 1).cast("int")
+        known = self._words.look_up(rows, "_known").withColumn("_known", F.array_compact("_known"))
         return (
-            self._words.look_up(rows, "_known")
-            .withColumn("_known", F.array_compact("_known"))
-            .withColumn("_sums", F.when(F.size("_known") > 0, sums))
+            with_computed(known, _sums=F.when(F.size("_known") > 0, sums))
             .withColumn("sentiment", F.coalesce(winner, F.lit(NEUTRAL)))
             .withColumn("margin", best - F.get(F.sort_array("_sums", asc=False), 1))
             .drop("_known", "_sums")

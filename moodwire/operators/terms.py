@@ -30,6 +30,7 @@ class TermList:
             "term",
             "label",
             F.coalesce(first_word, F.left("term", F.lit(1))).alias("_anchor"),
+            first_word.eqNullSafe(F.col("term")).alias("_is_word"),
             whole_word_pattern(F.col("term")).alias("_pattern"),
         )
         self._piece = WORD if terms.where(first_word.isNull()).isEmpty() else WORD_OR_SIGN
@@ -43,8 +44,8 @@ class TermList:
             rows.withColumn("_lowered", F.lower("text"))
             .withColumn("_anchor", F.explode(pieces))
             .join(self._terms, "_anchor")
-            .where((F.col("term") == F.col("_anchor")) | whole_term)
-            .drop("_lowered", "_anchor", "_pattern")
+            .where(F.col("_is_word") | whole_term)
+            .drop("_lowered", "_anchor", "_is_word", "_pattern")
         )
 
 

@@ -108,7 +108,8 @@ class DailyCounts:
     def _count(self, number: int) -> None:
         group = ("day", *CLASS_GROUP)
         late = F.count_if(F.col("received_on") > F.col("day")).alias("late")
-        added = self.ledger.read_batch(number).groupBy(*group).agg(F.count("*").alias("count"), late)
+        entered = self.ledger.read_batch(number)
+        added = entered.groupBy(*group).agg(F.count("*").alias("count"), late)
         self.table.merge(
             added, lambda rows: rows.groupBy(*group).agg(*sums_or_zero("count", "late")), number
         )

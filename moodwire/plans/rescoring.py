@@ -7,9 +7,9 @@ from moodwire.catalog import query
 from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.scorers import LexiconScorer
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import empty_table, read_table
 from moodwire.sources.versioned_table import VersionedTable, shard_by_id
-from moodwire.sources.workspace import materialize, new_folder
+from moodwire.sources.workspace import materialize, new_folder, staged
 
 
 def edited_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
@@ -25,28 +25,39 @@ class ScoreStore:
     the archive nor cleans and splits texts again.
     """
 
+    CHANGES = "post_id BIGINT, key_word STRING, old_sentiment INT, new_sentiment INT"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.lexicon = VersionedTable(spark, f"{folder}/lexicon")
         self.scores = VersionedTable(spark, f"{folder}/scores", shard_by_id("post_id"))
 
     def add(self, posts: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> None:
-        """Score archived posts under the stored lexicon, which must have been written."""
+        """Score archived posts under the lexicon that ``use_lexicon`` stored."""
         scored = PostClassifier(LexiconScorer(self.lexicon.read()), keywords).classify_posts(posts)
         rows = scored.select("post_id", "key_word", "sentence", "score", "sentiment")
-        self.scores.upsert(rows, "post_id")
+        if self.scores.next_version():
+            with staged(rows) as load:
+                self.scores.upsert(load, "post_id")
+        else:
+            self.scores.replace(rows)
 
     def apply_edits(self, edits: DataFrame) -> DataFrame:
-        """Edit the lexicon, update the scores that change, and list the posts that change class.
+        """Edit the stored lexicon, and list the posts that change class."""
+        return self.use_lexicon(edited_lexicon(self.lexicon.read(), edits))
+
+    def use_lexicon(self, lexicon: DataFrame) -> DataFrame:
+        """Store a lexicon, update the scores that change, and list the posts that change class.
 
-        Applying the same edits again changes nothing, so a stopped run can simply be repeated.
+        Doing so again changes nothing, so a stopped run can simply be repeated.
         """
-        self.lexicon.replace(edited_lexicon(self.lexicon.read(), edits), self.lexicon.shards())
+        self.lexicon.replace(lexicon, self.lexicon.shards())
+        if not self.scores.next_version():
+            return empty_table(lexicon.sparkSession, self.CHANGES)
         stored = self.scores.read()
         before = stored.withColumnsRenamed({"score": "old_score", "sentiment": "old_sentiment"})
         after = LexiconScorer(self.lexicon.read()).score(before)
-        differing = F.col("score") != F.col("old_score")
-        update = F.struct(*stored.columns, "old_sentiment")
-        changed = materialize(after.select(F.inline(F.when(differing, F.array(update)))))
+        differing = after.where(F.col("score") != F.col("old_score"))
+        changed = materialize(differing.select(*stored.columns, "old_sentiment"))
         self.scores.upsert(changed.select(stored.columns), "post_id")
         return changed.where(F.col("sentiment") != F.col("old_sentiment")).select(
             "post_id", "key_word", "old_sentiment", F.col("sentiment").alias("new_sentiment")
@@ -57,6 +68,6 @@ class ScoreStore:
 def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's scores, apply the pending edits, and list the changes of class."""
     store = ScoreStore(spark, new_folder(spark, "scores"))
-    store.lexicon.replace(read_table(spark, data_dir, "lexicon"))
+    store.use_lexicon(read_table(spark, data_dir, "lexicon"))
     store.add(read_table(spark, data_dir, "posts"))
     return store.apply_edits(read_table(spark, data_dir, "lexicon_edits"))

@@ -43,8 +43,8 @@ class SeenIds:
         Returns (day, ids, flagged). The records must be of days after those already added.
         """
         stored = self._stored()
-        sizes = stored.groupBy("blocks").agg(F.sum("ids").alias("ids"), F.max("last_day").alias("last"))
-        filters = sorted(sizes.collect())
+        fill = [F.sum("ids").alias("ids"), F.max("last_day").alias("last")]
+        filters = sorted(stored.groupBy("blocks").agg(*fill).collect())
         usable = parse_messages(records, "id_str", "text").where(fits_detail_view())
         daily_ids = usable.select(F.to_date("appended_at").alias("day"), "id_str").distinct()
         with staged(daily_ids) as ids:
@@ -87,10 +87,10 @@ def _daily_flags(probes: DataFrame, stored: DataFrame) -> DataFrame:
     day_no = F.coalesce(F.unix_date("day"), F.lit(BEFORE_ALL_DAYS))
     block = Window.partitionBy("blocks", "block").orderBy(day_no)
     earlier = block.rangeBetween(Window.unboundedPreceding, -1)
-    all_set = reduce(and_, (F.bit_or(w).over(earlier).bitwiseAND(F.col(w)) == F.col(w) for w in WORDS))
+    set_before = (F.bit_or(w).over(earlier).bitwiseAND(F.col(w)) == F.col(w) for w in WORDS)
     return (
         probes.unionByName(stored, allowMissingColumns=True)
-        .withColumn("hit", all_set)
+        .withColumn("hit", reduce(and_, set_before))
         .where(F.isnotnull("day"))
         .groupBy("day", "id_str")
         .agg(F.bool_or("hit").alias("flagged"))

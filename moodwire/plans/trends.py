@@ -78,7 +78,7 @@ def bursts(
 
 
 def share_of_voice(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give each label's posts per creation day, with share, rank and change since the day before."""
+    """Give each label's posts per creation day, with share, rank and the day's change."""
     ranking = Window.partitionBy("day").orderBy(F.desc("posts"))
     return (
         label_posts(posts.where(F.isnotnull("created_at")), rules)

@@ -7,20 +7,18 @@ of any size and rows in any order, so it is first rewritten into files that suit
 import math
 import re
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.limits import REPLAY_ROWS_PER_CORE
-from moodwire.schemas import ARRIVAL_ORDER
+from moodwire.schemas import ARRIVAL_ORDER, TABLES
 from moodwire.sources import files
+from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.tables import scan_table, stream_files
-from moodwire.sources.workspace import shared_root
 
-ROWS_WORTH_A_FILE = 2000
+ROWS_WORTH_A_FILE = 2500
+FILES_PER_CORE = 3
 # Spark numbers a written file by its task, and then within the task.
 FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
@@ -44,56 +42,59 @@ AS_STORED = Batching(ordered=False)
 
 
 class Replay:
-    """A ``stream`` that is empty at first and gains the next batch of rows on each ``deliver``."""
+    """A ``stream`` that gains the next batch of a capture of the named table on each ``deliver``.
 
-    def __init__(self, rows: DataFrame, folder: str, batching: Batching) -> None:
-        self._spark = spark = rows.sparkSession
-        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        self._batches = deque(enumerate(self._lay_out(rows, batching)))
-        files.make_folder(spark, self._delivered)
-        self.stream = stream_files(spark, self._delivered, rows.schema)
+    The batches wait in ``folder``, and delivering one is a single rename. A replay that is given
+    the folder of an earlier one goes on where that one stopped.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, name: str, folder: str, batching: Batching
+    ) -> None:
+        self._spark = spark
+        self._waiting = BatchFolder(spark, f"{folder}/waiting")
+        self._delivered = BatchFolder(spark, f"{folder}/delivered")
+        if not files.exists(spark, self._waiting.path):
+            rows = scan_table(spark, path, name)
+            if batching.ordered:
+                # The last key lets the sort spread a row's many copies over several tasks.
+                rows = rows.orderBy(*ARRIVAL_ORDER[name], "_metadata.row_index")
+            with files.atomic_folder(spark, self._waiting.path) as staging:
+                _write_batches(rows, BatchFolder(spark, staging), batching)
+        self._numbers = deque(self._waiting.numbers())
+        files.make_folder(spark, self._delivered.path)
+        self.stream = stream_files(spark, self._delivered.path, TABLES[name])
 
     @property
     def remaining(self) -> int:
         """The number of batches not yet delivered."""
-        return len(self._batches)
+        return len(self._numbers)
 
     def deliver(self) -> None:
-        """Let the stream see all files of the next batch at once, if a batch is left."""
-        if not self._batches:
-            return
-        number, names = self._batches.popleft()
-        batch = f"{self._waiting}/{number}"
-        files.make_folder(self._spark, batch)
-        for name in names:
-            files.rename(self._spark, f"{self._waiting}/{name}", f"{batch}/{name}")
-        files.rename(self._spark, batch, f"{self._delivered}/{number}")
-
-    def _lay_out(self, rows: DataFrame, batching: Batching) -> list[list[str]]:
-        """Write the rows so that a batch has a file per core, and list each batch's files."""
-        cores = self._spark.sparkContext.defaultParallelism
-        most = batching.max_records or REPLAY_ROWS_PER_CORE.of(self._spark) * cores
-        batch_rows = min(most, max(1, rows.count() // batching.min_batches))
-        file_rows = batch_rows // min(cores, math.ceil(batch_rows / ROWS_WORTH_A_FILE))
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(self._waiting)
-        names = sorted(files.names_in(self._spark, self._waiting), key=_file_numbers)
-        batches = max(batching.min_batches, math.ceil(len(names) / (most // file_rows)))
-        ends = sorted({len(names) * number // batches for number in range(batches + 1)})
-        return [names[start:end] for start, end in pairwise(ends)]
+        """Let the stream see the next batch, if one is left."""
+        if self._numbers:
+            number = self._numbers.popleft()
+            files.rename(self._spark, self._waiting.place(number), self._delivered.place(number))
+
+
+def _write_batches(rows: DataFrame, output: BatchFolder, batching: Batching) -> None:
+    """Write rows in their order as small files, and gather neighbouring files into batches."""
+    spark, size = rows.sparkSession, rows.count()
+    if not size:
+        files.make_folder(spark, output.path)
+        return
+    cores = spark.sparkContext.defaultParallelism
+    most = batching.max_records or REPLAY_ROWS_PER_CORE.of(spark) * cores
+    batch_rows = min(most, max(1, size // batching.min_batches))
+    file_rows = min(batch_rows, max(ROWS_WORTH_A_FILE, batch_rows // (FILES_PER_CORE * cores)))
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(output.path)
+    names = sorted(files.names_in(spark, output.path), key=_file_numbers)
+    batches = max(batching.min_batches, math.ceil(len(names) / (most // file_rows)))
+    for position, name in enumerate(names):
+        batch = output.place(position * batches // len(names))
+        files.make_folder(spark, batch)
+        files.rename(spark, f"{output.path}/{name}", f"{batch}/{name}")
 
 
 def _file_numbers(name: str) -> tuple[int, ...]:
     return tuple(map(int, FILE_NUMBERS.match(name).groups()))
-
-
-@contextmanager
-def replay(
-    spark: SparkSession, path: str, name: str, batching: Batching = IN_ARRIVAL_ORDER
-) -> Iterator[Replay]:
-    """Lay out a capture of the named table in the shared storage, for as long as the block runs."""
-    rows = scan_table(spark, path, name)
-    if batching.ordered:
-        # The last key lets the sort spread a row with very many copies over several tasks.
-        rows = rows.orderBy(*ARRIVAL_ORDER[name], "_metadata.row_index")
-    with files.OwnFolder(spark, shared_root(spark), "replay") as folder:
-        yield Replay(rows, folder, batching)

@@ -33,8 +33,12 @@ class AlertRule:
     open_from_percent: int = 60
     close_from_percent: int = 50
 
+    def __post_init__(self) -> None:
+        if self.close_from_percent >= self.open_from_percent:
+            raise ValueError("an alert must close at a lower share than it opens at")
+
     def judge(self, hours: DataFrame) -> DataFrame:
-        """Add to each hour with enough posts its ``share``, ``alerting`` and whether it ``turned``."""
+        """Give each hour with enough posts its ``share``, ``alerting`` and if that ``turned``."""
         percents, posts = F.col("negative") * 100, F.col("posts")
         verdict = (
             F.when(percents >= posts * self.open_from_percent, True)
@@ -126,7 +130,7 @@ class AlertsJob:
 
 @query
 def stream_negativity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through the alerts job, and list every alert with its worst hour's share."""
+    """Replay the archive through the alerts job, and list every alert with its peak share."""
     job = AlertsJob(spark, new_folder(spark, "alerts"), lexicon_classifier(spark, data_dir))
     replay_tables(job.start, spark, data_dir, "posts")
     job.finish()

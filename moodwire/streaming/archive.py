@@ -83,7 +83,7 @@ class RecentRepeatsFilter:
 
 @query
 def land_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the stored topic batch by batch, across restarts, and give each partition's extent."""
+    """Archive the stored topic in batches, across a restart, and give each partition's extent."""
     job = ArchiveJob(spark, new_folder(spark, "archive"))
     replay_tables(job.start, spark, data_dir, "topic_records", batching=Batching(min_batches=3))
     return job.positions()

@@ -23,6 +23,9 @@ from moodwire.streaming.run import (
     start_batches,
 )
 
+RISING_LIKES = 100
+RISING_WITHIN = timedelta(hours=6)
+
 
 class RisingPostsJob:
     """Flags posts that were read at ``min_likes`` or more ``within`` some time of their creation.
@@ -40,8 +43,8 @@ class RisingPostsJob:
         spark: SparkSession,
         folder: str,
         classifier: PostClassifier,
-        min_likes: int = 100,
-        within: timedelta = timedelta(hours=6),
+        min_likes: int = RISING_LIKES,
+        within: timedelta = RISING_WITHIN,
     ) -> None:
         self._folder = folder
         self._classifier = classifier

@@ -1,7 +1,6 @@
 """Starting streaming queries with the settings that suit their state, and replaying captures."""
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from types import MappingProxyType
 
@@ -11,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import session_settings
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
-from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay, replay
+from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay
 from moodwire.sources.tables import table_path
-from moodwire.sources.workspace import cached
+from moodwire.sources.workspace import cached, shared_root
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -48,6 +47,7 @@ LARGE_STATE = StateSettings(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
 )
@@ -124,21 +124,31 @@ def unless_written(output: BatchFolder, write: BatchHandler) -> BatchHandler:
     return write_once
 
 
-def run_replay(start: Callable[..., StreamingQuery], *captures: Replay) -> None:
-    """Feed captures to a job batch by batch, and return when it has handled them all.
+def replay_captures(
+    start: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    folder: str,
+    batching: Batching = IN_ARRIVAL_ORDER,
+) -> None:
+    """Feed stored captures, given as a path per table name, to a job that takes a stream of each.
 
-    Before the last batch the job is stopped and started again. That shows that it can resume from
-    its checkpoint, and lets Spark tell for certain when the input has ended.
+    ``folder`` holds the replay's progress. Before the last batch the job is stopped and resumed
+    from its checkpoint in draining mode, in which Spark can tell that the input has ended.
     """
-    streams = [capture.stream for capture in captures]
+    replays = [
+        Replay(spark, path, name, f"{folder}/{name}", batching) for name, path in paths.items()
+    ]
+    streams = [replay.stream for replay in replays]
 
     def deliver() -> None:
-        for capture in captures:
-            capture.deliver()
+        for replay in replays:
+            replay.deliver()
 
     running = start(*streams, trigger=KEEP_RUNNING)
     try:
-        while any(capture.remaining > 1 for capture in captures):
+        running.processAllAvailable()
+        while any(replay.remaining > 1 for replay in replays):
             deliver()
             # The first wait may be ended by a look at the source from before the delivery.
             running.processAllAvailable()
@@ -156,7 +166,7 @@ def replay_tables(
     *tables: str,
     batching: Batching = IN_ARRIVAL_ORDER,
 ) -> None:
-    """Replay tables from a folder of tables through a job, which gets a stream for each."""
-    with ExitStack() as stack:
-        captures = (replay(spark, table_path(data_dir, name), name, batching) for name in tables)
-        run_replay(start, *map(stack.enter_context, captures))
+    """Replay the named tables of a folder of tables from their start to their end."""
+    paths = {name: table_path(data_dir, name) for name in tables}
+    with files.OwnFolder(spark, shared_root(spark), "replay") as folder:
+        replay_captures(start, spark, paths, folder, batching)

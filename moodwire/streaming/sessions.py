@@ -23,6 +23,7 @@ from moodwire.streaming.run import (
 )
 from moodwire.streaming.state import MAX_DISORDER, new_posts
 
+SESSION_GAP = timedelta(minutes=30)
 SESSION = (
     "user_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, "
     "posts BIGINT, negative BIGINT, positive BIGINT"
@@ -68,7 +69,7 @@ class SessionsJob:
         spark: SparkSession,
         folder: str,
         classifier: PostClassifier,
-        gap: timedelta = timedelta(minutes=30),
+        gap: timedelta = SESSION_GAP,
         max_disorder: timedelta = MAX_DISORDER,
     ) -> None:
         self._folder = folder

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import MICROSECOND, from_instant, to_instant, units_since_epoch
+from moodwire.functions.times import duration, from_instant, to_instant, units_since_epoch
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
@@ -19,14 +19,10 @@ from moodwire.sources.batch_folder import BatchTable
 MAX_DISORDER = timedelta(hours=1)
 
 
-def _duration(span: timedelta) -> str:
-    return f"{span // MICROSECOND} microseconds"
-
-
 def with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
     """Add ``event_time``, the instant of a zoneless UTC column, and put a watermark on it."""
     timed = stream.withColumn("event_time", to_instant(F.col(column)))
-    return timed.withWatermark("event_time", _duration(delay))
+    return timed.withWatermark("event_time", duration(delay))
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ class FirstDeliveries:
 
 
 def _deliveries_in_two_slots(records: DataFrame, key: str, slot: timedelta) -> DataFrame:
-    two_slots = F.window("event_time", _duration(2 * slot), _duration(slot))
+    two_slots = F.window("event_time", duration(2 * slot), duration(slot))
     later_slot = units_since_epoch(from_instant(F.col("window.start")), slot) + 1
     counts = with_watermark(records, "appended_at", slot).groupBy(key, two_slots).count()
     return counts.select(key, later_slot.alias("slot"), "count")

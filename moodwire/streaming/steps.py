@@ -14,6 +14,7 @@ from moodwire.plans.inputs import lexicon_classifier
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.csv_files import read_numbered_lines, write_export
+from moodwire.sources.replay import Batching
 from moodwire.sources.tables import read_table, stream_table, table_path
 from moodwire.sources.topics import FolderTopic
 from moodwire.sources.workspace import new_folder
@@ -47,17 +48,17 @@ def source_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the stored topic in batches of at most a quarter of it, and list their sizes."""
     folder = new_folder(spark, "bounded-batches")
-    records = read_table(spark, data_dir, "topic_records")
-    batch_records = max(1, math.ceil(records.count() / 4))
-    topic = FolderTopic(f"{folder}/topic", min(math.ceil(batch_records / 8), FolderTopic.file_records))
-    topic.append(records)
-    sizes = BatchTable(spark, f"{folder}/sizes", "batch BIGINT, records BIGINT")
+    quarter = math.ceil(read_table(spark, data_dir, "topic_records").count() / 4)
+    sizes = BatchTable(spark, folder, "batch BIGINT, records BIGINT")
 
     def measure(batch: DataFrame, number: int) -> None:
         sizes.write(batch.agg(F.lit(number).alias("batch"), F.count("*").alias("records")), number)
 
-    writer = topic.read_stream(spark, batch_records).writeStream.foreachBatch(measure)
-    start_writer(spark, writer, checkpoint_in(folder), DRAIN).awaitTermination()
+    def start(records: DataFrame, trigger: Trigger) -> StreamingQuery:
+        return start_batches(records, measure, folder, trigger)
+
+    batching = Batching(max_records=max(1, quarter), ordered=False)
+    replay_tables(start, spark, data_dir, "topic_records", batching=batching)
     return sizes.read()
 
 
@@ -84,7 +85,7 @@ def sink_counts_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def sink_detail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored topic in one batch, and read back the lines exactly as they were written."""
+    """Export the stored topic in one batch, and read back the lines exactly as written."""
     folder = new_folder(spark, "batch-export")
     posts = detail_view(read_table(spark, data_dir, "topic_records"))
     firsts = first_delivery(posts.select(*DELIVERY_ORDER, *DETAIL_FIELDS), "id_str")

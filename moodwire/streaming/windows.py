@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.catalog import query
 from moodwire.functions.sentiment import net_sentiment, polarity_counts
-from moodwire.functions.times import HOUR, hour_start
+from moodwire.functions.times import HOUR, duration, hour_start
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.messages import live_view
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
@@ -27,6 +27,8 @@ from moodwire.streaming.run import (
 )
 from moodwire.streaming.state import MAX_DISORDER, new_posts
 
+QUARTER_HOUR = timedelta(minutes=15)
+
 
 class HourlyCountsJob:
     """Counts distinct posts per hour of creation, and sets late ones aside in ``late_posts``.
@@ -94,12 +96,12 @@ class SlidingMoodJob:
         spark: SparkSession,
         folder: str,
         classifier: PostClassifier,
-        length: str = "60 minutes",
-        step: str = "15 minutes",
+        length: timedelta = HOUR,
+        step: timedelta = QUARTER_HOUR,
     ) -> None:
         self._folder = folder
         self._classifier = classifier
-        self._window = F.window("appended_at", length, step)
+        self._window = F.window("appended_at", duration(length), duration(step))
         self.updates = BatchTable(spark, f"{folder}/windows", self.WINDOWS)
 
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
