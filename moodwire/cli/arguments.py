@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import timedelta
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodwire.functions.sentiment import CLASSES, VERY_NEGATIVE
 from moodwire.learning.sentence_model import LearnedScorer
 from moodwire.operators.classifier import PostClassifier
-from moodwire.operators.scorers import LexiconScorer, WordModelScorer
+from moodwire.operators.scorers import LexiconScorer, PythonModelScorer, WordModelScorer
 from moodwire.sources.lexicons import read_lexicon
 from moodwire.sources.tables import read_table_at
 from moodwire.sources.topics import Topic, open_topic
@@ -111,6 +112,7 @@ def scoring(parser: ArgumentParser) -> None:
     scorer.add_argument("--lexicon", help=LEXICON_HELP)
     scorer.add_argument("--word-model", help="Parquet table (token, w0, ..., w4)")
     scorer.add_argument("--learned-model", help="folder that the train command wrote")
+    scorer.add_argument("--python-model", help="module:function that loads a model of your own")
     with_keywords(parser)
     explanation = "class of a text without sentences"
     argument("--empty-class", explanation, type=int, choices=CLASSES, default=VERY_NEGATIVE)(parser)
@@ -122,8 +124,10 @@ def classifier_of(spark: SparkSession, options: Namespace) -> PostClassifier:
         scorer = LexiconScorer(read_lexicon(spark, options.lexicon))
     elif options.word_model:
         scorer = WordModelScorer(read_table_at(spark, options.word_model, "model_weights"))
-    else:
+    elif options.learned_model:
         scorer = LearnedScorer(options.learned_model)
+    else:
+        scorer = PythonModelScorer(resolve_name(options.python_model))
     return PostClassifier(scorer, options.keywords, options.empty_class)
 
 

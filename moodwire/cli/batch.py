@@ -21,7 +21,7 @@ from moodwire.cli.arguments import (
 )
 from moodwire.learning.sentence_model import train_sentence_model
 from moodwire.plans import counts, export_table
-from moodwire.plans.report import run_report
+from moodwire.plans.report import run_folder_report, run_report
 from moodwire.plans.rescoring import ScoreStore
 from moodwire.plans.seen_ids import SeenIds
 from moodwire.plans.stored_posts import Engagement, StandingPosts, TypedPosts
@@ -54,7 +54,10 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
 @command(_from_exports, argument("--strict", "fail if any line is bad", action="store_true"))
 def report(spark: SparkSession, options: Namespace) -> None:
     """Validate export files and print their totals per keyword."""
-    run_report(_export_lines(spark, options), options.keywords, options.strict)
+    if options.csv:
+        run_folder_report(spark, options.csv, options.keywords, options.strict)
+    else:
+        run_report(_export_lines(spark, options), options.keywords, options.strict)
 
 
 @command(_from_exports, to_folder)

@@ -8,5 +8,6 @@ WITH texts AS (
     FROM parsed
     WHERE id_str IS NOT NULL AND text IS NOT NULL
 )
-SELECT key_word, cleaned AS tweet, favorite_count AS likes, retweet_count AS rts, sentiment, delivery
+SELECT key_word, cleaned AS tweet, favorite_count AS likes, retweet_count AS rts, sentiment,
+       delivery
 FROM ${classified_texts}

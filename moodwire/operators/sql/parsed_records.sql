@@ -1,2 +1,4 @@
-WITH raw AS (SELECT appended_at, partition_no, log_offset, decode(value) AS message FROM topic_records)
+WITH raw AS (
+    SELECT appended_at, partition_no, log_offset, decode(value) AS message FROM topic_records
+)
 SELECT * FROM ${parsed_messages}

@@ -133,6 +133,6 @@ def weekly_stance_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day and keyword, and estimate daily and weekly authors from them."""
-    sketches = VersionedTable(spark, new_folder(spark, "author-sketches"), F.col("day"))
+    sketches = VersionedTable(spark, new_folder(spark, "author-sketches"), "day")
     sketches.replace(daily_author_sketches(read_table(spark, data_dir, "posts")))
     return author_estimates(sketches.read())

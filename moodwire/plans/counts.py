@@ -63,7 +63,7 @@ def backfill(
     if last_day:
         records = records.where(day <= last_day)
     counts = classifier.classify(live_view(records)).groupBy(day.alias("day"), *CLASS_GROUP).count()
-    table = VersionedTable(records.sparkSession, folder, F.col("day"))
+    table = VersionedTable(records.sparkSession, folder, "day")
     redone = {
         shard
         for shard in table.shards()
@@ -85,7 +85,7 @@ class DailyCounts:
     def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier) -> None:
         self._classifier = classifier
         self.ledger = BatchTable(spark, f"{folder}/ledger", self.LEDGER)
-        self.table = VersionedTable(spark, f"{folder}/table", F.col("day"))
+        self.table = VersionedTable(spark, f"{folder}/table", "day")
 
     def add(self, posts: DataFrame) -> None:
         """Count those of the archived posts that were not counted before."""

@@ -74,7 +74,7 @@ def likes_at_age(
     classifier: PostClassifier,
     age: timedelta = timedelta(days=1),
 ) -> DataFrame:
-    """Give the mean and exact median of the likes last read before original posts reached an age."""
+    """Give the mean and exact median of original posts' likes, as last read up to an age."""
     originals = posts.where(F.isnull("repost_of_id") & F.isnotnull("created_at"))
     classes = materialize(
         classifier.classify_posts(originals).select("post_id", "created_at", *CLASS_GROUP)

@@ -1,7 +1,7 @@
 """The report job: validate export files and total their posts per keyword.
 
 One bad line refuses its whole file, because counting the rest would give a plausible but wrong
-total. All functions take numbered lines (file_id, line_no, line).
+total.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from moodwire.catalog import query
 from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodwire.operators.exports import split_lines
 from moodwire.operators.tallies import class_bins, polarity_of_bins, report_lines, sum_histograms
+from moodwire.sources.csv_files import read_numbered_lines
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import materialize, new_folder
 
@@ -22,7 +23,10 @@ class RefusedFilesError(ValueError):
 
 
 def file_histograms(lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
-    """Validate and tally in one pass: a histogram per file and keyword, with ``first_bad_line``."""
+    """Reduce numbered ``split_lines`` to a histogram per file and keyword, in one pass.
+
+    ``first_bad_line`` is null for a file without bad lines.
+    """
     after_header = F.col("line_no") != 1
     bad_line = F.when(after_header & F.isnotnull("reason"), F.col("line_no"))
     histograms = [
@@ -32,8 +36,7 @@ def file_histograms(lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) ->
         for name in keywords.names
     ]
     return (
-        split_lines(lines, keywords)
-        .groupBy("file_id")
+        lines.groupBy("file_id")
         .agg(F.min(bad_line).alias("first_bad_line"), F.array(*histograms).alias("histograms"))
         .select("file_id", "first_bad_line", F.inline("histograms"))
     )
@@ -47,10 +50,26 @@ def accepted_histogram(files: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS)
 def run_report(
     lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, strict: bool = False
 ) -> DataFrame:
-    """Print the report and any refused files; return (key_word, total, negative, positive).
+    """Print the report on lines (file_id, line_no, line), and name any refused files.
 
-    With ``strict``, a refused file raises ``RefusedFilesError`` and nothing is reported.
+    Returns (key_word, total, negative, positive). With ``strict``, a refused file raises
+    ``RefusedFilesError`` and nothing is reported.
     """
+    return _report(split_lines(lines, keywords), keywords, strict)
+
+
+def run_folder_report(
+    spark: SparkSession, path: str, keywords: Keywords = DEFAULT_KEYWORDS, strict: bool = False
+) -> DataFrame:
+    """Do as ``run_report`` for the CSV files at or below a path."""
+
+    def without_texts(lines: DataFrame) -> DataFrame:
+        return split_lines(lines, keywords).drop("line", "tweet", "likes", "rts")
+
+    return _report(read_numbered_lines(spark, path, without_texts), keywords, strict)
+
+
+def _report(lines: DataFrame, keywords: Keywords, strict: bool) -> DataFrame:
     files = materialize(file_histograms(lines, keywords))
     refusals = _describe_refusals(files)
     if refusals and strict:
@@ -86,11 +105,12 @@ def report_per_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each export file on its own; a refused one shows its first bad line instead."""
     accepted = F.isnull("first_bad_line")
     figures = [F.when(accepted, figure).alias(name) for name, figure in polarity_of_bins().items()]
-    files = file_histograms(read_table(spark, data_dir, "export_lines"))
+    files = file_histograms(split_lines(read_table(spark, data_dir, "export_lines")))
     return files.select("file_id", "key_word", "first_bad_line", *figures)
 
 
 @query
 def sentiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accepted export lines per keyword, in all and in each of the five classes."""
-    return accepted_histogram(file_histograms(read_table(spark, data_dir, "export_lines")))
+    lines = split_lines(read_table(spark, data_dir, "export_lines"))
+    return accepted_histogram(file_histograms(lines))

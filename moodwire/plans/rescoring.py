@@ -29,7 +29,7 @@ class ScoreStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.lexicon = VersionedTable(spark, f"{folder}/lexicon")
-        self.scores = VersionedTable(spark, f"{folder}/scores", shard_by_id("post_id"))
+        self.scores = VersionedTable(spark, f"{folder}/scores", shard_by_id(spark, "post_id"))
 
     def add(self, posts: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> None:
         """Score archived posts under the lexicon that ``use_lexicon`` stored."""

@@ -35,7 +35,7 @@ class SeenIds:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.filters = VersionedTable(spark, folder, F.col("blocks"))
+        self.filters = VersionedTable(spark, folder, "blocks")
 
     def check_and_add(self, records: DataFrame) -> DataFrame:
         """Test each day's ids against all earlier days', then remember them.

@@ -4,7 +4,8 @@ WITH classified AS ${classified_posts}, known AS (
     GROUP BY post_id
 )
 SELECT coalesce(lower(lang), 'und') AS lang, count(*) AS posts,
-       count(*) FILTER (sentence IS NULL) AS no_sentence, count(*) FILTER (sentiment = 2) AS neutral,
+       count(*) FILTER (sentence IS NULL) AS no_sentence,
+       count(*) FILTER (sentiment = 2) AS neutral,
        count(*) FILTER (sentence IS NOT NULL AND words IS NULL) AS uncovered,
        CAST(coalesce(sum(len(tokens)), 0) AS BIGINT) AS tokens,
        CAST(coalesce(sum(words), 0) AS BIGINT) AS known_tokens

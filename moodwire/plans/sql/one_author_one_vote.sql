@@ -6,7 +6,8 @@ WITH votes AS (
     GROUP BY ALL
 )
 SELECT day, key_word, count(*) AS authors, count(*) FILTER (net > 0) AS favourable,
-       count(*) FILTER (net < 0) AS unfavourable, (favourable - unfavourable) / authors AS author_net,
+       count(*) FILTER (net < 0) AS unfavourable,
+       (favourable - unfavourable) / authors AS author_net,
        sum(net) / sum(written) AS post_net, max(written) / sum(written) AS top_author_share
 FROM votes
 GROUP BY day, key_word

@@ -1,4 +1,5 @@
-SELECT id_str, count(*) AS copies, count(DISTINCT (text, favorite_count, retweet_count)) AS variants,
+SELECT id_str, count(*) AS copies,
+       count(DISTINCT (text, favorite_count, retweet_count)) AS variants,
        count(DISTINCT partition_no) AS partitions,
        min(appended_at) AS first_at, max(appended_at) AS last_at
 FROM ${parsed_records}

@@ -28,7 +28,7 @@ class TypedPosts:
     QUARANTINE = "partition_no BIGINT, log_offset BIGINT, appended_at TIMESTAMP_NTZ, value BINARY"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id("id"))
+        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "id"))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", self.QUARANTINE)
 
     def add(self, records: DataFrame) -> None:
@@ -59,7 +59,7 @@ class StandingPosts:
 
     def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier) -> None:
         self._classifier = classifier
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id("id"))
+        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "id"))
 
     def add(self, records: DataFrame) -> None:
         """Merge a load of topic records."""
@@ -84,7 +84,7 @@ class Engagement:
     COUNTERS = (("likes", "favorite_count"), ("rts", "retweet_count"))
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id("post_id"))
+        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "post_id"))
 
     def add_posts(self, posts: DataFrame) -> None:
         """Merge the counts that archived posts came with."""

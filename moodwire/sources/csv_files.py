@@ -1,5 +1,7 @@
 """Folders of export CSV files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,28 +36,32 @@ def read_export(
     return split_lines(lines, keywords).withColumn("sentiment", sentiment).select(*EXPORT_COLUMNS)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Read any text files at or below a path as (file_id, line_no, line); the id is the path.
 
     A large file is read by many tasks. Each numbers its own block, and the blocks' line counts
-    then give every line its place in the file.
+    then give every line its place in the file. The lines are stored on the way, so a caller that
+    needs little of them should have ``narrow`` replace ``line`` by that.
     """
-    lines = materialize(
-        _text_lines(spark, path).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            "line",
-        )
+    lines = _text_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        "line",
     )
+    lines = materialize(narrow(lines) if narrow else lines)
     in_file = Window.partitionBy("file_id").orderBy("block")
     blocks = (
         lines.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
         .select("file_id", "block", (F.sum("lines").over(in_file) - F.col("last")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(blocks), ["file_id", "block"]).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    return (
+        lines.join(broadcast_if_small(blocks), ["file_id", "block"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        .drop("block", "serial", "shift")
     )
 
 

@@ -3,36 +3,38 @@
 import json
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodwire.limits import ID_BITS_PER_SHARD
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.tables import empty_table
 
-# A post id starts with its creation time: 2^49 ids span about a day and a half.
-ID_BITS_PER_SHARD = 49
 MAX_SHARDS = 1024
 
 
-def shard_by_id(column: str, bits: int = ID_BITS_PER_SHARD) -> Column:
+def shard_by_id(spark: SparkSession, column: str, bits: int | None = None) -> str:
     """Shard by stretches of 2^bits ids, so that a load of recent ids touches few shards."""
-    return F.pmod(F.shiftright(column, bits), F.lit(MAX_SHARDS))
+    return f"pmod(shiftright({column}, {bits or ID_BITS_PER_SHARD.of(spark)}), {MAX_SHARDS})"
 
 
 class VersionedTable:
-    """A table split into shards by a non-null number or date.
+    """A table split into shards by an SQL expression that gives a non-null number or date.
 
     A change rewrites only the shards that it touches. It writes them as a new version, along with
     the list of which version holds each shard, and becomes visible in one rename. A stopped change
     therefore leaves the previous table readable. Nothing is ever deleted.
+
+    A table keeps the ``shard_by`` that it was first written with. It allows one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, shard_by: str = "0") -> None:
         self._spark = spark
         self._versions = BatchFolder(spark, path)
-        self._shard = (F.lit(0) if shard is None else shard).cast("string")
+        self._shard_by = self._contents().get("shard_by", shard_by)
+        self._shard = F.expr(self._shard_by).cast("string")
 
     def next_version(self) -> int:
         """Give the number that the next change gets; 0 if nothing was written yet."""
@@ -73,7 +75,8 @@ class VersionedTable:
             sharded.write.partitionBy("shard").parquet(folder)
             for name in files.names_in(self._spark, folder):
                 shards[name.removeprefix("shard=")] = version
-            contents = {"schema": rows.schema.jsonValue(), "shards": shards}
+            schema = rows.schema.jsonValue()
+            contents = {"schema": schema, "shard_by": self._shard_by, "shards": shards}
             files.write_text(self._spark, f"{folder}/_contents.json", json.dumps(contents))
 
         self._versions.commit(version, write)

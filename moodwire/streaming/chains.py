@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.catalog import query
 from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.plans.report import run_report
-from moodwire.sources.csv_files import read_numbered_lines
+from moodwire.plans.report import run_folder_report
 from moodwire.sources.tables import stream_table
 from moodwire.sources.topics import FolderTopic, Topic
 from moodwire.sources.workspace import new_folder
@@ -27,7 +26,7 @@ def run_feed_report(feed: DataFrame, folder: str, classifier: PostClassifier) ->
     ingest.start(feed, DRAIN).awaitTermination()
     export = ExportJob(spark, f"{folder}/export", classifier)
     export.start(ingest.topic.read_stream(spark), DRAIN).awaitTermination()
-    return run_report(read_numbered_lines(spark, f"{folder}/export"), keywords, strict=True)
+    return run_folder_report(spark, f"{folder}/export", keywords, strict=True)
 
 
 class FeedCountsChain:

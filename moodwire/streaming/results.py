@@ -33,7 +33,7 @@ class LatestCountsJob:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        shard = shard_by_id("run_id", RUN_BITS_PER_SHARD)
+        shard = shard_by_id(spark, "run_id", RUN_BITS_PER_SHARD)
         self.table = VersionedTable(spark, f"{folder}/table", shard)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", TABLES["count_messages"])
 

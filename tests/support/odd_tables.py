@@ -13,7 +13,7 @@ SLOGANS = [f"Vote {word}, one two three four five six seven eight" for word in "
 TEXTS = [
     "",
     " \t\r\n\x0b\f",
-    " ",
+    "\xa0",
     "http://t.example/corv",
     "a http b c httpd ends http",
     "http\nnext HTTP://UP.EXAMPLE/x https://www.a-b.example. https://t.example/#tag",
@@ -23,7 +23,7 @@ TEXTS = [
     "Corv and Nuvel are awful. Nuvel is plain good? Mr. Corv is not. Good",
     "so bad. a good.",
     "bad day. good 😀😀",
-    "don't don’t a'b'c é ² 東京 Привет",
+    "don't don’t a'b'c e\u0301 ² 東京 Привет",
     "#One #one ##two a#three #four#five #_ #東京 # x",
     "#one #two #six C++ a.b tax cut",
     "𝐀corv corv𝐀 𝐀#tag 😀corv",

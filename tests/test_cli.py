@@ -59,7 +59,10 @@ def test_the_four_core_jobs_work_together_with_other_keywords(spark, run, folder
     ("line", "result"),
     [
         ("feed-to-report --source @feed_lines --lexicon @lexicon --keywords Tea,X", "topic"),
-        ("feed-to-counts --source @feed_lines --lexicon @lexicon --keywords Tea,X --drain", "results"),
+        (
+            "feed-to-counts --source @feed_lines --lexicon @lexicon --keywords Tea,X --drain",
+            "results",
+        ),
         ("route --source @feed_lines --rules @keyword_rules --drain", "output=to-Tea"),
         ("archive --source @topic_records --drain", "day=2024-09-07"),
         ("drop-repeats --source @topic_records --horizon 5 --drain", ""),
@@ -70,7 +73,8 @@ def test_the_four_core_jobs_work_together_with_other_keywords(spark, run, folder
         ("sessions --source @posts --lexicon @lexicon --gap 10 --drain", "closed"),
         ("alerts --source @posts --lexicon @lexicon --min-posts 1 --drain", "events"),
         (
-            "rising-posts --source @posts --readings @engagement_updates --lexicon @lexicon --drain",
+            "rising-posts --source @posts --readings @engagement_updates "
+            "--lexicon @lexicon --drain",
             "matches",
         ),
         ("latest-counts --source @count_messages --drain", "table"),
@@ -97,6 +101,15 @@ def test_a_trained_model_can_serve_the_live_job(spark, run, folder):
     assert tuples(state, "key.sentiment", "value.count") == [(4, 3)]
 
 
+def test_a_python_model_is_named_by_its_loader(spark, run, folder, tmp_path):
+    module = tmp_path / "cheerful_model.py"
+    module.write_text("def load():\n    return lambda sentences: [4] * len(sentences)\n")
+    spark.sparkContext.addPyFile(str(module))
+    run("score --source @topic_records --python-model cheerful_model:load --output OUT --drain")
+    scored = spark.read.parquet(f"{folder}/scored", recursiveFileLookup=True)
+    assert tuples(scored, "sentiment") == [(4,)] * 3
+
+
 def test_a_strict_report_ends_with_an_error_status(run, tmp_path, capsys):
     (tmp_path / "bad.csv").write_text(f"{EXPORT_HEADER}\nCorv,x,1,1,9\n")
     assert run(f"report --strict --csv {tmp_path}") == 1

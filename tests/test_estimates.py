@@ -9,7 +9,17 @@ from moodwire.plans import authors, engagement, sampling, wording
 from moodwire.plans.seen_ids import SeenIds, approx_seen_ids
 from moodwire.sources.tables import read_table
 from tests.support import by_hand, odd_tables
-from tests.support.rows import LEXICON, MOODS, at, message, post, record, table, tuples, write_tables
+from tests.support.rows import (
+    LEXICON,
+    MOODS,
+    at,
+    message,
+    post,
+    record,
+    table,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +109,8 @@ def test_a_review_sample_fills_its_slots_from_the_right_group(spark, data_dir, c
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, classifier, awkward_tables):
     rows = read_table(spark, awkward_tables, "posts")
     first = tuples(sampling.sample_per_class(rows, classifier, size=3))
-    assert tuples(sampling.sample_per_class(rows.union(rows).repartition(5), classifier, 3)) == first
+    doubled = rows.union(rows).repartition(5)
+    assert tuples(sampling.sample_per_class(doubled, classifier, 3)) == first
     assert tuples(sampling.sample_per_class(rows, classifier, 3, seed=1)) != first
 
 
@@ -141,7 +152,8 @@ def test_seen_ids_are_flagged_over_many_days_at_once(spark, tmp_path):
 
 def test_later_days_are_tested_against_the_stored_summary_alone(spark, folder):
     def add(*days):
-        return SeenIds(spark, folder).check_and_add(table(spark, "topic_records", deliveries(*days)))
+        records = table(spark, "topic_records", deliveries(*days))
+        return SeenIds(spark, folder).check_and_add(records)
 
     assert_no_repeat_is_missed(tuples(add(0)) + tuples(add(1, 2)) + tuples(add(3)))
     with pytest.raises(ValueError, match="added already"):

@@ -51,7 +51,8 @@ def test_page_rank_equals_the_power_method(spark, weights):
 def test_free_nodes_take_the_mean_of_their_neighbours(spark, weights):
     links, fixed = weights + weights.T, np.arange(NODES) % 4 == 1
     values = np.where(fixed, np.arange(NODES) % 3, 0.5)
-    start = table(spark, "node BIGINT, fixed BOOLEAN, value DOUBLE", zip(range(NODES), fixed, values))
+    nodes = zip(range(NODES), fixed, values)
+    start = table(spark, "node BIGINT, fixed BOOLEAN, value DOUBLE", nodes)
     for _ in range(3):
         values = np.where(fixed, values, links @ values / links.sum(axis=1))
     actual = graphs.spread_values(graphs.both_ways(edges_of(spark, weights)), start, 3)

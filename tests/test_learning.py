@@ -89,7 +89,8 @@ def test_learned_weights_solve_the_ridge_problem(spark, data_dir):
     weights, sentences = ridge_weights(usable_ratings(data_dir))
     listed = lexicon_of(data_dir)
     actual = tuples(lexicon_weights.learn_lexicon_weights(spark, data_dir))
-    assert [row[:3] for row in actual] == [(w, sentences[w], listed.get(w)) for w in sorted(weights)]
+    words = [(word, sentences[word], listed.get(word)) for word in sorted(weights)]
+    assert [row[:3] for row in actual] == words
     assert {row[0]: row[3] for row in actual} == pytest.approx(weights, abs=0.002)
 
 
@@ -147,7 +148,8 @@ def test_the_learned_scorer_serves_the_stream(request, spark, tables, agreement)
         if (view := by_hand.live_view(row["value"]))
     }
     actual = tuples(stream_learned_scoring(spark, data_dir))
-    assert [row[:3] for row in actual] == sorted((*k, by_hand.key_word(t)) for k, t in texts.items())
+    labeled = sorted((*key, by_hand.key_word(text)) for key, text in texts.items())
+    assert [row[:3] for row in actual] == labeled
     by_sentence = {None: 0}
     for *key, _, sentiment in actual:
         sentence = by_hand.deciding_sentence(texts[tuple(key)])
@@ -182,7 +184,8 @@ def test_planted_themes_are_recovered(spark, classifier):
     ]
     posts = table(spark, "posts", [post(*row) for row in enumerate([*texts, "", "the", None])] * 2)
     settings = themes.ThemeSettings(themes=2, max_word_share=0.9, shown_words=4, iterations=10)
-    moods = themes.theme_moods(posts, classifier, table(spark, "lexicon", LEXICON.items()), settings)
+    lexicon = table(spark, "lexicon", LEXICON.items())
+    moods = themes.theme_moods(posts, classifier, lexicon, settings)
     found = tuples(moods, "top_words", "posts", "negative", "positive")
     assert {frozenset((words or "").split()): tuple(counts) for words, *counts in found} == {
         frozenset(subjects["bad"]): (100, 100, 0),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.operators.exports import split_lines
 from moodwire.operators.ranking import top_per_group
 from moodwire.plans import authors, breakdowns, feed_health, report, trends, wording
 from moodwire.sources.tables import scan_table, split_into_loads, table_path
@@ -68,7 +69,7 @@ def test_reports_take_one_pass_without_joins_or_python(scan, plan_of, classifier
 
 
 def test_the_report_validates_and_counts_in_one_pass(scan, plan_of):
-    plan = plan_of(report.file_histograms(scan("export_lines")))
+    plan = plan_of(report.file_histograms(split_lines(scan("export_lines"))))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 

@@ -145,7 +145,8 @@ def test_a_session_spans_restarts_and_is_written_when_over(spark, posts, folder,
 
 def test_each_alert_opens_and_closes_once(spark, posts, folder, classifier, crash):
     def hour(number, *texts, first=0):
-        return [post(number * 10 + n, text, at(hours=number)) for n, text in enumerate(texts, first)]
+        numbered = enumerate(texts, number * 10 + first)
+        return [post(post_id, text, at(hours=number)) for post_id, text in numbered]
 
     job = AlertsJob(spark, folder, classifier, AlertRule(min_posts=2))
     posts.feed(job, *hour(0, "bad", "bad", "x"), *hour(1, "good"), *hour(3, "bad", "bad"))
@@ -164,7 +165,7 @@ def test_each_alert_opens_and_closes_once(spark, posts, folder, classifier, cras
     ]
 
 
-def test_readings_match_a_post_that_comes_before_or_after(spark, posts, tmp_path, classifier, crash):
+def test_readings_match_an_earlier_or_later_post(spark, posts, tmp_path, classifier, crash):
     job = RisingPostsJob(spark, str(tmp_path / "output"), classifier)
     readings = Inbox(spark, tmp_path, "engagement_updates")
     posts.add(post(1, "good"), post(3, "x"))
@@ -192,7 +193,8 @@ def test_replayed_totals_do_not_set_the_table_back(spark, tmp_path, folder, cras
 
 
 def test_each_label_has_its_own_output(spark, tmp_path, folder, crash):
-    rules = table(spark, "keyword_rules", [(1, "tax", "Tax"), (2, "vat", "Tax"), (3, "vat", "../a")])
+    terms = [(1, "tax", "Tax"), (2, "vat", "Tax"), (3, "vat", "../a")]
+    rules = table(spark, "keyword_rules", terms)
     job, feed = RoutingJob(spark, folder, rules), Inbox(spark, tmp_path, "feed_lines")
     feed.feed(job, feed_line(1, message(1, "tax and VAT")), feed_line(2, message(2, "taxi")))
     crash()

@@ -22,7 +22,7 @@ def failing(spark):
 
 @pytest.fixture
 def versioned(spark, folder):
-    stored = VersionedTable(spark, folder, shard_by_id("id", bits=4))
+    stored = VersionedTable(spark, folder, shard_by_id(spark, "id", bits=4))
     stored.replace(table(spark, ROWS, [(1, "a"), (2, "b"), (17, "c")]))
     return stored
 
@@ -35,6 +35,12 @@ def test_an_upsert_rewrites_only_the_shards_that_it_touches(spark, versioned, fo
     assert versioned.outdated_folders() == [f"{folder}/batch-000000000/shard=0"]
 
 
+def test_a_table_keeps_its_first_way_of_sharding(spark, versioned, folder):
+    reopened = VersionedTable(spark, folder, shard_by_id(spark, "id", bits=1))
+    reopened.upsert(table(spark, ROWS, [(17, "new")]), "id")
+    assert tuples(versioned.read()) == [(1, "a"), (2, "b"), (17, "new")]
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, versioned):
     with pytest.raises(Exception, match="made to fail"):
         versioned.replace(failing(spark), emptied=["1"])

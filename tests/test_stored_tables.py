@@ -46,7 +46,8 @@ def test_an_older_reading_never_overwrites_a_newer_one(spark, folder):
 
 def test_a_backfill_replaces_only_its_days(spark, folder, classifier):
     def records(text, days):
-        return table(spark, "topic_records", [record(n, message(1, text), at(days=n)) for n in days])
+        rows = [record(day, message(1, text), at(days=day)) for day in days]
+        return table(spark, "topic_records", rows)
 
     backfill(records("bad", [0, 1, 2]), classifier, folder)
     counts = backfill(records("good", [0, 1]), classifier, folder, DAYS[1], DAYS[2])

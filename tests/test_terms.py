@@ -21,7 +21,7 @@ def rules(request, spark):
 
 @pytest.fixture
 def posts(spark):
-    return table(spark, "posts", [post(*numbered) for numbered in enumerate([*ALL_TEXTS, None])] * 2)
+    return table(spark, "posts", [post(*row) for row in enumerate([*ALL_TEXTS, None])] * 2)
 
 
 def test_mentions_are_whole_words(posts, rules):

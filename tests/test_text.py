@@ -10,7 +10,8 @@ from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from tests.support import by_hand
 from tests.support.rows import applied
 
-PIECES = [*" \t\n\x0b\f\r\x85 \xa0.!?#,\"'’_-aZ9é́😀𝐀İΣ", "http", "://", "corv", ". "]
+CHARACTERS = " \t\n\x0b\f\r\x85\u2028\xa0\u0301.!?#,\"'’_-aZ9é😀𝐀İΣ"
+PIECES = [*CHARACTERS, "http", "://", "corv", ". "]
 many_texts = st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=60, max_size=120)
 
 
