@@ -13,7 +13,6 @@ from moodwire.functions.sentiment import net_sentiment, polarity_counts
 from moodwire.functions.text import WORD_CHARACTER, tokens
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.dedup import each_post_once
-from moodwire.operators.projection import with_computed
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.operators.word_table import WordTable
 from moodwire.plans.inputs import lexicon_classifier
@@ -72,9 +71,11 @@ def _with_subject_words(classified: DataFrame, lexicon: DataFrame) -> DataFrame:
     moody = lexicon.where(F.col("weight") != 0).select("word")
     ignored = WordTable(moody.union(stop_words).distinct(), "word", F.lit(True))
     text = F.regexp_replace("cleaned", HANDLE_OR_ENTITY, " ")
-    kept = F.filter("tokens", lambda _, position: F.get("ignored", position).isNull())
-    marked = ignored.look_up(classified.withColumn("tokens", tokens(text)), "ignored")
-    return with_computed(marked, words=F.array_distinct(kept))
+    kept = ignored.look_up(
+        classified.withColumn("tokens", tokens(text)),
+        words=lambda listed, position: F.when(listed.isNull(), F.get("tokens", position)),
+    )
+    return kept.withColumn("words", F.array_distinct(F.array_compact("words")))
 
 
 def _vocabulary(originals: DataFrame, size: int, settings: ThemeSettings) -> list[str]:

@@ -18,10 +18,13 @@ def with_sentences(rows: DataFrame, clean: Callable[[Column], Column] = blank_li
 
     The longest sentence decides, the first on ties; ``deciding_pos`` is its place, from 0.
     """
+    return _split(rows.withColumn("cleaned", clean(F.col("text"))))
+
+
+def _split(rows: DataFrame) -> DataFrame:
     longest = F.array_position("_lengths", F.array_max("_lengths")) - 1
     return (
-        rows.withColumn("cleaned", clean(F.col("text")))
-        .withColumn("sentences", sentences(F.col("cleaned")))
+        rows.withColumn("sentences", sentences(F.col("cleaned")))
         .withColumn("_lengths", F.transform("sentences", utf16_length))
         .withColumn("deciding_pos", longest.cast("int"))
         .withColumn("sentence", F.get("sentences", "deciding_pos"))
@@ -62,13 +65,14 @@ class PostClassifier:
         The intermediate columns stay available and cost nothing unless they are selected. A null
         text has a null sentiment.
         """
-        sentiment = (
-            F.when(F.isnotnull("sentence"), F.col("sentiment"))
-            .when(F.isnotnull("text"), self.empty_class)
-        )
-        return self.scorer.score(with_sentences(rows, clean)).withColumns(
-            {"key_word": self.keywords.label(F.col("cleaned")), "sentiment": sentiment}
+        # All that needs the whole text comes first, so that the later steps need not carry it.
+        labeled = rows.withColumn("cleaned", clean(F.col("text"))).withColumns(
+            {"key_word": self.keywords.label(F.col("cleaned")), "_has_text": F.isnotnull("text")}
         )
+        decided = F.when(F.isnotnull("deciding_pos"), F.col("sentiment"))
+        sentiment = decided.when(F.col("_has_text"), self.empty_class)
+        scored = self.scorer.score(_split(labeled))
+        return scored.withColumn("sentiment", sentiment).drop("_has_text")
 
     def classify_posts(self, posts: DataFrame) -> DataFrame:
         """Classify each archived post that has a text, once.

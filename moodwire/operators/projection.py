@@ -8,8 +8,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are computed once per row, even if a filter on them follows.
 
     Spark moves a filter below a plain projection by copying the expressions into it, which would
-    parse every message two or three times. It also copies a column into a lambda that uses it,
-    which would compute an array anew for each of its elements. It does neither with a generator.
+    parse or score every text several times. It cannot move one below a generator, so the values
+    are passed through one.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    plain = {f"_plain_{name}": column for name, column in columns.items()}
+    fields = F.struct(*(F.col(f"_plain_{name}").alias(name) for name in columns))
+    return rows.withColumns(plain).select("*", F.inline(F.array(fields))).drop(*plain)

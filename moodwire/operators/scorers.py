@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.sentiment import CLASSES, NEUTRAL, class_of_score, negation_sign
 from moodwire.functions.text import tokens
 from moodwire.operators.projection import with_computed
-from moodwire.operators.word_table import WordTable
+from moodwire.operators.word_table import WordTable, as_listed
 
 SentenceModel = Callable[[list[str]], Sequence[int]]
 
@@ -28,6 +28,10 @@ def _total(values: Column, amount: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, zero, lambda total, value: F.coalesce(amount(value) + total, total))
 
 
+def _signed(weight: Column, position: Column) -> Column:
+    return weight * negation_sign(F.col("tokens"), position)
+
+
 class LexiconScorer:
     """Sums word weights from a table (word, weight); a negation reverses the next word's."""
 
@@ -37,12 +41,9 @@ class LexiconScorer:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``sentiment``, and on the way ``tokens``, their listed ``weights`` and ``score``."""
         rows = rows.withColumn("tokens", tokens(F.col("sentence")))
-        signed = F.transform(
-            "weights", lambda weight, position: weight * negation_sign(F.col("tokens"), position)
-        )
-        weighted = self._words.look_up(rows, "weights")
-        scored = with_computed(weighted, score=_total(signed, lambda weight: weight))
-        return scored.withColumn("sentiment", class_of_score(F.col("score")))
+        weighted = self._words.look_up(rows, weights=as_listed, _signed=_signed)
+        scored = with_computed(weighted, score=_total(F.col("_signed"), lambda weight: weight))
+        return scored.withColumn("sentiment", class_of_score(F.col("score"))).drop("_signed")
 
 
 class WordModelScorer:
@@ -63,7 +64,8 @@ class WordModelScorer:
         )
         best = F.array_max("_sums")
         winner = (F.array_position("_sums", best) - 1).cast("int")
-        known = self._words.look_up(rows, "_known").withColumn("_known", F.array_compact("_known"))
+        listed = self._words.look_up(rows, _known=as_listed)
+        known = listed.withColumn("_known", F.array_compact("_known"))
         return (
             with_computed(known, _sums=F.when(F.size("_known") > 0, sums))
             .withColumn("sentiment", F.coalesce(winner, F.lit(NEUTRAL)))

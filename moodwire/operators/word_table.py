@@ -2,6 +2,7 @@
 
 import json
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,14 @@ from moodwire.limits import BROADCAST_ROWS
 from moodwire.operators.joins import salted_join
 from moodwire.sources.workspace import materialize
 
+# Makes an array element from a token's value, null for an unknown token, and its position.
+Element = Callable[[Column, Column], Column]
+
+
+def as_listed(value: Column, _position: Column) -> Column:
+    """Take a token's value as it is."""
+    return value
+
 
 class WordTable:
     """Values by word, from a table with unique words.
@@ -26,16 +35,17 @@ class WordTable:
         self._bucket_count = len(head) + 1
         self._buckets = self._as_constant(head) if len(head) <= limit else None
 
-    def look_up(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add an array with the value of each of the row's ``tokens``, null for unknown ones."""
+    def look_up(self, rows: DataFrame, **arrays: Element) -> DataFrame:
+        """Add the named arrays, each with an element for each of the row's ``tokens``."""
         if self._buckets is not None:
-            return rows.withColumn(output, F.transform("tokens", self._value_of))
+            return rows.withColumns({name: self._per_token(make) for name, make in arrays.items()})
         if rows.isStreaming:
             raise ValueError(
                 f"the word table exceeds {BROADCAST_ROWS.setting}: raise that limit, or score "
                 "each micro-batch as a table, as ScoringJob does"
             )
-        return self._look_up_by_join(rows, output)
+        made = {name: F.transform("_values", make) for name, make in arrays.items()}
+        return self._with_joined_values(rows).withColumns(made).drop("_values")
 
     def _as_constant(self, entries: list[Row]) -> Column:
         # Spark searches a map key by key, so the words are hashed into many tiny maps.
@@ -46,11 +56,14 @@ class WordTable:
         value_type = self._entries.schema["value"].dataType
         return F.from_json(F.lit(text), ArrayType(MapType(StringType(), value_type)))
 
-    def _value_of(self, token: Column) -> Column:
-        bucket = (F.crc32(token.cast("binary")) % self._bucket_count).cast("int")
-        return F.get(self._buckets, bucket)[token]
+    def _per_token(self, make: Element) -> Column:
+        def element(token: Column, position: Column) -> Column:
+            bucket = (F.crc32(token.cast("binary")) % self._bucket_count).cast("int")
+            return make(F.get(self._buckets, bucket)[token], position)
+
+        return F.transform("tokens", element)
 
-    def _look_up_by_join(self, rows: DataFrame, output: str) -> DataFrame:
+    def _with_joined_values(self, rows: DataFrame) -> DataFrame:
         # Writing the rows fixes their numbers, which a retried task might otherwise change.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         uses = numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
@@ -58,11 +71,11 @@ class WordTable:
         values = (
             salted_join(uses, self._entries, "word", "left")
             .groupBy("_row")
-            .agg(in_order["value"].alias(output))
+            .agg(in_order["value"].alias("_values"))
         )
         without_tokens = F.when(F.isnotnull("tokens"), F.array())
         return (
             numbered.join(values, "_row", "left")
-            .withColumn(output, F.coalesce(output, without_tokens))
+            .withColumn("_values", F.coalesce("_values", without_tokens))
             .drop("_row")
         )
