@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, function in named_queries().items():
             print(f"{name}: {function.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("moodwire").setLevel(logging.INFO)
     try:
         options.run(build_session(f"moodwire {options.command}", dict(options.conf)), options)
     except RefusedFilesError as refusal:

@@ -1,5 +1,6 @@
 """Subcommands that run a streaming job."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -44,6 +45,7 @@ from moodwire.streaming.state import MAX_DISORDER
 from moodwire.streaming.windows import QUARTER_HOUR, HourlyCountsJob, SlidingMoodJob
 
 command = Commands()
+log = logging.getLogger(__name__)
 
 from_feed, from_posts = from_table("feed_lines"), from_table("posts")
 disorder = minutes("--max-disorder", "how far out of arrival order posts may be", MAX_DISORDER)
@@ -87,16 +89,25 @@ def _run(
 
 
 def _wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, or on an interrupt, stop them all."""
-    running = list(queries)
+    """Log the batches until all queries have ended. On a failure or an interrupt, stop them all."""
+    running, logged = list(queries), dict.fromkeys(queries, -1)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            logged = {query: _log_batches(query, after) for query, after in logged.items()}
     finally:
         for query in running:
             query.stop()
 
 
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    for progress in query.recentProgress:
+        if progress.batchId > after and progress.numInputRows:
+            after, rows, time = progress.batchId, progress.numInputRows, progress.batchDuration
+            log.info("stream %s, batch %d: read %d rows in %d ms", query.id, after, rows, time)
+    return after
+
+
 @command(
     from_feed,
     _to_topic,

@@ -15,7 +15,10 @@ MILLISECOND = timedelta(milliseconds=1)
 MICROSECOND = timedelta(microseconds=1)
 
 # The feed writes times like "Mon Sep 02 05:07:57 +0000 2024".
-FEED_TIME = r"\A[A-Za-z]{3} [A-Z][a-z]{2} \d\d [0-2]\d:[0-5]\d:[0-5]\d [+-]\d{4} \d{4}\z"
+FEED_TIME = (
+    r"\A[A-Za-z]{3} [A-Z][a-z]{2} \d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d "
+    r"[+-](?:0\d|1[0-7])[0-5]\d (?!0000)\d{4}\z"
+)
 FEED_TIME_AFTER_WEEKDAY = "MMM dd HH:mm:ss Z yyyy"
 
 

@@ -4,62 +4,104 @@ Unlike plain label propagation, it weighs a node's ties to a community against t
 size, so a few viral accounts do not pull everyone into one.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.graphs import Outbox, both_ways, outbox_of
 from moodwire.operators.joins import salted_join
-from moodwire.sources.workspace import Generations, materialize, materialize_with
+from moodwire.operators.ranking import lottery_ticket
+from moodwire.sources.workspace import Generations, materialize
+
+# If all nodes moved in the same step, neighbours would keep swapping places.
+SHARE_MOVING = 0.7
 
 
-def find_communities(edges: DataFrame, levels: int = 3, steps: int = 4, seed: int = 0) -> DataFrame:
+def find_communities(
+    edges: DataFrame, steps: int = 4, min_gain: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Give each ``node`` of weighted edges a ``community``, named after its least node.
 
-    On every level, nodes move between communities for some steps, and each community then becomes
-    one node of the next level. The same edges and seed give the same result.
+    Nodes move between communities for some steps, and each community then becomes one node of the
+    next level. This ends with the first level that adds at most ``min_gain`` to the modularity.
+    The same edges and seed give the same result.
     """
-    graph, total_weight = materialize_with(both_ways(edges), F.sum("weight"))
-    members = grouped = _group_nodes(graph, total_weight, steps, seed)
-    for level in range(1, levels):
-        merged = _rename(_rename(graph, "src", grouped), "dst", grouped)
-        graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        grouped = _group_nodes(graph, total_weight, steps, seed + level)
-        members = materialize(_rename(members, "community", grouped))
+    level = first = _Level(both_ways(edges))
+    members = level.nodes.select("node", F.col("node").alias("community"))
+    if not level.edge_count:
+        return members
+    generations = Generations()
+    for start in count(seed, steps):
+        grouped = level.group_nodes(seeds=range(start, start + steps))
+        merged = level.merge(grouped)
+        gain = merged.modularity - level.modularity
+        if gain > 0:
+            members = generations.store(first.rename(members, "community", grouped))
+        if gain <= min_gain:
+            break
+        level = merged
     least = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
-    return _rename(members, "community", least)
+    return first.rename(members, "community", least)
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    renamed = salted_join(rows, names.select("node", "community").toDF(column, "_name"), column)
-    return renamed.withColumn(column, F.col("_name")).select(rows.columns)
+class _Level:
+    """A graph whose edges run both ways. A node's edge to itself is the weight inside it."""
 
+    def __init__(self, edges: DataFrame) -> None:
+        self._edges = materialize(edges)
+        inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
+        nodes = materialize(
+            self._edges.groupBy(F.col("dst").alias("node")).agg(
+                F.sum("weight").alias("degree"),
+                F.sum(inside).alias("inside"),
+                F.count("*").alias("edges"),
+            )
+        )
+        weight = F.sum("degree")
+        modularity = F.sum("inside") / weight - F.sum(F.pow("degree", 2)) / F.pow(weight, 2)
+        figures = nodes.agg(F.sum("edges"), weight, modularity).first()
+        self.edge_count, self._weight, self.modularity = figures
+        self.nodes = nodes.select("node", "degree")
 
-def _group_nodes(graph: DataFrame, total_weight: float, steps: int, seed: int) -> DataFrame:
-    degrees = materialize(graph.groupBy("dst").agg(F.sum("weight").alias("degree")))
-    members = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
-    between_nodes = graph.where(F.col("src") != F.col("dst"))
-    generations = Generations()
-    with outbox_of(salted_join(between_nodes, degrees, "dst")) as outbox:
-        for step in range(steps):
-            # Half of the nodes move at a time, or neighbours would keep swapping places.
-            half = F.pmod(F.xxhash64(F.lit(seed), F.lit(step // 2), "node"), F.lit(2))
-            members = generations.store(_move(outbox, members, half == step % 2, total_weight))
-    return members.select("node", "community")
-
-
-def _move(outbox: Outbox, members: DataFrame, may_move: Column, total_weight: float) -> DataFrame:
-    """Put nodes in the neighbouring community where they add most to the modularity."""
-    option = ("node", "degree", "community", "volume")
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = salted_join(members, volumes, "community")
-    staying = placed.select(*option, F.lit(0).alias("weight"), F.lit(True).alias("at_home"))
-    ties = outbox.send(placed.drop("degree")).withColumnRenamed("dst", "node").where(may_move)
-    others = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total_weight * others
-    return (
-        staying.union(ties.select(*option, "weight", F.lit(False)))
-        .groupBy(*option)
-        .agg(F.sum("weight").alias("weight"), F.bool_or("at_home").alias("at_home"))
-        .groupBy("node", "degree")
-        .agg(F.max_by("community", F.struct(gain, "at_home", "community")).alias("community"))
-    )
+    def group_nodes(self, seeds: range) -> DataFrame:
+        """Start each node in its own community, and let the nodes move once per seed."""
+        members = self.nodes.withColumn("community", F.col("node"))
+        between_nodes = self._edges.where(F.col("src") != F.col("dst"))
+        with_degrees = self._join(between_nodes, self.nodes.toDF("dst", "degree"), "dst")
+        generations = Generations()
+        with outbox_of(with_degrees) as outbox:
+            for seed in seeds:
+                may_move = lottery_ticket("node", seed) < SHARE_MOVING
+                members = generations.store(self._move(outbox, members, may_move))
+        return members.select("node", "community")
+
+    def merge(self, grouped: DataFrame) -> "_Level":
+        """Make the graph that has a node for each community."""
+        renamed = self.rename(self.rename(self._edges, "src", grouped), "dst", grouped)
+        return _Level(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+    def rename(self, rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+        """Replace the nodes in a column by their communities."""
+        renamed = self._join(rows, names.toDF(column, "_name"), column)
+        return renamed.withColumn(column, F.col("_name")).select(rows.columns)
+
+    def _move(self, outbox: Outbox, members: DataFrame, may_move: Column) -> DataFrame:
+        """Put nodes in the neighbouring community where they add most to the modularity."""
+        option = ("node", "degree", "community", "volume")
+        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+        placed = self._join(members, volumes, "community")
+        staying = placed.select(*option, F.lit(0).alias("weight"), F.lit(True).alias("at_home"))
+        ties = outbox.send(placed.drop("degree")).withColumnRenamed("dst", "node").where(may_move)
+        others = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") / self._weight * others
+        return (
+            staying.union(ties.select(*option, "weight", F.lit(False)))
+            .groupBy(*option)
+            .agg(F.sum("weight").alias("weight"), F.bool_or("at_home").alias("at_home"))
+            .groupBy("node", "degree")
+            .agg(F.max_by("community", F.struct(gain, "at_home", "community")).alias("community"))
+        )
+
+    def _join(self, many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+        return salted_join(many, one, key, at_most=self.edge_count)

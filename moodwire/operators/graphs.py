@@ -125,7 +125,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     open_before, still_open = None, paths.count()
     while still_open not in (0, open_before):
         ahead = paths.select(F.col("node").alias("root"), F.struct("*").alias("ahead"))
-        extended = salted_join(paths.where("open"), ahead, "root", "left").select(
+        extended = salted_join(paths.where("open"), ahead, "root", "left", still_open).select(
             "node",
             F.coalesce("ahead.root", "root").alias("root"),
             (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
@@ -148,9 +148,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     generations = Generations()
     down = generations.store(down.distinct())
+    size = down.count()
     while not _forms_stars(down):
-        down = generations.store(_large_star(down))
-        down = generations.store(_small_star(down))
+        down = generations.store(_large_star(down, size))
+        down = generations.store(_small_star(down, size))
     return down.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -158,14 +159,14 @@ def _least_neighbours(down: DataFrame) -> DataFrame:
     return down.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(down: DataFrame) -> DataFrame:
+def _large_star(down: DataFrame, size: int) -> DataFrame:
     least = _least_neighbours(down).withColumnRenamed("high", "low")
-    moved = salted_join(down, least, "low", "left")
+    moved = salted_join(down, least, "low", "left", size)
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(down: DataFrame) -> DataFrame:
-    moved = salted_join(down, _least_neighbours(down), "high")
+def _small_star(down: DataFrame, size: int) -> DataFrame:
+    moved = salted_join(down, _least_neighbours(down), "high", at_most=size)
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

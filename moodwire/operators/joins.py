@@ -28,9 +28,11 @@ class Salting:
     lanes: int = 1
 
     @classmethod
-    def measure(cls, many: DataFrame, key: str) -> "Salting":
-        """Find the hot keys by counting, which reads the key column once."""
+    def measure(cls, many: DataFrame, key: str, at_most: float = math.inf) -> "Salting":
+        """Find the hot keys by counting, unless ``at_most`` tells that there are too few rows."""
         limit = HOT_KEY_ROWS.of(many.sparkSession)
+        if at_most <= limit:
+            return cls(key)
         counts = many.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("rows"))
         hot = counts.where(F.col("rows") > limit).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
         if not hot:
@@ -61,11 +63,14 @@ class Salting:
         return F.col(self.key).isin(*self.hot)
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", at_most: float = math.inf
+) -> DataFrame:
     """Join rows to a table with one row per key, spreading hot keys over several tasks.
 
     ``many`` is read twice, so it should be a scan or cached, and free of repeated rows. ``how``
-    may be any join type that keeps no unmatched rows of ``one``.
+    may be any join type that keeps no unmatched rows of ``one``. ``at_most`` is a bound on the rows
+    of ``many``, if one is known.
     """
-    salting = Salting.measure(many, key)
+    salting = Salting.measure(many, key, at_most)
     return salting.scatter(many).join(salting.replicate(one), salting.columns, how).drop("_lane")

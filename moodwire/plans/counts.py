@@ -56,7 +56,10 @@ def backfill(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Count stored records per arrival day, replacing those days only. Returns the whole table."""
+    """Count stored records per arrival day, replacing those days only. Returns the whole table.
+
+    A day that the records no longer cover, because the topic has let it expire, keeps its counts.
+    """
     day = F.to_date("appended_at")
     if first_day:
         records = records.where(day >= first_day)
@@ -64,12 +67,7 @@ def backfill(
         records = records.where(day <= last_day)
     counts = classifier.classify(live_view(records)).groupBy(day.alias("day"), *CLASS_GROUP).count()
     table = VersionedTable(records.sparkSession, folder, "day")
-    redone = {
-        shard
-        for shard in table.shards()
-        if (first_day or date.min) <= date.fromisoformat(shard) <= (last_day or date.max)
-    }
-    table.replace(counts, emptied=redone)
+    table.replace(counts)
     return table.read()
 
 

@@ -9,6 +9,7 @@ from moodwire.functions.times import on_previous_day
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.joins import salted_join
 from moodwire.operators.ranking import top_per_group
+from moodwire.session import SHUFFLE_PARTITIONS
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import materialize, materialize_with
 
@@ -82,7 +83,7 @@ def _shared_pairs(tag_sets: DataFrame) -> DataFrame:
     run_start = F.explode(F.sequence(F.lit(1), F.size("tags") - 1, F.lit(TAGS_PER_TASK)))
     first_tags = F.posexplode(F.slice("tags", "start", TAGS_PER_TASK)).alias("offset", "tag_a")
     later_tags = F.slice("tags", F.col("start") + F.col("offset") + 1, F.size("tags"))
-    tasks = int(tag_sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(tag_sets.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         tag_sets.withColumn("start", run_start)
         .repartition(tasks, "set_id", "start")

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Capturing a Python call site for every Column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With a class loader per session, every start of a stream compiles its generated code anew.
+    # These two let the starts of a stream and the steps of an iteration share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A job serves no web page unless it is asked to.
     "spark.ui.enabled": "false",
 }
@@ -22,7 +24,16 @@ _changing_settings = threading.RLock()
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. The jobs also run in any other session."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    if on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # A stream would otherwise open and save 200 state stores in every batch.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

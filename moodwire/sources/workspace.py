@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from moodwire.session import on_one_machine
 from moodwire.sources import files
 
 
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _single_machine_root()
 

@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodwire.session import session_settings
+from moodwire.session import SHUFFLE_PARTITIONS, session_settings
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay
@@ -38,7 +38,7 @@ class StateSettings:
 NO_STATE = StateSettings()
 
 # A handful of keys: each state partition costs files in every batch, so there are few.
-SMALL_STATE = StateSettings(fixed={"spark.sql.shuffle.partitions": "4"})
+SMALL_STATE = StateSettings(fixed={SHUFFLE_PARTITIONS: "4"})
 
 # A key per post: state lives on disk, and only its changes are uploaded after each batch.
 LARGE_STATE = StateSettings(

@@ -28,6 +28,7 @@ TEXTS = [
     "#one #two #six C++ a.b tax cut",
     "𝐀corv corv𝐀 𝐀#tag 😀corv",
     "... !!! ? .",
+    "\x00 control \x1f good \x85 back\\slash \x01",
     "good " * 3000 + "Corv",
     "Bad one. " * 500 + "But the last sentence is great",
 ]

@@ -1,5 +1,8 @@
-"""The subcommands, run in the tests' own session."""
+"""The subcommands, nearly all run in the tests' own session."""
 
+import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -94,6 +97,20 @@ def test_a_job_writes_its_result(spark, run, folder, line, result):
     assert not spark.read.parquet(f"{folder}/{result}", recursiveFileLookup=True).isEmpty()
 
 
+def test_the_live_job_prints_its_totals_from_a_process_of_its_own(tables, folder):
+    command = [sys.executable, "-m", "moodwire", "live-counts", "--drain", "--checkpoint", folder]
+    command += ["--source", f"{tables}/topic_records.parquet"]
+    command += ["--lexicon", f"{tables}/lexicon.parquet"]
+    command += ["--keywords", "Tea,A label too long for a narrow column"]
+    root = Path(__file__).parents[1]
+    ran = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300, check=True)
+    assert sorted(re.findall(r"\|(.+?) *\|(\d) *\|(\d+) *\|", ran.stdout)) == [
+        ("A label too long for a narrow column", "1", "1"),
+        ("Tea", "3", "2"),
+    ]
+    assert "batch 0: read 3 rows" in ran.stderr
+
+
 def test_a_trained_model_can_serve_the_live_job(spark, run, folder):
     run("train --source @labeled_sentences --output OUT/model")
     run("live-counts --source @topic_records --learned-model OUT/model --checkpoint OUT/a --drain")

@@ -44,14 +44,14 @@ def test_an_older_reading_never_overwrites_a_newer_one(spark, folder):
     assert tuples(engagement.read()) == [(1, 3, 4, at(hours=2), True), (2, None, None, at(), False)]
 
 
-def test_a_backfill_replaces_only_its_days(spark, folder, classifier):
+def test_a_backfill_replaces_only_the_days_that_it_recounts(spark, folder, classifier):
     def records(text, days):
         rows = [record(day, message(1, text), at(days=day)) for day in days]
         return table(spark, "topic_records", rows)
 
     backfill(records("bad", [0, 1, 2]), classifier, folder)
     counts = backfill(records("good", [0, 1]), classifier, folder, DAYS[1], DAYS[2])
-    assert tuples(counts) == [(DAYS[0], "Nuvel", 1, 1), (DAYS[1], "Nuvel", 3, 1)]
+    assert tuples(counts) == [(day, "Nuvel", c, 1) for day, c in zip(DAYS, (1, 3, 1))]
 
 
 def test_a_stopped_increment_can_be_repeated(spark, folder, classifier, monkeypatch):

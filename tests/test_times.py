@@ -36,6 +36,10 @@ def test_feed_times_are_read_strictly(spark):
         "Fri Feb 30 00:30:00 +0000 2024": None,
         "Sun Sep 08 25:30:00 +0000 2024": None,
         "Sun Sep 08 00:30:00 +9900 2024": None,
+        "Sun Sep 08 00:30:00 +1900 2024": None,
+        "Sun Sep 08 24:00:00 +0000 2024": None,
+        "Sun Sep 08 00:30:00 +0000 0000": None,
+        "Thu Feb 29 00:30:00 +0000 1500": None,
         "Sun Sep 8 00:30:00 +0000 2024": None,
         "2024-09-08": None,
         "": None,
