@@ -20,10 +20,11 @@ HOST = r"https?://([a-z0-9-]++(?:\.[a-z0-9-]++)*+)"
 
 WORD_CHARACTER = r"[a-z\p{L}\p{N}_]"
 # Java looks behind by whole code points only in a pattern that holds a supplementary character,
-# so the class names one such letter.
-WORD_START = "(?<![\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}])"
-WORD_END = f"(?!{WORD_CHARACTER})"
-HASHTAG = f"{WORD_START}#({WORD_CHARACTER}+)"
+# so this class names one such letter.
+WORD_CHARACTER_BEHIND = "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]"
+# These look behind only after finding their literal, rather than at every position of the text.
+WHOLE_WORD = f"<term>(?<!{WORD_CHARACTER_BEHIND}<term>)(?!{WORD_CHARACTER})"
+HASHTAG = f"#(?<!{WORD_CHARACTER_BEHIND}#)({WORD_CHARACTER}+)"
 
 
 def _replace_links(text: Column, replacement: str) -> Column:
@@ -97,14 +98,14 @@ def mentions(text: Column, *terms: str) -> Column:
     """Tell whether a text holds any of the literal terms as a whole word, in any case."""
     if not terms or not all(terms):
         raise ValueError("give at least one term, and no empty one")
-    choices = "|".join(re.escape(term.lower()) for term in terms)
-    return F.lower(text).rlike(f"{WORD_START}(?:{choices}){WORD_END}")
+    choices = (WHOLE_WORD.replace("<term>", re.escape(term.lower())) for term in terms)
+    return F.lower(text).rlike("|".join(choices))
 
 
 def whole_word_pattern(term: Column) -> Column:
     """Build the pattern that finds a column's literal term as a whole word."""
     literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
-    return F.concat(F.lit(WORD_START), literal, F.lit(WORD_END))
+    return F.replace(F.lit(WHOLE_WORD), F.lit("<term>"), literal)
 
 
 def fingerprint(text: Column) -> Column:

@@ -16,6 +16,7 @@ from moodwire.operators.messages import (
     fits_live_view,
     parse_messages,
 )
+from moodwire.operators.projection import with_computed
 from moodwire.operators.ranking import nearest_rank, values_at_ranks
 from moodwire.operators.tallies import CLASS_GROUP, all_keywords, with_all_classes
 from moodwire.plans.inputs import lexicon_classifier
@@ -69,19 +70,20 @@ def reconcile_flows(records: DataFrame, classifier: PostClassifier) -> DataFrame
 
 
 def _classes_in_both_flows(records: DataFrame, classifier: PostClassifier) -> DataFrame:
-    # A record is parsed once and gives a row per flow, with that flow's id and cleaned text.
-    cleaned = F.array(blank_links(F.col("text")), clean_for_export(F.col("text")))
-    texts = (
-        parse_messages(records, "id", "id_str", "text")
-        .where(fits_live_view() | fits_detail_view())
-        .select("id", "id_str", *DELIVERY_ORDER, F.posexplode(cleaned).alias("flow", "text"))
-    )
-    return classifier.classify(texts, clean=lambda text: text).select(
-        F.when(F.col("flow") == 0, F.col("id")).alias("id"),
-        F.when(F.col("flow") == 1, F.col("id_str")).alias("id_str"),
+    # A record is parsed once and gives a row per different cleaned text. Each row has the id of
+    # the flows that clean the text that way.
+    ways = F.array_distinct(F.array(blank_links(F.col("text")), clean_for_export(F.col("text"))))
+    parsed = parse_messages(records, "id", "id_str", "text")
+    usable = with_computed(parsed.where(fits_live_view() | fits_detail_view()), ways=ways)
+    texts = usable.drop("text").select("*", F.posexplode("ways").alias("way", "text"))
+    with_ids = texts.select(
+        F.when(F.col("way") == 0, F.col("id")).alias("id"),
+        F.when(F.col("way") == F.size("ways") - 1, F.col("id_str")).alias("id_str"),
         *DELIVERY_ORDER,
-        *CLASS_GROUP,
+        "text",
     )
+    classified = classifier.classify(with_ids, clean=lambda text: text)
+    return classified.select("id", "id_str", *DELIVERY_ORDER, *CLASS_GROUP)
 
 
 def offset_gaps(records: DataFrame, block_bits: int = OFFSET_BITS_PER_BLOCK) -> DataFrame:

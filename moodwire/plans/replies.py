@@ -15,14 +15,24 @@ from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import materialize
 
 
+def _conversation_posts(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
+    """Classify, once each, the posts that answer or are answered. Most posts do neither."""
+    answered = posts.select(F.col("reply_to_id").alias("answered_id")).dropna().distinct()
+    involved = (
+        each_post_once(posts)
+        .join(answered, F.col("post_id") == F.col("answered_id"), "left")
+        .where(F.isnotnull("reply_to_id") | F.isnotnull("answered_id"))
+    )
+    classified = classifier.classify(involved)
+    return materialize(classified.select("post_id", "reply_to_id", "user_id", *CLASS_GROUP))
+
+
 def reply_transitions(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
     """Count replies by their class and by the keyword and class of the post that they answer.
 
     Replies are counted per parent first, so a much-answered post meets five rows in the join.
     """
-    classes = materialize(
-        classifier.classify_posts(posts).select("post_id", "reply_to_id", *CLASS_GROUP)
-    )
+    classes = _conversation_posts(posts, classifier).where(F.isnotnull("sentiment"))
     answers = (
         classes.where(F.col("reply_to_id") != F.col("post_id"))
         .groupBy("reply_to_id", "sentiment")
@@ -39,14 +49,8 @@ def reply_transitions(posts: DataFrame, classifier: PostClassifier) -> DataFrame
 
 def threads(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
     """Describe each thread of two or more posts. A post whose parent is absent starts its own."""
-    classes = materialize(
-        each_post_once(classifier.classify(posts)).select(
-            F.col("post_id").alias("node"),
-            F.col("reply_to_id").alias("parent"),
-            "user_id",
-            "sentiment",
-        )
-    )
+    as_tree = {"post_id": "node", "reply_to_id": "parent"}
+    classes = _conversation_posts(posts, classifier).withColumnsRenamed(as_tree)
     replies = classes.select("node", "parent").dropna()
     present = classes.select(F.col("node").alias("parent"))
     below = find_roots(salted_join(replies, present, "parent", "semi"))

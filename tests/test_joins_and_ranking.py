@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from moodwire.operators.joins import Salting, broadcast_if_small, salted_join
 from moodwire.operators.ranking import nearest_rank, values_at_ranks
+from moodwire.plans.engagement import most_engaging
 from moodwire.plans.feed_health import offset_gaps
 from moodwire.session import session_settings
-from tests.support.rows import at, record, table, tuples
+from tests.support.rows import MOODS, at, post, record, table, tuples
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_percentiles_are_exact(spark):
     ]
 
 
+@pytest.mark.parametrize("rare_text", ["Corv bad", None], ids=["a group is unpopular", "none is"])
+def test_top_posts_are_exact_whether_or_not_all_are_scored(spark, classifier, rare_text):
+    texts = [f"{name} {mood}" for name in ("Corv", "Nuvel") for mood in MOODS]
+    likes = {n: 0 if texts[n % 10] == rare_text else n // 20 for n in range(1000)}
+    posts = [post(n, texts[n % 10], favorite_count=likes[n]) for n in likes]
+    actual = most_engaging(table(spark, "posts", posts * 2), classifier, size=2)
+    groups = (sorted(range(first, 1000, 10), key=lambda n: -likes[n]) for first in range(10))
+    assert [row[3] for row in tuples(actual)] == [n for group in groups for n in group[:2]]
+
+
 def test_offset_gaps_are_found_inside_and_between_blocks(spark):
     offsets = sorted(Random(2).sample(range(200), 90))
     records = table(spark, "topic_records", [record(offset, None) for offset in offsets])
