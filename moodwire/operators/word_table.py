@@ -4,14 +4,19 @@ import json
 import zlib
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from moodwire.limits import BROADCAST_ROWS
 from moodwire.operators.joins import salted_join
+from moodwire.session import SHUFFLE_PARTITIONS
 from moodwire.sources.workspace import materialize
 
+LANES_PER_TASK = 32
+
 # Makes an array element from a token's value, null for an unknown token, and its position.
 Element = Callable[[Column, Column], Column]
 
@@ -25,11 +30,12 @@ class WordTable:
     """Values by word, from a table with unique words.
 
     A table within ``BROADCAST_ROWS`` becomes a constant of the plan, so the lookup needs no
-    shuffle and also works on a stream. A larger one is joined.
+    shuffle. A larger one is joined with the tokens.
     """
 
     def __init__(self, table: DataFrame, word: str, value: Column) -> None:
         self._entries = table.select(F.col(word).alias("word"), value.alias("value"))
+        self._value_type = self._entries.schema["value"].dataType
         limit = BROADCAST_ROWS.of(table.sparkSession)
         head = self._entries.take(limit + 1)
         self._bucket_count = len(head) + 1
@@ -39,13 +45,9 @@ class WordTable:
         """Add the named arrays, each with an element for each of the row's ``tokens``."""
         if self._buckets is not None:
             return rows.withColumns({name: self._per_token(make) for name, make in arrays.items()})
-        if rows.isStreaming:
-            raise ValueError(
-                f"the word table exceeds {BROADCAST_ROWS.setting}: raise that limit, or score "
-                "each micro-batch as a table, as ScoringJob does"
-            )
+        join = self._join_stream if rows.isStreaming else self._join_table
         made = {name: F.transform("_values", make) for name, make in arrays.items()}
-        return self._with_joined_values(rows).withColumns(made).drop("_values")
+        return join(rows).withColumns(made).drop("_values")
 
     def _as_constant(self, entries: list[Row]) -> Column:
         # Spark searches a map key by key, so the words are hashed into many tiny maps.
@@ -53,8 +55,7 @@ class WordTable:
         for word, value in entries:
             buckets.setdefault(zlib.crc32(word.encode()) % self._bucket_count, {})[word] = value
         text = json.dumps([buckets.get(number) for number in range(self._bucket_count)])
-        value_type = self._entries.schema["value"].dataType
-        return F.from_json(F.lit(text), ArrayType(MapType(StringType(), value_type)))
+        return F.from_json(F.lit(text), ArrayType(MapType(StringType(), self._value_type)))
 
     def _per_token(self, make: Element) -> Column:
         def element(token: Column, position: Column) -> Column:
@@ -63,7 +64,7 @@ class WordTable:
 
         return F.transform("tokens", element)
 
-    def _with_joined_values(self, rows: DataFrame) -> DataFrame:
+    def _join_table(self, rows: DataFrame) -> DataFrame:
         # Writing the rows fixes their numbers, which a retried task might otherwise change.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         uses = numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
@@ -79,3 +80,31 @@ class WordTable:
             .withColumn("_values", F.coalesce("_values", without_tokens))
             .drop("_row")
         )
+
+    def _join_stream(self, rows: DataFrame) -> DataFrame:
+        # Gathering a row's values by an aggregation would keep state for every row. Instead, a row
+        # and its joined words are sent down the same random lane, where they meet again.
+        def part(word: Column, row: Column) -> Column:
+            return F.struct(word.alias("word"), row.alias("row"))
+
+        def attach_values(lane: pa.Table) -> pa.Table:
+            carried = lane["row"].drop_null().combine_chunks()
+            tokens = carried.field("tokens")
+            values = lane["value"].take(pc.index_in(tokens.values, lane["word"])).combine_chunks()
+            per_row = pa.ListArray.from_arrays(tokens.offsets, values, mask=tokens.is_null())
+            return pa.table({"row": carried, "_values": per_row})
+
+        lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        row_type = rows.schema.toNullable()
+        whole_row = part(F.col("_lane").cast("string"), F.struct(*rows.columns).cast(row_type))
+        distinct = F.array_distinct(F.coalesce("tokens", F.array()))
+        words = F.transform(distinct, lambda word: part(word, F.lit(None).cast(row_type)))
+        schema = StructType().add("row", row_type).add("_values", ArrayType(self._value_type))
+        return (
+            rows.withColumn("_lane", F.floor(F.rand(seed=0) * lanes))
+            .select("_lane", F.inline(F.array_append(words, whole_row)))
+            .join(self._entries, "word", "left")
+            .groupBy("_lane")
+            .applyInArrow(attach_values, schema)
+            .select("row.*", "_values")
+        )

@@ -90,7 +90,7 @@ class DailyCounts:
         posts = posts.withColumn("received_on", F.to_date("received_at"))
         day = F.to_date(F.coalesce("created_at", "received_at"))
         fresh = self._classifier.classify_posts(posts).withColumn("day", day)
-        if self.ledger.numbers():
+        if self.ledger.next_number():
             # Copies share their arrival time, so only those days of the ledger need reading.
             span = posts.agg(F.min("received_on"), F.max("received_on")).first()
             counted = self.ledger.read().where(F.col("received_on").between(*span))

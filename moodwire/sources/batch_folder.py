@@ -1,5 +1,7 @@
 """An append-only folder of numbered batches, each of which appears whole and at most once."""
 
+import posixpath
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from moodwire.sources import files
 from moodwire.sources.tables import empty_table
 
 PREFIX = "batch-"
+# A retried batch needs the snapshot before it; the others give readers time to finish.
+SNAPSHOTS_KEPT = 10
 
 
 class BatchFolder:
@@ -17,6 +21,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._next: int | None = None
 
     def numbers(self) -> list[int]:
         """List the batches written so far, in order."""
@@ -24,8 +29,12 @@ class BatchFolder:
         return [int(name.removeprefix(PREFIX)) for name in names if name.startswith(PREFIX)]
 
     def next_number(self) -> int:
-        """Give the number after the last batch."""
-        return max(self.numbers(), default=-1) + 1
+        """Give the number after the last batch. Only the first call lists the folder."""
+        if self._next is None:
+            self._next = max(self.numbers(), default=-1) + 1
+        while self.has(self._next):
+            self._next += 1
+        return self._next
 
     def place(self, number: int) -> str:
         """Give the folder of one batch."""
@@ -55,7 +64,11 @@ class BatchTable(BatchFolder):
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the rows whose key is in no earlier batch as the next one."""
-        self.write(rows.join(self.read(), list(key), "anti"), self.next_number())
+        self.write(self.unstored(rows, key), self.next_number())
+
+    def unstored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Keep the rows whose key is in no batch yet."""
+        return rows.join(self.read(), list(key), "anti")
 
     def read(self) -> DataFrame:
         """Read all batches."""
@@ -72,3 +85,39 @@ class BatchTable(BatchFolder):
     def read_last(self) -> DataFrame:
         """Read the latest batch."""
         return self.read_batch(self.next_number() - 1)
+
+
+class CarriedTable(BatchFolder):
+    """Rows that a streaming job carries from batch to batch, as a snapshot after each.
+
+    A batch is only a note of where its snapshot is, so that the job can free the old snapshots
+    that it wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self._snapshots: deque[files.OwnFolder] = deque()
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store the rows that are left after the batch with this number."""
+        if self.has(number):
+            return
+        snapshot = files.OwnFolder(self.spark, self.path, "snapshot")
+        name = f"{posixpath.basename(snapshot.path)}/rows"
+        rows.to(self.schema).write.parquet(f"{self.path}/{name}")
+        self.commit(number, lambda note: files.write_text(self.spark, note, name))
+        self._snapshots.append(snapshot)
+        if len(self._snapshots) > SNAPSHOTS_KEPT:
+            self._snapshots.popleft().remove()
+
+    def before(self, number: int) -> DataFrame:
+        """Read the rows that the batch with this number starts from."""
+        if number == 0:
+            return empty_table(self.spark, self.schema)
+        name = files.read_text(self.spark, self.place(number - 1))
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+
+    def read(self) -> DataFrame:
+        """Read the current rows."""
+        return self.before(self.next_number())

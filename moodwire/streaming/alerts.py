@@ -12,7 +12,7 @@ from moodwire.functions.sentiment import polarity_counts, summed_polarity_counts
 from moodwire.functions.times import HOUR, hour_start, time_literal
 from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.run import (
     KEEP_RUNNING,
@@ -94,7 +94,7 @@ class AlertsJob:
         self._classifier = classifier
         self._rule = rule
         self._max_disorder = max_disorder
-        self._hours = BatchTable(spark, f"{folder}/hours", self.HOURS)
+        self._hours = CarriedTable(spark, f"{folder}/hours", self.HOURS)
         self.events = BatchTable(spark, f"{folder}/events", self.EVENTS)
 
     def start(self, posts: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
@@ -107,25 +107,27 @@ class AlertsJob:
 
     def finish(self) -> None:
         """Write the events of the last hours too. Call it when the input has ended for good."""
-        self._announce(self._hours.read_last(), F.lit(True))
+        self._announce(self._hours.read(), F.lit(True))
 
     def read(self) -> DataFrame:
         """Read all alerts, judging the last hours by their posts so far."""
-        return self._rule.alerts(self._hours.read_last())
+        return self._rule.alerts(self._hours.read())
 
     def _advance(self, posts: DataFrame, number: int) -> None:
         hour = hour_start(F.col("received_at")).alias("hour")
         added = posts.groupBy("key_word", hour).agg(*polarity_counts())
-        merged = self._hours.read_batch(number - 1).unionByName(added).groupBy("key_word", "hour")
+        merged = self._hours.before(number).unionByName(added).groupBy("key_word", "hour")
         self._hours.write(merged.agg(*summed_polarity_counts()), number)
-        hours = self._hours.read_batch(number)
+        hours = self._hours.read()
         (latest,) = hours.agg(F.max("hour")).first()
         self._announce(hours, F.col("hour") + HOUR + self._max_disorder <= time_literal(latest))
 
     def _announce(self, hours: DataFrame, complete: Column) -> None:
         event = F.when(F.col("alerting"), "opened").otherwise("closed")
         turns = self._rule.judge(hours.where(complete)).where("turned")
-        self.events.append_new(turns.withColumn("event", event), ("key_word", "hour"))
+        news = self.events.unstored(turns.withColumn("event", event), ("key_word", "hour"))
+        if not news.isEmpty():
+            self.events.write(news, self.events.next_number())
 
 
 @query

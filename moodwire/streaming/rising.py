@@ -11,7 +11,7 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.joins import salted_join
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.replay import AS_STORED
 from moodwire.sources.workspace import cached, new_folder
 from moodwire.streaming.run import (
@@ -50,7 +50,7 @@ class RisingPostsJob:
         self._classifier = classifier
         self._min_likes = min_likes
         self._within = within
-        self.waiting = BatchTable(spark, f"{folder}/waiting", self.READINGS)
+        self.waiting = CarriedTable(spark, f"{folder}/waiting", self.READINGS)
         self.matches = BatchTable(spark, f"{folder}/matches", self.MATCHES)
 
     def start(
@@ -78,7 +78,7 @@ class RisingPostsJob:
     def _match(self, batch: DataFrame, number: int) -> None:
         posts = batch.where(F.isnotnull("post")).select("post_id", "post.*")
         arrived = batch.where(F.isnotnull("seen_at")).select(self.waiting.schema.names)
-        readings = self.waiting.read_batch(number - 1).unionByName(arrived).distinct()
+        readings = self.waiting.before(number).unionByName(arrived).distinct()
         created = F.col("created_at")
         with cached(salted_join(readings, posts, "post_id", "left")) as joined:
             in_time = joined.where(F.col("seen_at").between(created, created + self._within))

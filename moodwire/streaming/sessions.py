@@ -11,7 +11,7 @@ from moodwire.functions.sentiment import polarity_counts, summed_polarity_counts
 from moodwire.functions.times import time_literal, units_since_epoch
 from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.workspace import cached, new_folder
 from moodwire.streaming.run import (
     KEEP_RUNNING,
@@ -77,7 +77,7 @@ class SessionsJob:
         self._gap = gap
         self._max_disorder = max_disorder
         self.closed = BatchTable(spark, f"{folder}/closed", SESSION)
-        self.open = BatchTable(spark, f"{folder}/open", SESSION)
+        self.open = CarriedTable(spark, f"{folder}/open", SESSION)
 
     def start(self, posts: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of posts in order of arrival."""
@@ -89,10 +89,10 @@ class SessionsJob:
 
     def read(self) -> DataFrame:
         """Read all sessions, closed or open."""
-        return self.closed.read().unionByName(self.open.read_last())
+        return self.closed.read().unionByName(self.open.read())
 
     def _advance(self, posts: DataFrame, number: int) -> None:
-        pieces = self.open.read_batch(number - 1).unionByName(session_pieces(posts, self._gap))
+        pieces = self.open.before(number).unionByName(session_pieces(posts, self._gap))
         with cached(join_pieces(pieces, self._gap)) as sessions:
             (latest,) = sessions.agg(F.max("last_at")).first()
             over = F.col("last_at") + self._gap + self._max_disorder < time_literal(latest)

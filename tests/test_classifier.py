@@ -1,13 +1,16 @@
 """From a text to its class, with each kind of scorer."""
 
+from collections import Counter
+
 import pytest
 
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.scorers import LexiconScorer, PythonModelScorer, WordModelScorer
 from moodwire.session import session_settings
+from moodwire.streaming.windows import HourlyCountsJob
 from tests.support import by_hand, odd_tables
-from tests.support.rows import LEXICON, table, tuples
+from tests.support.rows import LEXICON, Inbox, post, table, tuples
 
 
 def classes(spark, classifier, texts, *columns):
@@ -61,6 +64,17 @@ def test_a_lexicon_of_any_size_gives_the_same_classes(spark, broadcast_rows):
     assert actual == [by_hand.classify(text, LEXICON)[1] for text in odd_tables.TEXTS]
 
 
+def test_a_stream_can_be_scored_with_a_lexicon_too_large_to_broadcast(spark, tmp_path, folder):
+    texts = odd_tables.TEXTS * 30
+    limits = {BROADCAST_ROWS.setting: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        classifier = PostClassifier(LexiconScorer(table(spark, "lexicon", LEXICON.items())))
+        job = HourlyCountsJob(spark, folder, classifier)
+        Inbox(spark, tmp_path, "posts").feed(job, *(post(*row) for row in enumerate(texts)))
+    expected = Counter(by_hand.classify(text, LEXICON) for text in texts)
+    assert {row[1:3]: row[3] for row in tuples(job.read())} == expected
+
+
 @pytest.mark.parametrize("broadcast_rows", ["1000", "1"])
 def test_a_word_model_picks_the_class_with_most_evidence(spark, broadcast_rows):
     weights = table(spark, "model_weights", [("up", 0, 0, 0, 5, 5), ("down", 1, 4, 0, 0, -2)])

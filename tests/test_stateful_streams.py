@@ -140,7 +140,7 @@ def test_a_session_spans_restarts_and_is_written_when_over(spark, posts, folder,
         (1, at(), at(minutes=30), 2, 1, 1),
         (1, apart, apart, 1, 0, 0),
     ]
-    assert tuples(job.open.read_last(), "user_id") == [(2,)]
+    assert tuples(job.open.read(), "user_id") == [(2,)]
 
 
 def test_each_alert_opens_and_closes_once(spark, posts, folder, classifier, crash):
@@ -180,7 +180,7 @@ def test_readings_match_an_earlier_or_later_post(spark, posts, tmp_path, classif
         (1, "Nuvel", 3, at(hours=1), 120),
         (2, "Nuvel", 1, at(hours=6), 100),
     ]
-    assert tuples(job.waiting.read_last()) == []
+    assert tuples(job.waiting.read()) == []
 
 
 def test_replayed_totals_do_not_set_the_table_back(spark, tmp_path, folder, crash):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.sources import workspace
-from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.batch_folder import SNAPSHOTS_KEPT, BatchTable, CarriedTable
 from moodwire.sources.lexicons import read_lexicon
 from moodwire.sources.tables import split_into_loads
 from moodwire.sources.versioned_table import VersionedTable, shard_by_id
@@ -64,6 +64,15 @@ def test_a_batch_appears_whole_and_once(spark, folder):
     assert tuples(batches.read()) == [(1, "first"), (2, "new")]
 
 
+def test_a_carried_table_frees_its_old_snapshots(spark, folder):
+    carried = CarriedTable(spark, folder, "id BIGINT")
+    numbers = range(SNAPSHOTS_KEPT + 2)
+    for number in [*numbers, numbers[-1]]:
+        carried.write(carried.before(number).union(table(spark, "id BIGINT", [(number,)])), number)
+    assert tuples(CarriedTable(spark, folder, "id BIGINT").read()) == [(n,) for n in numbers]
+    assert len(list(Path(folder).glob("snapshot-*"))) == SNAPSHOTS_KEPT
+
+
 def test_an_iteration_keeps_only_its_last_table_in_the_shared_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(root.glob("*"))
