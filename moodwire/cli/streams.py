@@ -1,8 +1,11 @@
 """Subcommands that run a streaming job."""
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -89,15 +92,29 @@ def _run(
 
 
 def _wait_for(*queries: StreamingQuery) -> None:
-    """Log the batches until all queries have ended. On a failure or an interrupt, stop them all."""
+    """Log the batches until all queries have ended. On a failure or a signal, stop them all."""
     running, logged = list(queries), dict.fromkeys(queries, -1)
+    with _stop_signal() as stop:
+        try:
+            while running and not stop.is_set():
+                running = [query for query in running if not query.awaitTermination(1)]
+                logged = {query: _log_batches(query, after) for query, after in logged.items()}
+        finally:
+            for query in running:
+                query.stop()
+
+
+@contextmanager
+def _stop_signal() -> Iterator[Event]:
+    """Note an interrupt or a request to terminate, rather than break off a call into Spark."""
+    stop = Event()
+    kinds = (signal.SIGINT, signal.SIGTERM)
+    earlier = {kind: signal.signal(kind, lambda *_: stop.set()) for kind in kinds}
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-            logged = {query: _log_batches(query, after) for query, after in logged.items()}
+        yield stop
     finally:
-        for query in running:
-            query.stop()
+        for kind, handler in earlier.items():
+            signal.signal(kind, handler)
 
 
 def _log_batches(query: StreamingQuery, after: int) -> int:
@@ -105,6 +122,8 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
         if progress.batchId > after and progress.numInputRows:
             after, rows, time = progress.batchId, progress.numInputRows, progress.batchDuration
             log.info("stream %s, batch %d: read %d rows in %d ms", query.id, after, rows, time)
+            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                log.warning("batch %d: %d rows came too late to be checked for copies", after, late)
     return after
 
 

@@ -40,6 +40,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self, batch_records: int | None = None) -> dict[str, str]:
         """Give the options that subscribe from the earliest offsets."""
@@ -54,17 +55,17 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read everything that the topic holds now."""
-        return from_kafka(spark.read.load(format="kafka", **self.reader_options()))
+        return from_kafka(spark.read.load(format=self.connector, **self.reader_options()))
 
     def read_stream(self, spark: SparkSession, batch_records: int | None = None) -> DataFrame:
         """Stream the topic from its start, at most ``batch_records`` per batch."""
         options = self.reader_options(batch_records)
-        return from_kafka(spark.readStream.load(format="kafka", **options))
+        return from_kafka(spark.readStream.load(format=self.connector, **options))
 
     def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
         """Prepare to publish a stream's ``value`` column, unkeyed."""
         writer = messages.select("value").writeStream.outputMode(mode)
-        return writer.format("kafka").options(**self.writer_options())
+        return writer.format(self.connector).options(**self.writer_options())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

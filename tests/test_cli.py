@@ -1,9 +1,11 @@
 """The subcommands, nearly all run in the tests' own session."""
 
 import re
-import subprocess
+import signal
 import sys
 from pathlib import Path
+from subprocess import PIPE, Popen
+from threading import Timer
 
 import pytest
 
@@ -97,18 +99,24 @@ def test_a_job_writes_its_result(spark, run, folder, line, result):
     assert not spark.read.parquet(f"{folder}/{result}", recursiveFileLookup=True).isEmpty()
 
 
-def test_the_live_job_prints_its_totals_from_a_process_of_its_own(tables, folder):
-    command = [sys.executable, "-m", "moodwire", "live-counts", "--drain", "--checkpoint", folder]
+def test_the_live_job_prints_its_totals_until_it_is_interrupted(tables, folder):
+    command = [sys.executable, "-m", "moodwire", "live-counts", "--checkpoint", folder]
     command += ["--source", f"{tables}/topic_records.parquet"]
     command += ["--lexicon", f"{tables}/lexicon.parquet"]
     command += ["--keywords", "Tea,A label too long for a narrow column"]
-    root = Path(__file__).parents[1]
-    ran = subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300, check=True)
-    assert sorted(re.findall(r"\|(.+?) *\|(\d) *\|(\d+) *\|", ran.stdout)) == [
+    with Popen(command, cwd=Path(__file__).parents[1], stdout=PIPE, stderr=PIPE, text=True) as job:
+        watchdog = Timer(300, job.kill)
+        watchdog.start()
+        logged = any("batch 0: read 3 rows" in line for line in job.stderr)
+        job.send_signal(signal.SIGINT)
+        printed, _ = job.communicate()
+        watchdog.cancel()
+    assert logged
+    assert job.returncode == 0
+    assert sorted(re.findall(r"\|(.+?) *\|(\d) *\|(\d+) *\|", printed)) == [
         ("A label too long for a narrow column", "1", "1"),
         ("Tea", "3", "2"),
     ]
-    assert "batch 0: read 3 rows" in ran.stderr
 
 
 def test_a_trained_model_can_serve_the_live_job(spark, run, folder):

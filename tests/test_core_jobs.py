@@ -97,6 +97,17 @@ def test_the_export_keeps_the_first_usable_delivery_of_each_id(spark, topic, fol
     assert ("Nuvel", "", None, None, 0) in tuples(job.read())
 
 
+def test_the_export_keeps_only_ids_in_its_state_and_keeps_them_on_disk(
+    spark, topic, folder, classifier
+):
+    settings = spark.conf.getAll
+    ran = topic.feed(ExportJob(spark, folder, classifier), record(0, message(1, "some text")))
+    assert "rocksdbSstFileSize" in ran.lastProgress.stateOperators[0].customMetrics
+    state = spark.read.format("statestore").load(checkpoint_in(folder))
+    assert tuples(state, "key.*", "value.*") == [("1", 1)]
+    assert spark.conf.getAll == settings
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 400)]
     (tmp_path / "a.csv").write_text("\r\n".join(lines) + "\r\n")

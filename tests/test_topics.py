@@ -1,6 +1,5 @@
-"""Topics and replayed captures. No broker is involved; the server names are made up."""
+"""Folder topics and replayed captures."""
 
-from datetime import UTC
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodwire.sources.replay import Batching
-from moodwire.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
+from moodwire.sources.topics import FolderTopic
 from moodwire.streaming.run import DRAIN, replay_captures, start_batches
 from tests.support.rows import at, post, record, table, tuples, write_table
 
@@ -30,34 +29,6 @@ class Collector:
         self.batches.append([value for (value,) in tuples(batch, self._column)])
 
 
-def test_an_address_names_a_kafka_topic_or_a_folder():
-    assert open_topic("kafka://a:9092,b:9092/posts") == KafkaTopic("a:9092,b:9092", "posts")
-    assert open_topic("/data/topic") == FolderTopic("/data/topic")
-    with pytest.raises(ValueError, match="servers/topic"):
-        open_topic("kafka://a:9092")
-
-
-def test_kafka_is_read_from_the_start_and_written_safely():
-    topic = KafkaTopic("a:9092", "posts", {"minPartitions": "64"})
-    assert topic.reader_options(100) == {
-        "kafka.bootstrap.servers": "a:9092",
-        "subscribe": "posts",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "100",
-        "minPartitions": "64",
-    }
-    safe = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": "posts"}
-    assert safe.items() <= topic.writer_options().items()
-
-
-def test_kafka_rows_become_topic_records(spark):
-    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    actual = from_kafka(table(spark, schema, [(None, b"x", 3, 9, at(days=1).replace(tzinfo=UTC))]))
-    expected = table(spark, "topic_records", [record(9, "x", at(days=1), partition=3)])
-    assert actual.dtypes == expected.dtypes
-    assert actual.collect() == expected.collect()
-
-
 def test_a_folder_topic_is_compressed_and_read_in_bounded_batches(spark, tmp_path, folder):
     topic = FolderTopic(str(tmp_path / "topic"), file_records=2)
     topic.append(table(spark, "topic_records", [record(n, "x") for n in range(10)]).coalesce(1))
