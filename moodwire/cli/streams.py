@@ -33,6 +33,7 @@ from moodwire.sources.tables import read_table_at, stream_files
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.alerts import DEFAULT_RULE, AlertRule, AlertsJob
 from moodwire.streaming.archive import ArchiveJob, RecentRepeatsFilter
+from moodwire.streaming.captures import replay_captures
 from moodwire.streaming.chains import FeedCountsChain, run_feed_report
 from moodwire.streaming.distinct_counts import DistinctCountsJob
 from moodwire.streaming.export import ExportJob
@@ -41,7 +42,7 @@ from moodwire.streaming.live_counts import ConsoleCountsJob, PublishedCountsJob
 from moodwire.streaming.results import LatestCountsJob
 from moodwire.streaming.rising import RISING_LIKES, RISING_WITHIN, RisingPostsJob
 from moodwire.streaming.routing import RoutingJob
-from moodwire.streaming.run import DRAIN, Trigger, replay_captures
+from moodwire.streaming.run import DRAIN, Trigger
 from moodwire.streaming.scoring import ScoringJob
 from moodwire.streaming.sessions import SESSION_GAP, SessionsJob
 from moodwire.streaming.state import MAX_DISORDER

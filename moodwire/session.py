@@ -25,9 +25,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Return a session with the library's defaults. The jobs also run in any other session."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
-    if on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+    cores = spark.sparkContext.defaultParallelism
+    # Scanning tasks do the costly scoring. With one per core, an odd one over doubles the time.
+    by_cores = {"spark.sql.files.minPartitionNum": 3 * cores}
+    if on_one_machine(spark):
         # A stream would otherwise open and save 200 state stores in every batch.
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        by_cores[SHUFFLE_PARTITIONS] = cores
+    for key, value in by_cores.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -38,7 +38,6 @@ class Batching:
 
 
 IN_ARRIVAL_ORDER = Batching()
-AS_STORED = Batching(ordered=False)
 
 
 class Replay:

@@ -48,12 +48,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, batch_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    batch_files: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Stream one Parquet file, or those that appear below a folder, oldest first."""
+    """Stream one Parquet file, or those that appear below a folder, oldest first.
+
+    A batch can be bounded by its files or by its bytes, but always holds at least one file.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but no plain file name.
         folder, name = posixpath.split(path)

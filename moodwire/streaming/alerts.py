@@ -14,12 +14,12 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.workspace import new_folder
+from moodwire.streaming.captures import replay_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
     Trigger,
     on_cached_batch,
-    replay_tables,
     start_batches,
 )
 from moodwire.streaming.state import MAX_DISORDER, new_posts

@@ -11,14 +11,13 @@ from moodwire.functions.times import HOUR
 from moodwire.operators.messages import fits_detail_view, parse_messages
 from moodwire.schemas import TOPIC_RECORDS
 from moodwire.sources.batch_folder import BatchTable
-from moodwire.sources.replay import Batching
 from moodwire.sources.workspace import new_folder
+from moodwire.streaming.captures import drain_tables, replay_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
     Trigger,
     checkpoint_in,
-    replay_tables,
     start_batches,
     start_writer,
     unless_written,
@@ -85,7 +84,7 @@ class RecentRepeatsFilter:
 def land_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored topic in batches, across a restart, and give each partition's extent."""
     job = ArchiveJob(spark, new_folder(spark, "archive"))
-    replay_tables(job.start, spark, data_dir, "topic_records", batching=Batching(min_batches=3))
+    drain_tables(job.start, spark, data_dir, "topic_records", min_batches=3)
     return job.positions()
 
 

@@ -1,0 +1,100 @@
+"""Running a streaming job over stored captures, from their start to their end.
+
+The job is stopped once on the way and resumed from its checkpoint, as it would be in production.
+"""
+
+import math
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from moodwire.schemas import TABLES
+from moodwire.sources import files
+from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay
+from moodwire.sources.tables import LARGEST_SPLIT, scan_table, stream_files, table_path
+from moodwire.sources.workspace import shared_root
+from moodwire.streaming.run import DRAIN, KEEP_RUNNING
+
+Start = Callable[..., StreamingQuery]
+
+# The first batch starts at once; the second would not be due for a long time.
+FIRST_BATCH_ONLY = {"processingTime": "1000 days"}
+
+
+def replay_captures(
+    start: Start,
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    folder: str,
+    batching: Batching = IN_ARRIVAL_ORDER,
+) -> None:
+    """Feed stored captures, given as a path per table name, to a job that takes a stream of each.
+
+    ``folder`` holds the replay's progress. The stop comes before the last batch, which runs in
+    draining mode, so that Spark can tell when the input has ended.
+    """
+    replays = [
+        Replay(spark, path, name, f"{folder}/{name}", batching) for name, path in paths.items()
+    ]
+    streams = [replay.stream for replay in replays]
+
+    def deliver() -> None:
+        for replay in replays:
+            replay.deliver()
+
+    running = start(*streams, trigger=KEEP_RUNNING)
+    try:
+        running.processAllAvailable()
+        while any(replay.remaining > 1 for replay in replays):
+            deliver()
+            # The first wait may be ended by a look at the source from before the delivery.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    deliver()
+    start(*streams, trigger=DRAIN).awaitTermination()
+
+
+def replay_tables(
+    start: Start,
+    spark: SparkSession,
+    data_dir: str,
+    *tables: str,
+    batching: Batching = IN_ARRIVAL_ORDER,
+) -> None:
+    """Replay the named tables of a folder of tables."""
+    paths = {name: table_path(data_dir, name) for name in tables}
+    with files.OwnFolder(spark, shared_root(spark), "replay") as folder:
+        replay_captures(start, spark, paths, folder, batching)
+
+
+def drain_tables(
+    start: Start, spark: SparkSession, data_dir: str, *tables: str, min_batches: int = 2
+) -> None:
+    """Stream the named tables in bounded batches through a job that needs no particular order.
+
+    Tables are read where they are. Only if one has too few files to make several batches are they
+    replayed from a copy.
+    """
+    paths = {name: table_path(data_dir, name) for name in tables}
+    fewest = min(len(scan_table(spark, path, name).inputFiles()) for name, path in paths.items())
+    if fewest < min_batches:
+        batching = Batching(min_batches=min_batches, ordered=False)
+        replay_tables(start, spark, data_dir, *tables, batching=batching)
+        return
+    streams = [_in_bounded_batches(spark, path, name, min_batches) for name, path in paths.items()]
+    running = start(*streams, trigger=FIRST_BATCH_ONLY)
+    try:
+        while not running.lastProgress and not running.awaitTermination(0.05):
+            pass
+    finally:
+        running.stop()
+    start(*streams, trigger=DRAIN).awaitTermination()
+
+
+def _in_bounded_batches(spark: SparkSession, path: str, name: str, min_batches: int) -> DataFrame:
+    share = math.ceil(files.size_in_bytes(spark, path) / min_batches)
+    most = min(share, spark.sparkContext.defaultParallelism * LARGEST_SPLIT)
+    return stream_files(spark, path, TABLES[name], batch_bytes=most)

@@ -9,14 +9,8 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.deletions import post_events
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    LARGE_STATE,
-    Trigger,
-    replay_tables,
-    start_batches,
-    unless_written,
-)
+from moodwire.streaming.captures import replay_tables
+from moodwire.streaming.run import KEEP_RUNNING, LARGE_STATE, Trigger, start_batches, unless_written
 from moodwire.streaming.state import RunningTotals, with_batch_time
 
 

@@ -12,14 +12,8 @@ from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.csv_files import read_export, write_export
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    LARGE_STATE,
-    Trigger,
-    replay_tables,
-    start_batches,
-    unless_written,
-)
+from moodwire.streaming.captures import replay_tables
+from moodwire.streaming.run import KEEP_RUNNING, LARGE_STATE, Trigger, start_batches, unless_written
 from moodwire.streaming.state import FirstDeliveries
 
 

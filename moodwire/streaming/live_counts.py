@@ -18,17 +18,16 @@ from moodwire.operators.messages import decoded, live_view
 from moodwire.operators.tallies import CLASS_GROUP, count_classes
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources import files
-from moodwire.sources.replay import AS_STORED
 from moodwire.sources.tables import empty_table, stream_table
 from moodwire.sources.topics import FolderTopic, Topic
 from moodwire.sources.workspace import new_folder
+from moodwire.streaming.captures import drain_tables
 from moodwire.streaming.run import (
     DRAIN,
     KEEP_RUNNING,
     SMALL_STATE,
     Trigger,
     checkpoint_in,
-    replay_tables,
     start_writer,
 )
 
@@ -98,5 +97,5 @@ def live_counts_published(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "published-counts")
     classifier = lexicon_classifier(spark, data_dir)
     job = PublishedCountsJob(classifier, FolderTopic(f"{folder}/results"), checkpoint_in(folder))
-    replay_tables(job.start, spark, data_dir, "topic_records", batching=AS_STORED)
+    drain_tables(job.start, spark, data_dir, "topic_records")
     return job.read(spark).withColumn("value", count_message())

@@ -9,17 +9,11 @@ from moodwire.functions.formats import parse_count_message
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.schemas import TABLES
 from moodwire.sources.batch_folder import BatchTable
-from moodwire.sources.replay import AS_STORED
 from moodwire.sources.tables import empty_table
 from moodwire.sources.versioned_table import VersionedTable, shard_by_id
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    Trigger,
-    on_cached_batch,
-    replay_tables,
-    start_batches,
-)
+from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.run import KEEP_RUNNING, Trigger, on_cached_batch, start_batches
 
 SERIES = ("run_id", *CLASS_GROUP)
 RUN_BITS_PER_SHARD = 12
@@ -64,5 +58,5 @@ def _greatest_totals(totals: DataFrame) -> DataFrame:
 def stream_latest_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored result topics into a table of each run's current counts."""
     job = LatestCountsJob(spark, new_folder(spark, "latest-counts"))
-    replay_tables(job.start, spark, data_dir, "count_messages", batching=AS_STORED)
+    drain_tables(job.start, spark, data_dir, "count_messages")
     return job.read()

@@ -12,14 +12,13 @@ from moodwire.operators.joins import salted_join
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable, CarriedTable
-from moodwire.sources.replay import AS_STORED
 from moodwire.sources.workspace import cached, new_folder
+from moodwire.streaming.captures import drain_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
     Trigger,
     on_cached_batch,
-    replay_tables,
     start_batches,
 )
 
@@ -95,5 +94,5 @@ def _per_post(matches: DataFrame, time: str, likes: str) -> DataFrame:
 def stream_rising_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay posts and readings side by side, and list the posts with 100 likes in six hours."""
     job = RisingPostsJob(spark, new_folder(spark, "rising"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "posts", "engagement_updates", batching=AS_STORED)
+    drain_tables(job.start, spark, data_dir, "posts", "engagement_updates")
     return job.read()

@@ -1,4 +1,4 @@
-"""Starting streaming queries with the settings that suit their state, and replaying captures."""
+"""Starting streaming queries with the settings that suit their state."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -10,9 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import SHUFFLE_PARTITIONS, session_settings
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
-from moodwire.sources.replay import IN_ARRIVAL_ORDER, Batching, Replay
-from moodwire.sources.tables import table_path
-from moodwire.sources.workspace import cached, shared_root
+from moodwire.sources.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -122,51 +120,3 @@ def unless_written(output: BatchFolder, write: BatchHandler) -> BatchHandler:
             write(batch, number)
 
     return write_once
-
-
-def replay_captures(
-    start: Callable[..., StreamingQuery],
-    spark: SparkSession,
-    paths: Mapping[str, str],
-    folder: str,
-    batching: Batching = IN_ARRIVAL_ORDER,
-) -> None:
-    """Feed stored captures, given as a path per table name, to a job that takes a stream of each.
-
-    ``folder`` holds the replay's progress. Before the last batch the job is stopped and resumed
-    from its checkpoint in draining mode, in which Spark can tell that the input has ended.
-    """
-    replays = [
-        Replay(spark, path, name, f"{folder}/{name}", batching) for name, path in paths.items()
-    ]
-    streams = [replay.stream for replay in replays]
-
-    def deliver() -> None:
-        for replay in replays:
-            replay.deliver()
-
-    running = start(*streams, trigger=KEEP_RUNNING)
-    try:
-        running.processAllAvailable()
-        while any(replay.remaining > 1 for replay in replays):
-            deliver()
-            # The first wait may be ended by a look at the source from before the delivery.
-            running.processAllAvailable()
-            running.processAllAvailable()
-    finally:
-        running.stop()
-    deliver()
-    start(*streams, trigger=DRAIN).awaitTermination()
-
-
-def replay_tables(
-    start: Callable[..., StreamingQuery],
-    spark: SparkSession,
-    data_dir: str,
-    *tables: str,
-    batching: Batching = IN_ARRIVAL_ORDER,
-) -> None:
-    """Replay the named tables of a folder of tables from their start to their end."""
-    paths = {name: table_path(data_dir, name) for name in tables}
-    with files.OwnFolder(spark, shared_root(spark), "replay") as folder:
-        replay_captures(start, spark, paths, folder, batching)

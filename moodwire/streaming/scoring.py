@@ -9,10 +9,10 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.messages import live_view
 from moodwire.operators.tallies import count_classes
 from moodwire.sources.batch_folder import BatchTable
-from moodwire.sources.replay import AS_STORED
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.run import KEEP_RUNNING, Trigger, replay_tables, start_batches
+from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.run import KEEP_RUNNING, Trigger, start_batches
 from moodwire.streaming.state import RunningTotals
 
 
@@ -46,5 +46,5 @@ def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "learned-scoring")
     train_sentence_model(read_table(spark, data_dir, "labeled_sentences"), f"{folder}/model")
     job = ScoringJob(spark, folder, PostClassifier(LearnedScorer(f"{folder}/model")))
-    replay_tables(job.start, spark, data_dir, "topic_records", batching=AS_STORED)
+    drain_tables(job.start, spark, data_dir, "topic_records")
     return job.scored.read()

@@ -18,6 +18,7 @@ from moodwire.sources.replay import Batching
 from moodwire.sources.tables import read_table, stream_table, table_path
 from moodwire.sources.topics import FolderTopic
 from moodwire.sources.workspace import new_folder
+from moodwire.streaming.captures import replay_tables
 from moodwire.streaming.ingest import as_messages
 from moodwire.streaming.live_counts import PublishedCountsJob, live_counts
 from moodwire.streaming.run import (
@@ -26,7 +27,6 @@ from moodwire.streaming.run import (
     SMALL_STATE,
     Trigger,
     checkpoint_in,
-    replay_tables,
     start_batches,
     start_writer,
     unless_written,

@@ -15,13 +15,13 @@ from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import new_folder
+from moodwire.streaming.captures import replay_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
     SMALL_STATE,
     Trigger,
     on_cached_batch,
-    replay_tables,
     start_batches,
     unless_written,
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.operators.exports import split_lines
 from moodwire.operators.ranking import top_per_group
 from moodwire.plans import authors, breakdowns, feed_health, report, trends, wording
-from moodwire.sources.tables import scan_table, split_into_loads, table_path
+from moodwire.sources.tables import read_table, scan_table, split_into_loads, table_path
 from moodwire.streaming.live_counts import live_counts
 
 
@@ -82,6 +82,13 @@ def test_offset_gaps_never_read_the_messages(scan, plan_of):
     assert "binary" not in plan_of(feed_health.offset_gaps(scan("topic_records")))
 
 
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, plan_of, small_tables, large_tables):
+    assert "Exchange" not in plan_of(read_table(spark, small_tables, "posts"))
+    assert "Exchange" not in plan_of(read_table(spark, large_tables, "engagement_updates"))
+    tasks = read_table(spark, large_tables, "posts").select(F.spark_partition_id()).distinct()
+    assert 2 * tasks.count() > min(spark.sparkContext.defaultParallelism, 32)
+
+
 def test_a_load_filters_at_the_scan(scan, plan_of):
     first, *_ = split_into_loads(scan("topic_records"), "appended_at")
     assert "LessThanOrEqual(appended_at" in plan_of(first)

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from moodwire.sources.replay import Batching
 from moodwire.sources.topics import FolderTopic
-from moodwire.streaming.run import DRAIN, replay_captures, start_batches
+from moodwire.streaming.captures import drain_tables, replay_captures
+from moodwire.streaming.run import DRAIN, start_batches
 from tests.support.rows import at, post, record, table, tuples, write_table
 
 
@@ -17,9 +18,10 @@ class Collector:
 
     def __init__(self, folder, column, fail_at=None):
         self._folder, self._column, self._fail_at = folder, column, fail_at
-        self.batches = []
+        self.batches, self.batches_at_starts = [], []
 
     def start(self, stream, trigger):
+        self.batches_at_starts.append(len(self.batches))
         return start_batches(stream, self._note, self._folder, trigger)
 
     def _note(self, batch, number):
@@ -56,6 +58,18 @@ def test_a_replay_keeps_order_and_bound_across_a_failure(spark, tmp_path, folder
     assert max(map(len, job.batches)) == 7
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_a_drained_table_is_stopped_with_input_left_and_read_once(spark, tmp_path, folder, parts):
+    (tmp_path / "posts.parquet").mkdir()
+    for part in range(parts):
+        rows = [post(post_id, "x") for post_id in range(part, 20, parts)]
+        write_table(tmp_path / "posts.parquet" / f"{part}.parquet", "posts", rows)
+    job = Collector(folder, "post_id")
+    drain_tables(job.start, spark, str(tmp_path), "posts")
+    assert sorted(post_id for batch in job.batches for post_id in batch) == list(range(20))
+    assert 0 < job.batches_at_starts[1] < len(job.batches)
+
+
 @pytest.mark.parametrize("ordered", [True, False])
 def test_copies_of_one_row_do_not_burst_a_batch(spark, tmp_path, folder, ordered):
     paths = {"posts": write_table(tmp_path / "capture", "posts", [post(1, "x")] * 10)}
