@@ -1,6 +1,8 @@
 """Every named query on sample, awkward and empty tables, against its SQL where it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -12,6 +14,7 @@ from tests.support.rows import multiset
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_check_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_check_sql(name)]
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,10 @@ def results(request, spark, small_tables, awkward_tables, empty_tables):
         pool.shutdown(cancel_futures=True)
 
 
+def documented_columns(name):
+    return re.search(rf"^\| `{name}` \|.*\| (.+) \|$", GUIDE.read_text(), re.M)[1].split(", ")
+
+
 def by_sql(name, data_dir):
     with duckdb.connect() as database:
         for table in TABLES:
@@ -40,7 +47,7 @@ def by_sql(name, data_dir):
 def test_query_agrees_with_its_sql(request, results, name, tables):
     data_dir, actual = results[request.node.nodeid].result()
     expected = by_sql(name, data_dir)
-    assert actual.schema.names == expected.schema.names
+    assert actual.schema.names == expected.schema.names == documented_columns(name)
     assert actual.schema.types == expected.schema.types
     assert multiset(actual) == multiset(expected)
 
@@ -49,4 +56,5 @@ def test_query_agrees_with_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_gives_no_rows_without_input(request, results, name, tables):
     _, actual = results[request.node.nodeid].result()
+    assert actual.schema.names == documented_columns(name)
     assert actual.num_rows == 0
