@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that are computed once per row, even if a filter on them follows.
+    """Add or replace costly columns, computing them once even if a filter on them follows.
 
     Spark moves a filter below a plain projection by copying the expressions into it, which would
     parse or score every text several times. It cannot move one below a generator, so the values
@@ -13,4 +13,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     plain = {f"_plain_{name}": column for name, column in columns.items()}
     fields = F.struct(*(F.col(f"_plain_{name}").alias(name) for name in columns))
-    return rows.withColumns(plain).select("*", F.inline(F.array(fields))).drop(*plain)
+    computed = rows.withColumns(plain).drop(*columns)
+    return computed.select("*", F.inline(F.array(fields))).drop(*plain)

@@ -83,7 +83,7 @@ class WordTable:
 
     def _join_stream(self, rows: DataFrame) -> DataFrame:
         # Gathering a row's values by an aggregation would keep state for every row. Instead, a row
-        # and its joined words are sent down the same random lane, where they meet again.
+        # and its joined words are sent down the same lane, where they meet again.
         def part(word: Column, row: Column) -> Column:
             return F.struct(word.alias("word"), row.alias("row"))
 
@@ -94,16 +94,20 @@ class WordTable:
             per_row = pa.ListArray.from_arrays(tokens.offsets, values, mask=tokens.is_null())
             return pa.table({"row": carried, "_values": per_row})
 
-        lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        # The number of tasks is stated, because a job with little state lowers the default.
+        tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        spread = F.hash(F.spark_partition_id(), *rows.columns)
         row_type = rows.schema.toNullable()
         whole_row = part(F.col("_lane").cast("string"), F.struct(*rows.columns).cast(row_type))
         distinct = F.array_distinct(F.coalesce("tokens", F.array()))
         words = F.transform(distinct, lambda word: part(word, F.lit(None).cast(row_type)))
         schema = StructType().add("row", row_type).add("_values", ArrayType(self._value_type))
         return (
-            rows.withColumn("_lane", F.floor(F.rand(seed=0) * lanes))
+            rows.withColumn("_lane", F.pmod(spread, F.lit(LANES_PER_TASK * tasks)))
             .select("_lane", F.inline(F.array_append(words, whole_row)))
+            .repartition(tasks, "word")
             .join(self._entries, "word", "left")
+            .repartition(tasks, "_lane")
             .groupBy("_lane")
             .applyInArrow(attach_values, schema)
             .select("row.*", "_values")

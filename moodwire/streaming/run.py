@@ -22,7 +22,7 @@ DRAIN: Trigger = MappingProxyType({"availableNow": True})
 
 @dataclass(frozen=True)
 class StateSettings:
-    """SQL settings for one query: ``fixed`` ones, and ``defaults`` that the session's own beat."""
+    """SQL settings for one query: ``fixed`` ones, and ``defaults`` for those the session lacks."""
 
     fixed: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)

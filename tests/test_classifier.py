@@ -51,6 +51,12 @@ def test_scores_can_pass_32_bits(spark):
     assert classes(spark, PostClassifier(scorer), ["no x no x"], "score") == [(4, 2**32)]
 
 
+def test_classified_rows_can_be_classified_again(spark, classifier):
+    once = classifier.classify(table(spark, "text STRING", [("good",)]))
+    other = PostClassifier(LexiconScorer(table(spark, "lexicon", [("good", -1)])))
+    assert tuples(other.classify(once), "score", "sentiment") == [(-1, 1)]
+
+
 def test_the_class_of_an_empty_text_can_be_chosen(spark, classifier):
     assert classes(spark, PostClassifier(classifier.scorer, empty_class=2), ["", "bad"]) == [2, 1]
 
