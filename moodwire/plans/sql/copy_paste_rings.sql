@@ -1,14 +1,14 @@
+-- Each campaign's least author is passed along shared campaigns to every greater author it reaches.
 WITH RECURSIVE members AS MATERIALIZED (
-    SELECT DISTINCT wording, user_id FROM ${campaign_posts}
-), reachable AS (
-    SELECT user_id, user_id AS other FROM members
+    SELECT DISTINCT wording, user_id, min(user_id) OVER (PARTITION BY wording) AS leader
+    FROM ${campaign_posts}
+), links AS MATERIALIZED (
+    SELECT user_id, leader AS other FROM members UNION SELECT leader, user_id FROM members
+), reached AS (
+    SELECT leader AS user_id, leader FROM members
     UNION
-    SELECT reachable.user_id, b.user_id
-    FROM reachable
-    JOIN members AS a ON a.user_id = reachable.other
-    JOIN members AS b ON b.wording = a.wording
+    SELECT other, leader FROM reached JOIN links USING (user_id) WHERE leader < other
 )
-SELECT user_id, min(other) AS ring_id, count(*) AS ring_size, campaigns
-FROM reachable
+SELECT user_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size, campaigns
+FROM (SELECT user_id, min(leader) AS ring_id FROM reached GROUP BY user_id)
 JOIN (SELECT user_id, count(*) AS campaigns FROM members GROUP BY user_id) USING (user_id)
-GROUP BY ALL
