@@ -1,6 +1,7 @@
 """Joins that stay safe when one side is large or one key holds much of the data."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,11 +46,14 @@ class Salting:
         """The columns to join on."""
         return [self.key, "_lane"] if self.hot else [self.key]
 
-    def scatter(self, many: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one lane, chosen by its content so that retries agree."""
+    def scatter(self, many: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Put each row of a hot key in one lane, chosen by its content so that retries agree.
+
+        ``by`` names the columns that count as content; by default all do.
+        """
         if not self.hot:
             return many
-        lane = F.pmod(F.hash(*many.columns), F.lit(self.lanes))
+        lane = F.pmod(F.hash(*(by or many.columns)), F.lit(self.lanes))
         return many.withColumn("_lane", F.when(self._is_hot(), lane).otherwise(0))
 
     def replicate(self, one: DataFrame) -> DataFrame:
