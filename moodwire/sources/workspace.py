@@ -56,11 +56,21 @@ def figure_of(rows: DataFrame, figure: Column) -> float:
 
 
 class Generations:
-    """The successive tables of an iteration. Storing one frees the one before; the last stays."""
+    """The successive tables of an iteration. Storing one frees the one before.
+
+    The last one stays, unless this is used as a context manager.
+    """
 
     def __init__(self) -> None:
         self._current: files.OwnFolder | None = None
 
+    def __enter__(self) -> "Generations":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._current:
+            self._current.remove()
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Materialize the next table, which may be computed from the current one."""
         spark = rows.sparkSession
