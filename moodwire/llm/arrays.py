@@ -57,6 +57,41 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """Do a stable ``argsort`` of non-negative integers.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low
+    bits of its key. Keys too wide for that come out nearly sorted, and are then put right.
+    """
+    index_bits = len(keys).bit_length()
+    dropped = max(0, int(keys.max(initial=0)).bit_length() + index_bits - 64)
+    packed = keys.astype(np.uint64, copy=False) >> np.uint64(dropped)
+    packed <<= np.uint64(index_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << index_bits) - 1)
+    order = packed.view(np.int64)
+    if dropped:
+        nearly = keys[order]
+        if (nearly[1:] < nearly[:-1]).any():
+            return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the first row of each distinct key, in key order, and each row's place among those."""
+    order = sort_order(keys)
+    new = changes(keys[order])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return order[new], places
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Hold non-negative integers in the smallest type that fits them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def runs(*columns: np.ndarray) -> Iterator[slice]:
     """Cut rows into runs of equal ones."""
     bounds = [*np.flatnonzero(changes(*columns)).tolist(), len(columns[0])]

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.decontamination import find_contamination
 from moodwire.llm.html_text import extract_main_text
+from moodwire.llm.kneser_ney import score_texts, train_ngram_model
 from moodwire.llm.mixing import Recipe, mix_sources, word_count
+from moodwire.llm.near_duplicates import Likeness, near_duplicate_groups
+from moodwire.llm.neighbours import build_index
+from moodwire.llm.packing import ByteBpe, pack_documents
+from moodwire.llm.repeats import remove_repeats
 from moodwire.llm.sharding import assign_shards
+from moodwire.llm.toxicity import score_toxicity, train_toxicity_model
 from moodwire.sources.tables import table_path
+from moodwire.sources.workspace import new_folder
 
 SHARDS = 8
 # The sources that are curated collections, by domain. All other sources are crawls of the web.
@@ -42,6 +49,12 @@ def domain_of_source() -> Column:
     return domain
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix as many words as the corpus has to the target weights, in up to two epochs."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -54,6 +67,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(sized, Recipe(weights=MIXTURE_WEIGHTS, max_epochs=2), F.col("n_tokens"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold() == 1)
+    model = train_ngram_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -85,3 +114,41 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 token ids, which are also saved as matrices."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, ByteBpe.load(), folder=new_folder(spark, "token-matrices"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Likeness(words=3, threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document what goes, and what stays, when repeats of 100 bytes are cut."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("removed_spans", nothing, lambda n, span: n + span.end - span.start)
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(fold() != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        (fold() == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
