@@ -141,10 +141,10 @@ class BlockTree(HTMLParser):
                 self._link_chars += len(data.strip())
 
     def _end_implied(self, tag: str) -> None:
-        ended = IMPLIED_ENDS.get(tag, ())
-        while not self._open_kinds["unseen"] and (
-            self._block.tag == "p" or self._block.tag in HEADINGS or self._block.tag in ended
-        ):
+        ended = {"p", *HEADINGS, *IMPLIED_ENDS.get(tag, ())}
+        if self._open and self._open[-1][0] in ended:
+            self.handle_endtag(self._open[-1][0])
+        while self._block.tag in ended and not self._open_kinds["unseen"]:
             self.handle_endtag(self._block.tag)
 
     def _end_run(self) -> None:
