@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.limits import Limit
 from moodwire.llm import task_files
 from moodwire.llm.arrays import (
     changes,
@@ -32,7 +33,7 @@ BLOCKS = "route INT, block BINARY"
 # A task adds up its rows whenever it holds this many.
 HELD_ROWS = 3 << 19
 # One shuffle splits rows 2^n ways at most, which keeps blocks large. More shards take more steps.
-FAN_OUT_BITS = 10
+FAN_OUT_BITS = Limit("spark.moodwire.countFanOutBits", 10)
 MOST_TASKS = 1 << 15
 MAPPED_SHARDS = 1 << 12
 
@@ -145,6 +146,7 @@ class HashTable:
     shard_bits: int
     width: int
     residue_bits: int = 32
+    fan_out_bits: int = FAN_OUT_BITS.default
 
     @staticmethod
     def bits_for(keys: int, keys_per_shard: int) -> int:
@@ -158,17 +160,17 @@ class HashTable:
 
     def routed(self, parts: Iterable[Counts]) -> Iterator[pa.RecordBatch]:
         """Turn a task's rows into the blocks that ``gather`` takes."""
-        return (part.blocks(min(self.shard_bits, FAN_OUT_BITS)) for part in subtotals(parts))
+        return (part.blocks(min(self.shard_bits, self.fan_out_bits)) for part in subtotals(parts))
 
     def gather(
         self, blocks: DataFrame, finish: Callable[[int, Counts], Iterable[pa.RecordBatch]]
     ) -> DataFrame:
         """Total the blocks per shard. ``finish`` writes a shard, and may give further blocks."""
         tasks = min(self.shards, MOST_TASKS)
-        for done in range(FAN_OUT_BITS, self.shard_bits, FAN_OUT_BITS):
+        for done in range(self.fan_out_bits, self.shard_bits, self.fan_out_bits):
             lane = F.pmod(F.xxhash64("block"), F.lit(max(1, tasks >> done)))
             dealt = blocks.repartition(tasks, "route", lane).sortWithinPartitions("route")
-            bits = min(self.shard_bits, done + FAN_OUT_BITS)
+            bits = min(self.shard_bits, done + self.fan_out_bits)
             blocks = dealt.mapInArrow(partial(_split_further, bits), BLOCKS)
 
         def total_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import GOLDEN, Words, mix, narrowed, offsets_of, ranges, text_slices
 from moodwire.llm.frames import freeing_shuffles, set_aside
-from moodwire.llm.hash_tables import BLOCKS, Counts, HashTable
+from moodwire.llm.hash_tables import BLOCKS, FAN_OUT_BITS, Counts, HashTable
 from moodwire.sources import files
 from moodwire.sources.workspace import figure_of, new_folder
 
@@ -49,6 +49,7 @@ class NgramModel:
 
     folder: str
     order: int
+    fan_out_bits: int
     vocabulary_bits: int
     ngram_bits: int = 0
     tokens: int = 0
@@ -65,12 +66,15 @@ class NgramModel:
     @property
     def vocabulary(self) -> HashTable:
         """The map from a token to its count and its id."""
-        return HashTable(f"{self.folder}/vocabulary", self.vocabulary_bits, 2, residue_bits=64)
+        return self._table("vocabulary", self.vocabulary_bits, width=2, residue_bits=64)
 
     def table(self, order: int) -> HashTable:
         """Give the map from the n-grams of an order to their figures."""
         bits = self.vocabulary_bits if order == 1 else self.ngram_bits
-        return HashTable(f"{self.folder}/order-{order}", bits, 1 if order == self.order else 5)
+        return self._table(f"order-{order}", bits, width=1 if order == self.order else 5)
+
+    def _table(self, name: str, bits: int, **layout: int) -> HashTable:
+        return HashTable(f"{self.folder}/{name}", bits, fan_out_bits=self.fan_out_bits, **layout)
 
 
 def train_ngram_model(
@@ -93,7 +97,8 @@ def train_ngram_model(
     if files.names_in(spark, folder):
         raise ValueError(f"{folder} is not empty")
     room = figure_of(texts, F.sum(F.octet_length("text"))) // BYTES_PER_NEW_TOKEN
-    model = NgramModel(folder, order, HashTable.bits_for(room, keys_per_shard))
+    vocabulary_bits = HashTable.bits_for(room, keys_per_shard)
+    model = NgramModel(folder, order, FAN_OUT_BITS.of(spark), vocabulary_bits)
     with freeing_shuffles(spark):
         blocks = texts.mapInArrow(partial(_count_tokens, model), BLOCKS)
         model.vocabulary.gather(blocks, partial(_store_tokens, model)).count()
