@@ -9,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.sources.workspace import freeing_stages
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROOT = Path(__file__).parent
@@ -18,9 +20,12 @@ _queries: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
-    """List a function of (spark, folder of tables) in the catalog, under its own name."""
-    _queries[function.__name__] = function
-    return function
+    """List a function of (spark, folder of tables) in the catalog, under its own name.
+
+    Of its intermediate tables, it leaves behind only those that its result reads.
+    """
+    _queries[function.__name__] = freeing_stages(function)
+    return _queries[function.__name__]
 
 
 def named_queries() -> dict[str, Query]:

@@ -61,6 +61,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set the time at which a file counts as last written."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -82,7 +88,8 @@ class OwnFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -5,15 +5,23 @@ Intermediate results live there rather than on executors, so losing an executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodwire.session import on_one_machine
 from moodwire.sources import files
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result", DataFrame, None)
+
+# The stages made since the innermost ``freeing_stages`` function was called.
+_stages: ContextVar[list[files.OwnFolder]] = ContextVar("stages")
+
 
 @cache
 def _single_machine_root() -> str:
@@ -36,12 +44,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def freeing_stages(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a function free the tables that it materialized, except those that its result reads."""
+
+    @wraps(function)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made, read = [], set()
+        outer = _stages.set(made)
+        try:
+            result = function(*args, **kwargs)
+            if made and result is not None:
+                read = {part for path in result.inputFiles() for part in path.split("/")[:-1]}
+            return result
+        finally:
+            _stages.reset(outer)
+            for stage in made:
+                if stage.name in read:
+                    _stages.get([]).append(stage)
+                else:
+                    stage.remove()
+
+    return run
+
+
+def _new_stage(spark: SparkSession) -> files.OwnFolder:
+    stage = files.OwnFolder(spark, shared_root(spark), "stage")
+    _stages.get([]).append(stage)
+    return stage
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a table in the shared storage, and return a scan of it.
 
     This cuts the lineage, and gives Spark the true size for choosing the next join.
     """
-    return _write_and_scan(rows, new_folder(rows.sparkSession, "stage"))
+    return _write_and_scan(rows, f"{_new_stage(rows.sparkSession).path}/rows")
 
 
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, float]:
@@ -73,8 +110,7 @@ class Generations:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Materialize the next table, which may be computed from the current one."""
-        spark = rows.sparkSession
-        folder = files.OwnFolder(spark, shared_root(spark), "stage")
+        folder = _new_stage(rows.sparkSession)
         stored = _write_and_scan(rows, f"{folder.path}/rows")
         if self._current:
             self._current.remove()

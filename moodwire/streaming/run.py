@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import SHUFFLE_PARTITIONS, session_settings
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
-from moodwire.sources.workspace import cached
+from moodwire.sources.workspace import cached, freeing_stages
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -95,7 +95,7 @@ def start_batches(
     Spark saves state only for the parts of a batch that are computed; ``on_cached_batch`` and
     ``unless_written`` make sure that all are.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(freeing_stages(handle))
     return start_writer(stream.sparkSession, writer, checkpoint_in(folder), trigger, state)
 
 
