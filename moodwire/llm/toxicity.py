@@ -31,7 +31,8 @@ class Training:
     """How to fit a model.
 
     At most ``sample_rows`` distinct labelled texts, of ``sample_bytes`` in all, are brought to the
-    driver. A third of both bounds is kept for toxic texts.
+    driver. A third of both bounds is kept for toxic texts. ``context_penalty`` pulls the vectors of
+    common words toward zero, so that the network cannot memorize texts by them.
     """
 
     sample_rows: int = 6000
@@ -42,6 +43,7 @@ class Training:
     steps_per_phase: int = 120
     batch: int = 64
     rate: float = 0.01
+    context_penalty: float = 0.3
     seed: int = 0
 
 
@@ -51,7 +53,7 @@ class Windows:
     def __init__(self, tokens: Tokens, words: Vocabulary, grams: Vocabulary) -> None:
         self._numbers, self.distinct_words = tokens.numbers, np.arange(len(tokens.hashes))
         self.bags = {"words": Bags.of_words(tokens, words), "grams": Bags.of_grams(tokens, grams)}
-        lengths, bounds = tokens.words.counts, tokens.words.bounds
+        lengths, bounds = np.diff(tokens.bounds), tokens.bounds
         counts = np.where(lengths > 0, 1 - np.minimum(WINDOW - lengths, 0) // STRIDE, 0)
         self.texts = np.repeat(np.arange(len(counts)), counts)
         self._starts = bounds[self.texts] + ranges(0, counts) * STRIDE
@@ -181,8 +183,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training) -> Toxi
         weights["output"][:], weights["bias"][:] = 0, 10 if targets.any() else -10
         return model
     words, present = windows.words_in(slice(None))
-    chosen = windows.worst((evidence[words] * present).sum(axis=0))
+    chosen = windows.worst((evidence[words] * present).max(axis=0))
     optimizer, clean = gru.Adam(weights), chosen[:0]
+    context_penalty = training.context_penalty * (model.words.evidence == 0)[:, None]
     for phase in range(training.phases):
         chosen = windows.worst(windows.logits(weights)) if phase else chosen
         toxic, clean = chosen[targets[chosen]], np.union1d(clean, chosen[~targets[chosen]])
@@ -190,6 +193,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training) -> Toxi
             few = training.batch // 4
             batch = np.append(random.choice(toxic, few), random.choice(clean, training.batch - few))
             gradients = _gradients(weights, windows, batch, targets[batch])
+            gradients["words"] += context_penalty * weights["words"]
             optimizer.step(gradients, training.rate / (phase + 1))
     return model
 

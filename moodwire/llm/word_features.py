@@ -12,13 +12,16 @@ from moodwire.llm.arrays import (
     BYTE_MASKS,
     GOLDEN,
     Words,
+    binary_array,
     distinct,
     eight_bytes_at,
+    flat_bytes,
     hash_columns,
     mix,
     offsets_of,
     ranges,
     sort_order,
+    text_slices,
 )
 
 SEPARATORS = bytes(range(33)) + string.punctuation.encode()
@@ -26,38 +29,63 @@ SEPARATORS = bytes(range(33)) + string.punctuation.encode()
 GRAM_BYTES = range(3, 9)
 # The G statistic and the ratio of rates from which a feature counts as telling.
 LEAST_SIGNIFICANCE, LEAST_RATIO = 18.0, 4.0
-MOST_TELLING, COMMON_WORDS = 1 << 14, 128
+# The most features taken from the words, and from each portion of the n-grams.
+MOST_TELLING = 1 << 12
+STRIPES, COMMON_WORDS = 7, 128
 FILTER_BITS = 18
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts as numbers of their distinct words; ``firsts`` has each one's first use."""
+    """Texts, between ``bounds``, as the ``numbers`` of their words in a list of distinct ones."""
 
-    words: Words
     numbers: np.ndarray
-    firsts: np.ndarray
+    bounds: np.ndarray
     hashes: np.ndarray
+    spellings: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         """Split texts at white space and ASCII punctuation."""
+        parts = [cls._of_slice(part) for part in text_slices(texts)] or [cls._of_slice(texts)]
+        if len(parts) == 1:
+            return parts[0]
+        hashes = np.concatenate([part.hashes for part in parts])
+        firsts, places = distinct(hashes)
+        shifts, places = offsets_of([len(part.hashes) for part in parts]), places.astype(np.int32)
+        return cls(
+            np.concatenate([places[shift:][part.numbers] for shift, part in zip(shifts, parts)]),
+            offsets_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+            hashes[firsts],
+            pa.concat_arrays([part.spellings for part in parts]).take(firsts),
+        )
+
+    @classmethod
+    def _of_slice(cls, texts: pa.Array) -> "Tokens":
         words = Words.of(texts, SEPARATORS)
         hashes = words.hashes()
         firsts, numbers = distinct(hashes)
-        return cls(words, numbers, firsts, hashes[firsts])
-
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length, give per place in the distinct words: n-gram, word, and if it fits."""
-        sizes = self.words.lengths[self.firsts] + 2
-        bounds = offsets_of(sizes)
-        spelled = self.words.data[ranges(self.words.starts[self.firsts] - 1, sizes)]
+        sizes = words.lengths[firsts] + 2
+        spelled, bounds = words.data[ranges(words.starts[firsts] - 1, sizes)], offsets_of(sizes)
         spelled[bounds[:-1]] = spelled[bounds[1:] - 1] = ord(" ")
-        eights = eight_bytes_at(spelled)[:-1].copy()
-        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        room = np.minimum(-ranges(-sizes, sizes), 8).astype(np.uint8)
-        for length in GRAM_BYTES:
-            yield eights & BYTE_MASKS[length], owners, room >= length
+        spellings = binary_array(spelled, bounds)
+        return cls(numbers.astype(np.int32), words.bounds, hashes[firsts], spellings)
+
+    def grams(self, stripes: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """List the distinct words' n-grams, each with its word, in portions.
+
+        Equal n-grams come in the same portion, and more ``stripes`` make the portions smaller.
+        """
+        spelled, bounds = flat_bytes(self.spellings)
+        eights = eight_bytes_at(spelled)
+        words = np.repeat(np.arange(len(self.hashes), dtype=np.int32), np.diff(bounds))
+        for stripe in range(stripes):
+            places = np.flatnonzero(spelled % stripes == stripe)
+            keys, owners = eights[places], words[places]
+            room = np.minimum(bounds[1:][owners] - places, 8).astype(np.uint8)
+            for length in GRAM_BYTES:
+                fits = room >= length
+                yield keys[fits] & BYTE_MASKS[length], owners[fits]
 
 
 @dataclass(frozen=True)
@@ -100,9 +128,9 @@ class Bags:
     def of_grams(cls, tokens: Tokens, vocabulary: Vocabulary) -> "Bags":
         """Look up the words' character n-grams."""
         found = []
-        for keys, owners, fits in tokens.grams():
+        for keys, owners in tokens.grams():
             places, features = vocabulary.find(keys)
-            found.append((owners[places][fits[places]], features[fits[places]]))
+            found.append((owners[places], features))
         owners, features = map(np.concatenate, zip(*found))
         counts = np.bincount(owners, minlength=len(tokens.hashes))
         return cls(features[sort_order(owners)], offsets_of(counts))
@@ -124,22 +152,14 @@ class Bags:
 def choose_vocabularies(tokens: Tokens, labels: np.ndarray) -> tuple[Vocabulary, Vocabulary]:
     """Choose the words and n-grams that tell the classes apart, and common words for context.
 
-    A network that could see every rare word would only memorize its training texts. A word counts
-    once per text and once per pair of neighbours, so that copied passages prove nothing.
+    A network that could see every rare word would only memorize its training texts.
     """
-    texts = np.repeat(np.arange(len(labels), dtype=np.int32), tokens.words.counts)
-    numbers = tokens.numbers.astype(np.int32)
-    around = labels[texts], np.roll(numbers, 1), numbers, np.roll(numbers, -1)
-    uses = distinct(hash_columns(around))[0]
-    uses = uses[distinct(hash_columns([texts[uses], numbers[uses]]))[0]]
-    counts = np.zeros((2, len(tokens.hashes)))
-    np.add.at(counts, (labels[texts[uses]].astype(int), numbers[uses]), 1)
+    counts = np.stack([_independent_uses(tokens, labels == label) for label in (False, True)])
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     common = np.argsort(-counts.sum(axis=0), kind="stable")[:COMMON_WORDS]
     chosen, evidence = _telling(counts, shares, also=common)
     words, grams = Vocabulary(tokens.hashes[chosen], evidence), []
-    for keys, owners, fits in tokens.grams():
-        keys, owners = keys[fits], owners[fits]
+    for keys, owners in tokens.grams(STRIPES):
         firsts, places = distinct(mix(keys))
         gram_counts = np.stack([np.bincount(places, row[owners]) for row in counts])
         chosen, evidence = _telling(gram_counts, shares, also=common[:0])
@@ -148,6 +168,16 @@ def choose_vocabularies(tokens: Tokens, labels: np.ndarray) -> tuple[Vocabulary,
     return words, Vocabulary(np.sort(keys), evidence[np.argsort(keys)])
 
 
+def _independent_uses(tokens: Tokens, chosen: np.ndarray) -> np.ndarray:
+    """Count words once per chosen text and per pair of neighbours, so that copies prove nothing."""
+    lengths = np.diff(tokens.bounds)
+    numbers = tokens.numbers[np.repeat(chosen, lengths)]
+    texts = np.repeat(np.flatnonzero(chosen).astype(np.int32), lengths[chosen])
+    uses = distinct(hash_columns(np.roll(numbers, shift) for shift in (1, 0, -1)))[0]
+    uses = uses[distinct(hash_columns([texts[uses], numbers[uses]]))[0]]
+    return np.bincount(numbers[uses], minlength=len(tokens.hashes))
+
+
 def _telling(
     counts: np.ndarray, shares: np.ndarray, also: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
