@@ -69,18 +69,20 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     total = recipe.tokens
     if total is None:
         total = round(recipe.share * figure_of(leaves, F.sum("tokens")))
-    root = F.array().cast("ARRAY<STRING>").alias("path")
-    budgets = leaves.sparkSession.range(1).select(root, F.lit(total).cast("long").alias("budget"))
     depths = range(1, len(recipe.levels) + 1)
     for depth in depths:
         leaves = leaves.where(recipe.weight_at(depth) > 0)
     supply = (F.sum("tokens") * recipe.max_epochs).alias("supply")
+    budgets = None
     for depth in depths:
         nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(supply)
         nodes = nodes.withColumns(
             {"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight_at(depth)}
         )
-        budgets = _fill(nodes.join(budgets.withColumnRenamed("path", "parent"), "parent"))
+        if budgets is None:
+            budgets = _fill(nodes.withColumn("budget", F.lit(total).cast("long")))
+        else:
+            budgets = _fill(nodes.join(budgets.withColumnRenamed("path", "parent"), "parent"))
     return budgets
 
 

@@ -25,7 +25,7 @@ from moodwire.llm.frames import freeing_shuffles, salting_from_counts, set_aside
 from moodwire.llm.group_links import Test, link_within_groups
 from moodwire.operators.graphs import connected_components
 from moodwire.operators.joins import broadcast_if_small
-from moodwire.sources.workspace import materialize, staged
+from moodwire.sources.workspace import freeing_stages, materialize, staged
 
 SKETCHES = "node BIGINT, n_shingles BIGINT, digest BINARY, payload BINARY"
 # A sketch's payload is the size of its set, in so many bytes, and then its registers.
@@ -130,6 +130,7 @@ def intersection_sizes(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return counts.astype(np.int64)
 
 
+@freeing_stages
 def near_duplicate_groups(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
@@ -164,6 +165,7 @@ def near_duplicate_groups(
             return materialize(result.toDF("doc_id", "n_shingles", "component_id", "kept"))
 
 
+@freeing_stages
 def drop_near_duplicates(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
