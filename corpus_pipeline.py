@@ -14,7 +14,7 @@ from moodwire.llm.near_duplicates import drop_near_duplicates
 from moodwire.llm.queries import MIXTURE_WEIGHTS, SHARDS, domain_of_source, read_table
 from moodwire.llm.sharding import assign_shards
 from moodwire.llm.toxicity import drop_toxic, train_toxicity_model
-from moodwire.sources.workspace import Generations
+from moodwire.sources.workspace import Generations, freeing_stages
 
 # One epoch only, since a second use of a document would undo the removal of duplicates.
 RECIPE = Recipe(weights=MIXTURE_WEIGHTS, share=0.7, max_epochs=1)
@@ -57,6 +57,7 @@ STAGES = [
 ]
 
 
+@freeing_stages
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage as Parquet."""
     docs, results = read_table(spark, sf_dir, "documents"), Generations()
