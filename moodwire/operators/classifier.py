@@ -74,13 +74,13 @@ class PostClassifier:
         scored = self.scorer.score(_split(labeled))
         return scored.withColumn("sentiment", sentiment).drop("_has_text")
 
-    def classify_posts(self, posts: DataFrame) -> DataFrame:
-        """Classify each archived post that has a text, once.
+    def classify_posts(self, posts: DataFrame, keep_textless: bool = False) -> DataFrame:
+        """Classify each archived post once, by default only those with a text.
 
         Copies are removed after scoring, so that classes are shuffled rather than texts. The
         keyword travels as a number, because Spark would have to sort rows that carry a string.
         """
         key_word = F.col("key_word")
-        classified = self.classify(posts.where(F.isnotnull("text")))
+        classified = self.classify(posts if keep_textless else posts.where(F.isnotnull("text")))
         numbered = classified.withColumn("key_word", self.keywords.place_of(key_word))
         return each_post_once(numbered).withColumn("key_word", self.keywords.name_at(key_word))

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from moodwire.catalog import query
 from moodwire.functions.sentiment import net_sentiment, polarity_counts, summed_polarity_counts
 from moodwire.functions.text import hashtags, linked_hosts, mentions
-from moodwire.operators.classifier import PostClassifier
+from moodwire.operators.classifier import PostClassifier, sentence_rows, with_sentences
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.projection import with_computed
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.operators.terms import TermList
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.plans.texts import post_sentences
 from moodwire.sources.tables import read_table
 
 PLACE_LEVELS = ["region", "country", "all"]
@@ -49,14 +48,18 @@ def by_named_target(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
     """Count sentences by their own class, once for each keyword that they have as a whole word."""
     names = classifier.keywords.names
     named = F.array(*(F.when(mentions(F.col("sentence"), name), name) for name in names))
-    naming = with_computed(post_sentences(posts), targets=F.array_compact(named))
+    sentences = sentence_rows(with_sentences(posts), "post_id")
+    naming = with_computed(sentences, targets=F.array_compact(named))
     return (
         classifier.scorer.score(naming.where(F.size("targets") > 0))
         .withColumn("target", F.explode("targets"))
+        .withColumn("shared", F.size("targets") > 1)
+        .select("post_id", "pos", "target", "sentiment", "shared", "deciding")
+        .distinct()
         .groupBy("target", "sentiment")
         .agg(
             F.count("*").alias("sentences"),
-            F.count_if(F.size("targets") > 1).alias("shared"),
+            F.count_if("shared").alias("shared"),
             F.count_if(~F.col("deciding")).alias("not_deciding"),
             F.count_distinct("post_id").alias("posts"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
-from moodwire.functions.sentiment import CLASSES, share_within
+from moodwire.functions.sentiment import share_within
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.exports import good_lines
@@ -15,11 +15,10 @@ from moodwire.operators.ranking import top_per_group, values_at_ranks
 from moodwire.operators.tallies import CLASS_GROUP, count_classes
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.tables import read_table
-from moodwire.sources.workspace import figure_of, materialize
+from moodwire.sources.workspace import materialize
 
 # The estimates of like_quantiles are off by at most this fraction of a group's rows in rank.
 QUANTILE_RANK_ERROR = 0.0002
-SHARE_SCORED_FIRST = 0.05
 
 
 def _at_least_zero(count: str) -> Column:
@@ -58,21 +57,13 @@ def like_quantiles(exported: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 def most_engaging(posts: DataFrame, classifier: PostClassifier, size: int = 10) -> DataFrame:
     """Rank original posts by likes plus reposts within each keyword and class.
 
-    Only the most engaging posts are scored at first. If they fill every group, no other post can
-    displace them; if not, all posts are scored. The winners' texts are fetched afterwards.
+    Every task keeps only its own best posts, and the winners' texts are fetched afterwards.
     """
     engagement = _at_least_zero("favorite_count") + _at_least_zero("retweet_count")
     originals = posts.where(F.isnull("repost_of_id")).withColumn("engagement", engagement)
-
-    def winners_from(floor: float) -> DataFrame:
-        classified = classifier.classify_posts(originals.where(F.col("engagement") >= floor))
-        top = top_per_group(classified, CLASS_GROUP, [F.desc("engagement"), "post_id"], size)
-        return materialize(top.select(*CLASS_GROUP, "rank", "post_id", "engagement"))
-
-    high = figure_of(originals, F.percentile_approx("engagement", 1 - SHARE_SCORED_FIRST, 1000))
-    winners = winners_from(high)
-    if high > 0 and winners.count() < size * len(CLASSES) * len(classifier.keywords.names):
-        winners = winners_from(0)
+    classified = classifier.classify_posts(originals)
+    top = top_per_group(classified, CLASS_GROUP, [F.desc("engagement"), "post_id"], size)
+    winners = materialize(top.select(*CLASS_GROUP, "rank", "post_id", "engagement"))
     with_texts = posts.select("post_id", "text").join(broadcast_if_small(winners), "post_id")
     return each_post_once(with_texts).select(*winners.columns, "text")
 

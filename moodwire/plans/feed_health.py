@@ -151,7 +151,7 @@ def redeliveries(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("content").alias("variants"),
-            F.count_distinct("partition_no").alias("partitions"),
+            F.size(F.collect_set("partition_no")).cast("bigint").alias("partitions"),
             F.min("appended_at").alias("first_at"),
             F.max("appended_at").alias("last_at"),
         )

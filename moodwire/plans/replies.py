@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from moodwire.catalog import query
 from moodwire.functions.sentiment import polarity_counts, share_within
 from moodwire.operators.classifier import PostClassifier
-from moodwire.operators.dedup import each_post_once
 from moodwire.operators.graphs import find_roots
 from moodwire.operators.joins import salted_join
 from moodwire.operators.tallies import CLASS_GROUP
@@ -16,15 +15,14 @@ from moodwire.sources.workspace import materialize
 
 
 def _conversation_posts(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
-    """Classify, once each, the posts that answer or are answered. Most posts do neither."""
+    """Keep the classes of the posts that answer or are answered. Most posts do neither."""
     answered = posts.select(F.col("reply_to_id").alias("answered_id")).dropna().distinct()
     involved = (
-        each_post_once(posts)
+        classifier.classify_posts(posts, keep_textless=True)
         .join(answered, F.col("post_id") == F.col("answered_id"), "left")
         .where(F.isnotnull("reply_to_id") | F.isnotnull("answered_id"))
     )
-    classified = classifier.classify(involved)
-    return materialize(classified.select("post_id", "reply_to_id", "user_id", *CLASS_GROUP))
+    return materialize(involved.select("post_id", "reply_to_id", "user_id", *CLASS_GROUP))
 
 
 def reply_transitions(posts: DataFrame, classifier: PostClassifier) -> DataFrame:

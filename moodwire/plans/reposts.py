@@ -27,7 +27,7 @@ def repost_edges(posts: DataFrame) -> DataFrame:
 
 
 def amplification(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
-    """Give each reposted post's reposts, reposters and their followers. Only those are scored."""
+    """Give each reposted post's reposts, reposters and their followers."""
     followers = F.when(F.isnotnull("user_id"), F.greatest("followers", F.lit(0))).otherwise(0)
     spread = (
         each_post_once(posts.where(F.isnotnull("repost_of_id")))
@@ -47,10 +47,9 @@ def amplification(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
             F.max("last_at").alias("last_at"),
         )
     )
-    texts = each_post_once(posts).select(F.col("post_id").alias("original_id"), "text")
+    classes = classifier.classify_posts(posts).withColumnRenamed("post_id", "original_id")
     return (
-        classifier.classify(spread.join(texts, "original_id", "left"))
-        .withColumn("key_word", F.when(F.isnotnull("text"), F.col("key_word")))
+        spread.join(classes.select("original_id", *CLASS_GROUP), "original_id", "left")
         .select("original_id", *CLASS_GROUP, *spread.columns[1:])
     )
 

@@ -32,17 +32,21 @@ def labels_against_mentions(posts: DataFrame, classifier: PostClassifier) -> Dat
 
 def longest_against_whole(posts: DataFrame, classifier: PostClassifier) -> DataFrame:
     """Cross each post's class with the class of all its sentences' lexicon scores together."""
-    key_word = classifier.keywords.label(F.col("cleaned")).alias("key_word")
-    split = with_sentences(each_post_once(posts.where(F.isnotnull("text"))))
+    keywords = classifier.keywords
+    place = keywords.place_of(keywords.label(F.col("cleaned"))).alias("place")
+    split = with_sentences(posts.where(F.isnotnull("text")))
     decided = F.max(F.when(F.col("deciding"), F.col("sentiment")))
+    # Every copy of a post adds the same sentences, among them exactly one that decides.
+    whole_score = F.try_divide(F.sum("score"), F.count_if("deciding"))
     return (
-        classifier.scorer.score(sentence_rows(split, "post_id", key_word))
-        .groupBy("post_id", "key_word")
+        classifier.scorer.score(sentence_rows(split, "post_id", place))
+        .groupBy("post_id", "place")
         .agg(
             F.coalesce(decided, F.lit(classifier.empty_class)).alias("sentiment"),
-            class_of_score(F.zeroifnull(F.sum("score"))).alias("whole_sentiment"),
+            class_of_score(F.zeroifnull(whole_score)).alias("whole_sentiment"),
             decided.isNull().alias("no_sentence"),
         )
+        .withColumn("key_word", keywords.name_at(F.col("place")))
         .groupBy(*CLASS_GROUP, "whole_sentiment")
         .agg(F.count("*").alias("posts"), F.count_if("no_sentence").alias("no_sentence"))
     )

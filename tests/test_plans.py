@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.exports import split_lines
 from moodwire.operators.ranking import top_per_group
-from moodwire.plans import authors, breakdowns, feed_health, report, trends, wording
+from moodwire.plans import (
+    authors,
+    breakdowns,
+    feed_health,
+    replies,
+    report,
+    reposts,
+    scorer_audits,
+    trends,
+    wording,
+)
 from moodwire.sources.tables import read_table, scan_table, split_into_loads, table_path
 from moodwire.streaming.live_counts import live_counts
 
@@ -68,6 +78,23 @@ def test_reports_take_one_pass_without_joins_or_python(scan, plan_of, classifier
     assert not re.search("Python|Join|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        breakdowns.by_named_target,
+        replies.reply_transitions,
+        reposts.amplification,
+        scorer_audits.longest_against_whole,
+    ],
+)
+def test_no_text_enters_a_shuffle(scan, classifier, capsys, monkeypatch, job):
+    monkeypatch.setattr(replies, "materialize", lambda rows: rows)
+    job(scan("posts"), classifier).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not re.search(r"\b(text|cleaned|sentence|tokens)#", " ".join(shuffled))
+
+
 def test_the_report_validates_and_counts_in_one_pass(scan, plan_of):
     plan = plan_of(report.file_histograms(split_lines(scan("export_lines"))))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
