@@ -21,6 +21,7 @@ from moodwire.sources.workspace import materialize, materialize_with, staged
 
 # Fitting block by block ends when a whole sweep moves no weight by more than this.
 SETTLED = 2e-4
+MOST_SWEEPS = 1000
 
 
 def word_weights(rated: DataFrame, min_sentences: int = 5, penalty: float = 10.0) -> DataFrame:
@@ -42,7 +43,7 @@ def word_weights(rated: DataFrame, min_sentences: int = 5, penalty: float = 10.0
     )
     targets = usable.select("sentence_id", (F.col("label") - NEUTRAL).alias("target"))
     sizes = dict(words.groupBy("block").count().collect())
-    while True:
+    for _ in range(MOST_SWEEPS):
         largest_move = 0.0
         for block, block_size in sizes.items():
             problem = _block_problem(uses, targets, words, block, penalty)
@@ -50,6 +51,7 @@ def word_weights(rated: DataFrame, min_sentences: int = 5, penalty: float = 10.0
             largest_move = max(largest_move, move)
         if blocks == 1 or largest_move <= SETTLED:
             return words.select("word", "sentences", "weight")
+    raise ArithmeticError(f"the word weights did not settle in {MOST_SWEEPS} sweeps")
 
 
 def _signed_uses(rated: DataFrame) -> DataFrame:

@@ -48,25 +48,35 @@ def popularity_examples(posts: DataFrame, classifier: PostClassifier) -> DataFra
 
 
 def train_popularity_model(examples: DataFrame, path: str) -> None:
-    """Fit a logistic regression to examples with known popularity, and save it in a new folder."""
+    """Fit a logistic regression to examples with known popularity, and save it in a new folder.
+
+    Examples of one kind leave nothing to fit. The model then gives every post their chance, 0 or 1,
+    or an even one if there are no examples.
+    """
     spark = examples.sparkSession
     names = examples.drop("post_id", "popular").columns
     labeled = examples.select(F.col("popular").cast("bigint").alias("label"), *names)
-    # A blank post of each kind keeps the fit defined when the data has one kind only, or none.
-    blanks = spark.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in names))
+    (share,) = labeled.agg(F.avg("label")).first()
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
         LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial"),
     ]
-    model = Pipeline(stages=stages).fit(labeled.union(blanks))
     with files.atomic_folder(spark, path) as staging:
-        model.save(staging)
+        if share in (None, 0, 1):
+            files.write_text(spark, f"{staging}/constant", str(0.5 if share is None else share))
+        else:
+            Pipeline(stages=stages).fit(labeled).save(staging)
 
 
 def popularity_chances(examples: DataFrame, path: str) -> DataFrame:
     """Give (post_id, popular, probability) by a saved model, which sees none of a post's counts."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return PipelineModel.load(path).transform(examples).select("post_id", "popular", probability)
+    spark = examples.sparkSession
+    if files.exists(spark, f"{path}/constant"):
+        chance = F.lit(float(files.read_text(spark, f"{path}/constant")))
+    else:
+        examples = PipelineModel.load(path).transform(examples)
+        chance = vector_to_array(F.col("probability"))[1]
+    return examples.select("post_id", "popular", chance.alias("probability"))
 
 
 @query

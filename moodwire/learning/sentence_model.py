@@ -1,26 +1,25 @@
 """A sentence scorer learned from hand ratings: naive Bayes over words, with negation marked.
 
-It trains in two passes and no iterations, and learns from few sentences. The model's size is set
-by its vocabulary, not by the data.
+It trains in one pass of counting, and learns from few sentences. The model is a table with a row
+for every word, however many there are.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
-from moodwire.functions.sentiment import negation_sign
+from moodwire.functions.sentiment import CLASSES, NEUTRAL, negation_sign
 from moodwire.functions.text import blank_links, tokens
 from moodwire.learning.rated import is_held_out, is_usable
-from moodwire.operators.tallies import with_all_classes
+from moodwire.operators.projection import with_computed
+from moodwire.operators.word_table import WordTable, as_listed
 from moodwire.sources import files
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import new_folder
 
-VOCABULARY_SIZE = 1 << 18
-
 
 def _with_words(rows: DataFrame) -> DataFrame:
     def marked(token: Column, position: Column) -> Column:
@@ -30,43 +29,54 @@ def _with_words(rows: DataFrame) -> DataFrame:
     # Lower-casing first makes link removal, and with it the class, independent of case.
     text = blank_links(F.lower(F.coalesce("sentence", F.lit(""))))
     with_tokens = rows.withColumn("_tokens", tokens(text))
-    return with_tokens.withColumn("_words", F.transform("_tokens", marked)).drop("_tokens")
+    words = F.array_distinct(F.transform("_tokens", marked))
+    return with_tokens.withColumn("tokens", words).drop("_tokens")
 
 
 def train_sentence_model(rated: DataFrame, path: str) -> None:
-    """Fit a model to the usable rated sentences and save it in a new folder."""
+    """Count the usable rated sentences per class, in all and per word, into a new folder."""
     spark = rated.sparkSession
-    examples = rated.where(is_usable()).select("text", "label").toDF("sentence", "sentiment")
-    # One like sentence per class keeps all five classes in the model even if the data lacks some.
-    fillers = with_all_classes(spark.range(1, numPartitions=1).select(F.lit("a").alias("sentence")))
-    stages = [
-        CountVectorizer(
-            inputCol="_words", outputCol="_features", binary=True, vocabSize=VOCABULARY_SIZE
-        ),
-        NaiveBayes(
-            featuresCol="_features",
-            labelCol="sentiment",
-            predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(_with_words(examples.unionByName(fillers)))
+    examples = rated.where(is_usable()).select(F.col("text").alias("sentence"), "label")
+    per_class = F.array(*(F.count_if(F.col("label") == c) for c in CLASSES)).alias("sentences")
+    uses = _with_words(examples).select("label", F.explode_outer("tokens").alias("word")).dropna()
     with files.atomic_folder(spark, path) as staging:
-        model.save(staging)
+        uses.groupBy("word").agg(per_class).write.parquet(f"{staging}/words")
+        totals = F.array(*(F.zeroifnull(F.sum(F.col("sentences")[c])) for c in CLASSES))
+        words, word_uses = _read_words(spark, staging).agg(F.count("*"), totals).first()
+        sizes = {"sentences": examples.agg(per_class).first()[0], "words": words, "uses": word_uses}
+        files.write_text(spark, f"{staging}/sizes.json", json.dumps(sizes))
+
+
+def _read_words(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("word STRING, sentences ARRAY<BIGINT>").parquet(f"{path}/words")
 
 
 class LearnedScorer:
-    """Scores with a model that ``train_sentence_model`` saved."""
+    """Scores with a model that ``train_sentence_model`` saved, adding one to every count."""
 
-    def __init__(self, path: str) -> None:
-        self._model = PipelineModel.load(path)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._sizes = json.loads(files.read_text(spark, f"{path}/sizes.json"))
+        self._words = WordTable(_read_words(spark, path), "word", F.col("sentences"))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``sentiment``. A sentence without known words gets the commonest class."""
-        predicted = self._model.transform(_with_words(rows))
-        classified = predicted.withColumn("sentiment", F.col("_class").cast("int"))
-        return classified.drop("_words", "_features", "_class")
+        """Add ``sentiment``. A sentence without known words gets the commonest class.
+
+        A class without training sentences is never given; with none at all, everything is neutral.
+        """
+        known = self._words.look_up(_with_words(rows), _known=as_listed)
+        known = known.withColumn("_known", F.array_compact("_known"))
+        weighed = with_computed(known, _chances=F.array(*map(self._log_chance, CLASSES)))
+        winner = (F.array_position("_chances", F.array_max("_chances")) - 1).cast("int")
+        classified = weighed.withColumn("sentiment", F.coalesce(winner, F.lit(NEUTRAL)))
+        return classified.drop("tokens", "_known", "_chances")
+
+    def _log_chance(self, sentiment: int) -> Column:
+        sentences = self._sizes["sentences"][sentiment]
+        if not sentences:
+            return F.lit(None).cast("double")
+        room = max(1, self._sizes["uses"][sentiment] + self._sizes["words"])
+        start = math.log(sentences) - F.size("_known") * math.log(room)
+        return F.aggregate("_known", start, lambda total, word: total + F.log1p(word[sentiment]))
 
 
 def train_and_test(rated: DataFrame, folder: str) -> DataFrame:
@@ -78,7 +88,7 @@ def train_and_test(rated: DataFrame, folder: str) -> DataFrame:
     rated.where(~is_usable()).write.parquet(f"{folder}/unusable")
     train_sentence_model(rated.where(~held_out), f"{folder}/model")
     tests = rated.where(is_usable() & held_out).withColumnRenamed("text", "sentence")
-    predicted = LearnedScorer(f"{folder}/model").score(tests)
+    predicted = LearnedScorer(rated.sparkSession, f"{folder}/model").score(tests)
     return predicted.select("sentence_id", "label", F.col("sentiment").alias("predicted"))
 
 

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
@@ -13,25 +13,22 @@ from moodwire.functions.sentiment import net_sentiment, polarity_counts
 from moodwire.functions.text import WORD_CHARACTER, tokens
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.dedup import each_post_once
+from moodwire.operators.ranking import top_per_group
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.operators.word_table import WordTable
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.tables import read_table
-from moodwire.sources.workspace import materialize_with
+from moodwire.sources.workspace import materialize, materialize_with
 
 HANDLE_OR_ENTITY = f"@{WORD_CHARACTER}+|&[a-z]+;"
-MIN_POSTS_PER_STEP = 5000
 
 
 @dataclass(frozen=True)
 class ThemeSettings:
-    """How many themes to look for, and among which words. These also bound the model's size."""
+    """How many themes to look for, and into how many ``features`` all words are hashed."""
 
     themes: int = 12
-    vocabulary_size: int = 20_000
-    min_word_posts: int = 3
-    min_word_share: float = 0.002
-    max_word_share: float = 0.1
+    features: int = 1 << 16
     iterations: int = 20
     shown_words: int = 8
     seed: int = 1
@@ -48,25 +45,31 @@ def theme_moods(
 ) -> DataFrame:
     """Give the polarity counts per ``topic`` and keyword, with the topic's ``top_words``.
 
-    Each post counts for its likeliest topic, or for a null one if it has no vocabulary word. Topics
+    Each post counts for its likeliest topic, or for a null one if it has no subject word. Topics
     are learned from original posts, so that a viral one does not become a topic, and without the
-    lexicon's words, so that they follow subjects and not moods.
+    keywords and the lexicon's words, so that they follow subjects and not names or moods. Each
+    step of the training draws as many posts as there are, at any size of table.
     """
-    worded = _with_subject_words(classifier.classify(posts.where(F.isnotnull("text"))), lexicon)
-    original = F.isnull("repost_of_id").alias("original")
+    classified = classifier.classify(posts.where(F.isnotnull("text")))
+    worded = _with_subject_words(classified, lexicon, classifier.keywords.names)
+    original = (F.isnull("repost_of_id") & (F.size("words") > 0)).alias("original")
     documents, originals = materialize_with(
         each_post_once(worded).select(*CLASS_GROUP, "words", original), F.count_if("original")
     )
-    return (
-        _with_topics(documents, originals, settings)
-        .groupBy("topic", "top_words", "key_word")
-        .agg(*polarity_counts())
-        .withColumn("net", net_sentiment())
-    )
+    if originals:
+        documents = materialize(_with_topics(documents, settings))
+    else:
+        documents = documents.withColumn("topic", F.lit(None).cast("int"))
+    moods = documents.groupBy("topic", "key_word").agg(*polarity_counts())
+    described = moods.join(_top_words(documents, settings.shown_words), "topic", "left")
+    return described.select("topic", "top_words", *moods.columns[1:], net_sentiment().alias("net"))
 
 
-def _with_subject_words(classified: DataFrame, lexicon: DataFrame) -> DataFrame:
-    common = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+def _with_subject_words(
+    classified: DataFrame, lexicon: DataFrame, names: tuple[str, ...]
+) -> DataFrame:
+    listed = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *names])
+    common = F.split(F.lit(listed.lower()), " ")
     stop_words = classified.sparkSession.range(1).select(F.explode(common))
     moody = lexicon.where(F.col("weight") != 0).select("word")
     ignored = WordTable(moody.union(stop_words).distinct(), "word", F.lit(True))
@@ -78,40 +81,33 @@ def _with_subject_words(classified: DataFrame, lexicon: DataFrame) -> DataFrame:
     return kept.withColumn("words", F.array_distinct(F.array_compact("words")))
 
 
-def _vocabulary(originals: DataFrame, size: int, settings: ThemeSettings) -> list[str]:
-    fewest = max(settings.min_word_posts, settings.min_word_share * size)
-    counts = originals.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(fewest, settings.max_word_share * size))
-    commonest = telling.orderBy(F.desc("count"), "word").take(settings.vocabulary_size)
-    return [row.word for row in commonest]
-
-
-def _with_topics(documents: DataFrame, originals: int, settings: ThemeSettings) -> DataFrame:
-    vocabulary = _vocabulary(documents.where("original"), originals, settings)
-    if not vocabulary:
-        nothing = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
-        return documents.withColumns(nothing)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = counter.transform(documents)
+def _with_topics(documents: DataFrame, settings: ThemeSettings) -> DataFrame:
+    hashing = HashingTF(numFeatures=settings.features, inputCol="words", outputCol="features")
+    vectors = hashing.transform(documents)
     # A post is short and has about one theme, hence the small, fixed concentration.
     model = LDA(
         k=settings.themes,
         maxIter=settings.iterations,
         seed=settings.seed,
-        subsamplingRate=min(1.0, max(0.1, MIN_POSTS_PER_STEP / originals)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[0.05],
         optimizeDocConcentration=False,
     ).fit(vectors.where("original"))
-    described = sorted(model.describeTopics(settings.shown_words).collect())
-    top_words = F.lit([" ".join(vocabulary[n] for n in topic.termIndices) for topic in described])
     best = F.array_max("mix")
-    return (
-        model.transform(vectors)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic", F.when(best > 0, F.array_position("mix", best) - 1).cast("int"))
-        .withColumn("top_words", F.get(top_words, "topic"))
-    )
+    topic = F.when(best > 0, F.array_position("mix", best) - 1).cast("int").alias("topic")
+    mixed = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    return mixed.select(*documents.columns, topic)
+
+
+def _top_words(documents: DataFrame, count: int) -> DataFrame:
+    """Name each topic by the words that are both common in it and seldom in others."""
+    uses = documents.where("original").select("topic", F.explode("words").alias("word"))
+    typical = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    weighed = uses.groupBy("topic", "word").count().withColumn("typical", typical)
+    top = top_per_group(weighed, ["topic"], [F.desc("typical"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return top.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
 @query

@@ -183,7 +183,7 @@ def test_planted_themes_are_recovered(spark, classifier):
         for mood, words in subjects.items()
     ]
     posts = table(spark, "posts", [post(*row) for row in enumerate([*texts, "", "the", None])] * 2)
-    settings = themes.ThemeSettings(themes=2, max_word_share=0.9, shown_words=4, iterations=10)
+    settings = themes.ThemeSettings(themes=2, shown_words=4, iterations=10)
     lexicon = table(spark, "lexicon", LEXICON.items())
     moods = themes.theme_moods(posts, classifier, lexicon, settings)
     found = tuples(moods, "top_words", "posts", "negative", "positive")
