@@ -7,9 +7,10 @@ from moodwire.catalog import query
 from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.scorers import LexiconScorer
+from moodwire.sources.merged_table import MergedTable
 from moodwire.sources.tables import empty_table, read_table
-from moodwire.sources.versioned_table import VersionedTable, shard_by_id
-from moodwire.sources.workspace import materialize, new_folder, staged
+from moodwire.sources.versioned_table import VersionedTable
+from moodwire.sources.workspace import materialize, new_folder
 
 
 def edited_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
@@ -18,6 +19,11 @@ def edited_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     return lexicon.join(latest, "word", "anti").unionByName(latest.where(F.isnotnull("weight")))
 
 
+def _latest_revision(scores: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*scores.columns[1:]), "revision").alias("latest")
+    return scores.groupBy("post_id").agg(latest).select("post_id", "latest.*")
+
+
 class ScoreStore:
     """A lexicon together with the posts scored under it.
 
@@ -25,21 +31,21 @@ class ScoreStore:
     the archive nor cleans and splits texts again.
     """
 
+    COLUMNS = ("post_id", "key_word", "sentence", "score", "sentiment")
     CHANGES = "post_id BIGINT, key_word STRING, old_sentiment INT, new_sentiment INT"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.lexicon = VersionedTable(spark, f"{folder}/lexicon")
-        self.scores = VersionedTable(spark, f"{folder}/scores", shard_by_id(spark, "post_id"))
+        self.scores = MergedTable(spark, f"{folder}/scores", _latest_revision)
 
     def add(self, posts: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> None:
         """Score archived posts under the lexicon that ``use_lexicon`` stored."""
-        scored = PostClassifier(LexiconScorer(self.lexicon.read()), keywords).classify_posts(posts)
-        rows = scored.select("post_id", "key_word", "sentence", "score", "sentiment")
-        if self.scores.next_version():
-            with staged(rows) as load:
-                self.scores.upsert(load, "post_id")
-        else:
-            self.scores.replace(rows)
+        classifier = PostClassifier(LexiconScorer(self.lexicon.read()), keywords)
+        self._store(classifier.classify(posts.where(F.isnotnull("text"))))
+
+    def _store(self, scored: DataFrame) -> None:
+        revision = F.lit(self.scores.next_version()).alias("revision")
+        self.scores.add(scored.select(*self.COLUMNS, revision))
 
     def apply_edits(self, edits: DataFrame) -> DataFrame:
         """Edit the stored lexicon, and list the posts that change class."""
@@ -57,8 +63,8 @@ class ScoreStore:
         before = stored.withColumnsRenamed({"score": "old_score", "sentiment": "old_sentiment"})
         after = LexiconScorer(self.lexicon.read()).score(before)
         differing = after.where(F.col("score") != F.col("old_score"))
-        changed = materialize(differing.select(*stored.columns, "old_sentiment"))
-        self.scores.upsert(changed.select(stored.columns), "post_id")
+        changed = materialize(differing.select(*self.COLUMNS, "old_sentiment"))
+        self._store(changed)
         return changed.where(F.col("sentiment") != F.col("old_sentiment")).select(
             "post_id", "key_word", "old_sentiment", F.col("sentiment").alias("new_sentiment")
         )

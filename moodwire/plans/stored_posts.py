@@ -16,8 +16,8 @@ from moodwire.operators.messages import fits_live_view, parse_messages
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.merged_table import MergedTable
 from moodwire.sources.tables import read_table, split_into_loads
-from moodwire.sources.versioned_table import VersionedTable, shard_by_id
 from moodwire.sources.workspace import new_folder, staged
 
 
@@ -28,7 +28,7 @@ class TypedPosts:
     QUARANTINE = "partition_no BIGINT, log_offset BIGINT, appended_at TIMESTAMP_NTZ, value BINARY"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "id"))
+        self.table = MergedTable(spark, f"{folder}/table", lambda rows: last_delivery(rows, "id"))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", self.QUARANTINE)
 
     def add(self, records: DataFrame) -> None:
@@ -43,8 +43,7 @@ class TypedPosts:
         with staged(parsed.select(*self.COLUMNS, *DELIVERY_ORDER, "value")) as load:
             unusable = load.where(~fits_live_view())
             self.quarantine.append_new(unusable, ("partition_no", "log_offset"))
-            posts = load.where(fits_live_view()).drop("value")
-            self.table.merge(posts, lambda rows: last_delivery(rows, "id"))
+            self.table.add(load.where(fits_live_view()).drop("value"))
 
     def read(self) -> DataFrame:
         """Read the current posts."""
@@ -55,16 +54,16 @@ class StandingPosts:
     """The keyword and class of each post that no delete notice has named.
 
     A deleted post's row is emptied and only its id stays, so that no later copy restores it.
+    What earlier loads stored about it goes when the table is compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier) -> None:
         self._classifier = classifier
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "id"))
+        self.table = MergedTable(spark, f"{folder}/table", self._settle)
 
     def add(self, records: DataFrame) -> None:
         """Merge a load of topic records."""
-        with staged(post_events(records, self._classifier)) as events:
-            self.table.merge(events, self._settle)
+        self.table.add(post_events(records, self._classifier))
 
     def read(self) -> DataFrame:
         """Read (id, key_word, sentiment) of the posts still standing."""
@@ -84,7 +83,7 @@ class Engagement:
     COUNTERS = (("likes", "favorite_count"), ("rts", "retweet_count"))
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, f"{folder}/table", shard_by_id(spark, "post_id"))
+        self.table = MergedTable(spark, f"{folder}/table", self._latest)
 
     def add_posts(self, posts: DataFrame) -> None:
         """Merge the counts that archived posts came with."""
@@ -110,8 +109,12 @@ class Engagement:
             F.col("seen_at").alias("last_seen_at"),
             F.lit(archived).alias("archived"),
         )
+        self.table.add(rows)
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
         greatest = [F.max(name).alias(name) for name in rows.columns if name != "post_id"]
-        self.table.merge(rows, lambda merged: merged.groupBy("post_id").agg(*greatest))
+        return rows.groupBy("post_id").agg(*greatest)
 
 
 @query
@@ -129,6 +132,7 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = StandingPosts(spark, new_folder(spark, "standing"), lexicon_classifier(spark, data_dir))
     for load in split_into_loads(read_table(spark, data_dir, "topic_records"), "appended_at"):
         posts.add(load)
+    posts.table.compact()
     return posts.read()
 
 

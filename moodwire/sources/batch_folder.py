@@ -5,6 +5,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.sources import files
@@ -67,8 +68,15 @@ class BatchTable(BatchFolder):
         self.write(self.unstored(rows, key), self.next_number())
 
     def unstored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Keep the rows whose key is in no batch yet."""
-        return rows.join(self.read(), list(key), "anti")
+        """Keep the rows whose key is in no batch yet. Only their range of keys is looked at."""
+        if not self.next_number():
+            return rows
+        stored = self.read()
+        extremes = rows.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
+        for name, bounds in zip(key, extremes, strict=True):
+            if isinstance(bounds[0], int | str):
+                stored = stored.where(F.col(name).between(*bounds))
+        return rows.join(stored, list(key), "anti")
 
     def read(self) -> DataFrame:
         """Read all batches."""

@@ -1,4 +1,4 @@
-"""A Parquet table whose rows can be changed safely without a table format such as Delta."""
+"""A Parquet table whose days, or other shards, can be replaced safely without a table format."""
 
 import json
 from collections.abc import Callable, Collection
@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwire.limits import ID_BITS_PER_SHARD
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.tables import empty_table
 
-MAX_SHARDS = 1024
-
-
-def shard_by_id(spark: SparkSession, column: str, bits: int | None = None) -> str:
-    """Shard by stretches of 2^bits ids, so that a load of recent ids touches few shards."""
-    return f"pmod(shiftright({column}, {bits or ID_BITS_PER_SHARD.of(spark)}), {MAX_SHARDS})"
-
 
 class VersionedTable:
     """A table split into shards by an SQL expression that gives a non-null number or date.
@@ -60,19 +52,24 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*folders)
 
     def replace(
-        self, rows: DataFrame, emptied: Collection[str] = (), version: int | None = None
+        self,
+        rows: DataFrame,
+        emptied: Collection[str] = (),
+        version: int | None = None,
+        file_records: int = 0,
     ) -> None:
         """Make the rows the whole content of their shards and of those in ``emptied``.
 
         A change with an explicit ``version`` is skipped if that version exists, so a retried
-        micro-batch applies once.
+        micro-batch applies once. ``file_records``, unless 0, bounds the rows of a file.
         """
         version = self.next_version() if version is None else version
         shards = {s: v for s, v in self._contents()["shards"].items() if s not in emptied}
 
         def write(folder: str) -> None:
             sharded = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
-            sharded.write.partitionBy("shard").parquet(folder)
+            writer = sharded.write.option("maxRecordsPerFile", file_records)
+            writer.partitionBy("shard").parquet(folder)
             for name in files.names_in(self._spark, folder):
                 shards[name.removeprefix("shard=")] = version
             schema = rows.schema.jsonValue()
@@ -94,11 +91,6 @@ class VersionedTable:
         stored, touched = self._stored_beside(rows)
         self.replace(combine(stored.unionByName(rows)), touched, version)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Store rows with unique keys in place of any stored rows with those keys."""
-        stored, touched = self._stored_beside(rows)
-        self.replace(stored.join(rows, key, "anti").unionByName(rows), touched)
-
     def outdated_folders(self) -> list[str]:
         """List the folders that only earlier versions use, for the owner to archive or delete."""
         current = self._contents()["shards"]

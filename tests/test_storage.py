@@ -3,14 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from moodwire.sources import workspace
 from moodwire.sources.batch_folder import SNAPSHOTS_KEPT, BatchTable, CarriedTable
 from moodwire.sources.lexicons import read_lexicon
+from moodwire.sources.merged_table import PARTS_PER_MERGE, MergedTable
 from moodwire.sources.tables import split_into_loads
-from moodwire.sources.versioned_table import VersionedTable, shard_by_id
+from moodwire.sources.versioned_table import VersionedTable
 from tests.support.rows import at, table, tuples
 
 ROWS = "id BIGINT, value STRING"
@@ -20,24 +22,28 @@ def failing(spark):
     return spark.range(1).withColumn("value", F.raise_error("made to fail").cast("string"))
 
 
+def greatest(rows):
+    return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+
 @pytest.fixture
 def versioned(spark, folder):
-    stored = VersionedTable(spark, folder, shard_by_id(spark, "id", bits=4))
+    stored = VersionedTable(spark, folder, "id div 16")
     stored.replace(table(spark, ROWS, [(1, "a"), (2, "b"), (17, "c")]))
     return stored
 
 
-def test_an_upsert_rewrites_only_the_shards_that_it_touches(spark, versioned, folder):
+def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, versioned, folder):
     untouched = versioned.read(["1"]).inputFiles()
-    versioned.upsert(table(spark, ROWS, [(2, None), (3, "new")]), "id")
-    assert tuples(versioned.read()) == [(1, "a"), (2, None), (3, "new"), (17, "c")]
+    versioned.merge(table(spark, ROWS, [(2, "z"), (3, "new")]), greatest)
+    assert tuples(versioned.read()) == [(1, "a"), (2, "z"), (3, "new"), (17, "c")]
     assert versioned.read(["1"]).inputFiles() == untouched
     assert versioned.outdated_folders() == [f"{folder}/batch-000000000/shard=0"]
 
 
 def test_a_table_keeps_its_first_way_of_sharding(spark, versioned, folder):
-    reopened = VersionedTable(spark, folder, shard_by_id(spark, "id", bits=1))
-    reopened.upsert(table(spark, ROWS, [(17, "new")]), "id")
+    reopened = VersionedTable(spark, folder, "id div 2")
+    reopened.merge(table(spark, ROWS, [(17, "new")]), greatest)
     assert tuples(versioned.read()) == [(1, "a"), (2, "b"), (17, "new")]
 
 
@@ -53,6 +59,46 @@ def test_a_numbered_change_applies_once(spark, versioned):
     assert tuples(versioned.read(["1"])) == [(17, "c"), (18, "d")]
 
 
+def test_small_loads_write_only_their_own_rows_and_leave_few_parts(spark, folder):
+    merged = MergedTable(spark, folder, greatest)
+    merged.add(spark.range(100_000).withColumn("value", F.lit("a")))
+    (base,) = Path(folder).glob("part-*")
+    for number in range(1, 2 * PARTS_PER_MERGE):
+        before = set(Path(folder).rglob("*.parquet"))
+        merged.add(spark.range(0, 100_000, 100).withColumn("value", F.lit(f"b{number}")), number)
+        written = set(Path(folder).rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(path).num_rows for path in written) == 1000
+        assert len(list(Path(folder).glob("part-*"))) <= PARTS_PER_MERGE
+    assert base.exists()
+    assert tuples(merged.read().groupBy("value").count()) == [("a", 99_000), ("b9", 1000)]
+
+
+def test_a_failed_or_repeated_load_changes_nothing(spark, folder):
+    MergedTable(spark, folder, greatest).add(table(spark, ROWS, [(1, "a")]))
+    (first,) = Path(folder).glob("part-*")
+    merged = MergedTable(spark, folder, greatest)
+    with pytest.raises(Exception, match="made to fail"):
+        merged.add(failing(spark))
+    merged.add(table(spark, ROWS, [(1, "retry")]), version=0)
+    assert tuples(merged.read()) == [(1, "a")]
+    merged.add(table(spark, ROWS, [(1, "b")]))
+    merged.compact()
+    assert tuples(merged.read()) == [(1, "b")]
+    assert merged.outdated_folders() == [str(first)]
+
+
+def test_a_function_leaves_only_the_stages_that_its_result_reads(spark):
+    @workspace.freeing_stages
+    def twice(rows):
+        return workspace.materialize(workspace.materialize(rows))
+
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*"))
+    result = workspace.freeing_stages(lambda: twice(twice(spark.range(2))))()
+    assert tuples(result) == [(0,), (1,)]
+    assert len(set(root.glob("*")) - before) == 1
+
+
 def test_a_batch_appears_whole_and_once(spark, folder):
     batches = BatchTable(spark, folder, ROWS)
     with pytest.raises(Exception, match="made to fail"):

@@ -34,6 +34,9 @@ def test_a_deleted_post_never_comes_back(spark, folder, classifier):
         standing.add(table(spark, "topic_records", load))
     assert tuples(standing.read()) == [(3, "Nuvel", 3)]
     assert tuples(standing.table.read().where("deleted")) == [(1, None, True), (2, None, True)]
+    standing.table.compact()
+    on_disk = spark.read.parquet(f"{folder}/table", recursiveFileLookup=True)
+    assert tuples(on_disk, "id", "delivery.sentiment") == [(1, None), (2, None), (3, 3)]
 
 
 def test_an_older_reading_never_overwrites_a_newer_one(spark, folder):
