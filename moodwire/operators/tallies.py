@@ -27,10 +27,11 @@ def with_all_classes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sentiment", F.explode(F.lit(list(CLASSES))))
 
 
-def class_bins(counted: Column) -> list[Column]:
+def class_bins(counted: Column, weight: Column | int = 1) -> list[Column]:
     """Aggregate the rows that meet a condition into ``total`` and the bins ``s0`` to ``s4``."""
     conditions = [counted, *(counted & (F.col("sentiment") == c) for c in CLASSES)]
-    return [F.count_if(c).alias(name) for c, name in zip(conditions, HISTOGRAM, strict=True)]
+    sums = [F.zeroifnull(F.sum(F.when(condition, weight))) for condition in conditions]
+    return [total.alias(name) for total, name in zip(sums, HISTOGRAM, strict=True)]
 
 
 def sum_histograms(histograms: DataFrame, keywords: Keywords) -> DataFrame:

@@ -4,35 +4,42 @@ One bad line refuses its whole file, because counting the rest would give a plau
 total.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
 from moodwire.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodwire.operators.exports import split_lines
-from moodwire.operators.tallies import class_bins, polarity_of_bins, report_lines, sum_histograms
+from moodwire.operators.tallies import (
+    CLASS_GROUP,
+    class_bins,
+    polarity_of_bins,
+    report_lines,
+    sum_histograms,
+)
+from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.csv_files import read_numbered_lines
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import materialize, new_folder
 
-REFUSALS_SHOWN = 20
-
 
 class RefusedFilesError(ValueError):
     """Export files have bad lines, and the report was asked to be strict."""
 
 
-def file_histograms(lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+def file_histograms(
+    lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, weight: Column | int = 1
+) -> DataFrame:
     """Reduce numbered ``split_lines`` to a histogram per file and keyword, in one pass.
 
-    ``first_bad_line`` is null for a file without bad lines.
+    ``first_bad_line`` is null for a file without bad lines. A row stands for ``weight`` lines of
+    one kind, the first of which has its ``line_no``.
     """
     after_header = F.col("line_no") != 1
     bad_line = F.when(after_header & F.isnotnull("reason"), F.col("line_no"))
+    counted = weight - (~after_header).cast("bigint")
     histograms = [
-        F.struct(
-            F.lit(name).alias("key_word"), *class_bins(after_header & (F.col("key_word") == name))
-        )
+        F.struct(F.lit(name).alias("key_word"), *class_bins(F.col("key_word") == name, counted))
         for name in keywords.names
     ]
     return (
@@ -48,30 +55,41 @@ def accepted_histogram(files: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS)
 
 
 def run_report(
-    lines: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, strict: bool = False
+    lines: DataFrame, refused: str, keywords: Keywords = DEFAULT_KEYWORDS, strict: bool = False
 ) -> DataFrame:
-    """Print the report on lines (file_id, line_no, line), and name any refused files.
+    """Print the report on lines (file_id, line_no, line).
 
-    Returns (key_word, total, negative, positive). With ``strict``, a refused file raises
+    Returns (key_word, total, negative, positive). Every run lists all files that it refuses, as
+    CSV, in a new subfolder of ``refused``. With ``strict``, a refused file then raises
     ``RefusedFilesError`` and nothing is reported.
     """
-    return _report(split_lines(lines, keywords), keywords, strict)
+    files = file_histograms(split_lines(lines, keywords), keywords)
+    return _report(files, refused, keywords, strict)
 
 
 def run_folder_report(
-    spark: SparkSession, path: str, keywords: Keywords = DEFAULT_KEYWORDS, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    refused: str,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Do as ``run_report`` for the CSV files at or below a path."""
 
-    def without_texts(lines: DataFrame) -> DataFrame:
-        return split_lines(lines, keywords).drop("line", "tweet", "likes", "rts")
+    def tallied(lines: DataFrame) -> DataFrame:
+        # Good lines need no number of their own, so those of one kind become one row.
+        bad_serial = F.when(F.isnotnull("reason"), F.col("serial")).alias("bad_serial")
+        kind = "file_id", "block", *CLASS_GROUP, "reason", bad_serial
+        sizes = F.min("serial").alias("serial"), F.count("*").alias("lines")
+        return split_lines(lines, keywords).groupBy(*kind).agg(*sizes)
 
-    return _report(read_numbered_lines(spark, path, without_texts), keywords, strict)
+    files = file_histograms(read_numbered_lines(spark, path, tallied), keywords, F.col("lines"))
+    return _report(files, refused, keywords, strict)
 
 
-def _report(lines: DataFrame, keywords: Keywords, strict: bool) -> DataFrame:
-    files = materialize(file_histograms(lines, keywords))
-    refusals = _describe_refusals(files)
+def _report(files: DataFrame, refused: str, keywords: Keywords, strict: bool) -> DataFrame:
+    files = materialize(files)
+    refusals = _list_refusals(files, BatchFolder(files.sparkSession, refused))
     if refusals and strict:
         raise RefusedFilesError(refusals)
     figures = polarity_of_bins()
@@ -83,21 +101,24 @@ def _report(lines: DataFrame, keywords: Keywords, strict: bool) -> DataFrame:
     return totals
 
 
-def _describe_refusals(files: DataFrame) -> str:
+def _list_refusals(files: DataFrame, runs: BatchFolder) -> str:
     refused = files.select("file_id", "first_bad_line").dropna().distinct()
-    first = refused.orderBy("file_id").take(REFUSALS_SHOWN + 1)
-    notes = [f"Refused file {file}: line {line} is bad" for file, line in first[:REFUSALS_SHOWN]]
-    if len(first) > REFUSALS_SHOWN:
-        folder = new_folder(files.sparkSession, "refused-files")
-        refused.write.csv(folder, header=True)
-        notes.append(f"More files were refused; all are listed in {folder}")
-    return "\n".join(notes)
+    number = runs.next_number()
+    runs.commit(number, refused.write.option("header", True).csv)
+    count, first = refused.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if not count:
+        return ""
+    return (
+        f"Refused file {first.file_id}: line {first.first_bad_line} is bad. "
+        f"All {count} refused files are listed in {runs.place(number)}"
+    )
 
 
 @query
 def polarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report over the collected export files and return its numbered lines."""
-    return report_lines(run_report(read_table(spark, data_dir, "export_lines")), DEFAULT_KEYWORDS)
+    lines = read_table(spark, data_dir, "export_lines")
+    return report_lines(run_report(lines, new_folder(spark, "refused-files")), DEFAULT_KEYWORDS)
 
 
 @query

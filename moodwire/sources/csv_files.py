@@ -43,20 +43,23 @@ def read_numbered_lines(
 
     A large file is read by many tasks. Each numbers its own block, and the blocks' line counts
     then give every line its place in the file. The lines are stored on the way, so a caller that
-    needs little of them should have ``narrow`` replace ``line`` by that.
+    needs little of them should have ``narrow`` replace ``line`` by that. It may also merge rows of
+    one ``file_id`` and ``block``, keeping their least ``serial`` and their number as ``lines``.
     """
     lines = _text_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
+        F.lit(1).alias("lines"),
         "line",
     )
     lines = materialize(narrow(lines) if narrow else lines)
     in_file = Window.partitionBy("file_id").orderBy("block")
+    before = F.sum("lines").over(in_file) - F.col("lines")
     blocks = (
         lines.groupBy("file_id", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .select("file_id", "block", (F.sum("lines").over(in_file) - F.col("last")).alias("shift"))
+        .agg(F.sum("lines").alias("lines"), F.min("serial").alias("first"))
+        .select("file_id", "block", (before + 1 - F.col("first")).alias("shift"))
     )
     return (
         lines.join(broadcast_if_small(blocks), ["file_id", "block"])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from moodwire.functions.formats import EXPORT_HEADER
-from moodwire.plans.report import RefusedFilesError, run_report
+from moodwire.plans.report import RefusedFilesError, run_folder_report, run_report
 from moodwire.session import session_settings
 from moodwire.sources.csv_files import read_numbered_lines
 from moodwire.sources.topics import FolderTopic
@@ -124,25 +124,37 @@ def export_lines(spark):
     return table(spark, "export_lines", numbered)
 
 
-def test_the_report_names_the_files_that_it_refuses(export_lines, capsys):
-    run_report(export_lines)
+def test_the_report_names_the_files_that_it_refuses(export_lines, folder, capsys):
+    run_report(export_lines, folder)
     assert capsys.readouterr().out.splitlines() == [
         "==========Report==========",
         "There are 3 tweets about Corv, 1 are negative, 1 are positive",
         "There are 2 tweets about Nuvel, 1 are negative, 1 are positive",
-        "Refused file 1: line 3 is bad",
+        "Refused file 1: line 3 is bad. "
+        f"All 1 refused files are listed in {folder}/batch-000000000",
     ]
 
 
-def test_a_long_list_of_refused_files_is_written_out(spark, capsys):
-    run_report(table(spark, "export_lines", [(file, 2, None) for file in range(30)]))
-    listed = spark.read.csv(capsys.readouterr().out.split()[-1], header=True)
-    assert listed.count() == 30
+def test_every_refused_file_is_listed_where_the_caller_says(spark, folder):
+    run_report(table(spark, "export_lines", [(file, 2, None) for file in range(30)]), folder)
+    listed = spark.read.csv(folder, header=True, recursiveFileLookup=True)
+    assert tuples(listed) == sorted((str(file), "2") for file in range(30))
 
 
-def test_a_strict_report_fails_on_any_bad_line(export_lines, capsys):
+def test_a_folder_report_skips_first_lines_and_finds_bad_ones_in_split_files(spark, tmp_path):
+    good = ["Corv,a,0,0,1"] * 100
+    (tmp_path / "a.csv").write_text("\n".join(good))
+    (tmp_path / "b.csv").write_text("\n".join([EXPORT_HEADER, *good, "", *good, "cut"]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        totals = run_folder_report(spark, str(tmp_path), f"{tmp_path}/_refused")
+    assert tuples(totals) == [("Corv", 99, 99, 0), ("Nuvel", 0, 0, 0)]
+    listed = "".join(path.read_text() for path in tmp_path.glob("_refused/*/*.csv"))
+    assert listed.endswith("b.csv,102\n")
+
+
+def test_a_strict_report_fails_on_any_bad_line(export_lines, folder, capsys):
     with pytest.raises(RefusedFilesError, match="file 1: line 3"):
-        run_report(export_lines, strict=True)
+        run_report(export_lines, folder, strict=True)
     assert capsys.readouterr().out == ""
 
 
