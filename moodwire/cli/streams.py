@@ -3,11 +3,11 @@
 import logging
 import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.cli.arguments import (
@@ -27,17 +27,15 @@ from moodwire.cli.arguments import (
 )
 from moodwire.functions.keywords import DEFAULT_KEYWORDS
 from moodwire.functions.times import HOUR
-from moodwire.schemas import TABLES
-from moodwire.sources.replay import Batching
-from moodwire.sources.tables import read_table_at, stream_files
+from moodwire.sources.tables import read_table_at, stream_table_at
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.alerts import DEFAULT_RULE, AlertRule, AlertsJob
 from moodwire.streaming.archive import ArchiveJob, RecentRepeatsFilter
-from moodwire.streaming.captures import replay_captures
 from moodwire.streaming.chains import FeedCountsChain, run_feed_report
 from moodwire.streaming.distinct_counts import DistinctCountsJob
-from moodwire.streaming.export import ExportJob
+from moodwire.streaming.export import KEY_COLUMNS, ExportJob
 from moodwire.streaming.ingest import IngestJob
+from moodwire.streaming.intake import Batching, Start, start_on_sources
 from moodwire.streaming.live_counts import ConsoleCountsJob, PublishedCountsJob
 from moodwire.streaming.results import LatestCountsJob
 from moodwire.streaming.rising import RISING_LIKES, RISING_WITHIN, RisingPostsJob
@@ -52,7 +50,8 @@ command = Commands()
 log = logging.getLogger(__name__)
 
 from_feed, from_posts = from_table("feed_lines"), from_table("posts")
-disorder = minutes("--max-disorder", "how far out of arrival order posts may be", MAX_DISORDER)
+disorder = minutes("--max-disorder", "how long to wait for posts out of order", MAX_DISORDER)
+batch_size = count("--batch-size", "most records in a batch; a folder is then read through a spool")
 
 
 def _to_topic(parser: ArgumentParser) -> None:
@@ -60,36 +59,30 @@ def _to_topic(parser: ArgumentParser) -> None:
     required("--checkpoint", "folder to save and resume progress")(parser)
 
 
-def _pace(parser: ArgumentParser, replayable: bool = True) -> None:
+def _interval(parser: ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", default="0 seconds", help="least time between batches")
     pace.add_argument("--drain", action="store_true", help="stop once the backlog is done")
-    if replayable:
-        explanation = "sort the source, a finished Parquet capture, into this folder and drain it"
-        pace.add_argument("--replay", metavar="FOLDER", help=explanation)
-        count("--batch-size", "most records in a batch of a topic or a replay")(parser)
 
 
-def _trigger(options: Namespace) -> Trigger:
-    return DRAIN if options.drain else {"processingTime": options.interval}
+def _pace(parser: ArgumentParser) -> None:
+    _interval(parser)
+    batch_size(parser)
 
 
-def _stream(spark: SparkSession, options: Namespace, table: str, source: str) -> DataFrame:
-    if table == "topic_records":
-        return topic_at(options, source).read_stream(spark, options.batch_size)
-    return stream_files(spark, source, TABLES[table])
+def _trigger(options: Namespace) -> Trigger:
+    return DRAIN if options.drain else {"processingTime": options.interval}
 
 
 def _run(
-    spark: SparkSession, options: Namespace, start: Callable[..., StreamingQuery], **sources: str
+    spark: SparkSession, options: Namespace, start: Start, ordered: bool = False, **sources: str
 ) -> None:
     """Run a job at the chosen pace on sources that are named after their kind of table."""
-    if options.replay:
-        batching = Batching(options.batch_size, min_batches=1)
-        replay_captures(start, spark, sources, options.replay, batching)
-    else:
-        streams = (_stream(spark, options, table, source) for table, source in sources.items())
-        _wait_for(start(*streams, trigger=_trigger(options)))
+    if "topic_records" in sources:
+        sources["topic_records"] = topic_at(options, sources["topic_records"])
+    folder = getattr(options, "checkpoint", None) or options.output
+    batching = Batching(options.batch_size, ordered)
+    _wait_for(*start_on_sources(start, spark, sources, folder, batching, _trigger(options)))
 
 
 def _wait_for(*queries: StreamingQuery) -> None:
@@ -139,14 +132,14 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish the feed messages that mention a tracked term."""
     topic = topic_at(options, options.destination)
     job = IngestJob(topic, options.checkpoint, tuple(options.terms))
-    _run(spark, options, job.start, feed_lines=options.source)
+    _run(spark, options, job.start, ordered=True, feed_lines=options.source)
 
 
 @command(from_topic, scoring, argument("--checkpoint", "folder to resume from, if any"), _pace)
 def live_counts(spark: SparkSession, options: Namespace) -> None:
     """Print the totals per keyword and class as they change."""
-    checkpoint = options.checkpoint or new_folder(spark, "console-counts")
-    job = ConsoleCountsJob(classifier_of(spark, options), checkpoint)
+    options.checkpoint = options.checkpoint or new_folder(spark, "console-counts")
+    job = ConsoleCountsJob(classifier_of(spark, options), options.checkpoint)
     _run(spark, options, job.start, topic_records=options.source)
 
 
@@ -158,18 +151,24 @@ def publish_counts(spark: SparkSession, options: Namespace) -> None:
     _run(spark, options, job.start, topic_records=options.source)
 
 
-@command(from_topic, to_folder, scoring, _pace)
+@command(
+    from_topic,
+    to_folder,
+    scoring,
+    argument("--key", "what repeats share", nargs="+", choices=KEY_COLUMNS, default=["id_str"]),
+    _pace,
+)
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write each distinct post once to a folder of CSV files."""
-    job = ExportJob(spark, options.output, classifier_of(spark, options))
-    _run(spark, options, job.start, topic_records=options.source)
+    job = ExportJob(spark, options.output, classifier_of(spark, options), options.key)
+    _run(spark, options, job.start, ordered=True, topic_records=options.source)
 
 
-@command(from_feed, to_folder, scoring)
+@command(from_feed, to_folder, scoring, batch_size)
 def feed_to_report(spark: SparkSession, options: Namespace) -> None:
     """Ingest and export the feed's backlog, then print the report."""
-    feed = _stream(spark, options, "feed_lines", options.source)
-    run_feed_report(feed, options.output, classifier_of(spark, options))
+    feed = stream_table_at(spark, options.source, "feed_lines")
+    run_feed_report(feed, options.output, classifier_of(spark, options), options.batch_size)
 
 
 @command(
@@ -179,13 +178,13 @@ def feed_to_report(spark: SparkSession, options: Namespace) -> None:
     argument("--topic", "the topic between the jobs; by default inside the output"),
     argument("--results", "the result topic; by default inside the output"),
     kafka_options,
-    lambda parser: _pace(parser, replayable=False),
+    _interval,
 )
 def feed_to_counts(spark: SparkSession, options: Namespace) -> None:
     """Run ingest and published counts together."""
     topics = (place and topic_at(options, place) for place in (options.topic, options.results))
     chain = FeedCountsChain(options.output, classifier_of(spark, options), *topics)
-    feed = _stream(spark, options, "feed_lines", options.source)
+    feed = stream_table_at(spark, options.source, "feed_lines")
     _wait_for(*chain.start(feed, _trigger(options)))
 
 
@@ -206,7 +205,7 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 def drop_repeats(spark: SparkSession, options: Namespace) -> None:
     """Copy the topic's usable records, less the recently repeated ones."""
     job = RecentRepeatsFilter(spark, options.output, options.horizon)
-    _run(spark, options, job.start, topic_records=options.source)
+    _run(spark, options, job.start, ordered=True, topic_records=options.source)
 
 
 @command(from_topic, to_folder, scoring, _pace)
@@ -226,7 +225,7 @@ def score(spark: SparkSession, options: Namespace) -> None:
 def distinct_counts(spark: SparkSession, options: Namespace) -> None:
     """Keep totals in which each post counts once."""
     job = DistinctCountsJob(spark, options.output, classifier_of(spark, options), options.deletes)
-    _run(spark, options, job.start, topic_records=options.source)
+    _run(spark, options, job.start, ordered=True, topic_records=options.source)
 
 
 @command(
@@ -249,13 +248,12 @@ def sliding_mood(spark: SparkSession, options: Namespace) -> None:
     to_folder,
     scoring,
     minutes("--grace", "delay after which a post is late", HOUR),
-    disorder,
     _pace,
 )
 def hourly_counts(spark: SparkSession, options: Namespace) -> None:
     """Count posts per hour of creation, and set late ones aside."""
     classifier = classifier_of(spark, options)
-    job = HourlyCountsJob(spark, options.output, classifier, options.grace, options.max_disorder)
+    job = HourlyCountsJob(spark, options.output, classifier, options.grace)
     _run(spark, options, job.start, posts=options.source)
 
 
@@ -271,7 +269,7 @@ def sessions(spark: SparkSession, options: Namespace) -> None:
     """Group each author's posts into sessions."""
     classifier = classifier_of(spark, options)
     job = SessionsJob(spark, options.output, classifier, options.gap, options.max_disorder)
-    _run(spark, options, job.start, posts=options.source)
+    _run(spark, options, job.start, ordered=True, posts=options.source)
 
 
 @command(
@@ -289,7 +287,7 @@ def alerts(spark: SparkSession, options: Namespace) -> None:
     rule = AlertRule(options.min_posts, options.open_at, options.close_at)
     classifier = classifier_of(spark, options)
     job = AlertsJob(spark, options.output, classifier, rule, options.max_disorder)
-    _run(spark, options, job.start, posts=options.source)
+    _run(spark, options, job.start, ordered=True, posts=options.source)
 
 
 @command(

@@ -1,4 +1,7 @@
-"""Sizes at which an operator changes its method. They affect speed and memory, never results."""
+"""Sizes at which an operator changes its method, or cuts its work.
+
+They affect speed and memory. No result depends on them, except where a query lists its batches.
+"""
 
 from dataclasses import dataclass
 
@@ -23,10 +26,7 @@ BROADCAST_ROWS = Limit("spark.moodwire.broadcastRows", 50_000)
 INLINE_RULES = Limit("spark.moodwire.inlineRules", 500)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.moodwire.hotKeyRows", 200_000)
-# A new stored table puts 2^n neighbouring ids in a shard. A post id starts with its creation time,
-# and 2^49 of them span about a day and a half.
-ID_BITS_PER_SHARD = Limit("spark.moodwire.idBitsPerShard", 49)
-# The most rows per core in one batch of a replayed capture.
-REPLAY_ROWS_PER_CORE = Limit("spark.moodwire.replayRowsPerCore", 1_000_000)
+# The most records in a batch where a job must have batches and is given no size.
+BATCH_RECORDS = Limit("spark.moodwire.batchRecords", 100_000_000)
 # At most this many word weights are fitted together; more are fitted block by block.
 FITTED_WORDS = Limit("spark.moodwire.fittedWords", 1_000_000)

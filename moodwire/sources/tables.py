@@ -16,6 +16,8 @@ TEXT_TABLES = ("posts", "topic_records", "feed_lines", "labeled_sentences")
 BYTES_WORTH_A_TASK = 128 << 10
 # Spark's default sizes of the smallest and the largest piece of a file that one task scans.
 SMALLEST_SPLIT, LARGEST_SPLIT = 4 << 20, 128 << 20
+# Spark would silently skip a file that is dated a week before the newest, as a restored one can be.
+ANY_FILE_AGE = "365000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,9 +44,15 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table as a stream whose first batch holds all of it."""
-    path = table_path(data_dir, name)
-    return _spread_if_narrow(stream_files(spark, path, TABLES[name]), path, name)
+    """Stream a table from a folder of tables, as ``stream_table_at`` does."""
+    return stream_table_at(spark, table_path(data_dir, name), name)
+
+
+def stream_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream a table in place and in no particular order, about one scan task per core a batch."""
+    batch_bytes = spark.sparkContext.defaultParallelism * LARGEST_SPLIT
+    stream = stream_files(spark, path, TABLES[name], batch_bytes=batch_bytes)
+    return _spread_if_narrow(stream, path, name)
 
 
 def stream_files(
@@ -58,7 +66,8 @@ def stream_files(
 
     A batch can be bounded by its files or by its bytes, but always holds at least one file.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     if batch_bytes is not None:

@@ -90,10 +90,9 @@ class FolderTopic:
         """Read everything that the topic holds now."""
         return spark.read.schema(TOPIC_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
-    def read_stream(self, spark: SparkSession, batch_records: int | None = None) -> DataFrame:
-        """Stream the topic from its start, in batches of whole files: as many as fit, or one."""
-        batch_files = batch_records and max(1, batch_records // self.file_records)
-        return stream_files(spark, self.path, TOPIC_RECORDS, batch_files)
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """Stream the topic from its start. A batch is all that has arrived; see ``intake``."""
+        return stream_files(spark, self.path, TOPIC_RECORDS)
 
     def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
         """Prepare to publish a stream's ``value`` column, unkeyed.

@@ -14,15 +14,9 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import replay_tables
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    LARGE_STATE,
-    Trigger,
-    on_cached_batch,
-    start_batches,
-)
-from moodwire.streaming.state import MAX_DISORDER, new_posts
+from moodwire.streaming.intake import drain_tables
+from moodwire.streaming.run import KEEP_RUNNING, Trigger
+from moodwire.streaming.state import MAX_DISORDER, start_on_new_posts
 
 
 @dataclass(frozen=True)
@@ -76,7 +70,8 @@ class AlertsJob:
     """Writes each opening and closing to ``events`` once, as soon as its hour is complete.
 
     Posts are counted per keyword and hour of arrival across all tasks. The rule sees only those
-    counts, which are stored after every batch.
+    counts, which are stored after every batch. An hour is complete ``max_disorder`` after its end.
+    A post that comes later still counts in ``read``, but no written event is taken back.
     """
 
     HOURS = "key_word STRING, hour TIMESTAMP_NTZ, posts BIGINT, negative BIGINT, positive BIGINT"
@@ -101,9 +96,7 @@ class AlertsJob:
         """Start or resume on a stream of posts in order of arrival."""
         classified = self._classifier.classify(posts.where(F.isnotnull("text")))
         columns = ("post_id", "received_at", "key_word", "sentiment")
-        distinct = new_posts(classified.select(*columns), self._max_disorder)
-        handle = on_cached_batch(self._advance)
-        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
+        return start_on_new_posts(classified.select(*columns), self._advance, self._folder, trigger)
 
     def finish(self) -> None:
         """Write the events of the last hours too. Call it when the input has ended for good."""
@@ -134,6 +127,6 @@ class AlertsJob:
 def stream_negativity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive through the alerts job, and list every alert with its peak share."""
     job = AlertsJob(spark, new_folder(spark, "alerts"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "posts")
+    drain_tables(job.start, spark, data_dir, "posts", ordered=True)
     job.finish()
     return job.read()

@@ -12,7 +12,7 @@ from moodwire.operators.messages import fits_detail_view, parse_messages
 from moodwire.schemas import TOPIC_RECORDS
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import drain_tables, replay_tables
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
@@ -71,7 +71,8 @@ class RecentRepeatsFilter:
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of topic records."""
         usable = parse_messages(records, "id_str", "text").where(fits_detail_view())
-        firsts = FirstDeliveries(usable.select(*records.columns, "id_str"), "id_str", self._horizon)
+        keyed = usable.select(*records.columns, "id_str")
+        firsts = FirstDeliveries(keyed, "id_str", horizon=self._horizon)
 
         def pass_on(batch: DataFrame, number: int) -> None:
             self.passed.write(firsts.pick(batch), number)
@@ -84,7 +85,7 @@ class RecentRepeatsFilter:
 def land_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored topic in batches, across a restart, and give each partition's extent."""
     job = ArchiveJob(spark, new_folder(spark, "archive"))
-    drain_tables(job.start, spark, data_dir, "topic_records", min_batches=3)
+    drain_tables(job.start, spark, data_dir, "topic_records", batches=3)
     return job.positions()
 
 
@@ -92,6 +93,6 @@ def land_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter the stored topic with an hour's memory, and count how often each id got through."""
     job = RecentRepeatsFilter(spark, new_folder(spark, "recent-repeats"))
-    replay_tables(job.start, spark, data_dir, "topic_records")
+    drain_tables(job.start, spark, data_dir, "topic_records", ordered=True)
     passed = parse_messages(job.passed.read(), "id_str")
     return passed.groupBy("id_str").agg(F.count("*").alias("passed"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.catalog import query
+from moodwire.limits import BATCH_RECORDS
 from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.plans.report import run_folder_report
@@ -12,21 +13,27 @@ from moodwire.sources.topics import FolderTopic, Topic
 from moodwire.sources.workspace import new_folder
 from moodwire.streaming.export import ExportJob
 from moodwire.streaming.ingest import IngestJob
+from moodwire.streaming.intake import Batching, start_on_sources
 from moodwire.streaming.live_counts import PublishedCountsJob
 from moodwire.streaming.run import DRAIN, KEEP_RUNNING, Trigger
 
 
-def run_feed_report(feed: DataFrame, folder: str, classifier: PostClassifier) -> DataFrame:
+def run_feed_report(
+    feed: DataFrame, folder: str, classifier: PostClassifier, batch_records: int | None = None
+) -> DataFrame:
     """Ingest and export the feed's backlog, then print and return the report on the whole export.
 
-    A later run on the same folder handles only what is new.
+    The export saves its progress after every ``batch_records``, by default ``BATCH_RECORDS``. A
+    later run on the same folder handles only what is new.
     """
     spark, keywords = feed.sparkSession, classifier.keywords
     ingest = IngestJob(FolderTopic(f"{folder}/topic"), f"{folder}/_ingest", keywords.names)
     ingest.start(feed, DRAIN).awaitTermination()
     export = ExportJob(spark, f"{folder}/export", classifier)
-    export.start(ingest.topic.read_stream(spark), DRAIN).awaitTermination()
-    return run_folder_report(spark, f"{folder}/export", keywords, strict=True)
+    batching = Batching(batch_records or BATCH_RECORDS.of(spark), ordered=True)
+    sources = {"topic_records": ingest.topic}
+    start_on_sources(export.start, spark, sources, folder, batching, DRAIN)[-1].awaitTermination()
+    return run_folder_report(spark, f"{folder}/export", f"{folder}/refused", keywords, strict=True)
 
 
 class FeedCountsChain:

@@ -5,40 +5,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.catalog import query
+from moodwire.functions.sentiment import CLASSES
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.deletions import post_events
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import replay_tables
+from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.workspace import materialize, new_folder
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import KEEP_RUNNING, LARGE_STATE, Trigger, start_batches, unless_written
-from moodwire.streaming.state import RunningTotals, with_batch_time
+from moodwire.streaming.state import RunningTotals
 
 
-def count_changes(events: DataFrame) -> DataFrame:
-    """Turn a stream of ``post_events`` into increments of ``count`` and ``deleted``.
+def _history(events: DataFrame) -> DataFrame:
+    """Keep per id how many posts and notices came, and its posts' least and greatest group."""
+    return events.groupBy("id").agg(
+        F.count("group").alias("posts"),
+        F.count_if("deleted").alias("notices"),
+        F.min("group").alias("least_group"),
+        F.max("group").alias("greatest_group"),
+    )
+
+
+def _turning_points(batch: DataFrame) -> DataFrame:
+    """Reduce a batch's events and their ids' histories to the ids that change the totals.
 
-    State has one small row per id: its first delivery, and the batches in which that and the first
-    notice came. An id changes the totals only in those two batches.
+    A post or a notice is new if this batch holds all that ever came, so no clock is involved. The
+    ``group`` is null for a post that was counted earlier and whose copies differ in theirs.
     """
-    posted = F.when(~F.col("deleted"), F.struct("batch_at", "delivery"))
-    just_posted = F.col("first.batch_at") == F.col("last_batch")
-    just_deleted = F.col("deleted_batch") == F.col("last_batch")
-    withdrawn = F.isnotnull("deleted_batch").cast("int")
+    posts, notices = F.max("posts"), F.max("notices")
+    just_posted = F.count("group") == posts
+    just_deleted = (notices > 0) & (F.count_if("deleted") == notices)
+    agreed = F.when(F.max("least_group") == F.max("greatest_group"), F.max("least_group"))
     return (
-        with_batch_time(events)
-        .groupBy("id")
+        batch.groupBy("id")
         .agg(
-            F.min(posted).alias("first"),
-            F.min(F.when(F.col("deleted"), F.col("batch_at"))).alias("deleted_batch"),
-            F.max("batch_at").alias("last_batch"),
-        )
-        .where(F.isnotnull("first") & (just_posted | just_deleted))
-        .select(
-            "first.delivery.key_word",
-            "first.delivery.sentiment",
-            (just_posted.cast("int") - withdrawn).alias("count"),
-            withdrawn.alias("deleted"),
+            F.when(just_posted, F.min_by("group", "delivery")).otherwise(agreed).alias("group"),
+            just_posted.cast("int").alias("posted"),
+            (notices > 0).cast("int").alias("withdrawn"),
+            ((posts > 0) & (just_posted | just_deleted)).alias("matters"),
         )
+        .where("matters")
     )
 
 
@@ -46,7 +52,8 @@ class DistinctCountsJob:
     """Counts each id once, by its first delivery, as standing (``count``) or ``deleted``.
 
     Delete notices take effect only with ``honour_deletes``, whether they come before or after
-    their post.
+    their post. State has one small row per id. With deletes, the group that each post was counted
+    in is also logged, and looked up only for a withdrawn post whose copies differ.
     """
 
     def __init__(
@@ -60,21 +67,45 @@ class DistinctCountsJob:
         self._classifier = classifier
         self._honour_deletes = honour_deletes
         self.totals = RunningTotals(spark, f"{folder}/totals", "count", "deleted")
+        self._counted = BatchTable(spark, f"{folder}/counted", "id BIGINT, group INT")
 
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of topic records."""
         events = post_events(records, self._classifier)
         if not self._honour_deletes:
             events = events.where(~F.col("deleted"))
-        changes = count_changes(events)
-        handle = unless_written(self.totals.batches, self.totals.add)
-        return start_batches(changes, handle, self._folder, trigger, LARGE_STATE)
+        place = self._classifier.keywords.place_of(F.col("delivery.key_word"))
+        events = events.withColumn("group", place * len(CLASSES) + F.col("delivery.sentiment"))
+        stream = events.unionByName(_history(events), allowMissingColumns=True)
+        handle = unless_written(self.totals.batches, self._count)
+        return start_batches(stream, handle, self._folder, trigger, LARGE_STATE)
+
+    def _count(self, batch: DataFrame, number: int) -> None:
+        changes = _turning_points(batch)
+        if self._honour_deletes:
+            changes = self._with_logged_groups(materialize(changes), number)
+        place = (F.col("group") / len(CLASSES)).cast("int")
+        increments = changes.select(
+            self._classifier.keywords.name_at(place).alias("key_word"),
+            (F.col("group") % len(CLASSES)).alias("sentiment"),
+            (F.col("posted") - F.col("withdrawn")).alias("count"),
+            F.col("withdrawn").alias("deleted"),
+        )
+        self.totals.add(increments, number)
+
+    def _with_logged_groups(self, changes: DataFrame, number: int) -> DataFrame:
+        self._counted.write(changes.where("posted = 1"), number)
+        unsure = changes.where(F.isnull("group"))
+        if unsure.isEmpty():
+            return changes
+        settled = unsure.drop("group").join(self._counted.read(), "id")
+        return changes.where(F.isnotnull("group")).unionByName(settled)
 
 
 def _replayed_totals(spark: SparkSession, data_dir: str, honour_deletes: bool) -> DataFrame:
     folder = new_folder(spark, "distinct-counts")
     job = DistinctCountsJob(spark, folder, lexicon_classifier(spark, data_dir), honour_deletes)
-    replay_tables(job.start, spark, data_dir, "topic_records")
+    drain_tables(job.start, spark, data_dir, "topic_records", ordered=True)
     return job.totals.read()
 
 

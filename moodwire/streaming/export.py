@@ -1,6 +1,10 @@
 """The export job: one CSV line for each distinct post of the topic."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.catalog import query
@@ -12,27 +16,50 @@ from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchFolder
 from moodwire.sources.csv_files import read_export, write_export
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import replay_tables
-from moodwire.streaming.run import KEEP_RUNNING, LARGE_STATE, Trigger, start_batches, unless_written
+from moodwire.streaming.intake import drain_tables, spooled_tables
+from moodwire.streaming.run import (
+    DRAIN,
+    KEEP_RUNNING,
+    LARGE_STATE,
+    Trigger,
+    start_batches,
+    unless_written,
+)
 from moodwire.streaming.state import FirstDeliveries
 
+KEY_COLUMNS = (*DELIVERY_ORDER, *DETAIL_FIELDS)
+# A post once per record of the topic, and once per new reading of its counts.
+OTHER_KEYS = {
+    "position": ("partition_no", "log_offset"),
+    "reading": ("id_str", "favorite_count", "retweet_count"),
+}
+
 
 class ExportJob:
-    """Appends the first usable delivery of each ``id_str`` to a folder of CSV files.
+    """Appends the first usable delivery of each ``key`` to a folder of CSV files.
+
+    The key is any of ``KEY_COLUMNS``, and cannot change once the job has run.
 
     Repeats are removed before scoring. A batch's files appear together and only once, and the read
     position and the seen ids advance after that, so a stop neither loses nor repeats a line.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, classifier: PostClassifier) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        classifier: PostClassifier,
+        key: Sequence[str] = ("id_str",),
+    ) -> None:
         self._spark = spark
+        self._key = key
         self._classifier = classifier
         self._output = BatchFolder(spark, folder)
 
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of topic records."""
-        posts = detail_view(records).select(*DELIVERY_ORDER, *DETAIL_FIELDS)
-        firsts = FirstDeliveries(posts, "id_str")
+        posts = detail_view(records).select(*KEY_COLUMNS)
+        firsts = FirstDeliveries(posts, *self._key)
 
         def export(batch: DataFrame, number: int) -> None:
             rows = export_rows(firsts.pick(batch), self._classifier)
@@ -50,5 +77,22 @@ class ExportJob:
 def detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored topic through the export job, across a restart, and read the CSV back."""
     job = ExportJob(spark, new_folder(spark, "export"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "topic_records")
+    drain_tables(job.start, spark, data_dir, "topic_records", ordered=True)
     return job.read()
+
+
+@query
+def export_with_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored topic under two keys of several columns, and again after a rewind."""
+    classifier, folder = lexicon_classifier(spark, data_dir), new_folder(spark, "keyed-exports")
+    jobs = {
+        name: ExportJob(spark, f"{folder}/{name}", classifier, key)
+        for name, key in OTHER_KEYS.items()
+    }
+    with spooled_tables(spark, data_dir, "topic_records", ordered=True) as (spool,):
+        for rewinds in range(2):
+            spool.fill(rewinds=rewinds)
+            for running in [job.start(spool.stream, DRAIN) for job in jobs.values()]:
+                running.awaitTermination()
+    exports = [job.read().select(F.lit(name).alias("dedup_key"), "*") for name, job in jobs.items()]
+    return reduce(DataFrame.unionByName, exports)

@@ -21,7 +21,7 @@ from moodwire.sources import files
 from moodwire.sources.tables import empty_table, stream_table
 from moodwire.sources.topics import FolderTopic, Topic
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import (
     DRAIN,
     KEEP_RUNNING,

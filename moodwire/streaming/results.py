@@ -9,14 +9,13 @@ from moodwire.functions.formats import parse_count_message
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.schemas import TABLES
 from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.merged_table import MergedTable
 from moodwire.sources.tables import empty_table
-from moodwire.sources.versioned_table import VersionedTable, shard_by_id
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import KEEP_RUNNING, Trigger, on_cached_batch, start_batches
 
 SERIES = ("run_id", *CLASS_GROUP)
-RUN_BITS_PER_SHARD = 12
 
 
 class LatestCountsJob:
@@ -27,8 +26,7 @@ class LatestCountsJob:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        shard = shard_by_id(spark, "run_id", RUN_BITS_PER_SHARD)
-        self.table = VersionedTable(spark, f"{folder}/table", shard)
+        self.table = MergedTable(spark, f"{folder}/table", _greatest_totals)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", TABLES["count_messages"])
 
     def start(self, messages: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
@@ -45,7 +43,7 @@ class LatestCountsJob:
     def _upsert(self, messages: DataFrame, number: int) -> None:
         self.quarantine.write(messages.where(F.isnull("parsed")), number)
         valid = messages.where(F.isnotnull("parsed")).select("run_id", "parsed.*", "appended_at")
-        self.table.merge(valid.toDF(*SERIES, "count", "reached_at"), _greatest_totals, number)
+        self.table.add(valid.toDF(*SERIES, "count", "reached_at"), number)
 
 
 def _greatest_totals(totals: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.joins import salted_join
 from moodwire.operators.tallies import CLASS_GROUP
 from moodwire.plans.inputs import lexicon_classifier
-from moodwire.sources.batch_folder import BatchTable, CarriedTable
+from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.merged_table import MergedTable
 from moodwire.sources.workspace import cached, new_folder
-from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import (
     KEEP_RUNNING,
     LARGE_STATE,
@@ -31,10 +32,11 @@ class RisingPostsJob:
 
     Either stream may be any distance ahead. A stream-stream join would have to keep every reading
     for ever, all of a viral post's in one task. Here state is one small row per post, which a
-    reading calls up by touching its key, and only readings without a post wait, in a table.
+    reading calls up by touching its key, and only readings without a post wait, in a table. They
+    are appended once, and a batch reads just the range of ids in which it has new posts.
     """
 
-    READINGS = "post_id BIGINT, seen_at TIMESTAMP_NTZ, favorite_count INT"
+    READING = ("post_id", "seen_at", "favorite_count")
     MATCHES = "post_id BIGINT, key_word STRING, sentiment INT, flagged_at TIMESTAMP_NTZ, likes INT"
 
     def __init__(
@@ -49,7 +51,7 @@ class RisingPostsJob:
         self._classifier = classifier
         self._min_likes = min_likes
         self._within = within
-        self.waiting = CarriedTable(spark, f"{folder}/waiting", self.READINGS)
+        self.waiting = MergedTable(spark, f"{folder}/waiting", _in_id_order)
         self.matches = BatchTable(spark, f"{folder}/matches", self.MATCHES)
 
     def start(
@@ -66,7 +68,9 @@ class RisingPostsJob:
             .groupBy("post_id")
             .agg(F.max("post").alias("post"))
         )
+        arrivals = posts.select(F.col("post_id").alias("arrived_id"))
         stream = touched_posts.unionByName(high, allowMissingColumns=True)
+        stream = stream.unionByName(arrivals, allowMissingColumns=True)
         handle = on_cached_batch(self._match)
         return start_batches(stream, handle, self._folder, trigger, LARGE_STATE)
 
@@ -76,13 +80,22 @@ class RisingPostsJob:
 
     def _match(self, batch: DataFrame, number: int) -> None:
         posts = batch.where(F.isnotnull("post")).select("post_id", "post.*")
-        arrived = batch.where(F.isnotnull("seen_at")).select(self.waiting.schema.names)
-        readings = self.waiting.before(number).unionByName(arrived).distinct()
+        readings = batch.where(F.isnotnull("seen_at")).select(*self.READING)
+        readings = readings.withColumn("new", F.lit(True))
+        least, greatest = batch.agg(F.min("arrived_id"), F.max("arrived_id")).first()
+        if number and least is not None:
+            waited = self.waiting.read(F.col("post_id").between(least, greatest))
+            readings = readings.unionByName(waited, allowMissingColumns=True)
         created = F.col("created_at")
         with cached(salted_join(readings, posts, "post_id", "left")) as joined:
             in_time = joined.where(F.col("seen_at").between(created, created + self._within))
             self.matches.write(_per_post(in_time, "seen_at", "favorite_count"), number)
-            self.waiting.write(joined.where(created.isNull()), number)
+            unmatched = joined.where(created.isNull() & F.col("new"))
+            self.waiting.add(unmatched.select(*self.READING), number)
+
+
+def _in_id_order(readings: DataFrame) -> DataFrame:
+    return readings.distinct().sortWithinPartitions("post_id")
 
 
 def _per_post(matches: DataFrame, time: str, likes: str) -> DataFrame:

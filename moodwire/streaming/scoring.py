@@ -11,7 +11,7 @@ from moodwire.operators.tallies import count_classes
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.tables import read_table
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import drain_tables
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.run import KEEP_RUNNING, Trigger, start_batches
 from moodwire.streaming.state import RunningTotals
 
@@ -45,6 +45,6 @@ def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model from the rated sentences, then score the replayed topic with it."""
     folder = new_folder(spark, "learned-scoring")
     train_sentence_model(read_table(spark, data_dir, "labeled_sentences"), f"{folder}/model")
-    job = ScoringJob(spark, folder, PostClassifier(LearnedScorer(f"{folder}/model")))
+    job = ScoringJob(spark, folder, PostClassifier(LearnedScorer(spark, f"{folder}/model")))
     drain_tables(job.start, spark, data_dir, "topic_records")
     return job.scored.read()

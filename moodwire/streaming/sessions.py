@@ -13,15 +13,9 @@ from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable, CarriedTable
 from moodwire.sources.workspace import cached, new_folder
-from moodwire.streaming.captures import replay_tables
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    LARGE_STATE,
-    Trigger,
-    on_cached_batch,
-    start_batches,
-)
-from moodwire.streaming.state import MAX_DISORDER, new_posts
+from moodwire.streaming.intake import drain_tables
+from moodwire.streaming.run import KEEP_RUNNING, Trigger
+from moodwire.streaming.state import MAX_DISORDER, start_on_new_posts
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION = (
@@ -61,7 +55,8 @@ class SessionsJob:
     """Writes each session to ``closed`` once no further post can join it.
 
     Sessions still going on are carried from batch to batch in ``open``, an ordinary table, so they
-    survive a restart and can be read at any time.
+    survive a restart and can be read at any time. A post that is more than ``max_disorder`` out of
+    order is written as a further piece, which ``read`` joins to the sessions around it.
     """
 
     def __init__(
@@ -83,13 +78,12 @@ class SessionsJob:
         """Start or resume on a stream of posts in order of arrival."""
         usable = posts.where(F.isnotnull("text") & F.isnotnull("user_id"))
         columns = ("post_id", "user_id", "received_at", "sentiment")
-        distinct = new_posts(self._classifier.classify(usable).select(*columns), self._max_disorder)
-        handle = on_cached_batch(self._advance)
-        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
+        classified = self._classifier.classify(usable).select(*columns)
+        return start_on_new_posts(classified, self._advance, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Read all sessions, closed or open."""
-        return self.closed.read().unionByName(self.open.read())
+        return join_pieces(self.closed.read().unionByName(self.open.read()), self._gap)
 
     def _advance(self, posts: DataFrame, number: int) -> None:
         pieces = self.open.before(number).unionByName(session_pieces(posts, self._gap))
@@ -104,5 +98,5 @@ class SessionsJob:
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into sessions of posts at most 30 minutes apart, with their mood."""
     job = SessionsJob(spark, new_folder(spark, "sessions"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "posts")
+    drain_tables(job.start, spark, data_dir, "posts", ordered=True)
     return job.read()

@@ -5,17 +5,26 @@ deduplication here is a streaming aggregation instead, which collapses copies be
 and can choose among them.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.times import duration, from_instant, to_instant, units_since_epoch
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
-
-# How far out of arrival order a stream of posts may be by default.
+from moodwire.streaming.run import (
+    LARGE_STATE,
+    BatchHandler,
+    Trigger,
+    on_cached_batch,
+    start_batches,
+)
+
+# How long a job waits by default for posts that are out of order, before it closes a period.
 MAX_DISORDER = timedelta(hours=1)
 
 
@@ -25,28 +34,10 @@ def with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFram
     return timed.withWatermark("event_time", duration(delay))
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add ``batch_at``, which tells micro-batches apart and stays the same when one is retried."""
-    return stream.withColumn("batch_at", F.current_timestamp())
-
-
-def new_posts(posts: DataFrame, max_disorder: timedelta = MAX_DISORDER) -> DataFrame:
-    """Pass on each archived post once, in update mode. Select the needed columns first.
-
-    Copies share their ``received_at``, so a post can be forgotten once the stream is
-    ``max_disorder`` past it. Rows that come later than that are taken for copies.
-    """
-    return (
-        with_batch_time(with_watermark(posts, "received_at", max_disorder))
-        .groupBy("event_time", *posts.columns)
-        .agg(F.min("batch_at").alias("first_batch"), F.max("batch_at").alias("last_batch"))
-        .where(F.col("first_batch") == F.col("last_batch"))
-        .select(posts.columns)
-    )
-
-
 class FirstDeliveries:
-    """Keeps the first record of each key. State holds keys only, never records.
+    """Keeps the first record of each key, by ``order``. State holds keys only, never records.
+
+    A key has one column or several, and null equals null in it.
 
     ``stream`` carries each batch's records and, beside them, how often their keys were delivered
     so far. ``pick`` finds a key new if this batch holds all of those deliveries.
@@ -56,10 +47,17 @@ class FirstDeliveries:
     so late that its slot is forgotten is kept: it may be a repeat, but it is never lost.
     """
 
-    def __init__(self, records: DataFrame, key: str, horizon: timedelta | None = None) -> None:
-        carried = records.select(key, F.struct(*records.columns).alias("record"))
+    def __init__(
+        self,
+        records: DataFrame,
+        *key: str,
+        horizon: timedelta | None = None,
+        order: Sequence[str] = DELIVERY_ORDER,
+    ) -> None:
+        self._order = order
+        carried = records.select(*key, F.struct(*records.columns).alias("record"))
         if horizon is None:
-            so_far = records.groupBy(key).count()
+            so_far = records.groupBy(*key).count()
         else:
             so_far = _deliveries_in_two_slots(records, key, horizon)
             slot = units_since_epoch(F.col("record.appended_at"), horizon)
@@ -69,7 +67,7 @@ class FirstDeliveries:
 
     def pick(self, batch: DataFrame) -> DataFrame:
         """Reduce a micro-batch of ``stream`` to the first record of each new key."""
-        order = F.struct(*(F.col("record")[name] for name in DELIVERY_ORDER))
+        order = F.struct(*(F.col("record")[name] for name in self._order))
         first = F.min_by("record", F.when(F.isnotnull("record"), order))
         is_new = F.count("record") >= F.zeroifnull(F.max("count"))
         return (
@@ -80,11 +78,23 @@ class FirstDeliveries:
         )
 
 
-def _deliveries_in_two_slots(records: DataFrame, key: str, slot: timedelta) -> DataFrame:
+def _deliveries_in_two_slots(records: DataFrame, key: Sequence[str], slot: timedelta) -> DataFrame:
     two_slots = F.window("event_time", duration(2 * slot), duration(slot))
     later_slot = units_since_epoch(from_instant(F.col("window.start")), slot) + 1
-    counts = with_watermark(records, "appended_at", slot).groupBy(key, two_slots).count()
-    return counts.select(key, later_slot.alias("slot"), "count")
+    counts = with_watermark(records, "appended_at", slot).groupBy(*key, two_slots).count()
+    return counts.select(*key, later_slot.alias("slot"), "count")
+
+
+def start_on_new_posts(
+    posts: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
+) -> StreamingQuery:
+    """Hand over each archived post once, however late it is. Select the needed columns first."""
+    firsts = FirstDeliveries(posts, "post_id", order=["post_id"])
+
+    def handle_new(batch: DataFrame, number: int) -> None:
+        on_cached_batch(handle)(firsts.pick(batch), number)
+
+    return start_batches(firsts.stream, handle_new, folder, trigger, LARGE_STATE)
 
 
 class RunningTotals:

@@ -1,7 +1,5 @@
 """The sources, sinks and state of the core jobs, each run on its own and read back."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +12,11 @@ from moodwire.plans.inputs import lexicon_classifier
 from moodwire.schemas import DELIVERY_ORDER
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.csv_files import read_numbered_lines, write_export
-from moodwire.sources.replay import Batching
 from moodwire.sources.tables import read_table, stream_table, table_path
 from moodwire.sources.topics import FolderTopic
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import replay_tables
 from moodwire.streaming.ingest import as_messages
+from moodwire.streaming.intake import drain_tables
 from moodwire.streaming.live_counts import PublishedCountsJob, live_counts
 from moodwire.streaming.run import (
     DRAIN,
@@ -46,9 +43,8 @@ def source_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def source_bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the stored topic in batches of at most a quarter of it, and list their sizes."""
+    """Drain the stored topic in batches of about a quarter of it, and list their sizes."""
     folder = new_folder(spark, "bounded-batches")
-    quarter = math.ceil(read_table(spark, data_dir, "topic_records").count() / 4)
     sizes = BatchTable(spark, folder, "batch BIGINT, records BIGINT")
 
     def measure(batch: DataFrame, number: int) -> None:
@@ -57,8 +53,7 @@ def source_bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(records: DataFrame, trigger: Trigger) -> StreamingQuery:
         return start_batches(records, measure, folder, trigger)
 
-    batching = Batching(max_records=max(1, quarter), ordered=False)
-    replay_tables(start, spark, data_dir, "topic_records", batching=batching)
+    drain_tables(start, spark, data_dir, "topic_records", batches=4)
     return sizes.read()
 
 
@@ -108,7 +103,7 @@ def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         handle = unless_written(updates, record)
         return start_batches(live_counts(records, classifier), handle, folder, trigger, SMALL_STATE)
 
-    replay_tables(start, spark, data_dir, "topic_records")
+    drain_tables(start, spark, data_dir, "topic_records")
     return updates.read()
 
 
@@ -127,5 +122,5 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         handle = unless_written(kept, keep)
         return start_batches(firsts.stream, handle, folder, trigger, LARGE_STATE)
 
-    replay_tables(start, spark, data_dir, "topic_records")
+    drain_tables(start, spark, data_dir, "topic_records", ordered=True)
     return kept.read()

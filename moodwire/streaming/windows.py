@@ -14,18 +14,12 @@ from moodwire.operators.messages import live_view
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.merged_table import MergedTable
+from moodwire.sources.tables import empty_table
 from moodwire.sources.workspace import new_folder
-from moodwire.streaming.captures import replay_tables
-from moodwire.streaming.run import (
-    KEEP_RUNNING,
-    LARGE_STATE,
-    SMALL_STATE,
-    Trigger,
-    on_cached_batch,
-    start_batches,
-    unless_written,
-)
-from moodwire.streaming.state import MAX_DISORDER, new_posts
+from moodwire.streaming.intake import drain_tables
+from moodwire.streaming.run import KEEP_RUNNING, SMALL_STATE, Trigger, start_batches, unless_written
+from moodwire.streaming.state import start_on_new_posts
 
 QUARTER_HOUR = timedelta(minutes=15)
 
@@ -49,34 +43,35 @@ class HourlyCountsJob:
         folder: str,
         classifier: PostClassifier,
         grace: timedelta = HOUR,
-        max_disorder: timedelta = MAX_DISORDER,
     ) -> None:
         self._folder = folder
         self._classifier = classifier
         self._grace = grace
-        self._max_disorder = max_disorder
-        self.increments = BatchTable(spark, f"{folder}/counts", self.COUNTS)
+        self.counts = MergedTable(spark, f"{folder}/counts", _add_up_hours)
         self.late_posts = BatchTable(spark, f"{folder}/late", self.POST)
 
     def start(self, posts: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
-        """Start or resume on a stream of posts in order of arrival."""
+        """Start or resume on a stream of posts."""
         usable = posts.where(F.isnotnull("text") & F.isnotnull("created_at"))
         classified = self._classifier.classify(usable).select(self.late_posts.schema.names)
-        distinct = new_posts(classified, self._max_disorder)
-        handle = on_cached_batch(self._write)
-        return start_batches(distinct, handle, self._folder, trigger, LARGE_STATE)
+        return start_on_new_posts(classified, self._write, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Read the on-time (``count``) and ``late`` posts of every hour so far."""
-        hours = self.increments.read().groupBy("hour_start", *CLASS_GROUP)
-        return hours.agg(*sums_or_zero("count", "late"))
+        if not self.counts.next_version():
+            return empty_table(self.late_posts.spark, self.COUNTS)
+        return self.counts.read()
 
     def _write(self, posts: DataFrame, number: int) -> None:
         late = F.col("received_at") > F.col("created_at") + self._grace
         hours = posts.groupBy(hour_start(F.col("created_at")).alias("hour_start"), *CLASS_GROUP)
         counts = hours.agg(F.count_if(~late).alias("count"), F.count_if(late).alias("late"))
         self.late_posts.write(posts.where(late), number)
-        self.increments.write(counts.coalesce(1), number)
+        self.counts.add(counts, number)
+
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", *CLASS_GROUP).agg(*sums_or_zero("count", "late"))
 
 
 class SlidingMoodJob:
@@ -126,7 +121,7 @@ class SlidingMoodJob:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into hourly counts that tell on-time posts from late ones."""
     job = HourlyCountsJob(spark, new_folder(spark, "hourly"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "posts")
+    drain_tables(job.start, spark, data_dir, "posts", ordered=True)
     return job.read()
 
 
@@ -134,5 +129,5 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored topic into one-hour windows that start every 15 minutes."""
     job = SlidingMoodJob(spark, new_folder(spark, "sliding"), lexicon_classifier(spark, data_dir))
-    replay_tables(job.start, spark, data_dir, "topic_records")
+    drain_tables(job.start, spark, data_dir, "topic_records", ordered=True)
     return job.read()

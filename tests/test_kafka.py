@@ -3,6 +3,7 @@
 import json
 from datetime import UTC
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -90,6 +91,25 @@ def test_kafka_is_read_from_the_start_and_written_safely():
     assert safe.items() <= topic.writer_options().items()
 
 
+def test_counts_go_to_kafka_as_updates_of_one_value_column(
+    spark, tmp_path, folder, classifier, monkeypatch
+):
+    writer, written = Mock(), []
+    for step in ("outputMode", "format", "options", "option", "trigger"):
+        getattr(writer, step).return_value = writer
+    records = Inbox(spark, tmp_path, "topic_records").stream
+    noting = property(lambda messages: written.append(messages.dtypes) or writer)
+    monkeypatch.setattr(type(records), "writeStream", noting)
+    results = KafkaTopic("a:9092", "counts")
+    PublishedCountsJob(classifier, results, folder).start(records)
+    assert written == [[("value", "string")]]
+    writer.outputMode.assert_called_once_with("update")
+    writer.format.assert_called_once_with("kafka")
+    writer.option.assert_called_once_with("checkpointLocation", folder)
+    wanted = {"kafka.bootstrap.servers": "a:9092", "topic": "counts", "kafka.acks": "all"}
+    assert wanted.items() <= writer.options.call_args.kwargs.items()
+
+
 def test_kafka_rows_become_topic_records(spark):
     actual = from_kafka(table(spark, KAFKA_ROW, [(None, b"x", "posts", 3, 9, APPENDED)]))
     expected = table(spark, "topic_records", [record(9, "x", at(days=1), partition=3)])

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,36 @@ def test_totals_fall_when_a_post_is_deleted(spark, topic, folder, classifier, cr
     assert tuples(job.totals.read()) == [("Corv", 1, 0, 2), ("Nuvel", 3, 1, 0)]
 
 
+def test_a_post_is_withdrawn_from_where_it_was_counted(spark, topic, folder, classifier):
+    job = DistinctCountsJob(spark, folder, classifier, honour_deletes=True)
+    topic.feed(job, record(5, message(1, "good")))
+    topic.feed(job, record(0, message(1, "Corv bad")))
+    topic.feed(job, record(1, delete_notice(1)))
+    assert tuples(job.totals.read()) == [("Nuvel", 3, 0, 1)]
+    # State that holds no time cannot be upset by a clock that is set back.
+    state = spark.read.format("statestore").load(checkpoint_in(folder))
+    assert "timestamp" not in state.schema.simpleString()
+
+
+@pytest.mark.parametrize(
+    ("make_job", "columns", "expected"),
+    [
+        (HourlyCountsJob, ("hour_start", "count"), [(at(), 3), (at(days=5), 1)]),
+        (SessionsJob, ("last_at", "posts"), [(at(minutes=50), 3), (at(days=5), 1)]),
+        (partial(AlertsJob, rule=AlertRule(3)), ("opened_hour", "peak_share"), [(at(), 2 / 3)]),
+    ],
+    ids=["hourly", "sessions", "alerts"],
+)
+def test_a_post_days_out_of_order_counts_once(
+    spark, posts, folder, classifier, make_job, columns, expected
+):
+    job, late = make_job(spark, folder, classifier), post(4, "bad", at(minutes=25))
+    posts.feed(job, post(1, "bad"), post(2, "x", at(minutes=50)), post(3, "x", at(days=5)))
+    posts.feed(job, late, post(1, "bad"))
+    posts.feed(job, late)
+    assert tuples(job.read().groupBy(columns[0]).sum(columns[1])) == expected
+
+
 def test_scored_records_and_their_totals_stay_in_step(spark, topic, folder, classifier, crash):
     job = ScoringJob(spark, folder, classifier)
     topic.feed(job, record(0, message(1, "Corv bad")), record(1, "{}"))
@@ -172,6 +203,7 @@ def test_readings_match_an_earlier_or_later_post(spark, posts, tmp_path, classif
     readings.add((2, at(hours=6), 100), (2, at(hours=7), 500), (3, at(), 99))
     job.start(posts.stream, readings.stream, DRAIN).awaitTermination()
     assert tuples(job.read()) == []
+    waiting_files = job.waiting.read().inputFiles()
     crash()
     posts.add(post(2, "bad", received_at=at(days=30)))
     readings.add((1, at(hours=2), 120), (1, at(hours=1), 110), (1, at(seconds=-1), 900))
@@ -180,7 +212,8 @@ def test_readings_match_an_earlier_or_later_post(spark, posts, tmp_path, classif
         (1, "Nuvel", 3, at(hours=1), 120),
         (2, "Nuvel", 1, at(hours=6), 100),
     ]
-    assert tuples(job.waiting.read()) == []
+    assert tuples(job.waiting.read()) == [(2, at(hours=6), 100), (2, at(hours=7), 500)]
+    assert set(waiting_files) < set(job.waiting.read().inputFiles())
 
 
 def test_replayed_totals_do_not_set_the_table_back(spark, tmp_path, folder, crash):

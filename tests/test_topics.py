@@ -1,16 +1,16 @@
-"""Folder topics and replayed captures."""
+"""Folder topics, and reading them in bounded, ordered batches."""
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moodwire.sources.replay import Batching
 from moodwire.sources.topics import FolderTopic
-from moodwire.streaming.captures import drain_tables, replay_captures
+from moodwire.streaming.intake import Batching, drain_tables, start_on_sources
 from moodwire.streaming.run import DRAIN, start_batches
-from tests.support.rows import at, post, record, table, tuples, write_table
+from tests.support.rows import Inbox, at, post, record, table, tuples, write_table
 
 
 class Collector:
@@ -24,6 +24,10 @@ class Collector:
         self.batches_at_starts.append(len(self.batches))
         return start_batches(stream, self._note, self._folder, trigger)
 
+    def drain(self, spark, batching, **sources):
+        *_, running = start_on_sources(self.start, spark, sources, self._folder, batching, DRAIN)
+        running.awaitTermination()
+
     def _note(self, batch, number):
         if number == self._fail_at:
             self._fail_at = None
@@ -32,32 +36,40 @@ class Collector:
 
 
 def test_a_folder_topic_is_compressed_and_read_in_bounded_batches(spark, tmp_path, folder):
-    topic = FolderTopic(str(tmp_path / "topic"), file_records=2)
+    topic = FolderTopic(str(tmp_path / "topic"))
     topic.append(table(spark, "topic_records", [record(n, "x") for n in range(10)]).coalesce(1))
     job = Collector(folder, "log_offset")
-    job.start(topic.read_stream(spark, batch_records=5), DRAIN).awaitTermination()
-    assert list(map(len, job.batches)) == [4, 4, 2]
+    job.drain(spark, Batching(4), topic_records=topic)
+    assert sorted(map(len, job.batches)) == [2, 4, 4]
     part = pq.read_metadata(next((tmp_path / "topic").glob("*.parquet")))
     assert part.row_group(0).column(0).compression == "SNAPPY"
+    with pytest.raises(ValueError, match="under 4 records"):
+        job.drain(spark, Batching(3), topic_records=topic)
+    with pytest.raises(ValueError, match="with a batch size"):
+        job.drain(spark, Batching(), topic_records=topic)
 
 
-def test_a_replay_keeps_order_and_bound_across_a_failure(spark, tmp_path, folder):
-    rows = [record(offset, None, at(hours=offset // 30)) for offset in range(40)]
-    capture = write_table(tmp_path / "capture", "topic_records", Random(5).sample(rows, 40))
-    job = Collector(folder, "log_offset", fail_at=2)
-
-    def replay():
-        paths = {"topic_records": capture}
-        replay_captures(job.start, spark, paths, str(tmp_path / "replay"), Batching(7))
-
+def test_order_and_bound_hold_across_files_and_a_failure(spark, tmp_path, folder):
+    rows = Random(5).sample([record(n, None, at(hours=n // 30)) for n in range(40)], 40)
+    topic, job = Inbox(spark, tmp_path, "topic_records"), Collector(folder, "log_offset", fail_at=2)
+    for part in range(3):
+        topic.add(*rows[part::3])
     with pytest.raises(StreamingQueryException, match="made to fail"):
-        replay()
-    replay()
-    replay()
-    assert [offset for batch in job.batches for offset in batch] == list(range(40))
+        job.drain(spark, Batching(7, ordered=True), topic_records=str(topic.path))
+    topic.add(record(40, None, at(hours=2)))
+    job.drain(spark, Batching(7, ordered=True), topic_records=str(topic.path))
+    assert [offset for batch in job.batches for offset in batch] == list(range(41))
     assert max(map(len, job.batches)) == 7
 
 
+def test_a_restored_file_is_read_however_old_its_date(spark, tmp_path, folder):
+    topic, job = Inbox(spark, tmp_path, "topic_records"), Collector(folder, "log_offset")
+    topic.feed(job, record(1, None))
+    os.utime(write_table(topic.path / "old.parquet", "topic_records", [record(0, None)]), (1, 1))
+    topic.feed(job)
+    assert job.batches == [[1], [0]]
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_a_drained_table_is_stopped_with_input_left_and_read_once(spark, tmp_path, folder, parts):
     (tmp_path / "posts.parquet").mkdir()
@@ -65,14 +77,14 @@ def test_a_drained_table_is_stopped_with_input_left_and_read_once(spark, tmp_pat
         rows = [post(post_id, "x") for post_id in range(part, 20, parts)]
         write_table(tmp_path / "posts.parquet" / f"{part}.parquet", "posts", rows)
     job = Collector(folder, "post_id")
-    drain_tables(job.start, spark, str(tmp_path), "posts")
-    assert sorted(post_id for batch in job.batches for post_id in batch) == list(range(20))
-    assert 0 < job.batches_at_starts[1] < len(job.batches)
+    drain_tables(job.start, spark, str(tmp_path), "posts", ordered=True)
+    assert job.batches == [list(range(10)), list(range(10, 20))]
+    assert job.batches_at_starts == [0, 1]
 
 
 @pytest.mark.parametrize("ordered", [True, False])
 def test_copies_of_one_row_do_not_burst_a_batch(spark, tmp_path, folder, ordered):
-    paths = {"posts": write_table(tmp_path / "capture", "posts", [post(1, "x")] * 10)}
+    capture = write_table(tmp_path / "capture", "posts", [post(1, "x")] * 10)
     job = Collector(folder, "post_id")
-    replay_captures(job.start, spark, paths, str(tmp_path / "replay"), Batching(4, ordered=ordered))
-    assert list(map(len, job.batches)) == [4, 4, 2]
+    job.drain(spark, Batching(4, ordered), posts=capture)
+    assert sorted(map(len, job.batches)) == [2, 4, 4]
