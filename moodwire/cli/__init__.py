@@ -10,6 +10,7 @@ from moodwire.cli import batch, streams
 from moodwire.cli.arguments import spark_settings
 from moodwire.plans.report import RefusedFilesError
 from moodwire.session import build_session
+from moodwire.sources.workspace import freeing_stages
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -22,7 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("moodwire").setLevel(logging.INFO)
     try:
-        options.run(build_session(f"moodwire {options.command}", dict(options.conf)), options)
+        spark = build_session(f"moodwire {options.command}", dict(options.conf))
+        freeing_stages(options.run)(spark, options)
     except RefusedFilesError as refusal:
         print(refusal, file=sys.stderr)
         return 1

@@ -13,7 +13,7 @@ from moodwire.functions.sentiment import CLASSES, VERY_NEGATIVE
 from moodwire.learning.sentence_model import LearnedScorer
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.scorers import LexiconScorer, PythonModelScorer, WordModelScorer
-from moodwire.sources.lexicons import read_lexicon
+from moodwire.sources.lexicons import english_lexicon, read_lexicon
 from moodwire.sources.tables import read_table_at
 from moodwire.sources.topics import Topic, open_topic
 
@@ -108,8 +108,8 @@ def from_topic(parser: ArgumentParser) -> None:
 
 def scoring(parser: ArgumentParser) -> None:
     """Take what ``classifier_of`` needs."""
-    scorer = parser.add_mutually_exclusive_group(required=True)
-    scorer.add_argument("--lexicon", help=LEXICON_HELP)
+    scorer = parser.add_mutually_exclusive_group()
+    scorer.add_argument("--lexicon", help=f"{LEXICON_HELP}; by default one for English")
     scorer.add_argument("--word-model", help="Parquet table (token, w0, ..., w4)")
     scorer.add_argument("--learned-model", help="folder that the train command wrote")
     scorer.add_argument("--python-model", help="module:function that loads a model of your own")
@@ -125,9 +125,11 @@ def classifier_of(spark: SparkSession, options: Namespace) -> PostClassifier:
     elif options.word_model:
         scorer = WordModelScorer(read_table_at(spark, options.word_model, "model_weights"))
     elif options.learned_model:
-        scorer = LearnedScorer(options.learned_model)
-    else:
+        scorer = LearnedScorer(spark, options.learned_model)
+    elif options.python_model:
         scorer = PythonModelScorer(resolve_name(options.python_model))
+    else:
+        scorer = LexiconScorer(english_lexicon(spark))
     return PostClassifier(scorer, options.keywords, options.empty_class)
 
 

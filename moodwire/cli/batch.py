@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.catalog import named_queries
 from moodwire.cli.arguments import (
     LEXICON_HELP,
+    TOPIC_HELP,
     Commands,
     argument,
     classifier_of,
     count,
     from_table,
     from_topic,
+    required,
     scoring,
     to_folder,
     topic_at,
@@ -21,17 +23,24 @@ from moodwire.cli.arguments import (
 )
 from moodwire.learning.sentence_model import train_sentence_model
 from moodwire.plans import counts, export_table
+from moodwire.plans.job_health import consumer_lag, reconcile_job
+from moodwire.plans.originals import recover_originals
 from moodwire.plans.report import run_folder_report, run_report
 from moodwire.plans.rescoring import ScoreStore
 from moodwire.plans.seen_ids import SeenIds
 from moodwire.plans.stored_posts import Engagement, StandingPosts, TypedPosts
 from moodwire.sources.csv_files import read_numbered_lines
 from moodwire.sources.lexicons import read_lexicon
+from moodwire.sources.merged_table import MergedTable
+from moodwire.sources.progress import SavedProgress
 from moodwire.sources.tables import read_table_at
+from moodwire.streaming.compaction import FILE_RECORDS, CompactedArchive
 
 command = Commands()
 
 shown_rows = count("--rows", "rows to print", 20)
+compacting = argument("--compact", "afterwards, merge all loads into one", action="store_true")
+from_checkpoint = required("--checkpoint", "the job's --checkpoint, or _checkpoint in its --output")
 
 
 def _from_exports(parser: ArgumentParser) -> None:
@@ -51,13 +60,28 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     return topic_at(options, options.source).read(spark)
 
 
-@command(_from_exports, argument("--strict", "fail if any line is bad", action="store_true"))
+def _finish_load(table: MergedTable, options: Namespace) -> None:
+    if options.compact:
+        table.compact()
+    _name_superseded(table.outdated_folders())
+
+
+def _name_superseded(paths: list[str]) -> None:
+    for path in paths:
+        print(f"Superseded, and safe to delete: {path}")
+
+
+@command(
+    _from_exports,
+    required("--refused", "folder in which each run lists the files that it refuses"),
+    argument("--strict", "fail if any line is bad", action="store_true"),
+)
 def report(spark: SparkSession, options: Namespace) -> None:
     """Validate export files and print their totals per keyword."""
     if options.csv:
-        run_folder_report(spark, options.csv, options.keywords, options.strict)
+        run_folder_report(spark, options.csv, options.refused, options.keywords, options.strict)
     else:
-        run_report(_export_lines(spark, options), options.keywords, options.strict)
+        run_report(_export_lines(spark, options), options.refused, options.keywords, options.strict)
 
 
 @command(_from_exports, to_folder)
@@ -79,31 +103,36 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     counts.backfill(_records(spark, options), classifier_of(spark, options), options.output, *days)
 
 
-@command(from_topic, to_folder)
+@command(from_topic, to_folder, compacting)
 def load_posts(spark: SparkSession, options: Namespace) -> None:
     """Merge topic records into the typed table of posts."""
-    TypedPosts(spark, options.output).add(_records(spark, options))
+    posts = TypedPosts(spark, options.output)
+    posts.add(_records(spark, options))
+    _finish_load(posts.table, options)
 
 
-@command(from_topic, to_folder, scoring)
+@command(from_topic, to_folder, scoring, compacting)
 def load_standing_posts(spark: SparkSession, options: Namespace) -> None:
     """Merge topic records into the table of classified posts, honouring delete notices."""
-    table = StandingPosts(spark, options.output, classifier_of(spark, options))
-    table.add(_records(spark, options))
+    posts = StandingPosts(spark, options.output, classifier_of(spark, options))
+    posts.add(_records(spark, options))
+    _finish_load(posts.table, options)
 
 
 @command(
     argument("--posts", "Parquet file or folder of posts"),
     argument("--readings", "Parquet file or folder of engagement_updates"),
     to_folder,
+    compacting,
 )
 def load_engagement(spark: SparkSession, options: Namespace) -> None:
     """Merge posts, readings or both into the table of current likes and reposts."""
-    table = Engagement(spark, options.output)
+    engagement = Engagement(spark, options.output)
     if options.posts:
-        table.add_posts(read_table_at(spark, options.posts, "posts"))
+        engagement.add_posts(read_table_at(spark, options.posts, "posts"))
     if options.readings:
-        table.add(read_table_at(spark, options.readings, "engagement_updates"))
+        engagement.add(read_table_at(spark, options.readings, "engagement_updates"))
+    _finish_load(engagement.table, options)
 
 
 @command(from_table("posts"), to_folder, scoring)
@@ -139,6 +168,40 @@ def load_seen_ids(spark: SparkSession, options: Namespace) -> None:
     days.orderBy("day").show(options.rows)
 
 
+@command(from_topic, to_folder, scoring)
+def load_originals(spark: SparkSession, options: Namespace) -> None:
+    """Write the table of the posts that are quoted in the topic's reposts."""
+    recover_originals(_records(spark, options), classifier_of(spark, options), options.output)
+
+
+@command(
+    required("--archive", "folder that the archive command writes"),
+    count("--file-records", "most records in a merged file", FILE_RECORDS),
+)
+def compact_archive(spark: SparkSession, options: Namespace) -> None:
+    """Merge the archive's small files, erase deleted posts, and name the files to delete."""
+    archive = CompactedArchive(spark, options.archive)
+    archive.compact(options.file_records)
+    _name_superseded(archive.superseded())
+
+
+@command(from_topic, from_checkpoint, shown_rows)
+def lag(spark: SparkSession, options: Namespace) -> None:
+    """Show how far a stopped or running job is behind its topic, the worst partitions first."""
+    records = _records(spark, options)
+    behind = consumer_lag(SavedProgress(spark, options.checkpoint).positions(records), records)
+    behind.orderBy(behind.unread.desc(), "partition_no").show(options.rows)
+
+
+@command(from_topic, required("--results", TOPIC_HELP), from_checkpoint, scoring, shown_rows)
+def reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Check a job's published totals against a recount of what it has read."""
+    progress = SavedProgress(spark, options.checkpoint)
+    messages, records = topic_at(options, options.results).read(spark), _records(spark, options)
+    checked = reconcile_job(progress, messages, records, classifier_of(spark, options))
+    checked.orderBy(checked.status == "ok", "key_word", "sentiment").show(options.rows)
+
+
 @command(from_table("labeled_sentences"), to_folder)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn a sentence model for --learned-model from hand-rated sentences."""

@@ -22,6 +22,12 @@ def as_long(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def as_written_long(value: Column) -> Column:
+    """Read a 64-bit integer that is written in plain digits, quoted or not."""
+    quoted = F.regexp_substr(as_string(value), F.lit(JSON_INTEGER))
+    return F.coalesce(as_long(value), quoted.try_cast("bigint"))
+
+
 def as_count(value: Column) -> Column:
     """Read a number, quoted or not, cut toward zero, if it fits 32 bits."""
     written = value.try_cast("string")

@@ -11,6 +11,7 @@ from moodwire.functions.json_values import (
     as_count,
     as_long,
     as_string,
+    as_written_long,
     integer_as_written,
     is_object,
 )
@@ -36,6 +37,10 @@ MESSAGE_SCHEMA = {
     "reply_count": Field("reply_count", as_long),
     "user_id": Field("user", as_long, "$.id"),
     "repost_of_id": Field("retweeted_status", as_long, "$.id"),
+    "reposted_text": Field("retweeted_status", as_string, "$.text"),
+    "written_id": Field("id", as_written_long),
+    "written_id_str": Field("id_str", as_written_long),
+    "written_repost_of_id": Field("retweeted_status", as_written_long, "$.id"),
     "is_delete_notice": Field("delete", is_object),
     "deleted_id": Field("delete", as_long, "$.status.id"),
     "is_limit_notice": Field("limit", is_object),

@@ -9,5 +9,5 @@ WITH texts AS (
     WHERE id_str IS NOT NULL AND text IS NOT NULL
 )
 SELECT key_word, cleaned AS tweet, favorite_count AS likes, retweet_count AS rts, sentiment,
-       delivery
+       delivery, id_str, appended_at, partition_no, log_offset
 FROM ${classified_texts}

@@ -1,2 +1,2 @@
 WITH parsed AS ${parsed_records}
-SELECT * EXCLUDE (delivery) FROM ${export_flow}
+SELECT key_word, tweet, likes, rts, sentiment FROM ${export_flow}

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from moodwire.catalog import query
 from moodwire.functions.text import blank_links, clean_for_export, tokens, utf16_length
-from moodwire.operators.classifier import sentence_rows, with_sentences
+from moodwire.operators.classifier import PostClassifier, sentence_rows, with_sentences
 from moodwire.operators.dedup import each_post_once
+from moodwire.operators.scorers import LexiconScorer
 from moodwire.operators.terms import TermList, label_posts
 from moodwire.plans.inputs import lexicon_classifier, word_model_classifier
+from moodwire.sources.lexicons import english_lexicon
 from moodwire.sources.tables import read_table
 
 
@@ -36,6 +38,14 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("post_id", "key_word", "score", "sentiment")
 
 
+@query
+def score_with_default_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify each post with the ready-made English lexicon, so that nothing need be supplied."""
+    classifier = PostClassifier(LexiconScorer(english_lexicon(spark)))
+    classified = classifier.classify_posts(read_table(spark, data_dir, "posts"))
+    return classified.select("post_id", "key_word", "sentiment")
+
+
 @query
 def score_with_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each post with the user's word model, keeping the margin by which its class won."""

@@ -19,6 +19,10 @@ TABLES = {
     "feed_lines": "line_id BIGINT, connection_id BIGINT, received_at TIMESTAMP_NTZ, message STRING",
     "export_lines": "file_id BIGINT, line_no BIGINT, line STRING",
     "count_messages": "run_id BIGINT, appended_at TIMESTAMP_NTZ, value STRING",
+    "run_messages": "run_id BIGINT, appended_at TIMESTAMP_NTZ, value STRING",
+    "saved_offsets": (
+        "run_id BIGINT, partition_no BIGINT, saved_at TIMESTAMP_NTZ, next_offset BIGINT"
+    ),
     "engagement_updates": (
         "post_id BIGINT, seen_at TIMESTAMP_NTZ, favorite_count INT, retweet_count INT"
     ),

@@ -103,6 +103,13 @@ class OwnFolder:
         """Remove the folder with all that was put in it."""
         self._system.delete(self._location, True)
 
+    def remove_part(self, path: str) -> None:
+        """Remove one of the files or folders that were put in it."""
+        _, found, inside = path.partition(f"/{self.name}/")
+        if not found or ".." in inside.split("/"):
+            raise ValueError(f"{path} is not inside {self.path}")
+        self._system.delete(self._location.suffix(f"/{inside}"), True)
+
 
 @contextmanager
 def atomic_folder(spark: SparkSession, target: str) -> Iterator[str]:

@@ -121,6 +121,8 @@ def build():
         "lexicon": [*LEXICON.items(), ("Spoke", 5), ("not good", -5), ("don't", -1), ("", 1)],
         "lexicon_edits": edits,
         "keyword_rules": RULES,
+        "run_messages": _count_messages(random),
+        "saved_offsets": _saved_offsets(random),
         "model_weights": [*weights, ("great", 0, 0, 0, -INT_MAX, INT_MAX)],
     }
 
@@ -205,6 +207,15 @@ def _count_messages(random):
     ]
 
 
+def _saved_offsets(random):
+    offsets = [None, -1, 0, 3, 40, 2**16, 2**17 + 30, 2**33 + 9, 2**40]
+    return [
+        (run, partition, at(hours=random.randrange(24, 28)), random.choice(offsets))
+        for run in (1, -1, 2**40, 5)
+        for partition in random.choices([0, 1, 5, 9], k=12)
+    ]
+
+
 def _readings(random):
     counts = [None, 0, 99, 100, 150, INT_MAX]
     rows = [

@@ -1,5 +1,6 @@
 """The subcommands, nearly all run in the tests' own session."""
 
+import math
 import re
 import signal
 import sys
@@ -12,7 +13,18 @@ import pytest
 from moodwire.catalog import named_queries
 from moodwire.cli import main
 from moodwire.functions.formats import EXPORT_HEADER
-from tests.support.rows import LEXICON, at, feed_line, message, post, record, tuples, write_tables
+from moodwire.sources.csv_files import read_export
+from tests.support.rows import (
+    LEXICON,
+    at,
+    feed_line,
+    message,
+    post,
+    record,
+    tuples,
+    write_table,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +61,8 @@ def test_the_four_core_jobs_work_together_with_other_keywords(spark, run, folder
     terms = "--terms tea coffee"
     run(f"ingest --source @feed_lines --destination OUT/topic --checkpoint OUT/a {terms} --drain")
     run(f"publish-counts {scoring} --destination OUT/results --checkpoint OUT/b --drain")
-    run(f"export {scoring} --output OUT/csv --replay OUT/replay --batch-size 2")
-    assert run("report --csv OUT/csv --keywords Tea,Coffee --strict") == 0
+    run(f"export {scoring} --output OUT/csv --batch-size 2 --drain")
+    assert run("report --csv OUT/csv --keywords Tea,Coffee --strict --refused OUT/c") == 0
     assert capsys.readouterr().out.splitlines()[1:] == [
         "There are 1 tweets about Tea, 0 are negative, 1 are positive",
         "There are 1 tweets about Coffee, 1 are negative, 0 are positive",
@@ -60,43 +72,88 @@ def test_the_four_core_jobs_work_together_with_other_keywords(spark, run, folder
     assert tuples(results, "value") == [(b"Coffee,1,1",), (b"Tea,3,2",)]
 
 
+def test_the_export_of_an_ingested_feed_is_the_same_for_every_batch_size(spark, run, folder):
+    Path(folder, "feed").mkdir(parents=True)
+    tracking = "--checkpoint OUT/a --terms tea --drain"
+    # The newest file holds the first deliveries, and the copies differ in their likes.
+    for part in (2, 1, 0):
+        lines = [feed_line(3 * part + n, message(n, "tea", favorite_count=part)) for n in range(3)]
+        write_table(f"{folder}/feed/{2 - part}.parquet", "feed_lines", lines)
+        run(f"ingest --source OUT/feed --destination OUT/topic {tracking}")
+    for size in (2, 4, 9):
+        run(f"export --source OUT/topic --output OUT/{size} --batch-size {size} --drain")
+        assert tuples(read_export(spark, f"{folder}/{size}"), "likes") == [(0,)] * 3
+        assert len(list(Path(folder, str(size)).glob("batch-*"))) == math.ceil(9 / size)
+    run("export --source OUT/topic --output OUT/all --key id_str favorite_count --drain")
+    assert read_export(spark, f"{folder}/all").count() == 9
+
+
+FEED = "--source @feed_lines --lexicon @lexicon --keywords Tea,X"
+TOPIC, POSTS = "--source @topic_records --lexicon @lexicon", "--source @posts --lexicon @lexicon"
+# A command line, the subfolder of its result, and the sorted values of an expression there.
+JOBS = [
+    (f"feed-to-report {FEED} --batch-size 1", "topic", "log_offset", [0, 1]),
+    (f"feed-to-counts {FEED} --drain", "results", "value", [b"Tea,3,2"]),
+    ("route --source @feed_lines --rules @keyword_rules --drain", "", "label", ["Tea", "Tea"]),
+    ("archive --source @topic_records --batch-size 2 --drain", "", "log_offset", [0, 1, 2]),
+    ("drop-repeats --source @topic_records --horizon 5 --drain", "", "log_offset", [0, 2]),
+    (
+        "score --source @topic_records --word-model @model_weights --drain",
+        "scored",
+        "sentiment",
+        [2, 3, 3],
+    ),
+    (
+        f"distinct-counts {TOPIC} --deletes --drain",
+        "totals",
+        "(sentiment, count)",
+        [(1, 1), (3, 1)],
+    ),
+    (f"sliding-mood {TOPIC} --step 30 --drain", "windows", "(posts, positive)", [(3, 2)] * 2),
+    (f"hourly-counts {POSTS} --grace 5 --drain", "counts", "hour_start", [at(), at(hours=5)]),
+    (f"sessions {POSTS} --gap 10 --drain", "closed", "(last_at, negative)", [(at(), 1)]),
+    (f"alerts {POSTS} --min-posts 1 --drain", "events", "(hour, event)", [(at(), "opened")]),
+    (f"rising-posts {POSTS} --readings @engagement_updates --drain", "matches", "likes", [500]),
+    ("latest-counts --source @count_messages --drain", "table", "(key_word, count)", [("Corv", 1)]),
+    ("load-exports --lines @export_lines", "table", "(line_no, tweet)", [(2, "x")]),
+    (f"backfill {TOPIC} --first-day 2024-09-07", "", "(sentiment, count)", [(1, 1), (3, 2)]),
+    ("load-posts --source @topic_records", "table", "(id, log_offset)", [(1, 1), (2, 2)]),
+    (f"load-standing-posts {TOPIC}", "table", "(id, delivery.sentiment)", [(1, 3), (2, 1)]),
+    (
+        "load-engagement --posts @posts --readings @engagement_updates --compact",
+        "table",
+        "likes.count",
+        [None, 500],
+    ),
+    (f"load-daily-counts {POSTS}", "table", "(sentiment, count)", [(1, 1), (3, 1)]),
+    (
+        "load-scores --lexicon @lexicon --posts @posts --edits @lexicon_edits",
+        "scores",
+        "(post_id, revision, score)",
+        [(1, 0, -2), (1, 1, 1), (2, 0, 2)],
+    ),
+    ("load-seen-ids --source @topic_records", "", "ids", [2]),
+]
+
+
 @pytest.mark.parametrize(
-    ("line", "result"),
-    [
-        ("feed-to-report --source @feed_lines --lexicon @lexicon --keywords Tea,X", "topic"),
-        (
-            "feed-to-counts --source @feed_lines --lexicon @lexicon --keywords Tea,X --drain",
-            "results",
-        ),
-        ("route --source @feed_lines --rules @keyword_rules --drain", "output=to-Tea"),
-        ("archive --source @topic_records --drain", "day=2024-09-07"),
-        ("drop-repeats --source @topic_records --horizon 5 --drain", ""),
-        ("score --source @topic_records --word-model @model_weights --drain", "scored"),
-        ("distinct-counts --source @topic_records --lexicon @lexicon --deletes --drain", "totals"),
-        ("sliding-mood --source @topic_records --lexicon @lexicon --step 30 --drain", "windows"),
-        ("hourly-counts --source @posts --lexicon @lexicon --grace 5 --drain", "counts"),
-        ("sessions --source @posts --lexicon @lexicon --gap 10 --drain", "closed"),
-        ("alerts --source @posts --lexicon @lexicon --min-posts 1 --drain", "events"),
-        (
-            "rising-posts --source @posts --readings @engagement_updates "
-            "--lexicon @lexicon --drain",
-            "matches",
-        ),
-        ("latest-counts --source @count_messages --drain", "table"),
-        ("load-exports --lines @export_lines", "table"),
-        ("backfill --source @topic_records --lexicon @lexicon --first-day 2024-09-07", ""),
-        ("load-posts --source @topic_records", "table"),
-        ("load-standing-posts --source @topic_records --lexicon @lexicon", "table"),
-        ("load-engagement --posts @posts --readings @engagement_updates", "table"),
-        ("load-daily-counts --source @posts --lexicon @lexicon", "table"),
-        ("load-scores --lexicon @lexicon --posts @posts --edits @lexicon_edits", "scores"),
-        ("load-seen-ids --source @topic_records", ""),
-    ],
-    ids=lambda value: value.partition(" ")[0],
+    ("line", "result", "value", "expected"), JOBS, ids=[job[0].split()[0] for job in JOBS]
 )
-def test_a_job_writes_its_result(spark, run, folder, line, result):
+def test_a_job_writes_its_result(spark, run, folder, line, result, value, expected):
     assert run(f"{line} --output OUT") == 0
-    assert not spark.read.parquet(f"{folder}/{result}", recursiveFileLookup=True).isEmpty()
+    written = spark.read.parquet(f"{folder}/{result}", recursiveFileLookup=True)
+    assert [found for (found,) in tuples(written.selectExpr(value))] == expected
+
+
+def test_a_job_can_be_checked_and_its_archive_compacted(run, capsys):
+    run("archive --source @topic_records --output OUT/raw --batch-size 2 --drain")
+    run("compact-archive --archive OUT/raw")
+    assert capsys.readouterr().out.count("safe to delete") == 2
+    run("lag --source @topic_records --checkpoint OUT/raw/_checkpoint")
+    assert "|0|3|3|0|0|NULL|" in capsys.readouterr().out.replace(" ", "")
+    run(f"publish-counts {TOPIC} --destination OUT/results --checkpoint OUT/a --drain")
+    run(f"reconcile {TOPIC} --results OUT/results --checkpoint OUT/a")
+    assert "|Nuvel|3|2|2|0|ok|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_live_job_prints_its_totals_until_it_is_interrupted(tables, folder):
@@ -137,7 +194,7 @@ def test_a_python_model_is_named_by_its_loader(spark, run, folder, tmp_path):
 
 def test_a_strict_report_ends_with_an_error_status(run, tmp_path, capsys):
     (tmp_path / "bad.csv").write_text(f"{EXPORT_HEADER}\nCorv,x,1,1,9\n")
-    assert run(f"report --strict --csv {tmp_path}") == 1
+    assert run(f"report --strict --refused OUT --csv {tmp_path}") == 1
     assert "bad.csv: line 2 is bad" in capsys.readouterr().err
 
 
