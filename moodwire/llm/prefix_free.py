@@ -47,8 +47,8 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         order = sort_order(keys)
         active, new, places = active[order], changes(keys[order]), np.arange(len(active))
         before = ranks[active]
-        ahead = np.maximum.accumulate(places * new) - np.maximum.accumulate(places * changes(before))
-        ranks[active] = before + ahead
+        tie_start = np.maximum.accumulate(places * changes(before))
+        ranks[active] = before + np.maximum.accumulate(places * new) - tie_start
         alone = new & np.append(new[1:], True)
         active = active[~alone & (left[active] >= known)]
         following = ranks.take(active + known, mode="clip") * (left[active] > known)
@@ -96,7 +96,7 @@ class Parsing:
 
 
 def first_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """List, ascending, where each distinct run of ``length`` >= 8 bytes within a string first is."""
+    """List, ascending, where each distinct substring of ``length`` >= 8 bytes first starts."""
     starts = ranges(bounds[:-1], np.diff(bounds) - length + 1)
     ordered = Parsing.of(data, bounds).sorted_suffixes(starts)
     eights, repeats = np.ascontiguousarray(eight_bytes_at(data)), np.arange(1, len(ordered))

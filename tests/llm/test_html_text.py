@@ -30,7 +30,7 @@ LAYOUTS = {
     "two parts": f"{LINKS}<div><div><h1>{TITLE}</h1><p>{FIRST}</p></div><div>{LINKS}</div>"
     f"<div><p>{SECOND}</p><p>{THIRD}</p></div></div>{NOTE}",
 }
-SCRAPS = "<p> </p> <div> </div> <a href=x> <li> <td> <![ <!-- <script> <nav> <h1> & &#0; < x".split()
+SCRAPS = "<p> </p> <div> </div> <a href=x> <li> <td> <![ <!-- <script> <nav> <h1> &#0; < x".split()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

@@ -63,4 +63,5 @@ def test_recall_against_brute_force(spark, large_tables):
     assert len(found) == len(true)
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(true)
     for row in found:
-        assert row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), 1e-12)
+        distance = math.dist(points[row.query_id], points[row.vec_id])
+        assert row.score == pytest.approx(distance, 1e-12)

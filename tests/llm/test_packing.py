@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ def decoded(sequences):
     pieces = defaultdict(dict)
     for row in sequences:
         ids = np.frombuffer(row.input_ids, "<u2").tolist()
-        for doc_id, piece, *span in zip(row.doc_ids, row.pieces, row.cu_seqlens, row.cu_seqlens[1:]):
+        for doc_id, piece, span in zip(row.doc_ids, row.pieces, pairwise(row.cu_seqlens)):
             pieces[doc_id][piece] = ids[slice(*span)]
     joined = {key: [n for at in range(len(own)) for n in own[at]] for key, own in pieces.items()}
     assert all(ids[-1] == TOKENIZER.end_id for ids in joined.values())

@@ -1,6 +1,7 @@
 import zlib
 from bisect import bisect_left
 from collections import Counter
+from operator import attrgetter
 
 from pyspark.sql import functions as F
 
@@ -62,4 +63,5 @@ def test_the_sample_corpus_is_dealt_evenly_however_it_is_partitioned(spark, smal
     described = {row.doc_id: (row.size, row.text_crc32) for row in rows}
     assert described == {key: (len(data) + 1, zlib.crc32(data)) for key, data in texts.items()}
     again = assign_shards(documents(spark, [(key, "") for key in texts]), 8).collect()
-    assert {(r.doc_id, r.shard, r.slot) for r in again} == {(r.doc_id, r.shard, r.slot) for r in rows}
+    place = attrgetter("doc_id", "shard", "slot")
+    assert set(map(place, again)) == set(map(place, rows))
