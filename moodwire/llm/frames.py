@@ -18,7 +18,7 @@ def set_aside(rows: DataFrame, replaced: Sequence[str] = ()) -> tuple[list[Colum
     In between, an operator can use any name of its own. Columns named in ``replaced`` are left out.
     """
     kept = [(n, name) for n, name in enumerate(rows.columns) if name.lower() not in replaced]
-    aside = [rows[n].alias(f"input_{n}") for n, _ in kept]
+    aside = [F.col(f"`{name.replace('`', '``')}`").alias(f"input_{n}") for n, name in kept]
     return aside, [F.col(f"input_{n}").alias(name) for n, name in kept]
 
 
