@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ UNSEEN_TAGS = set(
     "video".split()
 )
 FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+SCOPES = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
 LISTS = set("blockquote dl figure ol ul".split())
@@ -194,7 +196,8 @@ def _measure(nodes: list[Node]) -> None:
             titled.add(node.parent)
     for node in nodes[1:]:
         # A form or a "has-sidebar" element around the title and most of the text is a mere frame.
-        frame = node in titled and node.tag != "header" and 2 * node.chars > body.chars
+        large = node.tag in SCOPES or 2 * node.chars > body.chars
+        frame = large and node in titled and node.tag != "header"
         node.furniture = node.parent.furniture or (node.furniture and not frame)
         if node.furniture and node.text:
             node.link_chars = node.chars
@@ -212,36 +215,45 @@ def _measure(nodes: list[Node]) -> None:
         node.best = max(rivals, key=lambda rival: rival.density_sum, default=None)
 
 
+def _is_article(node: Node) -> bool:
+    """Tell whether an element, by its tag or by opening with the title, holds a whole article."""
+    opening = next((child.tag for child in node.children if child.density), None)
+    return node.tag == "article" or (opening == "h1" and node.parent is not None)
+
+
 def _declared_article(densest: Node) -> Node | None:
-    """Find the article element that holds the densest subtree, or the densest one inside it."""
+    """Find the article that holds the densest subtree, or that is the densest part of it."""
     around = next((node for node in densest.path() if node.tag == "article"), None)
-    if around:
+    if around := around or next(filter(_is_article, islice(densest.path(), 2)), None):
         return around
-    articles = [child for child in densest.children if child.tag == "article" and child.best]
-    inside = max(articles, key=lambda article: article.best.density_sum, default=None)
     has_own_text = any(child.tag == "p" and child.density for child in densest.children)
-    if inside and (not has_own_text or inside.best.density_sum >= PART_SHARE * densest.density_sum):
-        return inside
-    return None
-
-
-def _parts(densest: Node, threshold: float) -> set[Node]:
-    """Choose the subtrees of an article that no element declares."""
-    above = set(densest.path()) - {densest}
-    scope = next(node for node in densest.path() if node.tag == "main" or not node.parent)
-    parts, pending = {densest}, [scope]
+    parts = [child.best for child in densest.children if child.best]
+    declared = [part for part in parts if "article" in (part.tag, part.parent.tag)]
+    inside = max(declared or parts, key=lambda part: part.density_sum, default=None)
+    if not inside or (has_own_text and 2 * inside.chars < densest.chars - densest.link_chars):
+        return None
+    between = takewhile(lambda node: node is not densest, inside.path())
+    return next(filter(_is_article, between), None)
+
+
+def _continuations(core: Node, threshold: float) -> Iterator[Node]:
+    """Find further runs of paragraphs, looking only below nodes that reach the threshold."""
+    above = set(core.path())
+    pending = [next(node for node in core.path() if node.tag in SCOPES or not node.parent)]
     while pending:
         node = pending.pop()
-        if node.best and node.density >= threshold:
-            prose = node.parent is densest.parent or len(node.best.children) > 1
-            if prose and node.best.density_sum >= PART_SHARE * densest.density_sum:
-                parts.add(node.best)
+        if (part := node.best) and node.density >= threshold:
+            prose = part not in above and sum(child.tag == "p" for child in part.children) > 1
+            if prose and part.density_sum >= PART_SHARE * core.best.density_sum:
+                yield part
             pending += node.children
-    # A title and a lead are short, and stand beside the container of the paragraphs.
-    for node in above:
-        beside = PARAGRAPHS if node is densest.parent and node.parent else {"h1"}
-        parts.update(child for child in node.children if child.tag in beside and child.density)
-    return parts
+
+
+def _title_and_lead(core: Node) -> Iterator[Node]:
+    """Find the short blocks that stand beside the container of an article's paragraphs."""
+    for node in islice(core.path(), 1, None):
+        beside = PARAGRAPHS if node is core.parent and node.parent else {"h1"}
+        yield from (child for child in node.children if child.tag in beside and child.density)
 
 
 def main_text(html: str | None) -> str:
@@ -253,7 +265,8 @@ def main_text(html: str | None) -> str:
         return ""
     threshold = min(node.density for node in densest.path())
     declared = _declared_article(densest)
-    chosen = {declared} if declared else _parts(densest, threshold)
+    chosen = {declared} if declared else {densest, *_title_and_lead(densest)}
+    chosen.update(_continuations(declared or densest, threshold))
     for node in nodes:
         if node.parent in chosen and not node.furniture:
             links = node.link_tags > 1 and node.link_chars > LINK_SHARE * node.chars

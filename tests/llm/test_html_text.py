@@ -27,6 +27,9 @@ LAYOUTS = {
     f"<p>{SECOND}<script>'<p>'</script><form>{NOTE}</form><p hidden>no<p>{THIRD}{LINKS}</article>",
     "framed": f'<form><div class="has-sidebar">{LINKS}<div>{STORY}</div></div></form>',
     "line breaks": f"{LINKS}<div>{TITLE}<br>{FIRST}<br/><br>{SECOND}<hr>{THIRD}</div>{LINKS}",
+    "sections": f"{LINKS}<div><h1>{TITLE}</h1><section><p>{FIRST}<p>{SECOND}</section>"
+    f"<section><p>{THIRD}</section></div><div>{NOTE * 4}</div>",
+    "misleading name": f'<article class="has-comments">{STORY}</article><aside>{REMARKS}</aside>',
     "two parts": f"{LINKS}<div><div><h1>{TITLE}</h1><p>{FIRST}</p></div><div>{LINKS}</div>"
     f"<div><p>{SECOND}</p><p>{THIRD}</p></div></div>{NOTE}",
 }
