@@ -25,6 +25,7 @@ from moodwire.limits import Limit
 from moodwire.llm.arrays import (
     GOLDEN,
     MIXERS,
+    SLICE_BYTES,
     binary_array,
     bounded_slices,
     changes,
@@ -216,9 +217,12 @@ def _list_shared_passages(
         shared = ~np.isin(passages[1], _in_data(rows["spans"], bounds)[0], kind="table")
         owners, starts, ends, anchors = (column[shared] for column in passages)
         sizes = ends - starts + length - 1
-        contents = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
         spans = _span_rows(rows, owners, starts - bounds[owners], ends - bounds[owners])
-        yield spans.append_column("anchor", pa.array(anchors)).append_column("passage", contents)
+        spans = spans.append_column("anchor", pa.array(anchors))
+        # In a run of one letter every window is a passage, so they can far outweigh their text.
+        for part in bounded_slices(sizes, SLICE_BYTES):
+            content, cuts = data[ranges(starts[part], sizes[part])], offsets_of(sizes[part])
+            yield spans[part].append_column("passage", binary_array(content, cuts))
 
 
 def _sort_buckets(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
