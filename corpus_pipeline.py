@@ -5,6 +5,8 @@ holds ``labels`` and ``benchmark``. Every stage keeps the columns it is given, w
 and accepts nulls, empty and very long texts, repeated rows and no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.llm.decontamination import drop_contaminated
@@ -12,8 +14,9 @@ from moodwire.llm.frames import set_aside
 from moodwire.llm.mixing import Recipe, mix_sources
 from moodwire.llm.near_duplicates import drop_near_duplicates
 from moodwire.llm.queries import MIXTURE_WEIGHTS, SHARDS, domain_of_source, read_table
-from moodwire.llm.sharding import assign_shards
+from moodwire.llm.sharding import assign_shards, write_shards
 from moodwire.llm.toxicity import drop_toxic, train_toxicity_model
+from moodwire.session import build_session
 from moodwire.sources.workspace import Generations, freeing_stages
 
 # One epoch only, since a second use of a document would undo the removal of duplicates.
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write a subfolder per shard."""
+    parser = ArgumentParser(description="Clean, mix and shard a corpus.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
