@@ -8,16 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
+from moodwire.session import SHUFFLE_PARTITIONS
 
 # A key outside the thousand most frequent holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_LANES = 1024
+# Where the hot keys cannot be measured beforehand, every key gets this many lanes.
+BLIND_LANES = 16
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell by counting whether there are few enough rows to send them to every task."""
+    limit = BROADCAST_ROWS.of(rows.sparkSession)
+    return rows.limit(limit + 1).count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast after counting them; too many are left to a shuffle join."""
-    limit = BROADCAST_ROWS.of(rows.sparkSession)
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 @dataclass(frozen=True)
@@ -78,3 +86,13 @@ def salted_join(
     """
     salting = Salting.measure(many, key, at_most)
     return salting.scatter(many).join(salting.replicate(one), salting.columns, how).drop("_lane")
+
+
+def blindly_salted_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join as ``salted_join`` does, but split every key, so that ``many`` may be a stream."""
+    # The number of tasks is stated, because a stream with little state lowers the default.
+    tasks = int(many.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    scattered = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(BLIND_LANES)))
+    replicated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BLIND_LANES - 1))))
+    dealt = scattered.repartition(tasks, key, "_salt")
+    return dealt.join(replicated, [key, "_salt"], how).drop("_salt")

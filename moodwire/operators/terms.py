@@ -1,12 +1,14 @@
 """Matching of texts against a user's table of rules (rule_id, term, label), of any length."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import WORD_CHARACTER, blank_links, whole_word_pattern
 from moodwire.limits import INLINE_RULES
 from moodwire.operators.dedup import each_post_once
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import blindly_salted_join, fits_broadcast
 
 WORD = f"{WORD_CHARACTER}+"
 WORD_OR_SIGN = f"(?s){WORD}|."
@@ -17,6 +19,13 @@ def _lower_cased(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("term") != "").withColumn("term", F.lower("term"))
 
 
+def _anchor_join(terms: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Choose how rows meet the terms with their ``_anchor``, which may be a very common word."""
+    if fits_broadcast(terms):
+        return lambda rows: rows.join(F.broadcast(terms), "_anchor")
+    return lambda rows: blindly_salted_join(rows, terms, "_anchor")
+
+
 class TermList:
     """Finds whole-word mentions of all terms in one pass over each text.
 
@@ -34,7 +43,7 @@ class TermList:
             whole_word_pattern(F.col("term")).alias("_pattern"),
         )
         self._piece = WORD if terms.where(first_word.isNull()).isEmpty() else WORD_OR_SIGN
-        self._terms = broadcast_if_small(terms)
+        self._with_terms = _anchor_join(terms)
 
     def mentions(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per rule that its ``text`` mentions, adding ``term`` and ``label``."""
@@ -43,7 +52,7 @@ class TermList:
         return (
             rows.withColumn("_lowered", F.lower("text"))
             .withColumn("_anchor", F.explode(pieces))
-            .join(self._terms, "_anchor")
+            .transform(self._with_terms)
             .where(F.col("_is_word") | whole_term)
             .drop("_lowered", "_anchor", "_is_word", "_pattern")
         )
@@ -82,7 +91,7 @@ def _first_rule_by_join(posts: DataFrame, terms: DataFrame) -> DataFrame:
     anchored = terms.withColumn("_anchor", F.left("term", F.lit(ANCHOR_LENGTH)))
     return (
         posts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
-        .join(broadcast_if_small(anchored), "_anchor")
+        .transform(_anchor_join(anchored))
         .where(F.contains("_lowered", "term"))
         .groupBy("post_id")
         .agg(F.min("_rule").alias("_rule"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from moodwire.limits import BROADCAST_ROWS
-from moodwire.operators.joins import salted_join
+from moodwire.operators.joins import blindly_salted_join, salted_join
 from moodwire.session import SHUFFLE_PARTITIONS
 from moodwire.sources.workspace import materialize
 
@@ -102,11 +102,10 @@ class WordTable:
         distinct = F.array_distinct(F.coalesce("tokens", F.array()))
         words = F.transform(distinct, lambda word: part(word, F.lit(None).cast(row_type)))
         schema = StructType().add("row", row_type).add("_values", ArrayType(self._value_type))
+        laned = rows.withColumn("_lane", F.pmod(spread, F.lit(LANES_PER_TASK * tasks)))
+        parts = laned.select("_lane", F.inline(F.array_append(words, whole_row)))
         return (
-            rows.withColumn("_lane", F.pmod(spread, F.lit(LANES_PER_TASK * tasks)))
-            .select("_lane", F.inline(F.array_append(words, whole_row)))
-            .repartition(tasks, "word")
-            .join(self._entries, "word", "left")
+            blindly_salted_join(parts, self._entries, "word", "left")
             .repartition(tasks, "_lane")
             .groupBy("_lane")
             .applyInArrow(attach_values, schema)
