@@ -84,14 +84,16 @@ def _with_subject_words(
 def _with_topics(documents: DataFrame, settings: ThemeSettings) -> DataFrame:
     hashing = HashingTF(numFeatures=settings.features, inputCol="words", outputCol="features")
     vectors = hashing.transform(documents)
-    # A post is short and has about one theme, hence the small, fixed concentration.
+    # A post is short and has about one theme, hence the small, fixed concentration. Most features
+    # may stay unused, so neither their prior nor their random start may outweigh the words seen.
     model = LDA(
         k=settings.themes,
         maxIter=settings.iterations,
         seed=settings.seed,
         subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[0.05],
+        learningOffset=1e-6,
+        topicConcentration=1 / settings.features,
+        docConcentration=[1 / settings.themes],
         optimizeDocConcentration=False,
     ).fit(vectors.where("original"))
     best = F.array_max("mix")
