@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm import task_files
 from moodwire.llm.arrays import binary_array, flat_bytes, ranges, text_slices
+from moodwire.sources import files
 from moodwire.sources.workspace import figure_of
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -185,7 +186,7 @@ def pack_documents(
     positions start again at 0 with every segment, and are 0 in the padding. ``cu_seqlens`` has the
     segments' bounds. A segment is piece number ``pieces[i]`` of document ``doc_ids[i]``, and those
     pieces in order decode to its exact text and an end mark. ``matrix`` and ``row`` identify the
-    sequence. Given a shared ``folder``, computing the result also writes there, per matrix,
+    sequence. Given a new shared ``folder``, computing the result also writes there, per matrix,
     ``<matrix>.npy`` with the ids and ``<matrix>.npz`` with ``position_ids`` and ``cu_seqlens``.
 
     A null or empty text gives just the end mark. Repeated rows and rows without an id are packed
@@ -194,6 +195,8 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("the length of a sequence must be positive")
+    if folder and files.names_in(docs.sparkSession, folder):
+        raise ValueError(f"{folder} is not empty")
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     texts = texts.toDF("doc_id", "text")
     size = figure_of(texts, F.sum(F.zeroifnull(F.octet_length("text")) + 64))

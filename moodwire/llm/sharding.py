@@ -76,7 +76,7 @@ def assign_shards(
 
     No shard gets more than its share of ``1 + slack`` times the rows, so without slack the counts
     are at most one apart. More slack means that fewer rows move when the input or the number of
-    shards changes. The driver holds only the ring and one count per shard.
+    shards changes. Only the ring and one count per shard are collected.
 
     Null is a key like any other. Rows that repeat a key start at the same point and each get a
     slot of their own. No rows give no rows. Columns named ``shard`` or ``slot`` are replaced, and

@@ -30,8 +30,8 @@ SCORED_AT_ONCE = 512
 class Training:
     """How to fit a model.
 
-    At most ``sample_rows`` distinct labelled texts, of ``sample_bytes`` in all, are brought to the
-    driver. A third of both bounds is kept for toxic texts. ``context_penalty`` pulls the vectors of
+    At most ``sample_rows`` distinct labelled texts, of ``sample_bytes`` in all, are collected.
+    A third of both bounds is kept for toxic texts. ``context_penalty`` pulls the vectors of
     common words toward zero, so that the network cannot memorize texts by them.
     """
 
