@@ -48,6 +48,8 @@ FURNITURE_NAMES = set(
     "sponsor sponsored subscribe widget".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A character number too long for Python to convert.
+ABSURD_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A further part of the article has at least this share of the greatest density sum.
 PART_SHARE = 0.25
@@ -94,7 +96,7 @@ class BlockTree(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = self._links = 0
         # Browsers read "<![" as the start of a comment, where this parser may give up.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(ABSURD_NUMBER.sub("\ufffd", html).replace("<![", "<!-["))
         self.close()
         self._end_run()
 
@@ -288,4 +290,4 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     def extract(markup: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py()) for page in markup), pa.string(), size=len(markup))
 
-    return pages.withColumn("text", extract(F.col(html_column).cast("string")))
+    return pages.withColumn("text", extract(F.make_valid_utf8(F.col(html_column).cast("string"))))

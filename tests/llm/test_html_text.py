@@ -45,6 +45,7 @@ def test_only_the_article_is_kept(layout):
 def test_references_are_decoded_and_inline_markup_splits_nothing():
     page = "<p> Fish &amp;\n\t ch<b>ips</b>, <a href=/x>caf&eacute;</a> &#x3c;3 </p>"
     assert main_text(page) == "Fish & chips, café <3"
+    assert main_text(f"a&#{'9' * 5000};") == "a\ufffd"
 
 
 def test_depth_and_length_are_not_limited():
