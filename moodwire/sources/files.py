@@ -76,9 +76,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 class OwnFolder:
