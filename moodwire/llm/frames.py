@@ -1,15 +1,38 @@
 """DataFrame helpers that the corpus operators share."""
 
+import io
 import math
+import zipfile
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.limits import HOT_KEY_ROWS
 from moodwire.operators.joins import MAX_HOT_KEYS, MAX_LANES, Salting
 from moodwire.session import session_settings
+from moodwire.sources import files
+from moodwire.sources.workspace import new_folder
+
+PACKAGE = Path(__file__).parents[1]
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the Python workers, so that they need not have it installed."""
+    if spark.sparkContext in _supplied or not PACKAGE.is_dir():
+        return
+    content, path = io.BytesIO(), f"{new_folder(spark, PACKAGE.name)}.zip"
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied.add(spark.sparkContext)
 
 
 def set_aside(rows: DataFrame, replaced: Sequence[str] = ()) -> tuple[list[Column], list[Column]]:

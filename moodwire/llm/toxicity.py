@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm import gru, task_files
 from moodwire.llm.arrays import offsets_of, ranges, text_slices
+from moodwire.llm.frames import ship_package
 from moodwire.llm.word_features import Bags, Tokens, Vocabulary, choose_vocabularies
 from moodwire.sources.workspace import staged
 
@@ -98,8 +99,9 @@ class ToxicityModel:
         np.maximum.at(scores, windows.texts, gru.sigmoid(windows.logits(self.weights)))
         return scores
 
-    def score(self, text: str) -> Column:
-        """Score a column of texts."""
+    def score(self, docs: DataFrame, text: str) -> Column:
+        """Score a table's column of texts."""
+        ship_package(docs.sparkSession)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,14 +157,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     A null text, like any without words, gets 0. Each row is scored by its text alone, so repeated
     rows agree, and no rows give no rows.
     """
-    return docs.withColumn("toxicity", model.score(text_column))
+    return docs.withColumn("toxicity", model.score(docs, text_column))
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """Keep, unchanged, the rows that score below the threshold, null and empty texts among them."""
-    return docs.where(model.score(text_column) < threshold)
+    return docs.where(model.score(docs, text_column) < threshold)
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
