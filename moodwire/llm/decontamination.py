@@ -10,6 +10,7 @@ Words are runs of digits, of letters A to Z in either case, and of characters ou
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from moodwire.operators.joins import broadcast_if_small, salted_join
 from moodwire.operators.projection import with_computed
 from moodwire.sources.workspace import materialize, staged
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a list of single characters in one step, but ranges one after another.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # Item fingerprints are broadcast only if they average no more bytes per allowed row than this.
 BROADCAST_ROW_BYTES = 512
 
@@ -42,36 +44,42 @@ class Winnowing:
         ``at`` is the k-gram's first word, from 1. ``ahead`` holds the words from there on and
         ``behind`` those before it, nearest first, as far as ``reach`` words around it can extend.
         """
-        words, grams, at = F.col("words"), F.col("grams"), F.col("at")
+        words, start, at = F.col("words"), F.col("start"), F.col("at")
         others = [name for name in texts.columns if name != "words"]
-
-        def starts(length: int) -> Column:
-            count = F.size(words) - length + 1
-            return F.when(count > 0, F.sequence(F.lit(1), count))
-
-        def least_from(start: Column) -> Column:
-            hashes = F.slice(grams, start, self.window - self.gram + 1)
-            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
-
-        hashed = F.transform(starts(self.gram), lambda i: F.xxhash64(F.slice(words, i, self.gram)))
-        chosen = starts(self.window)
-        if self.gram < self.window:
-            chosen = F.array_distinct(F.transform(chosen, least_from))
+        last = F.size(words) - self.window
+        # Below a plain explode, Spark would add a filter that splits the texts once more.
+        starts = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))
+        windows = self._with_grams(texts).withColumn("start", starts)
+        left, *inside = (F.get("grams", start + n) for n in range(-1, self.window - self.gram + 1))
+        if stayed := inside[:-1]:
+            # A window chooses anew if the last choice has left it, or a lesser hash has entered.
+            least = reduce(F.least, stayed)
+            windows = windows.where((start == 0) | (left <= least) | (inside[-1] < least))
+        fingerprint = F.col("fingerprint")
+        offset = F.coalesce(*(F.when(gram == fingerprint, n) for n, gram in enumerate(inside)))
         back = F.least(at - 1, F.lit(reach - self.gram))
-        # Below a plain explode, Spark would add a filter that computes the arrays once more.
         return (
-            texts.withColumn("grams", hashed)
-            .withColumn("chosen", chosen)
-            .select(*others, words, grams, F.explode_outer("chosen").alias("at"))
+            windows.withColumn("fingerprint", reduce(F.least, inside))
+            .withColumn("at", start + offset + 1)
             .select(
                 *others,
-                F.get(grams, at - 1).alias("fingerprint"),
+                fingerprint,
                 at,
                 F.reverse(F.slice(words, at - back, back)).alias("behind"),
                 F.slice(words, at, reach).alias("ahead"),
             )
         )
 
+    def _with_grams(self, texts: DataFrame) -> DataFrame:
+        """Add the caseless hash of the k-gram at each word, doubling its length step by step."""
+        hashed = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
+        texts, covered = texts.withColumn("grams", hashed), 1
+        while step := min(covered, self.gram - covered):
+            later = F.slice("grams", step + 1, F.size("grams"))
+            longer = F.zip_with("grams", later, lambda first, second: F.xxhash64(first, second))
+            texts, covered = texts.withColumn("grams", longer), covered + step
+        return texts
+
 
 def find_contamination(
     docs: DataFrame,
@@ -124,9 +132,12 @@ def _key(id_column: str, text_column: str) -> Column:
     return F.struct(*parts).alias("key")
 
 
-def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _hits(
@@ -136,8 +147,8 @@ def _hits(
 
     Items shorter than a window need a finer winnowing, which guarantees the shortest of them.
     """
-    docs = docs.select(_key(id_column, text_column), _words(text_column))
-    items = items.select("item_id", _words("text")).where(F.size("words") > 0)
+    docs = docs.select(_key(id_column, text_column), _words(F.col(text_column)))
+    items = items.select("item_id", _words(_lowered(F.col("text")))).where(F.size("words") > 0)
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(winnowing.window)))
     is_short = F.col("needed") < winnowing.window
     hits = _extended_hits(docs, items.where(~is_short), winnowing, winnowing.window)
@@ -153,8 +164,8 @@ def _extended_hits(
 ) -> DataFrame:
     wanted = winnowing.fingerprints(items, reach).drop("at").distinct()
     wanted = wanted.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
-    start = F.col("at") - 1 - _common_words("behind", reach - winnowing.gram)
-    end = F.col("at") - 1 + _common_words("ahead", reach)
+    start = F.col("at") - 1 - _common_words("behind")
+    end = F.col("at") - 1 + _common_words("ahead")
     with staged(wanted) as stored:
         hits = _join_fingerprints(winnowing.fingerprints(docs, reach), stored)
         spans = with_computed(hits, start=start, end=end)
@@ -171,13 +182,18 @@ def _join_fingerprints(found: DataFrame, wanted: DataFrame) -> DataFrame:
     return salted_join(found, wanted, "fingerprint")
 
 
-def _common_words(side: str, most: int) -> Column:
-    """Count how many words agree on one side of a hit before the first difference."""
-    count = F.when(F.lit(False), 0)
-    for index in range(most):
-        same = F.get(side, index) == F.get(f"item_{side}", index)
-        count = count.when(~F.coalesce(same, F.lit(False)), index)
-    return count.otherwise(most)
+def _common_words(side: str) -> Column:
+    """Count how many words agree on one side of a hit before the first difference.
+
+    A higher-order function also keeps this out of the generated loop over all windows, which the
+    JVM compiles only while it is short.
+    """
+
+    def agree(own: Column, item: Column) -> Column:
+        return F.coalesce(_lowered(own) == item, F.lit(False))
+
+    same = F.zip_with(side, f"item_{side}", agree)
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
 def _merged_spans(hits: DataFrame) -> DataFrame:
