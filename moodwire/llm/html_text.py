@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import islice, takewhile
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,12 +49,15 @@ FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A character number too long for Python to convert.
 ABSURD_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A further part of the article has at least this share of the greatest density sum.
 PART_SHARE = 0.25
+# A titled element with less than this share of it is a site's name and motto, not an article.
+RIVAL_SHARE = 0.1
 # A block with more than this share of its characters in links is a list of links.
 LINK_SHARE = 0.5
 
@@ -118,9 +121,8 @@ class BlockTree(HTMLParser):
             kind = "unseen"
         elif tag in BLOCK_TAGS:
             kind = "block"
-            heads_page = (tag == "header" or "header" in names) and not (
-                self._open_tags["article"] or self._open_tags["main"]
-            )
+            in_article = any(self._open_tags[scope] for scope in SCOPES) or names & ARTICLE_NAMES
+            heads_page = (tag == "header" or "header" in names) and not in_article
             self._end_run()
             self._block = self._add(Node(tag, self._block, furniture or heads_page))
         else:
@@ -219,25 +221,36 @@ def _measure(nodes: list[Node]) -> None:
         node.best = max(rivals, key=lambda rival: rival.density_sum, default=None)
 
 
-def _is_article(node: Node) -> bool:
-    """Tell whether an element, by its tag or by opening with the title, holds a whole article."""
-    opening = next((child.tag for child in node.children if child.density), None)
-    return node.tag == "article" or (opening == "h1" and node.parent is not None)
+def _opens_with_title(node: Node) -> bool:
+    """Tell whether an element's first text is the page's title, with more text to follow."""
+    blocks = [child for child in node.children if child.density]
+    if len(blocks) < 2 or not node.parent:
+        return False
+    opening = blocks[0].children if blocks[0].tag == "header" else blocks[:1]
+    return any(block.tag == "h1" for block in opening)
 
 
-def _declared_article(densest: Node) -> Node | None:
-    """Find the article that holds the densest subtree, or that is the densest part of it."""
-    around = next((node for node in densest.path() if node.tag == "article"), None)
-    if around := around or next(filter(_is_article, islice(densest.path(), 2)), None):
-        return around
-    has_own_text = any(child.tag == "p" and child.density for child in densest.children)
-    parts = [child.best for child in densest.children if child.best]
-    declared = [part for part in parts if "article" in (part.tag, part.parent.tag)]
-    inside = max(declared or parts, key=lambda part: part.density_sum, default=None)
-    if not inside or (has_own_text and 2 * inside.chars < densest.chars - densest.link_chars):
-        return None
-    between = takewhile(lambda node: node is not densest, inside.path())
-    return next(filter(_is_article, between), None)
+def _paragraphs_in(node: Node) -> int:
+    return sum(child.tag == "p" and child.density > 0 for child in node.children)
+
+
+def _declared_article(nodes: list[Node], densest: Node) -> Node | None:
+    """Find an element that, by its tag or its title, holds the whole article.
+
+    It usually lies around the densest subtree. A short article can instead be a part of that, or
+    be outweighed by many small blocks such as comments.
+    """
+    around = [node for node in densest.path() if node.tag == "article"]
+    around += filter(_opens_with_title, islice(densest.path(), 2))
+    if around:
+        return around[0]
+    titled = [node for node in nodes if node.best and _opens_with_title(node)]
+    rivals = [node for node in titled if node.best.density_sum >= RIVAL_SHARE * densest.density_sum]
+    rivals += [child for child in densest.children if child.best and child.tag == "article"]
+    rival = max(rivals, key=lambda node: node.best.density_sum, default=None)
+    outweighed = rival and 2 * rival.chars < densest.chars - densest.link_chars
+    is_prose = _paragraphs_in(densest) or any(child.text for child in densest.children)
+    return None if outweighed and is_prose else rival
 
 
 def _continuations(core: Node, threshold: float) -> Iterator[Node]:
@@ -247,7 +260,7 @@ def _continuations(core: Node, threshold: float) -> Iterator[Node]:
     while pending:
         node = pending.pop()
         if (part := node.best) and node.density >= threshold:
-            prose = part not in above and sum(child.tag == "p" for child in part.children) > 1
+            prose = part not in above and _paragraphs_in(part) > 1
             if prose and part.density_sum >= PART_SHARE * core.best.density_sum:
                 yield part
             pending += node.children
@@ -268,7 +281,7 @@ def main_text(html: str | None) -> str:
     if not densest:
         return ""
     threshold = min(node.density for node in densest.path())
-    declared = _declared_article(densest)
+    declared = _declared_article(nodes, densest)
     chosen = {declared} if declared else {densest, *_title_and_lead(densest)}
     chosen.update(_continuations(declared or densest, threshold))
     for node in nodes:

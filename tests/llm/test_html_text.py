@@ -30,6 +30,9 @@ LAYOUTS = {
     "sections": f"{LINKS}<div><h1>{TITLE}</h1><section><p>{FIRST}<p>{SECOND}</section>"
     f"<section><p>{THIRD}</section></div><div>{NOTE * 4}</div>",
     "misleading name": f'<article class="has-comments">{STORY}</article><aside>{REMARKS}</aside>',
+    "unnamed comments": f"{LINKS}<div>{STORY}</div><div>{REMARKS.replace('article', 'div')}</div>",
+    "site title": f"<div><h1>Site</h1><p>A motto</p></div>{LINKS}<div><h2>{TITLE}</h2>"
+    f"{PARAGRAPHS.replace('p>', 'div>')}</div>",
     "two parts": f"{LINKS}<div><div><h1>{TITLE}</h1><p>{FIRST}</p></div><div>{LINKS}</div>"
     f"<div><p>{SECOND}</p><p>{THIRD}</p></div></div>{NOTE}",
 }
