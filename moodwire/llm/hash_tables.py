@@ -168,8 +168,9 @@ class HashTable:
         """Total the blocks per shard. ``finish`` writes a shard, and may give further blocks."""
         tasks = min(self.shards, MOST_TASKS)
         for done in range(self.fan_out_bits, self.shard_bits, self.fan_out_bits):
-            lane = F.pmod(F.xxhash64("block"), F.lit(max(1, tasks >> done)))
-            dealt = blocks.repartition(tasks, "route", lane).sortWithinPartitions("route")
+            # A repeated task may form other blocks of the same rows, so all of them share a lane.
+            laned = blocks.withColumn("lane", F.spark_partition_id() % max(1, tasks >> done))
+            dealt = laned.repartition(tasks, "route", "lane").sortWithinPartitions("route")
             bits = min(self.shard_bits, done + self.fan_out_bits)
             blocks = dealt.mapInArrow(partial(_split_further, bits), BLOCKS)
 

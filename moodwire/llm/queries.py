@@ -14,7 +14,7 @@ from moodwire.llm.repeats import remove_repeats
 from moodwire.llm.sharding import assign_shards
 from moodwire.llm.toxicity import score_toxicity, train_toxicity_model
 from moodwire.sources.tables import table_path
-from moodwire.sources.workspace import new_folder
+from moodwire.sources.workspace import freeing_stages, new_folder
 
 SHARDS = 8
 # The sources that are curated collections, by domain. All other sources are crawls of the web.
@@ -49,6 +49,7 @@ def domain_of_source() -> Column:
     return domain
 
 
+@freeing_stages
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest embeddings of every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")

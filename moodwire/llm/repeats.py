@@ -40,7 +40,7 @@ from moodwire.llm.arrays import (
 from moodwire.llm.frames import freeing_shuffles, set_aside, ship_package
 from moodwire.llm.prefix_free import first_windows
 from moodwire.operators.joins import broadcast_if_small
-from moodwire.sources.workspace import Generations, materialize, staged
+from moodwire.sources.workspace import Generations, freeing_stages, materialize, staged
 
 # An anchor with more distinct passages than this is dealt out window by window.
 BUCKET_PASSAGES = Limit("spark.moodwire.bucketPassages", 20_000)
@@ -89,6 +89,7 @@ def remove_repeats(
     return joined.withColumn("cut", cut("text", "spans")).select(*restored, "cut.*")
 
 
+@freeing_stages
 def _first_occurrences(texts: DataFrame, length: int) -> DataFrame:
     """List per document the ``spans`` of the windows that occur nowhere earlier."""
     anchors = texts.mapInArrow(partial(_list_anchors, length), f"{SPANS}, anchor BIGINT")

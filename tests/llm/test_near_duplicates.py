@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -49,6 +50,19 @@ def test_sketches_merge_and_estimate_similarity():
         assert possible[0] == open_question
 
 
+@pytest.mark.parametrize(("size", "shared"), [(5, 4), (20, 17), (200, 170)])
+def test_no_pair_exactly_at_the_threshold_is_lost_before_the_exact_check(size, shared):
+    likeness = Likeness(1, shared / size)
+    texts = [numbered(f"w{pair}x", 0, count) for pair in range(1500) for count in (size, shared)]
+    batch = pa.record_batch({"node": range(len(texts)), "text": texts})
+    payloads = pa.Table.from_batches(likeness.sketch_batches([batch]))["payload"].to_pylist()
+    width = set_sketch.band_width(likeness.registers, likeness.threshold)
+    for pair in np.frombuffer(b"".join(payloads), np.uint8).reshape(len(texts) // 2, -1):
+        equal = np.equal(*pair.view(np.uint16).reshape(2, -1)[:, -likeness.registers :])
+        assert equal[: len(equal) // width * width].reshape(-1, width).all(axis=1).any()
+        assert likeness.plausible(pair, np.arange(3) * len(pair) // 2)(0, np.array([1]))[0]
+
+
 @pytest.mark.parametrize("limits", [{}, TIGHT], ids=["default", "tiny blocks"])
 def test_groups_equal_a_comparison_of_all_pairs(spark, limits):
     contents = [None, None, "", " ", "two words", "TWO\twords", "Éclair", "éclair", "words two"]
