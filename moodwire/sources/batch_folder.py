@@ -90,10 +90,6 @@ class BatchTable(BatchFolder):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.place(number))
 
-    def read_last(self) -> DataFrame:
-        """Read the latest batch."""
-        return self.read_batch(self.next_number() - 1)
-
 
 class CarriedTable(BatchFolder):
     """Rows that a streaming job carries from batch to batch, as a snapshot after each.

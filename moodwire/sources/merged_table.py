@@ -32,6 +32,10 @@ class MergedTable:
         """Give the number that the next change gets; 0 if nothing was written yet."""
         return self._versions.next_number()
 
+    def has(self, version: int) -> bool:
+        """Tell whether the change with this number has been made."""
+        return self._versions.has(version)
+
     def read(self, keys: Column | None = None) -> DataFrame:
         """Read the current rows: all, or those whose key meets a condition."""
         contents = self._contents()
@@ -43,7 +47,7 @@ class MergedTable:
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge a load. One with a ``version`` that exists is skipped, so a retry applies once."""
-        if version is not None and version < self.next_version():
+        if version is not None and self.has(version):
             return
         reduced = self._combine(rows)
         parts = self._contents()["parts"] | self._write(reduced)

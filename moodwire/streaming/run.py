@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodwire.session import SHUFFLE_PARTITIONS, session_settings
 from moodwire.sources import files
 from moodwire.sources.batch_folder import BatchFolder
+from moodwire.sources.merged_table import MergedTable
 from moodwire.sources.workspace import cached, freeing_stages
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -110,7 +111,7 @@ def on_cached_batch(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def unless_written(output: BatchFolder, write: BatchHandler) -> BatchHandler:
+def unless_written(output: BatchFolder | MergedTable, write: BatchHandler) -> BatchHandler:
     """Wrap a handler that reads its batch once, to write it to the output."""
 
     def write_once(batch: DataFrame, number: int) -> None:

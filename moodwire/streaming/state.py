@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.functions.times import duration, from_instant, to_instant, units_since_epoch
 from moodwire.operators.tallies import CLASS_GROUP, sums_or_zero
 from moodwire.schemas import DELIVERY_ORDER
-from moodwire.sources.batch_folder import BatchTable
+from moodwire.sources.merged_table import MergedTable
+from moodwire.sources.tables import empty_table
 from moodwire.streaming.run import (
     LARGE_STATE,
     BatchHandler,
@@ -104,23 +105,30 @@ class RunningTotals:
         self._figures = figures
         columns = ", ".join(f"{name} BIGINT" for name in figures)
         schema = f"batch BIGINT, key_word STRING, sentiment INT, {columns}, changed BOOLEAN"
-        self.batches = BatchTable(spark, folder, schema)
+        self._nothing = empty_table(spark, schema)
+        self.batches = MergedTable(spark, folder, lambda rows: rows.coalesce(1))
 
     def add(self, changes: DataFrame, number: int) -> None:
         """Add a batch's rows of increments, which may be negative. Call it for every batch."""
-        before = self.batches.read_batch(number - 1).drop("batch", "changed")
+        before = self._after(number - 1)
         totals = (
             changes.withColumn("changed", F.lit(True))
             .unionByName(before, allowMissingColumns=True)
             .groupBy(*CLASS_GROUP)
             .agg(*sums_or_zero(*self._figures), (F.count("changed") > 0).alias("changed"))
         )
-        self.batches.write(totals.withColumn("batch", F.lit(number)).coalesce(1), number)
+        self.batches.add(totals.select(F.lit(number).cast("bigint").alias("batch"), "*"), number)
 
     def read(self) -> DataFrame:
         """Read the current totals."""
-        return self.batches.read_last().drop("batch", "changed")
+        return self._after(self.batches.next_version() - 1)
 
     def updates(self) -> DataFrame:
         """Read, for every ``batch``, the new totals of the groups that it changed."""
-        return self.batches.read().where("changed").drop("changed")
+        return self._history().where("changed").drop("changed")
+
+    def _after(self, number: int) -> DataFrame:
+        return self._history().where(F.col("batch") == number).drop("batch", "changed")
+
+    def _history(self) -> DataFrame:
+        return self.batches.read() if self.batches.next_version() else self._nothing

@@ -54,7 +54,7 @@ def source_bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_batches(records, measure, folder, trigger)
 
     drain_tables(start, spark, data_dir, "topic_records", batches=4)
-    return sizes.read()
+    return sizes.read().where(F.col("records") > 0)
 
 
 @query
@@ -74,7 +74,8 @@ def sink_counts_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "counts-topic")
     results = FolderTopic(f"{folder}/results")
     job = PublishedCountsJob(lexicon_classifier(spark, data_dir), results, checkpoint_in(folder))
-    job.start(stream_table(spark, data_dir, "topic_records"), DRAIN).awaitTermination()
+    records = FolderTopic(table_path(data_dir, "topic_records")).read_stream(spark)
+    job.start(records, DRAIN).awaitTermination()
     return results.read(spark).select(decoded("msg_key"), decoded("value"))
 
 

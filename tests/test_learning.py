@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from moodwire.learning import cross_validation, evaluation, lexicon_weights, popularity, themes
-from moodwire.learning.sentence_model import train_and_test, train_sentence_classifier
+from moodwire.learning.sentence_model import (
+    LearnedScorer,
+    train_and_test,
+    train_sentence_classifier,
+    train_sentence_model,
+)
 from moodwire.limits import FITTED_WORDS
 from moodwire.session import session_settings
 from moodwire.streaming.scoring import stream_learned_scoring
@@ -197,3 +202,26 @@ def test_planted_themes_are_recovered(spark, classifier):
 def test_every_post_counts_for_one_theme(spark, awkward_tables):
     counts = tuples(themes.discover_topics(spark, awkward_tables), "posts")
     assert sum(n for (n,) in counts) == len(by_hand.distinct_posts(stored(awkward_tables, "posts")))
+
+
+def test_a_post_of_words_used_only_once_still_gets_a_theme(spark, classifier):
+    posts = table(spark, "posts", [post(n, f"rare{n} odd{n}") for n in range(30)])
+    settings = themes.ThemeSettings(themes=2, iterations=2)
+    moods = themes.theme_moods(posts, classifier, table(spark, "lexicon", []), settings)
+    assert sum(count for topic, count in tuples(moods, "topic", "posts") if topic is not None) == 30
+
+
+def test_the_sentence_model_holds_just_the_words_and_classes_that_were_rated(spark, folder):
+    rated = table(spark, "labeled_sentences", [(1, "fine fine", 3), (2, "not fine", 1), (3, "", 1)])
+    train_sentence_model(rated, folder)
+    words = spark.read.parquet(f"{folder}/words")
+    assert tuples(words) == [("fine", [0, 0, 0, 1, 0]), ("not:fine", [0, 1, 0, 0, 0])]
+    unseen = table(spark, "sentence STRING", [("a",)])
+    assert tuples(LearnedScorer(spark, folder).score(unseen)) == [("a", 1)]
+
+
+def test_popularity_learned_from_one_kind_of_post_is_constant(spark, classifier, folder):
+    posts = table(spark, "posts", [post(n, "x", favorite_count=50) for n in range(2)])
+    examples = popularity.popularity_examples(posts, classifier)
+    popularity.train_popularity_model(examples, folder)
+    assert tuples(popularity.popularity_chances(examples, folder), "probability") == [(1.0,)] * 2

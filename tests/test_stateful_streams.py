@@ -152,7 +152,7 @@ def test_only_changed_windows_are_written(spark, topic, folder, classifier):
     job = SlidingMoodJob(spark, folder, classifier, step=timedelta(minutes=30))
     topic.feed(job, record(0, message(1, "bad"), at()), record(1, message(2, "x"), at(days=5)))
     topic.feed(job, record(2, message(3, "good"), at(minutes=30)))
-    assert tuples(job.updates.read_last()) == [
+    assert tuples(job.updates.read_batch(1)) == [
         (at(), "Nuvel", 2, 1, 1, 0.0),
         (at(minutes=30), "Nuvel", 1, 0, 1, 1.0),
     ]
