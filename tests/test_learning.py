@@ -215,7 +215,8 @@ def test_the_sentence_model_holds_just_the_words_and_classes_that_were_rated(spa
     rated = table(spark, "labeled_sentences", [(1, "fine fine", 3), (2, "not fine", 1), (3, "", 1)])
     train_sentence_model(rated, folder)
     words = spark.read.parquet(f"{folder}/words")
-    assert tuples(words) == [("fine", [0, 0, 0, 1, 0]), ("not:fine", [0, 1, 0, 0, 0])]
+    negative = [0, 1, 0, 0, 0]
+    assert tuples(words) == [("fine", [0, 0, 0, 1, 0]), ("not", negative), ("not:fine", negative)]
     unseen = table(spark, "sentence STRING", [("a",)])
     assert tuples(LearnedScorer(spark, folder).score(unseen)) == [("a", 1)]
 
