@@ -11,7 +11,7 @@ import math
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
@@ -37,7 +37,6 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 1 << 19
 LONGEST_CACHED_WORD = 64
-SLICE_BYTES = 4 << 20
 PIECES = "doc_id BIGINT, piece INT, ids BINARY"
 SEQUENCES = pa.schema(
     {
@@ -66,7 +65,7 @@ class ByteBpe:
     @property
     def encoding(self) -> tiktoken.Encoding:
         """The tokenizer itself, which can also decode."""
-        return _loaded(self.ranks_file)[0]
+        return _loaded(self.ranks_file).encoding
 
     @property
     def end_id(self) -> int:
@@ -90,11 +89,8 @@ class ByteBpe:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        cached = _loaded(self.ranks_file)[1]
-        encoded = [
-            cached(word) if len(word) <= LONGEST_CACHED_WORD else cached.__wrapped__(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        known = _loaded(self.ranks_file)
+        encoded = [known[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
         content, places = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         id_bounds = places[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
         ids = np.insert(content.view(self.id_type), id_bounds[1:], self.end_id)
@@ -105,21 +101,28 @@ def _type_for(greatest: int) -> np.dtype:
     return np.dtype("<u2" if greatest < 1 << 16 else "<u4")
 
 
+class WordIds(dict[bytes, bytes]):
+    """The packed ids of any word. The first words seen, which include the common ones, are kept."""
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self.encoding, self._code = encoding, _type_for(encoding.n_vocab).char
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encoding.encode_ordinary(word.decode(errors="replace"))
+        packed = array(self._code, ids).tobytes()
+        if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
+            self[word] = packed
+        return packed
+
+
 @lru_cache(1)
-def _loaded(ranks_file: bytes) -> tuple[tiktoken.Encoding, Callable[[bytes], bytes]]:
-    """Build the tokenizer and its cache of words, once per process."""
+def _loaded(ranks_file: bytes) -> WordIds:
+    """Build the tokenizer once per process."""
     lines = map(bytes.split, ranks_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    return WordIds(
+        tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     )
-    code = _type_for(encoding.n_vocab).char
-
-    @lru_cache(CACHED_WORDS)
-    def encode_word(word: bytes) -> bytes:
-        return array(code, encoding.encode_ordinary(word.decode(errors="replace"))).tobytes()
-
-    return encoding, encode_word
 
 
 class RoomTree:
@@ -226,7 +229,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for texts in text_slices(batch["text"], SLICE_BYTES):
+        for texts in text_slices(batch["text"]):
             ids, bounds = tokenizer.encode(texts)
             counts = -(-np.diff(bounds) // length)
             owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
