@@ -18,12 +18,18 @@ from moodwire.session import session_settings
 from moodwire.sources import files
 from moodwire.sources.workspace import new_folder
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package's code to the Python workers, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package's code to the Python workers, and keep their batches of texts small.
+
+    Results are computed later, so the size stays set in the session, unless it has its own.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
     if spark.sparkContext in _supplied or not PACKAGE.is_dir():
         return
     content, path = io.BytesIO(), f"{new_folder(spark, PACKAGE.name)}.zip"

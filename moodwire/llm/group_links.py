@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodwire.limits import Limit
 from moodwire.llm.arrays import flat_bytes, runs, whole_groups
-from moodwire.llm.frames import salting_from_counts, ship_package
+from moodwire.llm.frames import prepare_workers, salting_from_counts
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.workspace import materialize, staged
 
@@ -32,7 +32,7 @@ TestMaker = Callable[[np.ndarray, np.ndarray], Test]
 
 def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
     """Give edges (src, dst) that connect the rows (group, node, payload) as their links do."""
-    ship_package(members.sparkSession)
+    prepare_workers(members.sparkSession)
     with staged(members) as stored, staged(_large_groups(stored)) as large:
         placed = _with_group_figures(stored, large, "left").fillna({"blocks": 1})
         own = F.array(_block_among("blocks"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.frames import ship_package
+from moodwire.llm.frames import prepare_workers
 
 # HTML elements by their part in a page. Those in none of these sets run inline with the text.
 EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -300,7 +300,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     page without an article, gives an empty text. Each row is handled by itself, so repeated rows
     and an empty table need no care. A column named ``text`` is replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array) -> pa.Array:

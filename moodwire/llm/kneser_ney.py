@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import GOLDEN, Words, mix, narrowed, offsets_of, ranges, text_slices
-from moodwire.llm.frames import freeing_shuffles, set_aside, ship_package
+from moodwire.llm.frames import freeing_shuffles, prepare_workers, set_aside
 from moodwire.llm.hash_tables import BLOCKS, FAN_OUT_BITS, Counts, HashTable
 from moodwire.sources import files
 from moodwire.sources.workspace import figure_of, new_folder
@@ -92,7 +92,7 @@ def train_ngram_model(
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     folder = folder or new_folder(spark, "ngram-model")
     if files.names_in(spark, folder):
@@ -129,7 +129,7 @@ def score_texts(docs: DataFrame, model: NgramModel, text_column: str = "text") -
     further word of the vocabulary. A null text is an empty one. Each row is scored by itself, and
     columns named like the added ones are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     names = [column.split()[0] for column in SCORES.split(", ")]
 
     @F.arrow_udf(SCORES)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm import set_sketch
 from moodwire.llm.arrays import binary_array, changes, runs, sort_order, text_slices
-from moodwire.llm.frames import freeing_shuffles, salting_from_counts, set_aside, ship_package
+from moodwire.llm.frames import freeing_shuffles, prepare_workers, salting_from_counts, set_aside
 from moodwire.llm.group_links import Test, link_within_groups
 from moodwire.operators.graphs import connected_components
 from moodwire.operators.joins import broadcast_if_small
@@ -144,7 +144,7 @@ def near_duplicate_groups(
     that share an id are taken for one document, and each gets a result row. Other columns are
     ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     texts = texts.toDF("node", "text")
     sketching = texts.mapInArrow(likeness.sketch_batches, SKETCHES)

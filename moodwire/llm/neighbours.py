@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
-from moodwire.llm.frames import ship_package
+from moodwire.llm.frames import prepare_workers
 from moodwire.operators.ranking import top_per_group
 from moodwire.sources.workspace import materialize, staged
 
@@ -184,7 +184,7 @@ def build_index(
     """
     if bits < 1 or bits % SUBSTRING_BITS:
         raise ValueError(f"bits must be a multiple of {SUBSTRING_BITS}")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors, id_column, vector_column)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)

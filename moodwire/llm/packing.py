@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm import task_files
 from moodwire.llm.arrays import binary_array, flat_bytes, ranges, text_slices
-from moodwire.llm.frames import ship_package
+from moodwire.llm.frames import prepare_workers
 from moodwire.sources import files
 from moodwire.sources.workspace import figure_of
 
@@ -201,7 +201,7 @@ def pack_documents(
         raise ValueError("the length of a sequence must be positive")
     if folder and files.names_in(docs.sparkSession, folder):
         raise ValueError(f"{folder} is not empty")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     texts = texts.toDF("doc_id", "text")
     size = figure_of(texts, F.sum(F.zeroifnull(F.octet_length("text")) + 64))

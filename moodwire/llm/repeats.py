@@ -37,7 +37,7 @@ from moodwire.llm.arrays import (
     text_slices,
     whole_groups,
 )
-from moodwire.llm.frames import freeing_shuffles, set_aside, ship_package
+from moodwire.llm.frames import freeing_shuffles, prepare_workers, set_aside
 from moodwire.llm.prefix_free import first_windows
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.workspace import Generations, freeing_stages, materialize, staged
@@ -70,7 +70,7 @@ def remove_repeats(
     """
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit(np.iinfo(np.int64).max))
     columns = [doc.alias("doc"), F.xxhash64(text).alias("variant"), text.alias("text")]

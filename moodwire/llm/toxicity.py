@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm import gru, task_files
 from moodwire.llm.arrays import offsets_of, ranges, text_slices
-from moodwire.llm.frames import ship_package
+from moodwire.llm.frames import prepare_workers
 from moodwire.llm.word_features import Bags, Tokens, Vocabulary, choose_vocabularies
 from moodwire.sources.workspace import staged
 
@@ -101,7 +101,7 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, text: str) -> Column:
         """Score a table's column of texts."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
