@@ -94,9 +94,10 @@ class AlertsJob:
 
     def start(self, posts: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of posts in order of arrival."""
-        classified = self._classifier.classify(posts.where(F.isnotnull("text")))
+        usable = posts.where(F.isnotnull("text"))
         columns = ("post_id", "received_at", "key_word", "sentiment")
-        return start_on_new_posts(classified.select(*columns), self._advance, self._folder, trigger)
+        classified = self._classifier.classify(usable).select(*columns)
+        return start_on_new_posts(usable, classified, self._advance, self._folder, trigger)
 
     def finish(self) -> None:
         """Write the events of the last hours too. Call it when the input has ended for good."""

@@ -8,6 +8,7 @@ from moodwire.catalog import query
 from moodwire.functions.sentiment import CLASSES
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.deletions import post_events
+from moodwire.operators.messages import live_view
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable
 from moodwire.sources.workspace import materialize, new_folder
@@ -72,11 +73,15 @@ class DistinctCountsJob:
     def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         """Start or resume on a stream of topic records."""
         events = post_events(records, self._classifier)
-        if not self._honour_deletes:
-            events = events.where(~F.col("deleted"))
         place = self._classifier.keywords.place_of(F.col("delivery.key_word"))
         events = events.withColumn("group", place * len(CLASSES) + F.col("delivery.sentiment"))
-        stream = events.unionByName(_history(events), allowMissingColumns=True)
+        remembered = events
+        if not self._honour_deletes:
+            # No group is looked up again, so the history need not score the posts a second time.
+            events = events.where(~F.col("deleted"))
+            unscored = {"group": F.lit(0), "deleted": F.lit(False)}
+            remembered = live_view(records).withColumns(unscored)
+        stream = events.unionByName(_history(remembered), allowMissingColumns=True)
         handle = unless_written(self.totals.batches, self._count)
         return start_batches(stream, handle, self._folder, trigger, LARGE_STATE)
 

@@ -79,7 +79,7 @@ class SessionsJob:
         usable = posts.where(F.isnotnull("text") & F.isnotnull("user_id"))
         columns = ("post_id", "user_id", "received_at", "sentiment")
         classified = self._classifier.classify(usable).select(*columns)
-        return start_on_new_posts(classified, self._advance, self._folder, trigger)
+        return start_on_new_posts(usable, classified, self._advance, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Read all sessions, closed or open."""

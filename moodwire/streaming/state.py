@@ -41,7 +41,8 @@ class FirstDeliveries:
     A key has one column or several, and null equals null in it.
 
     ``stream`` carries each batch's records and, beside them, how often their keys were delivered
-    so far. ``pick`` finds a key new if this batch holds all of those deliveries.
+    so far. ``pick`` finds a key new if this batch holds all of those deliveries. They are counted
+    in ``unscored``, if given: the same records before some costly step.
 
     Without a ``horizon`` keys are remembered for ever. With one, time is cut into slots of that
     length and only deliveries in a record's own slot and the one before count against it. A record
@@ -54,13 +55,15 @@ class FirstDeliveries:
         *key: str,
         horizon: timedelta | None = None,
         order: Sequence[str] = DELIVERY_ORDER,
+        unscored: DataFrame | None = None,
     ) -> None:
         self._order = order
+        counted = records if unscored is None else unscored
         carried = records.select(*key, F.struct(*records.columns).alias("record"))
         if horizon is None:
-            so_far = records.groupBy(*key).count()
+            so_far = counted.groupBy(*key).count()
         else:
-            so_far = _deliveries_in_two_slots(records, key, horizon)
+            so_far = _deliveries_in_two_slots(counted, key, horizon)
             slot = units_since_epoch(F.col("record.appended_at"), horizon)
             carried = carried.withColumn("slot", slot)
         self._keys = so_far.drop("count").columns
@@ -87,10 +90,10 @@ def _deliveries_in_two_slots(records: DataFrame, key: Sequence[str], slot: timed
 
 
 def start_on_new_posts(
-    posts: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
+    posts: DataFrame, classified: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Hand over each archived post once, however late it is. Select the needed columns first."""
-    firsts = FirstDeliveries(posts, "post_id", order=["post_id"])
+    """Hand over each archived post's ``classified`` row once, however late the post is."""
+    firsts = FirstDeliveries(classified, "post_id", order=["post_id"], unscored=posts)
 
     def handle_new(batch: DataFrame, number: int) -> None:
         on_cached_batch(handle)(firsts.pick(batch), number)

@@ -54,7 +54,7 @@ class HourlyCountsJob:
         """Start or resume on a stream of posts."""
         usable = posts.where(F.isnotnull("text") & F.isnotnull("created_at"))
         classified = self._classifier.classify(usable).select(self.late_posts.schema.names)
-        return start_on_new_posts(classified, self._write, self._folder, trigger)
+        return start_on_new_posts(usable, classified, self._write, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Read the on-time (``count``) and ``late`` posts of every hour so far."""
