@@ -4,6 +4,9 @@ A group is cut into blocks that fit a task, and its least node, the pivot, joins
 returns only a spanning forest of its block. Members that reach the pivot are thereby connected
 across blocks, so a huge group of near copies costs one pass. Only the remaining members are then
 held against the other blocks, which makes the result exact for groups of any size.
+
+That last step would be quadratic in a crowd, a group in which very many members remain. The caller,
+who knows what a link needs, can therefore deal crowds into smaller groups first.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -11,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.limits import Limit
@@ -23,14 +26,25 @@ from moodwire.sources.workspace import materialize, staged
 BLOCK_BYTES = Limit("spark.moodwire.linkBlockBytes", 8 << 20)
 # Every member weighs this much more than its payload, which bounds the members of a block.
 MEMBER_BYTES = 8 << 10
+# A group is a crowd if the members that miss its pivot are too many for so many blocks.
+CROWD_BLOCKS = 4
 
 # Tells which of some members of a block are linked to a given one.
 Test = Callable[[int, np.ndarray], np.ndarray]
 # Makes the test for a block from its payloads' bytes and their bounds.
 TestMaker = Callable[[np.ndarray, np.ndarray], Test]
+# Deals the rows (group, node, payload) of crowds into groups in which linked members still meet.
+Regroup = Callable[[DataFrame], DataFrame]
+
+
+def crowd_size(spark: SparkSession) -> int:
+    """Give the most members that are simply compared block against block."""
+    return CROWD_BLOCKS * BLOCK_BYTES.of(spark) // MEMBER_BYTES
 
 
-def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, make_test: TestMaker, regroup: Regroup | None = None
+) -> DataFrame:
     """Give edges (src, dst) that connect the rows (group, node, payload) as their links do."""
     prepare_workers(members.sparkSession)
     with staged(members) as stored, staged(_large_groups(stored)) as large:
@@ -39,14 +53,14 @@ def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
         every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
         tiles = F.when(F.col("node") == F.col("pivot"), every).otherwise(own)
         links = materialize(_forests(placed, tiles, make_test))
-        if not large.isEmpty():
-            to_pivot = links.toDF("group", "node", "pivot").distinct()
-            to_pivot = to_pivot.withColumn("linked", F.lit(True))
-            marked = placed.where("blocks > 1").join(to_pivot, ["group", "node", "pivot"], "left")
-            loose = F.isnull("linked") & (F.col("node") != F.col("pivot"))
-            with staged(marked.select("group", "node", "payload", loose.alias("loose"))) as rest:
-                links = links.union(materialize(_link_loose_members(rest, make_test)))
-    return links.select("src", "dst")
+        if large.isEmpty():
+            return links.drop("group")
+        to_pivot = links.toDF("group", "node", "pivot").distinct().withColumn("linked", F.lit(True))
+        marked = placed.where("blocks > 1").join(to_pivot, ["group", "node", "pivot"], "left")
+        loose = F.isnull("linked") & (F.col("node") != F.col("pivot"))
+        with staged(marked.select("group", "node", "payload", loose.alias("loose"))) as rest:
+            further = materialize(_link_past_pivots(rest, make_test, regroup))
+    return links.drop("group").union(further)
 
 
 def forest_roots(size: int, linked: Test) -> np.ndarray:
@@ -89,6 +103,22 @@ def _with_group_figures(members: DataFrame, groups: DataFrame, how: str) -> Data
     return salting.scatter(members, by=["node"]).join(lanes, salting.columns, how).drop("_lane")
 
 
+def _link_past_pivots(
+    members: DataFrame, make_test: TestMaker, regroup: Regroup | None
+) -> DataFrame:
+    """Start afresh on the regrouped crowds, and link the loose members of all other groups."""
+    if regroup is None:
+        return _link_loose_members(members, make_test)
+    is_crowd = F.count_if("loose") > crowd_size(members.sparkSession)
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), is_crowd.alias("crowd"))
+    if (crowds := materialize(groups.where("crowd"))).isEmpty():
+        return _link_loose_members(members, make_test)
+    marked = _with_group_figures(members, crowds, "left")
+    regrouped = regroup(marked.where("crowd").select("group", "node", "payload"))
+    others = marked.where(F.isnull("crowd")).select(members.columns)
+    return link_within_groups(regrouped, make_test).union(_link_loose_members(others, make_test))
+
+
 def _link_loose_members(members: DataFrame, make_test: TestMaker) -> DataFrame:
     """Deal loose and linked members into separate blocks, and pair each loose block with all."""
     groups = members.groupBy("group").agg(
@@ -106,7 +136,7 @@ def _link_loose_members(members: DataFrame, make_test: TestMaker) -> DataFrame:
         F.array_remove(F.sequence(F.lit(0).cast("long"), partners - 1), own),
         lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
     )
-    return _forests(placed, tiles, make_test)
+    return _forests(placed, tiles, make_test).drop("group")
 
 
 def _forests(members: DataFrame, tiles: Column, make_test: TestMaker) -> DataFrame:

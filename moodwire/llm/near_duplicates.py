@@ -5,24 +5,28 @@
 3. A joint likelihood estimate rules out a bucket's dissimilar pairs; the others form clusters.
 4. Within each cluster, links are confirmed on the full shingle sets.
 5. The connected components of the confirmed links are the groups of near duplicates.
+
+A passage that many different texts share crowds them into one bucket or cluster. Such a crowd is
+regrouped by its texts' rarest shingles, which loses no link.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm import set_sketch
 from moodwire.llm.arrays import binary_array, changes, runs, sort_order, text_slices
 from moodwire.llm.frames import freeing_shuffles, prepare_workers, salting_from_counts, set_aside
-from moodwire.llm.group_links import Test, link_within_groups
+from moodwire.llm.group_links import Test, crowd_size, link_within_groups
 from moodwire.operators.graphs import connected_components
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.workspace import freeing_stages, materialize, staged
@@ -32,6 +36,8 @@ SKETCHES = "node BIGINT, n_shingles BIGINT, digest BINARY, payload BINARY"
 SIZE_BYTES = 8
 MATRIX_CELLS = 1 << 22
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -65,6 +71,14 @@ class Likeness:
         for members, shingles, bounds in self._sets(batches):
             yield pa.record_batch([members, binary_array(shingles, bounds)], ["member", "payload"])
 
+    def shingle_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows (member, text) into a row (member, size, shingle) per element of the set."""
+        for members, shingles, bounds in self._sets(batches):
+            sizes = np.diff(bounds)
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            columns = [members.take(owners), sizes[owners], shingles.view(np.int64)]
+            yield pa.record_batch(columns, ["member", "size", "shingle"])
+
     def plausible(self, data: np.ndarray, bounds: np.ndarray) -> Test:
         """Make the test of whether sketches leave it possible that two texts are linked."""
         rows = data.reshape(len(bounds) - 1, -1)
@@ -75,7 +89,7 @@ class Likeness:
 
         def test(one: int, others: np.ndarray) -> np.ndarray:
             size, rest = sizes[one], sizes[others]
-            possible = self._reaches(np.minimum(size, rest), np.maximum(size, rest))
+            possible = self.reaches(np.minimum(size, rest), np.maximum(size, rest))
             equal = np.count_nonzero(sketches[others[possible]] == sketches[one], axis=1)
             possible[possible] = equal >= self.registers * self.threshold - margin
             if len(left := others[possible]):
@@ -93,11 +107,12 @@ class Likeness:
 
         def test(one: int, others: np.ndarray) -> np.ndarray:
             both = shared[one, others]
-            return self._reaches(both, sizes[one] + sizes[others] - both)
+            return self.reaches(both, sizes[one] + sizes[others] - both)
 
         return test
 
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches(self, part: Counts, whole: Counts) -> Counts:
+        """Tell, without rounding, whether a part is at least the threshold's share of a whole."""
         return part * self._ratio.denominator >= whole * self._ratio.numerator
 
     @cached_property
@@ -192,13 +207,11 @@ def drop_near_duplicates(
 
 def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """Label each sketched node that is linked to a lesser one, as (node, component)."""
-    with staged(sketches.distinct()) as stored, staged(_buckets(stored, likeness)) as buckets:
-        salting = salting_from_counts(buckets, "bucket", "size")
-        members = salting.scatter(_bands(stored, likeness)).join(
-            broadcast_if_small(salting.replicate(buckets)), salting.columns
-        )
+    regroup = partial(_regroup_crowds, texts, likeness)
+    with staged(sketches.distinct()) as stored:
+        members = _shared_buckets(_bands(stored, likeness))
         members = members.join(stored, "node").select("group", "node", "payload")
-        clusters = connected_components(link_within_groups(members, likeness.plausible))
+        clusters = connected_components(link_within_groups(members, likeness.plausible, regroup))
     heads = clusters.select(F.col("component").alias("node"), "component").distinct()
     suspects = texts.join(broadcast_if_small(clusters.unionByName(heads)), "node")
     member = F.struct(F.col("component").alias("group"), "node").alias("member")
@@ -206,7 +219,7 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> Da
         likeness.set_batches, "member STRUCT<group: BIGINT, node: BIGINT>, payload BINARY"
     )
     members = sets.select("member.*", "payload").distinct()
-    return connected_components(link_within_groups(members, likeness.confirmed))
+    return connected_components(link_within_groups(members, likeness.confirmed, regroup))
 
 
 def _bands(sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -217,8 +230,54 @@ def _bands(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     return sketches.withColumn("band", F.explode(bands)).select(bucket.alias("bucket"), "node")
 
 
-def _buckets(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """List one bucket for each set of several nodes, which near copies share in many bands."""
-    buckets = _bands(sketches, likeness).groupBy("bucket")
-    named = buckets.agg(F.bit_xor(F.xxhash64("node")).alias("group"), F.count("*").alias("size"))
-    return named.where("size > 1").groupBy("group", "size").agg(F.min("bucket").alias("bucket"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Turn rows (bucket, node) into rows (group, size, node) for the buckets of several nodes.
+
+    Near copies share many buckets, so those with the same nodes make only one group.
+    """
+    group = F.bit_xor(F.xxhash64("node")).alias("group")
+    named = entries.groupBy("bucket").agg(group, F.count("*").alias("size")).where("size > 1")
+    buckets = materialize(named.groupBy("group", "size").agg(F.min("bucket").alias("bucket")))
+    salting = salting_from_counts(buckets, "bucket", "size")
+    lanes = broadcast_if_small(salting.replicate(buckets))
+    return salting.scatter(entries).join(lanes, salting.columns).select("group", "size", "node")
+
+
+def _regroup_crowds(texts: DataFrame, likeness: Likeness, crowds: DataFrame) -> DataFrame:
+    """Group the members of crowds by their rarest shingles.
+
+    A text with too little of its own to fill that list stays in its crowds as well.
+    """
+    crowded = texts.join(crowds.select("node").distinct(), "node", "semi").distinct()
+    members = _shared_buckets(rarest_shingles(crowded, likeness))
+    few = F.col("size") <= crowd_size(texts.sparkSession)
+    moved = members.where(few).drop("size").join(crowds.drop("group").distinct(), "node")
+    staying = crowds.join(members.where(~few).select("node").distinct(), "node", "semi")
+    return moved.unionByName(staying).select("group", "node", "payload")
+
+
+def rarest_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """List, as (bucket, node), so many shingles of rows (node, text) that linked ones share one.
+
+    These are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008). With each text's shingles ranked from the commonest, two texts
+    overlap by no more than the rank of the last one that they share.
+    """
+    member = F.struct("node", F.xxhash64("text").alias("variant")).alias("member")
+    listed = texts.select(member, "text").mapInArrow(
+        likeness.shingle_batches,
+        "member STRUCT<node: BIGINT, variant: BIGINT>, size BIGINT, shingle BIGINT",
+    )
+    figures = F.count("*").alias("uses"), F.min("size").alias("smallest")
+    order = Window.partitionBy("node", "variant").orderBy(F.desc("uses"), "shingle")
+    overlap = F.col("overlap")
+    least_union = F.col("size") + F.greatest(F.col("smallest") - overlap, F.lit(0))
+    with (
+        staged(listed.select("member.*", "size", "shingle")) as uses,
+        staged(uses.groupBy("shingle").agg(*figures).where("uses > 1")) as shared,
+    ):
+        salting = salting_from_counts(shared, "shingle", "uses")
+        known = salting.scatter(uses, by=["node"]).join(salting.replicate(shared), salting.columns)
+        ranked = known.withColumn("overlap", F.row_number().over(order).cast("long"))
+        rarest = ranked.where(likeness.reaches(overlap, least_union))
+        return materialize(rarest.select(F.col("shingle").alias("bucket"), "node"))

@@ -1,13 +1,20 @@
+from collections import defaultdict
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from moodwire.llm import set_sketch
+from moodwire.llm import near_duplicates, set_sketch
 from moodwire.llm.group_links import BLOCK_BYTES, link_within_groups
-from moodwire.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from moodwire.llm.near_duplicates import (
+    Likeness,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    rarest_shingles,
+)
 from moodwire.llm.queries import near_duplicate_documents
 from moodwire.operators.graphs import connected_components
 from moodwire.session import session_settings
@@ -93,6 +100,51 @@ def test_links_between_blocks_are_found_without_the_pivot(spark):
     assert dict(found) == {node: node % 13 for node in range(13, 40)}
 
 
+def pairs_that_meet(spark, contents, likeness):
+    texts, buckets = documents(spark, enumerate(contents)).toDF("node", "text"), defaultdict(list)
+    for bucket, node in rarest_shingles(texts, likeness).collect():
+        buckets[bucket].append(node)
+    return {pair for nodes in buckets.values() for pair in combinations(sorted(nodes), 2)}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_linked_texts_share_one_of_their_rarest_shingles(spark, percent):
+    draw = Random(percent)
+    sets = [set(draw.sample("abcdefghijkl", draw.randint(1, 11))) for _ in range(200)]
+    linked = {
+        (m, n)
+        for (m, one), (n, other) in combinations(enumerate(sets), 2)
+        if 100 * len(one & other) >= percent * len(one | other)
+    }
+    assert linked
+    assert linked <= pairs_that_meet(spark, map(" ".join, sets), Likeness(1, percent / 100))
+
+
+@pytest.mark.parametrize("own_words", [13, 60])
+def test_a_common_passage_alone_brings_no_texts_together(spark, own_words):
+    contents = [f"{numbered('p', 0, 100)} {numbered(f'o{n}x', 0, own_words)}" for n in range(50)]
+    assert pairs_that_meet(spark, [*contents, f"{contents[7]} more"], Likeness()) == {(7, 50)}
+
+
+def test_a_regrouped_crowd_keeps_all_its_links(spark, monkeypatch):
+    passage, regrouped = numbered("p", 0, 100), []
+
+    def watched(texts, likeness):
+        regrouped.append(texts.count())
+        return rarest_shingles(texts, likeness)
+
+    # Seventy texts only share the passage, ten have a near copy, and thirty are little else.
+    contents = [f"{passage} {numbered(f'o{n}x', 0, 20 + n % 9)}" for n in range(70)]
+    contents += [f"{content} and more" for content in contents[::7]]
+    contents += [f"{passage} {numbered(f's{n}x', 0, 3 + n % 12)}" for n in range(30)]
+    rows = list(enumerate(contents))
+    monkeypatch.setattr(near_duplicates, "rarest_shingles", watched)
+    with session_settings(spark, TIGHT):
+        found = near_duplicate_groups(documents(spark, rows), Likeness(3, 0.85)).collect()
+    assert regrouped[0] > 70
+    assert sorted(map(tuple, found)) == by_all_pairs(rows, 3, 85)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, text(90, 1)), (2, text(88, 1)), (2, text(88, 1)), (3, None), (4, None)]
     rows += [(None, text(90, 1)), (7, text(90, 2))]
