@@ -151,23 +151,36 @@ def _hits(
     items = items.select("item_id", _words(_lowered(F.col("text")))).where(F.size("words") > 0)
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(winnowing.window)))
     is_short = F.col("needed") < winnowing.window
-    hits = _extended_hits(docs, items.where(~is_short), winnowing, winnowing.window)
+    wanted = winnowing.fingerprints(items.where(~is_short), winnowing.window)
+    hits = _extended_hits(winnowing.fingerprints(docs, winnowing.window), wanted)
     shortest, longest = items.where(is_short).agg(F.min("needed"), F.max("needed")).first()
     if shortest is None:
         return hits
     finer = Winnowing(shortest, min(shortest, winnowing.gram))
-    return hits.unionByName(_extended_hits(docs, items.where(is_short), finer, longest))
+    wanted = rarest_per_item(finer.fingerprints(items.where(is_short), longest))
+    return hits.unionByName(_extended_hits(finer.fingerprints(docs, longest), wanted))
 
 
-def _extended_hits(
-    docs: DataFrame, items: DataFrame, winnowing: Winnowing, reach: int
-) -> DataFrame:
-    wanted = winnowing.fingerprints(items, reach).drop("at").distinct()
+def rarest_per_item(fingerprints: DataFrame) -> DataFrame:
+    """Keep for each item that must occur whole just the fingerprint that the fewest items have.
+
+    Any one finds the item. With all of them, each use of a common word would meet most items.
+    """
+    uses = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("uses"))
+    item = Window.partitionBy("item_id", F.concat(F.reverse("behind"), "ahead"))
+    order = item.orderBy("uses", F.length(F.get("ahead", 0)).desc(), "at")
+    counted = salted_join(fingerprints, uses, "fingerprint")
+    first = counted.withColumn("place", F.row_number().over(order)).where("place = 1")
+    return first.select(fingerprints.columns)
+
+
+def _extended_hits(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    wanted = wanted.drop("at").distinct()
     wanted = wanted.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
     start = F.col("at") - 1 - _common_words("behind")
     end = F.col("at") - 1 + _common_words("ahead")
     with staged(wanted) as stored:
-        hits = _join_fingerprints(winnowing.fingerprints(docs, reach), stored)
+        hits = _join_fingerprints(found, stored)
         spans = with_computed(hits, start=start, end=end)
         long_enough = spans.where(F.col("end") - F.col("start") >= F.col("needed"))
         return materialize(long_enough.select("key", "item_id", "start", "end"))

@@ -4,7 +4,12 @@ import re
 import pytest
 
 from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from moodwire.llm.decontamination import drop_contaminated, find_contamination
+from moodwire.llm.decontamination import (
+    Winnowing,
+    drop_contaminated,
+    find_contamination,
+    rarest_per_item,
+)
 from moodwire.llm.queries import benchmark_overlap
 from moodwire.session import session_settings
 from tests.llm.corpus import documents, prose, stored, text
@@ -58,6 +63,13 @@ def test_winnowing_finds_what_every_window_finds(spark, limit):
         assert (row.n_hit, row.key, row.words) == (len(hit), "mine", "mine")
 
 
+def test_a_short_item_is_sought_by_its_rarest_word_alone(spark):
+    rows = [(1, "what is the ka"), (1, "what is the le"), (2, "the mi is"), (None, "is")]
+    items = benchmark(spark, rows).selectExpr("item_id", "split(text, ' ') AS words")
+    sought = rarest_per_item(Winnowing(1, 1).fingerprints(items, 4)).collect()
+    assert sorted(row.ahead[0] for row in sought) == ["is", "ka", "le", "mi"]
+
+
 def test_only_clean_rows_stay(spark):
     kept = drop_contaminated(documents(spark, DOCS), benchmark(spark, ITEMS)).collect()
     clean = [row for row in DOCS if not by_every_window(row[1], windows_of(ITEMS))[1]]
