@@ -9,6 +9,7 @@ from moodwire.functions.text import WORD_CHARACTER, blank_links, whole_word_patt
 from moodwire.limits import INLINE_RULES
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.joins import blindly_salted_join, fits_broadcast
+from moodwire.sources.workspace import figure_of
 
 WORD = f"{WORD_CHARACTER}+"
 WORD_OR_SIGN = f"(?s){WORD}|."
@@ -83,16 +84,19 @@ def label_posts(posts: DataFrame, rules: DataFrame, default: str = "Other") -> D
 
 
 def _first_rule_by_join(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    # A text can only contain a term whose opening characters are among its own short substrings.
-    substrings = [
-        F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-        for length in range(1, ANCHOR_LENGTH + 1)
-    ]
+    """Join each place in a text with the terms that open with the same few characters.
+
+    A place carries only as much of its text as the longest term could cover.
+    """
+    reach = max(1, figure_of(terms, F.max(F.length("term"))))
+    stretches = F.regexp_extract_all("_lowered", F.lit(f"(?s)(?=(.{{1,{reach}}}))."), 1)
+    openings = [F.left("_ahead", F.lit(length)) for length in range(1, ANCHOR_LENGTH + 1)]
     anchored = terms.withColumn("_anchor", F.left("term", F.lit(ANCHOR_LENGTH)))
     return (
-        posts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
+        posts.select("post_id", F.explode(F.array_distinct(stretches)).alias("_ahead"))
+        .withColumn("_anchor", F.explode(F.array_distinct(F.array(*openings))))
         .transform(_anchor_join(anchored))
-        .where(F.contains("_lowered", "term"))
+        .where(F.startswith("_ahead", "term"))
         .groupBy("post_id")
         .agg(F.min("_rule").alias("_rule"))
     )
