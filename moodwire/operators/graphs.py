@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.limits import BROADCAST_ROWS
 from moodwire.operators.joins import Salting, salted_join
 from moodwire.sources.workspace import (
     Generations,
@@ -155,18 +156,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return down.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _least_neighbours(down: DataFrame) -> DataFrame:
-    return down.groupBy("high").agg(F.min("low").alias("least"))
+def _with_least_neighbour(down: DataFrame, end: str, size: int) -> DataFrame:
+    """Add to each of at most ``size`` edges the least node below one of its ends, if any."""
+    least = down.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    if size <= BROADCAST_ROWS.of(down.sparkSession):
+        return down.join(F.broadcast(least), end, "left")
+    return salted_join(down, least, end, "left", size)
 
 
 def _large_star(down: DataFrame, size: int) -> DataFrame:
-    least = _least_neighbours(down).withColumnRenamed("high", "low")
-    moved = salted_join(down, least, "low", "left", size)
+    moved = _with_least_neighbour(down, "low", size)
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(down: DataFrame, size: int) -> DataFrame:
-    moved = salted_join(down, _least_neighbours(down), "high", at_most=size)
+    moved = _with_least_neighbour(down, "high", size)
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodwire.limits import HOT_KEY_ROWS
+from moodwire.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from moodwire.operators import graphs
 from moodwire.operators.communities import find_communities
 from moodwire.plans.reposts import community_moods
@@ -68,12 +68,14 @@ def test_roots_are_found_at_any_depth_and_cycles_are_left_out(spark):
     assert tuples(graphs.find_roots(parents)) == expected
 
 
-def test_components_are_named_after_their_least_node(spark):
+@pytest.mark.parametrize("limit", ["1000", "5"], ids=["broadcast", "salted"])
+def test_components_are_named_after_their_least_node(spark, limit):
     chain = Random(4).sample(range(40), 40)
     star = [(150, leaf) for leaf in range(100, 130)]
     edges = table(spark, "src BIGINT, dst BIGINT", [*pairwise(chain), *star, *star, (7, 7)])
     expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in [*range(101, 130), 150]]
-    assert tuples(graphs.connected_components(edges)) == expected
+    with session_settings(spark, {BROADCAST_ROWS.setting: limit}):
+        assert tuples(graphs.connected_components(edges)) == expected
 
 
 def test_close_knit_groups_stay_apart_despite_a_hub(spark):
