@@ -2,15 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
 from moodwire.functions.sentiment import net_sentiment, polarity_counts
 from moodwire.functions.text import WORD_CHARACTER, tokens
+from moodwire.learning.dirichlet import as_document, fit_topics, likeliest_topic
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.dedup import each_post_once
 from moodwire.operators.ranking import top_per_group
@@ -48,7 +47,7 @@ def theme_moods(
     Each post counts for its likeliest topic, or for a null one if it has no subject word. Topics
     are learned from original posts, so that a viral one does not become a topic, and without the
     keywords and the lexicon's words, so that they follow subjects and not names or moods. Each
-    step of the training draws as many posts as there are, at any size of table.
+    step of the training reads every one of those posts, at any size of table.
     """
     classified = classifier.classify(posts.where(F.isnotnull("text")))
     worded = _with_subject_words(classified, lexicon, classifier.keywords.names)
@@ -83,23 +82,13 @@ def _with_subject_words(
 
 def _with_topics(documents: DataFrame, settings: ThemeSettings) -> DataFrame:
     hashing = HashingTF(numFeatures=settings.features, inputCol="words", outputCol="features")
-    vectors = hashing.transform(documents)
-    # A post is short and has about one theme, hence the small, fixed concentration. Most features
-    # may stay unused, so neither their prior nor their random start may outweigh the words seen.
-    model = LDA(
-        k=settings.themes,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        subsamplingRate=1.0,
-        learningOffset=1e-6,
-        topicConcentration=1 / settings.features,
-        docConcentration=[1 / settings.themes],
-        optimizeDocConcentration=False,
-    ).fit(vectors.where("original"))
-    best = F.array_max("mix")
-    topic = F.when(best > 0, F.array_position("mix", best) - 1).cast("int").alias("topic")
-    mixed = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    return mixed.select(*documents.columns, topic)
+    hashed = hashing.transform(documents).withColumn("features", as_document("features"))
+    originals = hashed.where("original").select("features")
+    model = fit_topics(
+        originals, settings.themes, settings.features, settings.iterations, settings.seed
+    )
+    topic = likeliest_topic(F.col("features"), model).alias("topic")
+    return hashed.select(*documents.columns, topic)
 
 
 def _top_words(documents: DataFrame, count: int) -> DataFrame:

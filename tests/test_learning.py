@@ -1,5 +1,6 @@
 """Learned models against closed-form or plain Python versions, and on held-out rows."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from math import prod
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from moodwire.learning import cross_validation, evaluation, lexicon_weights, popularity, themes
+from moodwire.learning.dirichlet import expected_counts, likeliest_topic
 from moodwire.learning.sentence_model import (
     LearnedScorer,
     train_and_test,
@@ -211,6 +213,44 @@ def test_a_post_of_words_used_only_once_still_gets_a_theme(spark, classifier):
     assert sum(count for topic, count in tuples(moods, "topic", "posts") if topic is not None) == 30
 
 
+def test_themes_are_learned_from_every_post_however_the_posts_are_dealt(spark, classifier):
+    random = Random(3)
+    texts = [" ".join(f"word{random.randrange(60)}" for _ in range(5)) for _ in range(200)]
+    settings = themes.ThemeSettings(themes=3, iterations=2)
+
+    def moods(ordered):
+        posts = table(spark, "posts", [post(*row) for row in enumerate(ordered)])
+        return tuples(themes.theme_moods(posts, classifier, table(spark, "lexicon", []), settings))
+
+    assert moods(texts) == moods(reversed(texts))
+
+
+def test_documents_inferred_together_get_what_each_would_get_alone(spark):
+    random = np.random.default_rng(5)
+    model = random.gamma(0.5, 20, (4, 300)) + 0.01
+    documents = [random.integers(300, size=size).tolist() for size in [*range(40), 1, 0, 900]]
+    digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5)
+    weights = np.exp(digamma(model) - digamma(model.sum(axis=1, keepdims=True)))
+    counts, topics = np.zeros_like(model), []
+    for words in documents:
+        mix, earlier = np.ones(4), np.zeros(4)
+        while True:
+            shares = weights[:, words] * np.exp(digamma(mix))[:, None]
+            shares /= shares.sum(axis=0)
+            if abs(mix - earlier).mean() <= 1e-3:
+                break
+            mix, earlier = shares.sum(axis=1) + 1 / 4, mix
+        np.add.at(counts.T, words, shares.T)
+        topics.append(mix.argmax() if words else None)
+
+    rows = table(spark, "number INT, words ARRAY<INT>", enumerate(documents)).repartition(2)
+    found = expected_counts(rows.select("words"), model)
+    assert found == pytest.approx(counts, abs=0.005)
+    assert found.sum() == pytest.approx(sum(map(len, documents)))
+    picked = rows.select("number", likeliest_topic(rows.words, model))
+    assert tuples(picked) == list(enumerate(topics))
+
+
 def test_the_sentence_model_holds_just_the_words_and_classes_that_were_rated(spark, folder):
     rated = table(spark, "labeled_sentences", [(1, "fine fine", 3), (2, "not fine", 1), (3, "", 1)])
     train_sentence_model(rated, folder)
