@@ -57,17 +57,21 @@ class VersionedTable:
         emptied: Collection[str] = (),
         version: int | None = None,
         file_records: int = 0,
+        rebalance: bool = True,
     ) -> None:
         """Make the rows the whole content of their shards and of those in ``emptied``.
 
         A change with an explicit ``version`` is skipped if that version exists, so a retried
-        micro-batch applies once. ``file_records``, unless 0, bounds the rows of a file.
+        micro-batch applies once. ``file_records``, unless 0, bounds the rows of a file. Without
+        ``rebalance``, each task writes the rows that it has, so the caller must have dealt them.
         """
         version = self.next_version() if version is None else version
         shards = {s: v for s, v in self._contents()["shards"].items() if s not in emptied}
 
         def write(folder: str) -> None:
-            sharded = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
+            sharded = rows.withColumn("shard", self._shard)
+            if rebalance:
+                sharded = sharded.hint("rebalance", "shard")
             writer = sharded.write.option("maxRecordsPerFile", file_records)
             writer.partitionBy("shard").parquet(folder)
             for name in files.names_in(self._spark, folder):

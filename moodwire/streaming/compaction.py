@@ -4,9 +4,11 @@ import math
 import posixpath
 import re
 from collections import Counter
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.catalog import query
@@ -23,8 +25,10 @@ from moodwire.streaming.archive import ArchiveJob
 from moodwire.streaming.intake import drain_tables
 
 FILE_RECORDS = 1_000_000
-# An ample guess at a record's size, so that a task gets enough rows to fill a file.
-RECORD_BYTES = 1024
+# Where files hold fewer records than this, a task writes several of them.
+TASK_RECORDS = 100_000
+# Unless it may keep a second file open, Spark sorts a task's rows by day, even those of one day.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 NAMED_IDS = ("written_id", "written_id_str", "written_repost_of_id")
 
 
@@ -61,19 +65,18 @@ class CompactedArchive:
         ids = ids.select(*POSITION, day.alias("day"), "deleted_id", *NAMED_IDS)
         with staged(ids) as known, staged(_to_erase(known)) as doomed:
             days = {row.day for row in doomed.select("day").distinct().collect()}
-            days |= self._scattered_days(dict(known.groupBy("day").count().collect()), file_records)
+            records = Counter(dict(known.groupBy("day").count().collect()))
+            days |= self._scattered_days(records, file_records)
             if not days:
                 return []
             marks = broadcast_if_small(doomed.select(*POSITION, F.lit(True).alias("doomed")))
             marked = rows.where(day.isin(*days)).join(marks, POSITION, "left")
             erased = F.col("erased") | F.isnotnull("doomed")
             rewritten = marked.withColumns({"erased": erased, "value": F.when(~erased, rows.value)})
-            sizes = {
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_records * RECORD_BYTES),
-                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-            }
-            with session_settings(self._spark, sizes):
-                self._days.replace(rewritten.select(rows.columns), file_records=file_records)
+            sizes = {name: records[name] for name in sorted(days)}
+            dealt = _deal_to_files(rewritten.select(rows.columns), day, sizes, file_records)
+            with session_settings(self._spark, UNSORTED_WRITES):
+                self._days.replace(dealt, file_records=file_records, rebalance=False)
         return sorted(days)
 
     def superseded(self) -> list[str]:
@@ -108,6 +111,19 @@ def _to_erase(known: DataFrame) -> DataFrame:
     return salted_join(named, deleted, "id", "semi").drop("id").distinct()
 
 
+def _deal_to_files(
+    rows: DataFrame, day: Column, sizes: dict[str, int], file_records: int
+) -> DataFrame:
+    """Give each day tasks of its own, as many as it has records to fill their files."""
+    task_records = file_records * math.ceil(TASK_RECORDS / file_records)
+    tasks = [max(1, math.ceil(size / task_records)) for size in sizes.values()]
+    *firsts, total = accumulate(tasks, initial=0)
+    layout = pa.table({"_day": list(sizes), "_first": firsts, "_tasks": tasks})
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), day == F.col("_day"))
+    task = F.col("_first") + F.pmod(F.xxhash64(*POSITION), "_tasks")
+    return placed.repartitionById(total, task.cast("int")).select(rows.columns)
+
+
 @query
 def compact_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the stored topic in several loads, then compact it and erase deleted posts."""

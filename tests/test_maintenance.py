@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.plans import job_health, texts
 from moodwire.plans.originals import recover_originals
@@ -15,6 +16,7 @@ from moodwire.sources.topics import FolderTopic
 from moodwire.streaming.archive import ArchiveJob
 from moodwire.streaming.compaction import CompactedArchive, compact_topic_archive
 from moodwire.streaming.live_counts import PublishedCountsJob
+from moodwire.streaming.run import DRAIN
 from tests.support.rows import (
     LEXICON,
     Inbox,
@@ -145,6 +147,33 @@ def test_compaction_rewrites_only_the_days_that_need_it(spark, tmp_path, folder,
     ]
 
 
+@pytest.mark.parametrize(("file_records", "large_day_files"), [(100_000, 3), (25_000, 12)])
+def test_compaction_gives_no_task_several_days_or_all_of_a_large_day(
+    spark, tmp_path, folder, file_records, large_day_files
+):
+    topic, job = FolderTopic(str(tmp_path / "topic")), ArchiveJob(spark, folder)
+    records = spark.range(300_000, numPartitions=16).selectExpr(
+        "id AS log_offset",
+        "0L AS partition_no",
+        "make_timestamp_ntz(2024, 9, if(id % 30 = 0, 8, 7), 12, 0, 0) AS appended_at",
+        f"if(id = 1, '{delete_notice(2)}', to_json(struct(id))) AS value",
+    )
+    topic.append(records)
+    job.start(topic.read_stream(spark).repartition(2), DRAIN).awaitTermination()
+    archive = CompactedArchive(spark, folder)
+    assert archive.compact(file_records) == ["2024-09-07", "2024-09-08"]
+
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    by_task = tuples(archive.read().groupBy(task, F.day("appended_at")).count())
+    assert len({task for task, _, _ in by_task}) == len(by_task) == 4
+    assert max(count for _, _, count in by_task) <= 100_000
+    by_file = dict(tuples(archive.read().groupBy(F.input_file_name()).count()))
+    assert len(by_file) == large_day_files + 1
+    assert max(by_file.values()) <= file_records
+    assert sum(by_file.values()) == 300_000
+    assert tuples(archive.read().where("erased"), "log_offset", "value") == [(2, None)]
+
+
 def test_no_file_of_a_freshly_compacted_archive_keeps_a_deleted_text(spark, tmp_path):
     values = [message(1, "secret"), message(2, "kept"), delete_notice(1)]
     tables = write_tables(tmp_path, topic_records=[record(*row) for row in enumerate(values)])
