@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.session import SHUFFLE_PARTITIONS, session_settings
@@ -100,13 +101,17 @@ def start_batches(
     return start_writer(stream.sparkSession, writer, checkpoint_in(folder), trigger, state)
 
 
-def on_cached_batch(handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler that may read its batch several times, or not at all."""
+def on_cached_batch(handle: Callable[..., None], *figures: Column) -> BatchHandler:
+    """Wrap a handler that may read its batch several times, or not at all.
+
+    ``figures`` are aggregates of the batch. The pass that fills the cache computes them, and the
+    handler gets their values after the batch's number.
+    """
 
     def handle_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            batch.count()
-            handle(batch, number)
+            _, *values = batch.agg(F.count("*"), *figures).first()
+            handle(batch, number, *values)
 
     return handle_cached
 

@@ -1,6 +1,6 @@
 """Posting sessions per author, found live."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from moodwire.functions.times import time_literal, units_since_epoch
 from moodwire.operators.classifier import PostClassifier
 from moodwire.plans.inputs import lexicon_classifier
 from moodwire.sources.batch_folder import BatchTable, CarriedTable
-from moodwire.sources.workspace import cached, new_folder
+from moodwire.sources.workspace import new_folder
 from moodwire.streaming.intake import drain_tables
-from moodwire.streaming.run import KEEP_RUNNING, Trigger
+from moodwire.streaming.run import KEEP_RUNNING, Trigger, on_cached_batch
 from moodwire.streaming.state import MAX_DISORDER, start_on_new_posts
 
 SESSION_GAP = timedelta(minutes=30)
@@ -79,19 +79,23 @@ class SessionsJob:
         usable = posts.where(F.isnotnull("text") & F.isnotnull("user_id"))
         columns = ("post_id", "user_id", "received_at", "sentiment")
         classified = self._classifier.classify(usable).select(*columns)
-        return start_on_new_posts(usable, classified, self._advance, self._folder, trigger)
+        return start_on_new_posts(
+            usable, classified, self._advance, self._folder, trigger, cache=False
+        )
 
     def read(self) -> DataFrame:
         """Read all sessions, closed or open."""
         return join_pieces(self.closed.read().unionByName(self.open.read()), self._gap)
 
     def _advance(self, posts: DataFrame, number: int) -> None:
-        pieces = self.open.before(number).unionByName(session_pieces(posts, self._gap))
-        with cached(join_pieces(pieces, self._gap)) as sessions:
-            (latest,) = sessions.agg(F.max("last_at")).first()
-            over = F.col("last_at") + self._gap + self._max_disorder < time_literal(latest)
-            self.closed.write(sessions.where(over), number)
-            self.open.write(sessions.where(~over), number)
+        # With the batch first the stream's settings hold, which merge no tasks into larger ones.
+        pieces = session_pieces(posts, self._gap).unionByName(self.open.before(number))
+        on_cached_batch(self._write, F.max("last_at"))(join_pieces(pieces, self._gap), number)
+
+    def _write(self, sessions: DataFrame, number: int, latest: datetime | None) -> None:
+        over = F.col("last_at") + self._gap + self._max_disorder < time_literal(latest)
+        self.closed.write(sessions.where(over), number)
+        self.open.write(sessions.where(~over), number)
 
 
 @query

@@ -90,13 +90,22 @@ def _deliveries_in_two_slots(records: DataFrame, key: Sequence[str], slot: timed
 
 
 def start_on_new_posts(
-    posts: DataFrame, classified: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
+    posts: DataFrame,
+    classified: DataFrame,
+    handle: BatchHandler,
+    folder: str,
+    trigger: Trigger,
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Hand over each archived post's ``classified`` row once, however late the post is."""
+    """Hand over each archived post's ``classified`` row once, however late the post is.
+
+    A handler that always computes all of its rows, and only once, needs no ``cache``.
+    """
     firsts = FirstDeliveries(classified, "post_id", order=["post_id"], unscored=posts)
+    handle_posts = on_cached_batch(handle) if cache else handle
 
     def handle_new(batch: DataFrame, number: int) -> None:
-        on_cached_batch(handle)(firsts.pick(batch), number)
+        handle_posts(firsts.pick(batch), number)
 
     return start_batches(firsts.stream, handle_new, folder, trigger, LARGE_STATE)
 

@@ -174,6 +174,36 @@ def test_a_session_spans_restarts_and_is_written_when_over(spark, posts, folder,
     assert tuples(job.open.read(), "user_id") == [(2,)]
 
 
+def test_a_batch_of_sessions_is_cached_and_summed_up_once(
+    spark, posts, folder, classifier, monkeypatch
+):
+    frame, calls = type(posts.stream), []
+
+    def noting(method):
+        return lambda rows: calls.append(method.__name__) or method(rows)
+
+    for name in ("persist", "count", "collect"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    ran = posts.feed(SessionsJob(spark, folder, classifier), post(1, "bad"))
+    assert calls == ["persist", "collect"]
+    assert "rocksdbSstFileSize" in ran.lastProgress.stateOperators[0].customMetrics
+
+
+def test_sessions_skip_nulls_and_copies_and_outlast_empty_batches(
+    spark, posts, folder, classifier, crash
+):
+    job = SessionsJob(spark, folder, classifier)
+    posts.feed(job, post(1, None), post(2, "bad", user_id=None))
+    assert tuples(job.read()) == []
+    usable = post(3, "good"), post(None, "bad"), post(4, "", at(minutes=1))
+    posts.feed(job, *usable, *usable)
+    crash()
+    posts.add()
+    posts.feed(job)
+    posts.feed(job, *usable)
+    assert tuples(job.read()) == [(1, at(), at(minutes=1), 3, 2, 1)]
+
+
 def test_each_alert_opens_and_closes_once(spark, posts, folder, classifier, crash):
     def hour(number, *texts, first=0):
         numbered = enumerate(texts, number * 10 + first)
