Read the post stream once when flagging rising posts

Symptom: stream_rising_posts scanned every post a second time only to learn which ids had arrived, and cached and joined all posts although few have a high reading.
Evidence: For 703,318 posts and 208,080 readings it read 3,797,207 rows, with 27 exchanges, 35 MB shuffled, 653 CPU seconds a GB and 1,309 MB in an executor.
Fix: A post's state row, no larger than before, now tells whether the post has just arrived and whether it ever had a high reading, and only posts with one go on to the join. Older checkpoints of this job cannot be resumed, so start it in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 624 s, shuffle 0.41 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 1.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 135 MB; at 6 GB of input CPU 1988 -> 1778 s, shuffle 2.71 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 25.18 -> 8.88 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 759 -> 631 s, shuffle 0.40 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 1.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 135 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.catalog import query
+from moodwire.functions.keywords import Keywords
+from moodwire.functions.sentiment import CLASSES
 from moodwire.operators.classifier import PostClassifier
 from moodwire.operators.joins import salted_join
 from moodwire.operators.tallies import CLASS_GROUP
@@ -33,7 +35,8 @@ class RisingPostsJob:
     Either stream may be any distance ahead. A stream-stream join would have to keep every reading
     for ever, all of a viral post's in one task. Here state is one small row per post, which a
     reading calls up by touching its key, and only readings without a post wait, in a table. They
-    are appended once, and a batch reads just the range of ids in which it has new posts.
+    are appended once, and a batch reads just the range of ids in which it has new posts. A post
+    that never had a high reading stays in the state, and takes no part in the join or that range.
     """
 
     READING = ("post_id", "seen_at", "favorite_count")
@@ -59,30 +62,52 @@ class RisingPostsJob:
     ) -> StreamingQuery:
         """Start or resume on a stream of posts and a stream of engagement readings."""
         usable = posts.where(F.isnotnull("text") & F.isnotnull("created_at"))
-        post = F.struct("created_at", *CLASS_GROUP).alias("post")
         high = readings.where(F.col("favorite_count") >= self._min_likes)
-        touched_posts = (
-            self._classifier.classify(usable)
-            .select("post_id", post)
-            .unionByName(high.select("post_id"), allowMissingColumns=True)
-            .groupBy("post_id")
-            .agg(F.max("post").alias("post"))
-        )
-        arrivals = posts.select(F.col("post_id").alias("arrived_id"))
-        stream = touched_posts.unionByName(high, allowMissingColumns=True)
-        stream = stream.unionByName(arrivals, allowMissingColumns=True)
-        handle = on_cached_batch(self._match)
+        stream = self._touched_posts(usable, high).unionByName(high, allowMissingColumns=True)
+        handle = on_cached_batch(self._match, F.min("arrived_id"), F.max("arrived_id"))
         return start_batches(stream, handle, self._folder, trigger, LARGE_STATE)
 
     def read(self) -> DataFrame:
         """Read each flagged post with its first qualifying reading's time and its most likes."""
         return _per_post(self.matches.read(), "flagged_at", "likes")
 
-    def _match(self, batch: DataFrame, number: int) -> None:
-        posts = batch.where(F.isnotnull("post")).select("post_id", "post.*")
+    def _touched_posts(self, posts: DataFrame, readings: DataFrame) -> DataFrame:
+        """Stream each touched ``post`` that ever had a reading, with ``arrived_id`` if it is new.
+
+        A clock that is set back makes old posts look new, which only widens the range of ids.
+        """
+        batch_time = F.current_timestamp()
+        # State holds keyword and class as one number, which sorts as the two do.
+        keywords = Keywords(tuple(sorted(self._classifier.keywords.names)))
+        group = keywords.place_of(F.col("key_word")) * len(CLASSES) + F.col("sentiment")
+        stored = F.struct("created_at", group.alias("group"))
+        # With the sorted id as a column of its own, Spark fails to cache a batch without readings.
+        post = F.struct(
+            "post_id",
+            "stored.created_at",
+            keywords.name_at((F.col("stored.group") / len(CLASSES)).cast("int")).alias("key_word"),
+            (F.col("stored.group") % len(CLASSES)).alias("sentiment"),
+        )
+        return (
+            self._classifier.classify(posts)
+            .select("post_id", stored.alias("stored"), batch_time.alias("arrived_at"))
+            .unionByName(readings.select("post_id"), allowMissingColumns=True)
+            .groupBy("post_id")
+            .agg(
+                F.bool_or(F.isnull("stored")).alias("has_readings"),
+                F.max("stored").alias("stored"),
+                F.when(F.max("arrived_at") >= batch_time, F.col("post_id")).alias("arrived_id"),
+            )
+            .where(F.isnotnull("stored") & F.col("has_readings"))
+            .select(post.alias("post"), "arrived_id")
+        )
+
+    def _match(
+        self, batch: DataFrame, number: int, least: int | None, greatest: int | None
+    ) -> None:
+        posts = batch.where(F.isnotnull("post")).select("post.*")
         readings = batch.where(F.isnotnull("seen_at")).select(*self.READING)
         readings = readings.withColumn("new", F.lit(True))
-        least, greatest = batch.agg(F.min("arrived_id"), F.max("arrived_id")).first()
         if number and least is not None:
             waited = self.waiting.read(F.col("post_id").between(least, greatest))
             readings = readings.unionByName(waited, allowMissingColumns=True)

@@ -1,12 +1,15 @@
 """What the stateful jobs write batch by batch. Each batch is a new start from the checkpoint."""
 
+import re
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from moodwire.functions.keywords import Keywords
 from moodwire.functions.times import HOUR
 from moodwire.streaming.alerts import AlertRule, AlertsJob
 from moodwire.streaming.archive import ArchiveJob, RecentRepeatsFilter, stream_dedup_within_horizon
@@ -44,6 +47,21 @@ def posts(spark, tmp_path):
     return Inbox(spark, tmp_path, "posts")
 
 
+@pytest.fixture
+def feed_both(spark, tmp_path, posts):
+    readings = Inbox(spark, tmp_path, "engagement_updates")
+
+    def feed(job, new_posts, new_readings):
+        for inbox, rows in ((posts, new_posts), (readings, new_readings)):
+            if rows is not None:
+                inbox.add(*rows)
+        running = job.start(posts.stream, readings.stream, DRAIN)
+        running.awaitTermination()
+        return running
+
+    return feed
+
+
 @pytest.fixture
 def crash(folder):
     return lambda: lose_last_commit(checkpoint_in(folder))
@@ -246,6 +264,52 @@ def test_readings_match_an_earlier_or_later_post(spark, posts, tmp_path, classif
     assert set(waiting_files) < set(job.waiting.read().inputFiles())
 
 
+def test_posts_are_read_once_and_only_new_ones_call_up_waiting_readings(
+    spark, feed_both, folder, classifier, monkeypatch
+):
+    job = RisingPostsJob(spark, folder, classifier)
+    ran = feed_both(job, [post(number, "good") for number in range(5)], [])
+    assert ran.lastProgress.numInputRows == 5
+    monkeypatch.setattr(job.waiting, "read", None)
+    feed_both(job, [post(9, "never liked")], [(1, at(), 100)])
+    assert tuples(job.read()) == [(1, "Nuvel", 3, at(), 100)]
+
+
+def test_rising_posts_with_nulls_and_differing_copies(spark, feed_both, folder, classifier):
+    job = RisingPostsJob(spark, folder, replace(classifier, keywords=Keywords(("Tea", "Coffee"))))
+    unusable = [post(None, "good"), post(1, None), post(2, "good", created_at=None)]
+    copies = [post(3, "tea is bad"), post(3, "great, love it"), post(4, ""), post(4, "")]
+    readings = [(post_id, at(), 100) for post_id in (None, 1, 2, 3, 4, 4)]
+    feed_both(job, unusable + copies, [*readings, (3, None, 900), (3, at(), None)])
+    feed_both(job, [], [])
+    feed_both(job, [post(1, "great, love it")], [])
+    assert tuples(job.read()) == [
+        (1, "Coffee", 4, at(), 100),
+        (3, "Tea", 1, at(), 100),
+        (4, "Coffee", 0, at(), 100),
+    ]
+
+
+def test_either_stream_may_be_idle_for_a_batch(spark, feed_both, folder, classifier):
+    job = RisingPostsJob(spark, folder, classifier)
+    feed_both(job, [post(1, "good")], None)
+    feed_both(job, None, [(1, at(), 100), (2, at(), 200)])
+    feed_both(job, [post(2, "bad")], None)
+    assert tuples(job.read()) == [(1, "Nuvel", 3, at(), 100), (2, "Nuvel", 1, at(), 200)]
+
+
+def test_a_clock_that_is_set_back_loses_no_match(spark, feed_both, folder, classifier, crash):
+    job = RisingPostsJob(spark, folder, classifier)
+    feed_both(job, [post(1, "good")], [(2, at(), 100)])
+    # The first batch is repeated with a made-up time, centuries ahead of the second.
+    crash()
+    offsets = Path(checkpoint_in(folder), "offsets", "0")
+    offsets.write_text(re.sub(r'("batchTimestampMs":\d+)', r"\g<1>0", offsets.read_text()))
+    offsets.with_name(".0.crc").unlink(missing_ok=True)
+    feed_both(job, [post(2, "bad")], [(1, at(), 100)])
+    assert tuples(job.read(), "post_id", "sentiment") == [(1, 3), (2, 1)]
+
+
 def test_replayed_totals_do_not_set_the_table_back(spark, tmp_path, folder, crash):
     job, messages = LatestCountsJob(spark, folder), Inbox(spark, tmp_path, "count_messages")
     messages.feed(job, (1, at(hours=2), "Corv,1,5"), (1, at(), "Corv,9,1"))
